@@ -1,0 +1,43 @@
+"""The few file-system calls that the DataFrame API lacks, for any URL that Hadoop can open."""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bankstrata.scratch import write_parquet
+
+_MARKER = "_COMMITTED"
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob pattern, sorted."""
+    file_system, path = _resolve(spark, pattern)
+    return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
+
+
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders that `commit_folder` completed under `parent`, sorted."""
+    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/{_MARKER}")]
+
+
+def commit_folder(
+    rows: DataFrame, parent: str, stem: str, *, keep_empty: bool
+) -> tuple[str, int]:
+    """Write `rows` to a new folder under `parent`; return its name and the row count.
+
+    The folder counts only once a marker is put in it, which is the last step. Without rows and
+    without `keep_empty`, the folder that this call has just made is taken away again instead.
+    """
+    name = f"{stem}-{uuid4().hex}"
+    count = write_parquet(rows, f"{parent}/{name}")
+    file_system, own_folder = _resolve(rows.sparkSession, f"{parent}/{name}")
+    if count or keep_empty:
+        file_system.create(own_folder.suffix(f"/{_MARKER}"), False).close()
+    else:
+        file_system.delete(own_folder, True)
+    return name, count
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
