@@ -1,0 +1,38 @@
+"""Turning rows that arrive in any order, and correct each other, into entries that add up.
+
+When a key's row is superseded, the ledger books the new row with the weight +1 and the old one
+with -1. A weighted sum over any part of the ledger is then a sum over current rows, and totals
+can be moved by the entries of one batch alone. No watermark is involved, so no row is too late.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bankstrata.operators.joins import key_span, rows_for_keys
+from bankstrata.operators.timeline import latest_rows
+from bankstrata.sources.store import FolderTable
+from bankstrata.tables import EXTRACTED_AT
+
+WEIGHT = "weight"
+
+
+def book_batch(ledger: FolderTable, rows: DataFrame, key: str, tag: str) -> DataFrame | None:
+    """Book a batch once and return its entries, or None if it changes nothing."""
+    if not ledger.has_write(tag):
+        ledger.append(_entries(ledger, rows, key), tag)
+    return ledger.read_write(tag)
+
+
+def _entries(ledger: FolderTable, rows: DataFrame, key: str) -> DataFrame:
+    arrivals = latest_rows(rows, key).withColumn(WEIGHT, F.lit(1))
+    if not ledger.exists():
+        return arrivals
+    booked = rows_for_keys(ledger.read().where(F.col(WEIGHT) > 0), rows, key, key_span(rows, key))
+    reversals = latest_rows(booked, key).withColumn(WEIGHT, F.lit(-1))
+    entry, reversal = F.struct(*arrivals.columns), F.col("reversal")
+    return (
+        arrivals.join(reversals.select(key, entry.alias("reversal")), key, "left")
+        .where(reversal.isNull() | (F.col(EXTRACTED_AT) > reversal[EXTRACTED_AT]))
+        .select(F.inline(F.array(entry, reversal)))
+        .where(F.col(WEIGHT).isNotNull())
+    )
