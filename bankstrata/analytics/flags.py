@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankstrata.functions.money import exact, in_cents
+from bankstrata.functions.money import cents, to_rounded_amount
 from bankstrata.functions.scales import severity_score
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.ordered import top_per_group
@@ -20,7 +20,7 @@ def branch_queues(flags: DataFrame, accounts: DataFrame, length: int = 20) -> Da
         .agg(F.count("*").alias("open_flags"), F.max(severity_score()).alias("max_open_severity"))
     )
     holdings = accounts.groupBy("branch_code", "customer_id").agg(
-        in_cents(F.sum(exact("balance"))).alias("branch_balance")
+        to_rounded_amount(F.sum(cents("balance"))).alias("branch_balance")
     )
     candidates = enrich(holdings, urgency, ["customer_id"], "inner")
     order = [F.desc("max_open_severity"), F.desc("branch_balance"), "customer_id"]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_label, month_of, months_apart
-from bankstrata.functions.money import as_double, exact, income, safe_ratio, size, spend, total
+from bankstrata.functions.money import cents, income, safe_ratio, size, spend, to_amount, total
 from bankstrata.tables import UNKNOWN
 
 _DIMENSIONS = ("branch_code", "account_type", "currency")
@@ -18,8 +18,8 @@ def portfolio_cube(accounts: DataFrame) -> DataFrame:
     by_customer = accounts.groupBy(*_DIMENSIONS, "customer_id").agg(
         F.count("*").alias("accounts"),
         F.count_if(F.col("status") == "active").alias("active"),
-        F.sum(exact("balance")).alias("balance"),
-        F.sum(exact("credit_limit")).alias("credit_limit"),
+        F.sum(cents("balance")).alias("balance"),
+        F.sum(cents("credit_limit")).alias("credit_limit"),
     )
     measures = {
         "account_count": F.sum("accounts"),
@@ -63,7 +63,7 @@ def category_trends(transactions: DataFrame) -> DataFrame:
         transactions.groupBy(month_of("transaction_date").alias("month"), "merchant_category")
         .agg(F.count("*").alias("transaction_count"), F.sum(size()).alias("size"))
         .where(F.col("month").isNotNull())
-        .withColumns({"volume": as_double(F.col("size")), "n": F.year("month") * 12 + F.month("month")})
+        .withColumns({"volume": to_amount("size"), "n": F.year("month") * 12 + F.month("month")})
     )
     in_month = Window.partitionBy("month")
     by_count = in_month.orderBy(F.desc("transaction_count"), "merchant_category")
@@ -77,7 +77,7 @@ def category_trends(transactions: DataFrame) -> DataFrame:
         "merchant_category",
         "transaction_count",
         "volume",
-        safe_ratio("volume", as_double(F.sum("size").over(in_month))).alias("volume_share"),
+        safe_ratio("volume", to_amount(F.sum("size").over(in_month))).alias("volume_share"),
         F.row_number().over(by_count).alias("count_rank"),
         against(1).alias("month_ratio"),
         against(12).alias("year_ratio"),

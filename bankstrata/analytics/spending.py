@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.features.risk import activity_features
 from bankstrata.functions.dates import TRAILING_DAYS, is_recent, month_label, month_of
-from bankstrata.functions.money import in_cents, safe_ratio, spend, total
+from bankstrata.functions.money import safe_ratio, spend, to_amount, to_rounded_amount, total
 from bankstrata.functions.scales import edges_below
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.ordered import quantile_edges, top_per_group
@@ -31,7 +31,7 @@ def rolling_spend(
         "customer_id",
         F.col("period").alias("activity_date"),
         F.sum("count").over(trailing).alias(f"transaction_count_{days}d"),
-        in_cents(F.sum("spend").over(trailing)).alias(f"total_spend_{days}d"),
+        to_rounded_amount(F.sum("spend").over(trailing)).alias(f"total_spend_{days}d"),
         F.datediff("period", F.lag("period").over(_by_day())).alias("days_since_previous"),
     )
 
@@ -47,7 +47,7 @@ def spend_around_flags(
     for side, (first, last) in {"before": (-days, -1), "after": (0, days - 1)}.items():
         span = _by_day().rangeBetween(first, last)
         measures[f"count_{side}"] = F.zeroifnull(F.sum("count").over(span))
-        measures[f"spend_{side}"] = in_cents(F.sum("spend").over(span))
+        measures[f"spend_{side}"] = to_rounded_amount(F.sum("spend").over(span))
     around = (
         daily.unionByName(flag_days, allowMissingColumns=True)
         .withColumns(measures)
@@ -64,12 +64,12 @@ def top_spenders(transactions: DataFrame, accounts: DataFrame, places: int = 10)
     monthly = (
         _by_customer(transactions.where("amount < 0"), accounts, month_of("transaction_date"))
         .where(F.col("customer_id") != UNKNOWN)
-        .select("period", "customer_id", F.round("spend", 2).alias("spend"))
+        .select("period", "customer_id", F.round("spend").alias("spend"))
     )
     order = [F.desc("spend"), "customer_id"]
     leaders = top_per_group(monthly, ["period"], order, places, "spend_rank")
     totals = monthly.groupBy("period").agg(total("spend").alias("month_spend"))
-    spent = F.col("spend").cast("double")
+    spent = to_amount("spend")
     return leaders.join(totals, "period").select(
         month_label("period").alias("month_year"),
         "spend_rank",
@@ -121,7 +121,7 @@ def rfm_scores(transactions: DataFrame, accounts: DataFrame, scoring_date: date)
 
 
 def _by_customer(transactions: DataFrame, accounts: DataFrame, period: Column) -> DataFrame:
-    """The `count` and exact `spend` of dated transactions per present holder and `period`."""
+    """The `count` and `spend` in cents of dated transactions per present holder and `period`."""
     return (
         transactions.groupBy("account_id", period.alias("period"))
         .agg(F.count("*").alias("count"), F.sum(spend()).alias("spend"))

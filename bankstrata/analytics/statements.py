@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import TRAILING_DAYS
-from bankstrata.functions.money import as_double, exact, in_cents
+from bankstrata.functions.money import cents, to_amount, to_rounded_amount
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.ordered import running_totals
 from bankstrata.tables import UNKNOWN
@@ -13,9 +13,9 @@ from bankstrata.tables import UNKNOWN
 def running_flow(transactions: DataFrame) -> DataFrame:
     """Statement lines: each posted transaction with its number and its account's running total."""
     lines = _placed(transactions.where(F.col("status") == "posted"))
-    terms = {"line_no": F.lit(1), "running_total": exact("amount")}
+    terms = {"line_no": F.lit(1), "running_total": cents("amount")}
     summed = running_totals(lines, ["account_id"], ["transaction_date", "transaction_id"], terms)
-    return summed.withColumn("running_total", in_cents(F.col("running_total")))
+    return summed.withColumn("running_total", to_rounded_amount("running_total"))
 
 
 def unusual_spend(
@@ -38,11 +38,11 @@ def unusual_spend(
         spends.groupBy(*day)
         .agg(
             F.count("*").alias("count"),
-            F.sum(exact("spend")).alias("sum"),
+            F.sum(cents("spend")).alias("sum"),
             F.max("spend").alias("largest"),
         )
         .withColumns({"baseline_count": F.sum("count").over(before), "sum": F.sum("sum").over(before)})
-        .withColumn("baseline_mean", as_double(F.col("sum")) / F.col("baseline_count"))
+        .withColumn("baseline_mean", to_amount("sum") / F.col("baseline_count"))
         .where((F.col("baseline_count") >= min_count) & stands_out("largest"))
     )
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from bankstrata.functions.dates import month_ends, month_label, time_literal
-from bankstrata.functions.money import exact, total
+from bankstrata.functions.money import cents, total
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.joins import as_of_join
 from bankstrata.operators.ordered import latest_per_key
@@ -76,8 +76,8 @@ def month_end_exposure(extracts: DataFrame, first_day: date, last_day: date) ->
     states = clean(known_on(extracts, ACCOUNTS.key, days, into="days"), ACCOUNTS).select(
         "days",
         F.when(active, F.col("customer_id")).alias("holder"),
-        F.when(active, exact("balance")).alias("balance"),
-        F.when(active, exact("credit_limit")).alias("credit_limit"),
+        F.when(active, cents("balance")).alias("balance"),
+        F.when(active, cents("credit_limit")).alias("credit_limit"),
     )
     by_day = (
         states.withColumn("day", F.explode("days"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.hashing import row_hash
 from bankstrata.functions.portable_json import json_members, json_object
-from bankstrata.operators.ordered import latest_per_key
-from bankstrata.operators.timeline import by_extract
+from bankstrata.operators.timeline import by_extract, without_copies
 from bankstrata.tables import EXTRACTED_AT, TableSpec
 
 
@@ -41,11 +40,11 @@ def portable_hashes(
     A variant maps the name of a result column to the source columns that its hash leaves out.
     """
     members = json_members(spec.schema)
-    texts = latest_per_key(extracts, [spec.key, EXTRACTED_AT], [spec.key]).select(
+    texts = without_copies(extracts, spec.key).select(
         spec.key, EXTRACTED_AT, *(text.alias(f"_{name}") for name, text in members.items())
     )
 
-    def without(excluded: Collection[str]):
+    def without(excluded: Collection[str]) -> Column:
         return json_object([F.col(f"_{name}") for name in members if name not in excluded])
 
     return texts.select(

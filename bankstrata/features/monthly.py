@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_label, month_of
-from bankstrata.functions.money import exact, safe_ratio, size, total
+from bankstrata.functions.money import cents, safe_ratio, size, total
 from bankstrata.tables import UNKNOWN, Book
 
 MONTHLY_METRICS = (
@@ -84,9 +84,9 @@ def summary_metrics(summaries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Credits, debits, and the summed balances over the summed limits of their accounts."""
     by_account = summaries.groupBy("account_id", "month_year").agg(
         F.count("*").alias("count"),
-        *(F.sum(exact(n)).alias(n) for n in ("total_credits", "total_debits", "avg_balance")),
+        *(F.sum(cents(n)).alias(n) for n in ("total_credits", "total_debits", "avg_balance")),
     )
-    limits = total(exact("credit_limit") * F.col("count"))
+    limits = total(cents("credit_limit") * F.col("count"))
     return (
         by_account.join(accounts.select("account_id", "credit_limit"), "account_id", "left")
         .groupBy("month_year")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import days_since, is_recent
-from bankstrata.functions.money import exact, safe_ratio, spend, total
+from bankstrata.functions.money import cents, safe_ratio, spend, total
 from bankstrata.functions.scales import severity_score
 from bankstrata.tables import Book
 
@@ -103,16 +103,16 @@ def _activity(transactions: DataFrame, scoring_date: Column, by: Sequence[str] =
 
 def _debits(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return summaries.groupBy(*by, "account_id").agg(
-        F.sum(exact("total_debits")).alias("debits"), F.count("*").alias("summary_count")
+        F.sum(cents("total_debits")).alias("debits"), F.count("*").alias("summary_count")
     )
 
 
 def _holding_measures() -> list[Column]:
-    balance = total(exact("balance"))
+    balance = total(cents("balance"))
     return [
         balance.alias("total_balance"),
         F.count("*").alias("num_accounts"),
-        safe_ratio(balance, total(exact("credit_limit"))).alias("credit_utilisation_ratio"),
+        safe_ratio(balance, total(cents("credit_limit"))).alias("credit_utilisation_ratio"),
     ]
 
 

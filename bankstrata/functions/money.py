@@ -1,49 +1,51 @@
 """Money arithmetic whose result does not depend on how rows are partitioned.
 
-Amounts are stored as doubles, and a sum of doubles changes with the order of its terms. So they
-are added up as decimals, and only finished totals become doubles again.
+Amounts are doubles, and a sum of doubles changes with the order of its terms, unless they are
+whole numbers. So amounts are added up as cents, which is exact for totals of up to 90 trillion and
+several times faster than decimals. Larger totals and fractions of a cent are neither refused nor
+rounded away; they just get ordinary floating-point accuracy.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ten decimal places keep fractions of a cent; sums get eight more digits of headroom.
-EXACT_TYPE = "decimal(30,10)"
 
-
-def exact(amount: Column | str) -> Column:
-    """`amount` in the form in which it is added up."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(EXACT_TYPE)
+def cents(amount: str) -> Column:
+    """The column `amount` in cents, without the noise that multiplying by 100 would leave."""
+    value = F.col(amount)
+    scaled = value * 100
+    whole = F.rint(scaled)
+    return F.when(whole / 100 == value, whole).otherwise(scaled)
 
 
 def size(amount: str = "amount") -> Column:
-    """The exact absolute value of an amount."""
-    return exact(F.abs(amount))
+    """The absolute value of an amount, in cents."""
+    return F.abs(cents(amount))
 
 
 def spend(amount: str = "amount") -> Column:
-    """The exact size of a negative amount; null for any other."""
-    return F.when(F.col(amount) < 0, size(amount))
+    """The size of a negative amount, in cents; null for any other."""
+    return F.when(F.col(amount) < 0, -cents(amount))
 
 
 def income(amount: str = "amount") -> Column:
-    """The exact value of a positive amount; null for any other."""
-    return F.when(F.col(amount) > 0, exact(amount))
+    """A positive amount in cents; null for any other."""
+    return F.when(F.col(amount) > 0, cents(amount))
 
 
-def as_double(exact_amount: Column) -> Column:
-    """A finished total as a double; 0 if there was nothing to add."""
-    return F.coalesce(exact_amount.cast("double"), F.lit(0.0))
+def to_amount(in_cents: Column | str) -> Column:
+    """A finished total of cents as an amount; 0 if there was nothing to add."""
+    return F.coalesce(in_cents, F.lit(0.0)) / 100
 
 
-def in_cents(exact_amount: Column) -> Column:
-    """`as_double`, rounded to cents."""
-    return as_double(F.round(exact_amount, 2))
+def to_rounded_amount(in_cents: Column | str) -> Column:
+    """`to_amount`, rounded to whole cents."""
+    return to_amount(F.round(in_cents))
 
 
-def total(exact_amounts: Column | str) -> Column:
-    """Aggregate: the sum of exact amounts as a double; 0 if there are none."""
-    return as_double(F.sum(exact_amounts))
+def total(in_cents: Column | str) -> Column:
+    """Aggregate: the sum of cents as an amount; 0 if there are none."""
+    return to_amount(F.sum(in_cents))
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -8,21 +8,38 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column
 
+_MIN_BUCKETS = 32
+
 
 class KeySpan(NamedTuple):
-    """What one pass over a key column tells about a batch."""
+    """What one pass over a key column tells about a batch.
+
+    `is_even` means that a shuffle on the key would give no task more than twice its fair share.
+    """
 
     rows: int
     null_keys: int
     lowest: Any
     highest: Any
+    is_even: bool
 
 
 def key_span(rows: DataFrame, key: str) -> KeySpan:
-    """Count the rows and null keys of a batch and find the range of its keys."""
+    """Count a batch's rows and null keys, and find the range and the spread of its keys."""
     value = column(key)
-    measures = F.count("*"), F.count_if(value.isNull()), F.min(value), F.max(value)
-    return KeySpan(*rows.agg(*measures).first())
+    buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_bucket = rows.groupBy(F.pmod(F.hash(value), F.lit(buckets))).agg(
+        F.count("*").alias("rows"),
+        F.count_if(value.isNull()).alias("null_keys"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    )
+    count, null_keys, lowest, highest, fullest = by_bucket.agg(
+        F.sum("rows"), F.sum("null_keys"), F.min("lowest"), F.max("highest"), F.max("rows")
+    ).first()
+    if count is None:
+        return KeySpan(0, 0, None, None, True)
+    return KeySpan(count, null_keys, lowest, highest, fullest <= 2 * count / buckets)
 
 
 def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:

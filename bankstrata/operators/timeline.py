@@ -36,9 +36,14 @@ def latest_rows(extracts: DataFrame, key: str) -> DataFrame:
     return latest_per_key(extracts, [key], [EXTRACTED_AT])
 
 
+def without_copies(extracts: DataFrame, key: str) -> DataFrame:
+    """One row per key and extract."""
+    return latest_per_key(extracts, [key, EXTRACTED_AT], [EXTRACTED_AT])
+
+
 def timeline(extracts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The raw values of `columns` once per key and extract, with NaN as null."""
-    return nans_to_nulls(extracts.select(key, EXTRACTED_AT, *columns)).distinct()
+    return nans_to_nulls(without_copies(extracts, key).select(key, EXTRACTED_AT, *columns))
 
 
 def turning_points(extracts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

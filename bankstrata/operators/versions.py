@@ -27,14 +27,17 @@ IS_CURRENT = "_is_current"
 VERSION_ORDER = (INGESTED_AT, POSITION)
 VERSION_FIELDS = schema_of(_row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE)
 
-# Stands in for the hash in a version that records the deletion of its key.
+# An arrival may say in this optional column that its key was deleted.
+IS_DELETION = "_is_deletion"
+# Stands in for the hash in the version that records such a deletion.
 DELETED = "deleted"
 
 
-def as_versions(rows: DataFrame, source_name: str, taken_at: datetime | None = None) -> DataFrame:
-    """Stamp source rows as versions: extracts at their own time, a snapshot at `taken_at`."""
+def stamp_arrivals(
+    rows: DataFrame, source_name: str, taken_at: datetime | None = None
+) -> DataFrame:
+    """Give source rows their lineage: extracts their own time, a snapshot the time `taken_at`."""
     stamps = {
-        ROW_HASH: row_hash(rows.schema, exclude=[EXTRACTED_AT]),
         INGESTED_AT: time_literal(taken_at) if taken_at else F.col(EXTRACTED_AT),
         SOURCE_NAME: F.lit(source_name),
         POSITION: F.lit(0).cast("long"),
@@ -42,6 +45,11 @@ def as_versions(rows: DataFrame, source_name: str, taken_at: datetime | None = N
     return nans_to_nulls(rows.withColumns(stamps).drop(EXTRACTED_AT))
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add `_row_hash`, unless the rows bring their own."""
+    return rows if ROW_HASH in rows.columns else rows.withColumn(ROW_HASH, row_hash(rows.schema))
+
+
 def last_versions(history: DataFrame, key: str) -> DataFrame:
     """Each key's last version, even if that is a deletion."""
     return latest_per_key(history, [key], VERSION_ORDER)
@@ -70,28 +78,30 @@ def mark_current(history: DataFrame, key: str) -> DataFrame:
 
 
 def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in `known_hashes` or is there with another hash.
-
-    Rows that bring no `_row_hash` of their own are hashed first.
-    """
+    """The rows, `with_row_hash`, whose key is not in `known_hashes` or has another hash there."""
     require_key(rows, key)
-    if ROW_HASH not in rows.columns:
-        rows = rows.withColumn(ROW_HASH, row_hash(rows.schema))
+    rows = with_row_hash(rows)
     changed = enrich(rows, known_hashes, [key, ROW_HASH], "left_anti")
     return changed.select(*map(quoted, rows.columns))
 
 
 def new_versions(
-    candidates: DataFrame, history: DataFrame | None, key: str, *, snapshot: bool = False
+    arrivals: DataFrame, history: DataFrame | None, key: str, *, even_keys: bool = False
 ) -> DataFrame:
-    """The candidates that differ from the version before them, stored or not.
+    """The stamped arrivals that differ from the version before them, stored or not, as versions.
+
+    Arrivals no later than their key's last stored version have been seen already, so offering a
+    batch again yields nothing. Of several for one key at one moment, the highest values count.
 
-    Candidates no later than their key's last stored version have been seen already, so offering
-    a batch again yields nothing. Of several for one key at one moment, the highest hash counts.
-    A `snapshot` has a single moment, which lets all the work share one shuffle on the key.
+    Copies are merged before the rows of a key are brought together, which takes a shuffle of its
+    own. If the caller knows the batch to have `even_keys`, one shuffle does for both.
     """
-    moment = [] if snapshot else VERSION_ORDER
-    fresh = latest_per_key(candidates, [key, *moment], [ROW_HASH])
+    values = [quoted(n) for n in arrivals.columns if n not in (*VERSION_FIELDS.names, IS_DELETION)]
+    if even_keys:
+        arrivals = arrivals.repartition(column(key))
+    fresh = latest_per_key(arrivals, [key, *VERSION_ORDER], values)
+    if not even_keys:
+        fresh = fresh.repartition(column(key))
     stored_hash = F.lit(None)
     if history is not None:
         order = F.struct(*VERSION_ORDER)
@@ -102,11 +112,16 @@ def new_versions(
         fresh = fresh.join(stored, key, "left").where(
             stored_hash.isNull() | (order > F.col("_stored_order"))
         )
+    # Hashed only now: hashes would double the size of the shuffle, and seen rows need none.
+    digest = row_hash(arrivals.schema)
+    if IS_DELETION in arrivals.columns:
+        digest = F.when(F.col(IS_DELETION), DELETED).otherwise(digest)
     previous = F.coalesce(F.lag(ROW_HASH).over(_by_version(key)), stored_hash, F.lit(DELETED))
     return (
-        fresh.withColumn("_previous_hash", previous)
+        fresh.withColumn(ROW_HASH, digest)
+        .withColumn("_previous_hash", previous)
         .where(F.col(ROW_HASH) != F.col("_previous_hash"))
-        .select(*map(quoted, candidates.columns))
+        .select(*values, *VERSION_FIELDS.names)
     )
 
 

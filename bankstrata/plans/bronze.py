@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from bankstrata.operators import versions
 from bankstrata.operators.joins import key_span, rows_for_keys
 from bankstrata.sources.store import BRONZE, Store
-from bankstrata.tables import EXTRACTED_AT, TableSpec
+from bankstrata.tables import EXTRACTED_AT, TableSpec, require_schema
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +37,30 @@ def ingest(
     key column, a null key or columns other than the stored ones raise before anything is written.
     """
     versions.require_key(rows, spec.key)
-    candidates = versions.as_versions(rows, spec.name, taken_at)
-    return append_versions(store, spec, candidates, snapshot=taken_at is not None)
+    arrivals = versions.stamp_arrivals(rows, spec.name, taken_at)
+    return append_arrivals(store, spec, arrivals, most_keys=taken_at is not None)
 
 
-def append_versions(
-    store: Store, spec: TableSpec, candidates: DataFrame, *, snapshot: bool = False
+def append_arrivals(
+    store: Store, spec: TableSpec, arrivals: DataFrame, *, most_keys: bool = False
 ) -> IngestReport:
-    """Append those of the stamped candidates that change something."""
-    span = key_span(candidates, spec.key)
+    """Append those of the stamped arrivals that change something.
+
+    The history is first cut down to the keys that arrive, unless these are `most_keys` anyway.
+    """
+    table = store.table(BRONZE, spec.name)
+    known = table.read() if table.exists() else None
+    if known is not None:
+        expected = known.drop(versions.ROW_HASH).schema
+        require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
+    span = key_span(arrivals, spec.key)
     if span.null_keys:
         raise ValueError(f"{spec.name}: {span.null_keys} rows have a null {spec.key}")
     inserted = 0
     if span.rows:
-        table = store.table(BRONZE, spec.name)
-        known = table.read() if table.exists() else None
-        if known is not None and not snapshot:
-            known = rows_for_keys(known, candidates, spec.key, span)
-        changes = versions.new_versions(candidates, known, spec.key, snapshot=snapshot)
+        if known is not None and not most_keys:
+            known = rows_for_keys(known, arrivals, spec.key, span)
+        changes = versions.new_versions(arrivals, known, spec.key, even_keys=span.is_even)
         inserted = table.append(changes)
     report = IngestReport(spec.name, span.rows, inserted)
     log.info("%s", report)

@@ -1,10 +1,11 @@
 """Silver: the clean, typed, current row of every key, with its lineage.
 
 A Silver table is either rebuilt from the Bronze history or kept up to date by merging extracts
-into it. Both give the same columns and values, except for `ingested_at`: after a rebuild it is
-when the row last changed, and after a merge when it was last delivered.
+into it. Both give the same columns and source values. A rebuilt row's lineage names its Bronze
+version; a merged row has no such version, and its `ingested_at` is when it was last delivered.
 """
 
+import hashlib
 import logging
 from dataclasses import replace
 from datetime import datetime
@@ -13,15 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.columns import snake_case
+from bankstrata.functions.columns import column, snake_case
 from bankstrata.functions.dates import time_literal, utc_now
 from bankstrata.operators import versions
 from bankstrata.operators.cleaning import clean, snake_case_columns
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
-from bankstrata.sources.store import SILVER, STATE, FolderTable, Store, empty_frame
-from bankstrata.tables import Book, TableSpec
+from bankstrata.sources.store import BRONZE, SILVER, STATE, FolderTable, Store, empty_frame
+from bankstrata.tables import EXTRACTED_AT, UNKNOWN, Book, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +62,28 @@ def stamp(rows: DataFrame, now: datetime | None = None) -> DataFrame:
 def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     """Replace the Silver table from Bronze and return the rows written.
 
+    The write is tagged with the cleaning rules and the Bronze write that it reflects. While those
+    rules hold and Bronze has only grown, just the keys with new versions are worked out again and
+    all other rows are copied, so a daily run neither reads nor shuffles the whole history.
+
     A history without versions means that nothing was ever loaded, so the old table is left.
     """
-    if bronze.stored_versions(store, spec).isEmpty():
+    history, table = store.table(BRONZE, spec.name), store.table(SILVER, spec.name)
+    if history.read().isEmpty():
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
-    return store.table(SILVER, spec.name).replace(refine(bronze.current(store, spec), spec, now))
+    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec}".encode()).hexdigest()[:12]
+    previous = table.last_write()
+    old_rules, _, reflected = (previous.tag if previous else "").partition("_")
+    added = history.appended_after(int(reflected)) if old_rules == rules else None
+    if added is None:
+        rows = refine(bronze.current(store, spec), spec, now)
+    else:
+        key = snake_case(spec.key)
+        untouched = table.read().join(added.select(column(spec.key).alias(key)), key, "left_anti")
+        rows = refine(versions.current_rows(added, spec.key), spec).unionByName(untouched)
+        rows = stamp(rows, now)
+    return table.replace(rows, f"{rules}_{history.last_write().number}")
 
 
 def read(store: Store, spec: TableSpec) -> DataFrame:
@@ -84,8 +101,13 @@ def read_book(store: Store) -> Book:
 
 def from_extracts(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's latest delivered row as a Silver row, without going through Bronze."""
-    latest = versions.as_versions(latest_rows(extracts, spec.key), spec.name)
-    return refine(latest.drop(versions.POSITION).withColumn(versions.IS_CURRENT, F.lit(True)), spec)
+    lineage = {
+        versions.ROW_HASH: F.lit(UNKNOWN),
+        versions.INGESTED_AT: F.col(EXTRACTED_AT),
+        versions.SOURCE_NAME: F.lit(spec.name),
+        versions.IS_CURRENT: F.lit(True),
+    }
+    return refine(latest_rows(extracts, spec.key).withColumns(lineage).drop(EXTRACTED_AT), spec)
 
 
 def merge(

@@ -42,7 +42,7 @@ def row_hash(spark: SparkSession, data_dir: str, spec: TableSpec = TRANSACTIONS)
 def ingest_stamps(spark: SparkSession, data_dir: str, spec: TableSpec = FLAGS) -> DataFrame:
     """Each delivered row with the lineage that it would be stored under."""
     rows = FolderSource(spark, data_dir).read(spec.name)
-    return versions.as_versions(rows, spec.name).drop(versions.ROW_HASH, versions.POSITION)
+    return versions.stamp_arrivals(rows, spec.name).drop(versions.POSITION)
 
 
 def changed_rows(
@@ -50,7 +50,7 @@ def changed_rows(
 ) -> DataFrame:
     """The present rows that are new, or differ from their key's row at the time `since`."""
     source = FolderSource(spark, data_dir)
-    known = versions.as_versions(source.until(since).latest(spec), spec.name, since)
+    known = versions.with_row_hash(source.until(since).latest(spec))
     changed = versions.changed_rows(source.latest(spec), known, spec.key)
     return cleaning.nans_to_nulls(changed.drop(versions.ROW_HASH))
 
@@ -111,5 +111,5 @@ def processing_stamps(
 
 
 def _history(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    delivered = versions.as_versions(FolderSource(spark, data_dir).read(spec.name), spec.name)
+    delivered = versions.stamp_arrivals(FolderSource(spark, data_dir).read(spec.name), spec.name)
     return versions.new_versions(delivered, None, spec.key)

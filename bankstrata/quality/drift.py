@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankstrata.functions.money import exact, total
+from bankstrata.functions.money import cents, total
 from bankstrata.operators.ordered import quantile_edges
 
 # An empty bin counts as this share, which keeps the logarithm finite.
@@ -31,7 +31,7 @@ def population_stability(
         .groupBy("feature_name", "bin_count", "bin")
         .agg(
             *(F.count_if(test).alias(f"{side}_count") for side, test in sides.items()),
-            *(F.sum(F.when(test, exact("value"))).alias(f"{side}_sum") for side, test in sides.items()),
+            *(F.sum(F.when(test, cents("value"))).alias(f"{side}_sum") for side, test in sides.items()),
         )
     )
     before, now = F.col("baseline_share"), F.col("current_share")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_label, month_of, months_apart
-from bankstrata.functions.money import exact, in_cents, income, size, spend
+from bankstrata.functions.money import cents, income, size, spend, to_rounded_amount, total
 from bankstrata.functions.parsing import parse_month
 from bankstrata.operators.joins import enrich
 from bankstrata.tables import FLAGS, SUMMARIES, TRANSACTIONS, UNKNOWN, Book, TableSpec
@@ -19,7 +19,7 @@ def orphans(book: Book) -> DataFrame:
         per_id = rows.groupBy(link).agg(
             F.count("*").alias("orphan_count"),
             F.min(spec.key).alias("first_key"),
-            F.sum(value).cast("double").alias("affected_value"),
+            F.when(F.count(value) > 0, total(value)).alias("affected_value"),
         )
         known = book.accounts.select(link, F.lit(True).alias("is_known")).distinct()
         # An anti join would be moved below the grouping, where a busy id is still many rows.
@@ -32,7 +32,7 @@ def orphans(book: Book) -> DataFrame:
 
     each = [
         unmatched(book.transactions, TRANSACTIONS, "account_id", size()),
-        unmatched(book.summaries, SUMMARIES, "account_id", exact("total_debits")),
+        unmatched(book.summaries, SUMMARIES, "account_id", cents("total_debits")),
         unmatched(book.flags, FLAGS, "customer_id", F.lit(None)),
     ]
     return reduce(DataFrame.unionByName, each)
@@ -52,8 +52,8 @@ def summary_gaps(summaries: DataFrame, transactions: DataFrame) -> DataFrame:
             "summary_id",
             "account_id",
             "month_year",
-            in_cents(exact("total_credits") - F.zeroifnull("credits")).alias("credit_gap"),
-            in_cents(exact("total_debits") - F.zeroifnull("debits")).alias("debit_gap"),
+            to_rounded_amount(cents("total_credits") - F.zeroifnull("credits")).alias("credit_gap"),
+            to_rounded_amount(cents("total_debits") - F.zeroifnull("debits")).alias("debit_gap"),
             (F.col("transaction_count") - F.zeroifnull("count")).alias("count_gap"),
         )
         .where("credit_gap != 0 OR debit_gap != 0 OR count_gap != 0")

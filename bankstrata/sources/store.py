@@ -24,14 +24,16 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LANDING, QUALITY, STATE = "landing", "quality", "state"
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One completed write of a table."""
+
     folder: str
     number: int
     mode: str
     tag: str
 
     @classmethod
-    def from_folder(cls, folder: str) -> "_Write":
+    def from_folder(cls, folder: str) -> "Write":
         number, mode, tag = folder.rpartition("-")[0].split("-", 2)
         return cls(folder, int(number), mode, tag)
 
@@ -71,6 +73,18 @@ class FolderTable:
         tagged = [write for write in self._writes() if write.tag == tag]
         return self._scan(tagged[-1:]) if tagged else None
 
+    def last_write(self) -> Write | None:
+        """The write that brought the table to its present state."""
+        return max(self._writes(), default=None)
+
+    def appended_after(self, number: int) -> DataFrame | None:
+        """The rows added since the write with this number; None if it was replaced since."""
+        live = _live(self._writes())
+        if number not in (write.number for write in live):
+            return None
+        later = [write for write in live if write.number > number]
+        return self._scan(later) if later else self._scan(live).limit(0)
+
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Add rows, creating the table if needed, and return their number.
 
@@ -118,21 +132,21 @@ class FolderTable:
         live = _live(writes)
         return [f"{self.path}/{write.folder}" for write in writes if write not in live]
 
-    def _writes(self) -> list[_Write]:
-        return [_Write.from_folder(name) for name in committed_folders(self.spark, self.path)]
+    def _writes(self) -> list[Write]:
+        return [Write.from_folder(name) for name in committed_folders(self.spark, self.path)]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
         folders = [f"{self.path}/{write.folder}" for write in writes]
         return self.spark.read.schema(self._schema(writes[-1])).parquet(*folders)
 
-    def _schema(self, write: _Write) -> StructType:
+    def _schema(self, write: Write) -> StructType:
         if write.folder not in self._schemas:
             folder = f"{self.path}/{write.folder}"
             self._schemas[write.folder] = self.spark.read.parquet(folder).schema
         return self._schemas[write.folder]
 
     def _commit(
-        self, rows: DataFrame, writes: Sequence[_Write], mode: str, tag: str, *, keep_empty: bool
+        self, rows: DataFrame, writes: Sequence[Write], mode: str, tag: str, *, keep_empty: bool
     ) -> int:
         number = writes[-1].number + 1 if writes else 1
         stem = f"{number:010d}-{mode}-{tag}"
@@ -173,6 +187,6 @@ class Store:
         return self.folder(*parts, f"{utc_now():%Y%m%dT%H%M%S%f}")
 
 
-def _live(writes: list[_Write]) -> list[_Write]:
+def _live(writes: list[Write]) -> list[Write]:
     replaces = [index for index, write in enumerate(writes) if write.mode == "replace"]
     return writes[replaces[-1] :] if replaces else writes

@@ -12,47 +12,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators import versions
+from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
 from bankstrata.session import in_parallel
 from bankstrata.sources.store import Store
 from bankstrata.streaming.runner import catch_up
-from bankstrata.tables import BANK_TABLES, EXTRACTED_AT, TEXT, TIME, WHOLE, TableSpec, schema_of
+from bankstrata.tables import BANK_TABLES, TEXT, TIME, WHOLE, TableSpec, schema_of
 
 CHANGE_LOG = schema_of(
     log_position=WHOLE, committed_at=TIME, source_name=TEXT, operation=TEXT, row_image=TEXT
 )
 
 
-def log_versions(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's log entries as versions. Of a commit's changes to a key, the last counts.
+def log_arrivals(entries: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table's log entries as stamped rows. Of a commit's changes to a key, the last counts.
 
     An unknown operation or a row image that does not fit the table fails the job, since skipping
     an entry would leave the history wrong for good.
     """
-    operation = F.col("_operation")
+    operation = F.col("operation")
+    is_deletion = (
+        F.when(operation.isin("insert", "update"), False)
+        .when(operation == "delete", True)
+        .otherwise(F.raise_error(F.concat_ws(" ", F.lit("Unknown log operation"), operation)))
+    )
     rows = (
         entries.where(F.col("source_name") == spec.name)
-        .withColumn("_row", F.from_json("row_image", spec.schema, {"mode": "FAILFAST"}))
+        .withColumn("row", F.from_json("row_image", spec.schema, {"mode": "FAILFAST"}))
         .select(
-            "_row.*",
-            F.col("committed_at").alias(EXTRACTED_AT),
-            F.col("log_position").alias("_log_position"),
-            F.col("operation").alias("_operation"),
+            "row.*",
+            F.col("committed_at").alias(versions.INGESTED_AT),
+            F.col("source_name").alias(versions.SOURCE_NAME),
+            F.col("log_position").alias(versions.POSITION),
+            is_deletion.alias(versions.IS_DELETION),
         )
     )
-    row_hash = (
-        F.when(operation.isin("insert", "update"), F.col(versions.ROW_HASH))
-        .when(operation == "delete", versions.DELETED)
-        .otherwise(F.raise_error(F.concat_ws(" ", F.lit("Unknown log operation"), operation)))
-    )
-    stamped = (
-        versions.as_versions(rows, spec.name)
-        .withColumns({versions.ROW_HASH: row_hash, versions.POSITION: F.col("_log_position")})
-        .drop("_log_position", "_operation")
-    )
-    return latest_per_key(stamped, [spec.key, versions.INGESTED_AT], [versions.POSITION])
+    per_commit = latest_per_key(rows, [spec.key, versions.INGESTED_AT], [versions.POSITION])
+    return nans_to_nulls(per_commit)
 
 
 def apply_log(
@@ -64,7 +62,7 @@ def apply_log(
     """
 
     def load(spec: TableSpec) -> bronze.IngestReport:
-        return bronze.append_versions(store, spec, materialise(log_versions(entries, spec)))
+        return bronze.append_arrivals(store, spec, materialise(log_arrivals(entries, spec)))
 
     return in_parallel(store.spark, load, tables)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankstrata.functions.money import exact, in_cents, size, spend
 from bankstrata.functions.scales import severity_score
 from bankstrata.operators.cleaning import clean
 from bankstrata.scratch import materialise
@@ -13,6 +12,9 @@ from bankstrata.streaming.ledger import WEIGHT, book_batch
 from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import EXTRACTED_AT, FLAGS, TRANSACTIONS
 
+# Live totals are decimals: withdrawing a wildly wrong amount must leave no trace of it behind.
+_EXACT = "decimal(27,8)"
+
 
 class DailyVolume:
     """Transaction count, volume and spend per day and merchant category."""
@@ -20,7 +22,7 @@ class DailyVolume:
     _GROUP = ("transaction_date", "merchant_category")
     _SCHEMA = (
         "transaction_date date, merchant_category string, transaction_count long, "
-        "volume decimal(30,10), spend decimal(30,10)"
+        "volume decimal(38,8), spend decimal(38,8)"
     )
 
     def __init__(self, store: Store) -> None:
@@ -39,27 +41,27 @@ class DailyVolume:
         entries = book_batch(self.ledger, batch, TRANSACTIONS.key, tag)
         if entries is None or self.totals.has_write(tag):
             return
-        added = F.col(WEIGHT) > 0
-        moves = entries.dropna(subset="transaction_date").select(
-            *self._GROUP,
-            F.col(WEIGHT).alias("transaction_count"),
-            F.when(added, size()).otherwise(-size()).alias("volume"),
-            F.when(added, spend()).otherwise(-spend()).alias("spend"),
+        amount = F.col("amount").cast(_EXACT)
+        moves = (
+            entries.dropna(subset="transaction_date")
+            .groupBy(*self._GROUP)
+            .agg(
+                F.sum(WEIGHT).alias("transaction_count"),
+                F.sum(F.col(WEIGHT) * F.abs(amount)).alias("volume"),
+                F.sum(F.when(amount < 0, -F.col(WEIGHT) * amount).otherwise(0)).alias("spend"),
+            )
         )
         totals = (
             moves.unionByName(self._stored())
             .groupBy(*self._GROUP)
-            .agg(
-                F.sum("transaction_count").alias("transaction_count"),
-                exact(F.sum("volume")).alias("volume"),
-                exact(F.sum("spend")).alias("spend"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("transaction_count", "volume", "spend")))
         )
         self.totals.replace(totals.where("transaction_count > 0"), tag)
 
     def read(self) -> DataFrame:
-        """The present totals. They are stored exactly, and rounded to cents only here."""
-        return self._stored().withColumns({n: in_cents(F.col(n)) for n in ("volume", "spend")})
+        """The present totals, rounded to cents."""
+        rounded = {name: F.round(name, 2).cast("double") for name in ("volume", "spend")}
+        return self._stored().withColumns(rounded)
 
     def _stored(self) -> DataFrame:
         return self.totals.read(StructType.fromDDL(self._SCHEMA))
