@@ -6,7 +6,6 @@ Models and scores are saved in `store`, or in a new store in the shared checkpoi
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +46,9 @@ def risk_score_model(
 
     flags_then = source.until(end_of_day(scoring_date)).current(FLAGS)
     model_folder = store.new_folder(MODELS, "risk_score")
-    risk_score.train(materialise(population(training_date, flags_then))).save(model_folder)
+    risk_score.train(population(training_date, flags_then), model_folder)
 
-    customers = population(scoring_date, source.current(FLAGS))
-    scored = risk_score.score(PipelineModel.load(model_folder), customers)
+    scored = risk_score.score(population(scoring_date, source.current(FLAGS)), model_folder)
     scores = store.table(GOLD, "risk_scores")
     scores.replace(scored.select("customer_id", "risk_score", risk_score.LABEL))
     _report(store, "risk_score", risk_score.evaluate(scores.read())._asdict())

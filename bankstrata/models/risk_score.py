@@ -3,30 +3,33 @@
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.scratch import materialise
+from bankstrata.session import small_frame
+
 HORIZON_DAYS = 90
 LABEL = "flagged_later"
 
 # Counts and money are long-tailed, so the model sees their logarithms.
-_INPUTS = {
-    "x_balance": "sign(total_balance) * log1p(abs(total_balance))",
-    "x_accounts": "log1p(num_accounts)",
-    "x_utilisation": "least(greatest(credit_utilisation_ratio, 0), 1.5)",
-    "x_recency": "log1p(least(greatest(days_since_last_transaction, 0), 365))",
-    "x_frequency": "log1p(transaction_count_90d)",
-    "x_spend": "log1p(total_spend_90d)",
-    "x_flags": "log1p(num_risk_flags)",
-    "x_unresolved": "double(has_unresolved_flag)",
-    "x_severity": "double(max_flag_severity)",
-    "x_debits": "log1p(abs(avg_monthly_debits))",
-}
+_INPUTS = (
+    "sign(total_balance) * log1p(abs(total_balance))",
+    "log1p(num_accounts)",
+    "least(greatest(credit_utilisation_ratio, 0), 1.5)",
+    "log1p(least(greatest(days_since_last_transaction, 0), 365))",
+    "log1p(transaction_count_90d)",
+    "log1p(total_spend_90d)",
+    "log1p(num_risk_flags)",
+    "double(has_unresolved_flag)",
+    "double(max_flag_severity)",
+    "log1p(abs(avg_monthly_debits))",
+)
+# A faint prior for either outcome keeps the fit defined in a period when one never occurs.
+_PRIOR_WEIGHT = 1e-4
 
 
 class ScoreQuality(NamedTuple):
@@ -46,24 +49,24 @@ def with_outcome(features: DataFrame, flags: DataFrame, scoring_date: date) -> D
     return features.join(outcomes, "customer_id", "left").fillna({LABEL: False})
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a lightly regularised logistic regression, whose scores stay calibrated.
-
-    The model includes the preparation of its inputs, so it scores plain risk features.
-    """
-    inputs = ", ".join(f"{formula} AS {name}" for name, formula in _INPUTS.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-        VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=0.01, tol=1e-5),
-    ]
-    return Pipeline(stages=stages).fit(labelled.withColumn("label", F.col(LABEL).cast("double")))
+def train(labelled: DataFrame, model_folder: str) -> None:
+    """Fit and save a lightly regularised logistic regression, whose scores stay calibrated."""
+    prior = small_frame(
+        labelled.sparkSession,
+        [([0.0] * len(_INPUTS), outcome, _PRIOR_WEIGHT) for outcome in (0.0, 1.0)],
+        "inputs array<double>, label double, weight double",
+    )
+    examples = prior.union(labelled.select(_inputs(), F.col(LABEL).cast("double"), F.lit(1.0)))
+    vectors = materialise(examples).withColumn("features", array_to_vector(F.col("inputs")))
+    LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(vectors).save(model_folder)
 
 
-def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add `risk_score`, a probability, to a table of risk features."""
-    unflagged = F.get(vector_to_array(F.col("probability")), 0)
-    return model.transform(features).select(*features.columns, (1 - unflagged).alias("risk_score"))
+def score(features: DataFrame, model_folder: str) -> DataFrame:
+    """Add `risk_score`, a probability under the saved model, to a table of risk features."""
+    model = LogisticRegressionModel.load(model_folder)
+    scored = model.transform(features.withColumn("features", array_to_vector(_inputs())))
+    flagged = vector_to_array(F.col("probability"))[1]
+    return scored.select(*features.columns, flagged.alias("risk_score"))
 
 
 def evaluate(scored: DataFrame) -> ScoreQuality:
@@ -76,3 +79,7 @@ def evaluate(scored: DataFrame) -> ScoreQuality:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk_score")
         area = evaluator.evaluate(scored.withColumn("label", F.col(LABEL).cast("double")))
     return ScoreQuality(customers, share, mean, area)
+
+
+def _inputs() -> Column:
+    return F.array(*map(F.expr, _INPUTS))

@@ -38,7 +38,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than `checkpoint()` because later steps can prune its columns
     and Spark knows its real size when it chooses how to join it.
     """
-    return materialise_counted(rows)[0]
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_root(spark: SparkSession) -> str:

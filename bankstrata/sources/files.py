@@ -1,5 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any URL that Hadoop can open."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,21 @@ def commit_folder(
     return name, count
 
 
+def stage_folder(rows: DataFrame, staging: str, parent: str) -> Callable[[], None]:
+    """Write `rows` to a new folder under `staging`; the returned call moves it under `parent`."""
+    spark, name = rows.sparkSession, uuid4().hex
+    rows.write.parquet(f"{staging}/{name}")
+
+    def move() -> None:
+        file_system, own_folder = _resolve(spark, f"{staging}/{name}")
+        _, destination = _resolve(spark, f"{parent}/{name}")
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(own_folder, destination):
+            raise OSError(f"Could not move {staging}/{name} into {parent}")
+
+    return move
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

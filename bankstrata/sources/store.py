@@ -174,9 +174,16 @@ class Store:
 
     def table_names(self, layer: str) -> list[str]:
         """The tables that a layer holds."""
-        paths = matching_paths(self.spark, self.folder(layer, "*"))
-        names = (path.rpartition("/")[2] for path in paths)
-        return [name for name in names if self.table(layer, name).exists()]
+        return [name for name in self._children(layer) if self.table(layer, name).exists()]
+
+    def superseded_folders(self) -> list[str]:
+        """The superseded folders of all tables."""
+        return [
+            folder
+            for layer in self._children()
+            for name in self._children(layer)
+            for folder in self.table(layer, name).superseded_folders()
+        ]
 
     def folder(self, *parts: str) -> str:
         """A path in the store, also for things that are not tables: models, stream progress."""
@@ -186,6 +193,10 @@ class Store:
         """An unused path under `folder(*parts)`. Later ones sort after earlier ones."""
         return self.folder(*parts, f"{utc_now():%Y%m%dT%H%M%S%f}")
 
+    def _children(self, *parts: str) -> list[str]:
+        paths = matching_paths(self.spark, self.folder(*parts, "*"))
+        return [path.rpartition("/")[2] for path in paths]
+
 
 def _live(writes: list[Write]) -> list[Write]:
     replaces = [index for index, write in enumerate(writes) if write.mode == "replace"]

@@ -6,6 +6,7 @@ order, and after each the job is started from its saved progress, catches up and
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +35,14 @@ def replay(
     """Land the tables' extracts in a new inbox, calling `catch_up` after every delivery."""
     spark = source.spark
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
-    spans = in_parallel(spark, lambda spec: split_by_time(source.read(spec.name), deliveries), tables)
-    for delivery in zip(*spans):
-        in_parallel(spark, lambda landing: inbox.deliver(*landing), zip(tables, delivery))
+
+    def stage(spec: TableSpec) -> list[Callable[[], None]]:
+        spans = split_by_time(source.read(spec.name), deliveries)
+        return in_parallel(spark, partial(inbox.stage, spec), spans)
+
+    for delivery in zip(*in_parallel(spark, stage, tables)):
+        for land in delivery:
+            land()
         catch_up(inbox)
 
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankstrata.sources.files import stage_folder
 from bankstrata.sources.store import Store
 from bankstrata.tables import TableSpec
 
@@ -12,7 +13,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class Inbox:
-    """A folder with one subfolder per table, into which the source drops Parquet extracts."""
+    """A folder with one subfolder per table, into which the source drops Parquet extracts.
+
+    A delivery of several files should be moved in as one folder, so that no batch sees half of it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -20,18 +24,16 @@ class Inbox:
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """The table's extracts as they land, under the declared schema."""
-        return self.spark.readStream.schema(spec.extract_schema).parquet(self._path(spec))
+        reader = self.spark.readStream.schema(spec.extract_schema)
+        return reader.parquet(f"{self.folder}/{spec.name}/*")
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """All of the table's extracts that have landed so far."""
-        return self.spark.read.schema(spec.extract_schema).parquet(self._path(spec))
+    def stage(self, spec: TableSpec, extracts: DataFrame) -> Callable[[], None]:
+        """Write a delivery where no stream sees it; the returned call makes it land."""
+        return stage_folder(extracts, f"{self.folder}/_staging", f"{self.folder}/{spec.name}")
 
     def deliver(self, spec: TableSpec, extracts: DataFrame) -> None:
-        """Drop extracts into the folder, as the source would."""
-        extracts.write.parquet(self._path(spec), mode="append")
-
-    def _path(self, spec: TableSpec) -> str:
-        return f"{self.folder}/{spec.name}"
+        """Make extracts land now."""
+        self.stage(spec, extracts)()
 
 
 def catch_up(
@@ -56,10 +58,15 @@ def catch_up(
 
 @contextmanager
 def state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Where the session has not chosen: keep state off the heap, in one partition per core."""
+    """Settings for a stateful stream, applied only where the session has not chosen its own.
+
+    State is kept off the heap, in one partition per core. Expired state is dropped with the next
+    batch of data rather than by an empty batch of its own.
+    """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]

@@ -1,19 +1,37 @@
-"""Comparing Spark results with DuckDB's or with rows written out by hand."""
+"""Building small inputs, and comparing results with DuckDB's or with rows written out by hand."""
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.tables import BANK_TABLES
+from bankstrata.session import small_frame
+from bankstrata.tables import BANK_TABLES, EXTRACTED_AT, TableSpec
 
 TABLE_NAMES = (*(spec.name for spec in BANK_TABLES), "landed_records", "source_deletions")
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def extracts(spark: SparkSession, spec: TableSpec, columns: str, *rows: Sequence) -> DataFrame:
+    """Extract rows given as (time, key, values of `columns`); all other columns are null.
+
+    A time may be a whole number, which stands for that day.
+    """
+    names = [EXTRACTED_AT, spec.key, *columns.split()]
+    schema = spec.extract_schema
+    records = [dict(zip(names, (_moment(row[0]), *row[1:]), strict=True)) for row in rows]
+    return small_frame(spark, [[r.get(name) for name in schema.names] for r in records], schema)
+
+
+def day(number: int) -> datetime:
+    """The time of the extract that was taken this many days after New Year 2024."""
+    return datetime(2024, 1, 1, 6) + timedelta(days=number)
+
+
 def run_duckdb(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark type names, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
@@ -46,6 +64,10 @@ def plan_of(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def _moment(time: datetime | int) -> datetime:
+    return day(time) if isinstance(time, int) else time
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(got) and math.isnan(wanted)
