@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.money import cents, to_rounded_amount
 from bankstrata.functions.scales import severity_score
-from bankstrata.operators.joins import enrich
 from bankstrata.operators.ordered import top_per_group
 from bankstrata.tables import UNKNOWN
 
@@ -22,7 +21,7 @@ def branch_queues(flags: DataFrame, accounts: DataFrame, length: int = 20) -> Da
     holdings = accounts.groupBy("branch_code", "customer_id").agg(
         to_rounded_amount(F.sum(cents("balance"))).alias("branch_balance")
     )
-    candidates = enrich(holdings, urgency, ["customer_id"], "inner")
+    candidates = holdings.join(urgency, "customer_id")
     order = [F.desc("max_open_severity"), F.desc("branch_balance"), "customer_id"]
     queues = top_per_group(candidates, ["branch_code"], order, length, "queue_position")
     return queues.select("branch_code", "queue_position", *urgency.columns, "branch_balance")
@@ -58,10 +57,11 @@ def backlog(flags: DataFrame, first_day: date, last_day: date) -> DataFrame:
     every_day = F.explode(F.sequence(eve, F.lit(last_day))).alias("report_date")
     calendar = events.select("severity").distinct().select(every_day, "severity")
     so_far = Window.partitionBy("severity").orderBy("report_date")
+    net_change = F.col("raised_count") - F.col("resolved_count")
     return (
         calendar.join(events, ["report_date", "severity"], "left")
         .fillna(0)
-        .withColumn("open_count", F.sum(F.col("raised_count") - F.col("resolved_count")).over(so_far))
+        .withColumn("open_count", F.sum(net_change).over(so_far))
         .where(F.col("report_date") > eve)
     )
 
@@ -74,6 +74,7 @@ def resolution_curve(flags: DataFrame, as_of: date) -> DataFrame:
     duration = F.datediff(F.coalesce("closed", F.lit(as_of)), "raised").alias("duration_days")
     in_severity = Window.partitionBy("severity")
     at_risk = F.sum("count").over(in_severity.orderBy(F.desc("duration_days")))
+    so_far = in_severity.orderBy("duration_days")
     stay_open = 1 - F.col("resolved_count") / F.col("at_risk")
     return (
         flag_lives(flags)
@@ -82,5 +83,5 @@ def resolution_curve(flags: DataFrame, as_of: date) -> DataFrame:
         .where("duration_days >= 0")
         .select("severity", "duration_days", at_risk.alias("at_risk"), "resolved_count")
         .where("resolved_count > 0")
-        .withColumn("still_open_share", F.product(stay_open).over(in_severity.orderBy("duration_days")))
+        .withColumn("still_open_share", F.product(stay_open).over(so_far))
     )

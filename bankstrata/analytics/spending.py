@@ -54,7 +54,7 @@ def spend_around_flags(
         .where(F.col("count").isNull())
         .withColumnRenamed("period", "flag_date")
     )
-    return enrich(dated, around, ["customer_id", "flag_date"], "inner").select(
+    return enrich(dated, materialise(around), ["customer_id", "flag_date"], "inner").select(
         "flag_id", "customer_id", "flag_date", *measures
     )
 

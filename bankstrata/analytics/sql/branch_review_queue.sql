@@ -1,5 +1,6 @@
 WITH holdings AS (
-    SELECT branch_code, customer_id, round(sum(balance::DECIMAL(24, 6)), 2)::DOUBLE AS branch_balance
+    SELECT branch_code, customer_id,
+           round(sum(balance::DECIMAL(24, 6)), 2)::DOUBLE AS branch_balance
     FROM $accounts WHERE customer_id <> 'unknown' GROUP BY ALL
 )
 SELECT branch_code,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import TRAILING_DAYS
 from bankstrata.functions.money import cents, to_amount, to_rounded_amount
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import enrich, hot_keys
 from bankstrata.operators.ordered import running_totals
+from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN
 
 
@@ -34,19 +35,19 @@ def unusual_spend(
     def stands_out(size: str) -> Column:
         return F.round(F.try_divide(size, "baseline_mean"), 9) > factor
 
-    notable_days = (
+    notable_days = materialise(
         spends.groupBy(*day)
         .agg(
             F.count("*").alias("count"),
             F.sum(cents("spend")).alias("sum"),
             F.max("spend").alias("largest"),
         )
-        .withColumns({"baseline_count": F.sum("count").over(before), "sum": F.sum("sum").over(before)})
-        .withColumn("baseline_mean", to_amount("sum") / F.col("baseline_count"))
+        .withColumn("baseline_count", F.sum("count").over(before))
+        .withColumn("baseline_mean", to_amount(F.sum("sum").over(before)) / F.col("baseline_count"))
         .where((F.col("baseline_count") >= min_count) & stands_out("largest"))
     )
     return (
-        enrich(spends, notable_days, day, "inner")
+        enrich(spends, notable_days, day, "inner", hot_keys(notable_days, day, "count"))
         .where(stands_out("spend"))
         .select("transaction_id", *day, "spend", "baseline_count", "baseline_mean")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 from bankstrata.functions.dates import month_ends, month_label, time_literal
 from bankstrata.functions.money import cents, total
 from bankstrata.operators.cleaning import clean
-from bankstrata.operators.joins import as_of_join
+from bankstrata.operators.joins import as_of_join, hot_keys
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.timeline import (
     by_extract,
@@ -21,7 +21,7 @@ from bankstrata.operators.timeline import (
     turning_points,
 )
 from bankstrata.session import small_frame
-from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, TableSpec
+from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, TRANSACTIONS, TableSpec
 
 
 def validity_periods(extracts: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
@@ -54,7 +54,8 @@ def field_changes(extracts: DataFrame, spec: TableSpec) -> DataFrame:
 
 def vanished_accounts(extracts: DataFrame, full_extracts: Sequence[datetime]) -> DataFrame:
     """Accounts that a full extract missed and that have not been delivered since."""
-    missed = [F.when(F.col(EXTRACTED_AT) < at, at) for at in map(time_literal, sorted(full_extracts))]
+    times = map(time_literal, sorted(full_extracts))
+    missed = [F.when(F.col(EXTRACTED_AT) < time, time) for time in times]
     return (
         clean(latest_rows(extracts, ACCOUNTS.key), ACCOUNTS)
         .select(
@@ -98,16 +99,19 @@ def month_end_exposure(extracts: DataFrame, first_day: date, last_day: date) ->
     )
 
 
-def with_account_version(transactions: DataFrame, account_extracts: DataFrame) -> DataFrame:
-    """Give each transaction the holder, status and limit that its account had on its date."""
+def with_account_version(transaction_extracts: DataFrame, account_extracts: DataFrame) -> DataFrame:
+    """Give each current transaction the holder, status and limit its account had on its date."""
     daily = latest_per_key(
         account_extracts.withColumn("day", extract_day()), ["account_id", "day"], [EXTRACTED_AT]
     )
     versions = clean(daily, ACCOUNTS).select(
         "account_id", "day", "customer_id", F.col("status").alias("account_status"), "credit_limit"
     )
-    events = transactions.select("transaction_id", "account_id", "transaction_date", "amount")
-    return as_of_join(events, versions, "account_id", "transaction_date", "day")
+    events = clean(latest_rows(transaction_extracts, TRANSACTIONS.key), TRANSACTIONS).select(
+        "transaction_id", "account_id", "transaction_date", "amount"
+    )
+    busy = hot_keys(clean(transaction_extracts, TRANSACTIONS), ["account_id"])
+    return as_of_join(events, versions, "account_id", "transaction_date", "day", busy)
 
 
 def _change_of(field: StructField) -> Column:

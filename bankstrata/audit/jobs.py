@@ -53,7 +53,7 @@ def active_accounts_by_month(
 def transactions_with_account_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the holder, status and limit its account had on its date."""
     source = FolderSource(spark, data_dir)
-    return accounts.with_account_version(source.current(TRANSACTIONS), source.read(ACCOUNTS.name))
+    return accounts.with_account_version(source.read(TRANSACTIONS.name), source.read(ACCOUNTS.name))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,6 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonical_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Byte-exact hashes of the account rows, with and without the balance, to match other stores."""
+    """Byte-exact hashes of the account rows, with and without the balance, for other systems."""
     extracts = FolderSource(spark, data_dir).read(ACCOUNTS.name)
     return deliveries.portable_hashes(extracts, ACCOUNTS, {"hash_without_balance": ["balance"]})

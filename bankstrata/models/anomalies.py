@@ -10,7 +10,7 @@ hide itself, and lean on the peers' while the account has little history.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import enrich, hot_keys
 from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN
 
@@ -37,7 +37,7 @@ def learn_profiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     mean = F.sum(total) / F.sum(count)
     type_sizes = habits.groupBy("account_type").agg(F.sum(count).alias("type_count"))
-    peers = (
+    peers = materialise(
         habits.groupBy("account_type", *KIND)
         .agg(
             F.sum(count).alias("peer_count"),
@@ -47,7 +47,8 @@ def learn_profiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         .join(type_sizes, "account_type")
         .withColumn("peer_share", F.col("peer_count") / F.col("type_count"))
     )
-    compared = habits.join(materialise(peers), ["account_type", *KIND])
+    group = ["account_type", *KIND]
+    compared = enrich(habits, peers, group, hot=hot_keys(peers, group, "peer_count"))
     usual = F.col("peer_mean")
     per_account = compared.groupBy("account_id").agg(
         F.sum(count).alias("account_count"),
@@ -71,7 +72,9 @@ def score(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
     variance = F.greatest(scatter / weight - offset**2, F.lit(_MIN_VARIANCE))
     size_deviation = (deviation - offset) / F.sqrt(variance)
     kind_share = (F.col("kind_count") - 1 + _PEER_WEIGHT * F.col("peer_share")) / weight
-    return enrich(transactions, profiles, ["account_id", *KIND]).select(
+    habit = ["account_id", *KIND]
+    hot = hot_keys(profiles, habit, "kind_count")
+    return enrich(transactions, profiles, habit, hot=hot).select(
         "transaction_id",
         "account_id",
         "transaction_date",

@@ -6,6 +6,7 @@ Training is one grouping per hint, and the model is a set of tables, so it can g
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,31 +46,40 @@ def is_labelled() -> Column:
 def train(labelled: DataFrame, store: Store) -> None:
     """Save, for each value of each hint, how often every category occurs with it."""
     category = F.col("merchant_category")
-    counts = F.array(*(F.count_if(category == name) for name in MERCHANT_CATEGORIES))
+    counts = [F.count_if(category == name).alias(name) for name in MERCHANT_CATEGORIES]
     banded = _with_size_band(labelled)
 
     def save(hint: Hint) -> None:
         table = store.table(MODEL_LAYER, hint.name)
-        table.replace(banded.groupBy(*hint.columns).agg(counts.alias(hint.name)))
+        table.replace(banded.groupBy(*hint.columns).agg(*counts))
 
     in_parallel(store.spark, save, HINTS)
 
 
 def predict(transactions: DataFrame, store: Store) -> DataFrame:
-    """Add the `predicted_category` under the saved model. The rows' own category is not read."""
-    rows = _with_size_band(transactions)
-    for hint in HINTS:
-        rows = enrich(rows, store.table(MODEL_LAYER, hint.name).read(), hint.columns)
-    options = []
-    for index, (name, share) in enumerate(_category_shares(store).items()):
+    """The `predicted_category` of each of the materialised transactions, under the saved model.
+
+    Every hint is looked up by itself, and the evidence is then added up per transaction.
+    """
+    rows, shares = _with_size_band(transactions), _category_shares(store)
+
+    def evidence(hint: Hint) -> DataFrame:
+        counts = store.table(MODEL_LAYER, hint.name).read()
         lifts = (
-            F.log1p(F.zeroifnull(F.get(hint.name, index)) / (hint.smoothing * share))
-            for hint in HINTS
+            F.log1p(F.zeroifnull(name) / (hint.smoothing * share)).alias(name)
+            for name, share in shares.items()
         )
-        likelihood = sum(lifts, F.lit(math.log(share)))
-        options.append(F.struct(likelihood.alias("likelihood"), F.lit(name).alias("name")))
-    best = F.greatest(*options)["name"]
-    return rows.select(*transactions.columns, best.alias("predicted_category"))
+        return enrich(rows, counts, hint.columns).select("transaction_id", *lifts)
+
+    options = (
+        F.struct((F.sum(name) + math.log(share)).alias("likelihood"), F.lit(name).alias("name"))
+        for name, share in shares.items()
+    )
+    return (
+        reduce(DataFrame.union, map(evidence, HINTS))
+        .groupBy("transaction_id")
+        .agg(F.greatest(*options)["name"].alias("predicted_category"))
+    )
 
 
 def _with_size_band(transactions: DataFrame) -> DataFrame:
@@ -78,7 +88,6 @@ def _with_size_band(transactions: DataFrame) -> DataFrame:
 
 def _category_shares(store: Store) -> dict[str, float]:
     """The bank-wide mix, with one row added to each category so that none is impossible."""
-    name = HINTS[0].name
-    sums = (F.sum(F.get(name, index)) for index in range(len(MERCHANT_CATEGORIES)))
-    counts = [1 + (n or 0) for n in store.table(MODEL_LAYER, name).read().agg(*sums).first()]
+    sums = store.table(MODEL_LAYER, HINTS[0].name).read().agg(*map(F.sum, MERCHANT_CATEGORIES))
+    counts = [1 + (count or 0) for count in sums.first()]
     return {category: n / sum(counts) for category, n in zip(MERCHANT_CATEGORIES, counts)}

@@ -84,12 +84,13 @@ def merchant_category_model(
     categories.train(rows.where(teaches), store)
 
     actual = F.when(categories.is_labelled(), F.col("merchant_category")).alias("actual_category")
-    predicted = categories.predict(rows.where(~teaches), store)
+    asked = rows.where(~teaches)
+    predicted = categories.predict(asked.drop("merchant_category"), store)
     predictions = store.table(GOLD, "predicted_categories")
-    predictions.replace(predicted.select("transaction_id", actual, "predicted_category"))
+    predictions.replace(asked.select("transaction_id", actual).join(predicted, "transaction_id"))
     right = (F.col("actual_category") == F.col("predicted_category")).cast("double")
-    quality = predictions.read().agg(F.count(right).alias("held_out"), F.avg(right).alias("accuracy"))
-    _report(store, "merchant_category", quality.first().asDict())
+    held_out, accuracy = predictions.read().agg(F.count(right), F.avg(right)).first()
+    _report(store, "merchant_category", {"held_out": held_out, "accuracy": accuracy})
     return predictions.read()
 
 

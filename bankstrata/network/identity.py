@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators.graph import connected_components
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import enrich, hot_keys
 from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN
 
@@ -79,8 +79,11 @@ def _links(registered: DataFrame) -> DataFrame:
         .select("customer_id", branch.alias("branch"), F.explode(F.array_distinct(spellings)))
         .select("customer_id", "branch", name_key(F.col("col")).alias("name"))
     ).where(F.col("name").contains(" "))
-    names = named.groupBy("branch", "name").agg(F.min("customer_id").alias("target"))
-    same = enrich(named, names, ["branch", "name"], "inner")
+    group = ["branch", "name"]
+    names = materialise(
+        named.groupBy(*group).agg(F.min("customer_id").alias("target"), F.count("*").alias("ids"))
+    )
+    same = enrich(named, names.where("ids > 1"), group, "inner", hot_keys(names, group, "ids"))
     full = names.select("branch", F.xxhash64("name").alias("digest"), "target")
     near = _with_a_letter_dropped(names).join(full, ["branch", "digest"])
     return same.select(F.col("customer_id").alias("source"), "target").unionByName(

@@ -1,8 +1,8 @@
 """Graph algorithms on tables of edges with the columns `source` and `target`.
 
 Every step is a grouping that starts on the map side or a join to a table with one row per node,
-so a hub costs no more than its edges. Steps are written to the shared checkpoint folder, and all
-loops run until nothing is left to do: there is no cap on depth.
+in which adaptive execution splits a hub's edges over several tasks. Steps are written to the shared
+checkpoint folder, and all loops run until nothing is left to do: there is no cap on depth.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import splittable
 from bankstrata.scratch import materialise, materialise_counted
 
 # A search that is still going after this many steps is following long chains.
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = labels.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return enrich(labels, components, ["root"], "inner").drop("root")
+    return labels.join(splittable(components), "root").drop("root")
 
 
 def shortest_hops(
@@ -70,13 +70,13 @@ def propagate(edges: DataFrame, nodes: DataFrame, steps: int, own_share: float)
     inflow = edges.groupBy("target").agg(F.sum("weight").alias("inflow"))
     share = (1 - own_share) * F.col("weight") / F.col("inflow")
     shares = materialise(
-        enrich(edges, inflow, ["target"]).select("source", "target", share.alias("share"))
+        edges.join(splittable(inflow), "target").select("source", "target", share.alias("share"))
     )
     kept = nodes.select("node", "own", (own_share * F.col("own")).alias("score"))
     scores = nodes.select("node", "own", F.col("own").cast("double").alias("score"))
     for step in range(1, steps + 1):
         sources = scores.select(F.col("node").alias("source"), "score")
-        passed = enrich(shares, sources, ["source"], "inner").select(
+        passed = shares.join(splittable(sources), "source").select(
             F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("score")
         )
         scores = (
@@ -106,7 +106,8 @@ def _nearby_roots(edges: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
 
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
-    pointers = materialise(both_ways.groupBy("source").agg(F.min(ranked("target"))["node"]).toDF("a", "b"))
+    lowest = F.min(ranked("target"))["node"].alias("target")
+    pointers = materialise(both_ways.groupBy("source").agg(lowest))
     return (
         pointers.toDF("node", "first")
         .join(pointers.toDF("first", "second"), "first")
@@ -116,7 +117,7 @@ def _nearby_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = enrich(earlier, later.toDF("root", "final"), ["root"])
+    joined = earlier.join(later.toDF("root", "final"), "root", "left")
     return joined.select("node", F.coalesce("final", "root").alias("root"))
 
 
@@ -162,7 +163,7 @@ def _skip_chains(edges: DataFrame) -> DataFrame:
             F.col("target").alias("source"), F.struct("source", "length").alias("way_in")
         )
         edges = materialise(
-            enrich(edges, way_in, ["source"]).select(
+            edges.join(splittable(way_in), "source", "left").select(
                 F.coalesce("way_in.source", "source").alias("source"),
                 "target",
                 (F.col("length") + F.zeroifnull("way_in.length")).alias("length"),

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column
 
+# A key with more rows than this is hot.
+HOT_ROWS = 10_000
+MAX_HOT_KEYS = 10_000
+
 _MIN_BUCKETS = 32
+# Parts are placed on tasks by hash, which only evens out if there are many of them.
+_ROWS_PER_PART = 1_000
 
 
 class KeySpan(NamedTuple):
@@ -52,40 +58,89 @@ def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan)
     return in_range.join(batch.select(column(key)).distinct(), key, "left_semi")
 
 
-def enrich(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
+    """The keys with very many rows, and their number as `_rows`. Safe to broadcast.
+
+    `rows` are counted, unless they are already one per key with the count in the column `size`.
+    Only the `MAX_HOT_KEYS` largest are listed, so any other key holds less than that fraction of
+    the rows and can be joined the ordinary way.
+    """
+    counts = rows.select(*on, size) if size else rows.groupBy(*on).count()
+    large = counts.toDF(*on, "_rows").where(F.col("_rows") > HOT_ROWS)
+    return large.orderBy(F.desc("_rows"), *on).limit(MAX_HOT_KEYS)
+
+
+def enrich(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Join many rows to a lookup that has one row per key.
 
-    Adaptive execution splits a hot key over several tasks only if both sides come straight from a
-    shuffle, and a lookup that was just grouped by the key does not. Rebalancing it restores that
-    shape, and lets Spark measure it and broadcast it if it turns out small.
+    Rows of the `hot_keys` are never shuffled: their few lookup rows are broadcast to them. Pass
+    `hot` if there is a cheaper way to find those keys than counting `rows`; the result is the same
+    whichever keys it lists. The lookup is read twice, so a costly one should be materialised.
     """
-    return rows.join(lookup.hint("rebalance"), list(on), how)
+    on = list(on)
+    keys = F.broadcast((hot_keys(rows, on) if hot is None else hot).select(*on))
+    hot_lookup = F.broadcast(lookup.join(keys, on, "left_semi"))
+    hot_rows = rows.join(keys, on, "left_semi").join(hot_lookup, on, how)
+    return rows.join(keys, on, "left_anti").join(lookup, on, how).unionByName(hot_rows)
+
+
+def splittable(grouped: DataFrame) -> DataFrame:
+    """Prepare the result of a grouping for a join in which Spark itself is to split hot keys.
+
+    Adaptive execution does so only if both sides come straight from a shuffle, and a table that
+    was just grouped by the join key does not. Rebalancing it restores that shape, and lets Spark
+    measure it and broadcast it if it turns out small.
+    """
+    return grouped.hint("rebalance")
 
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, event_day: str, version_day: str
+    events: DataFrame,
+    versions: DataFrame,
+    key: str,
+    event_time: str,
+    version_time: str,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each event the other columns of its key's latest version on or before its day.
+    """Give each event the other columns of its key's latest version at or before its time.
 
-    `versions` holds at most one row per key and day. Events without such a version get nulls.
-    The match is worked out once per distinct key and day, so a key's timeline is no longer than
-    the calendar, however many events it has.
+    `versions` holds at most one row per key and time. Events without such a version get nulls.
+    Events and versions are sorted together rather than paired. The events of the `hot_keys` are
+    dealt out into small parts, each with a copy of the key's versions.
     """
-    values = [name for name in versions.columns if name not in (key, version_day)]
-    asked = events.select(key, event_day).dropna().distinct()
-    known = versions.select(
-        key, F.col(version_day).alias(event_day), F.struct(*values).alias("_version")
+    hot = F.broadcast(hot_keys(events, [key]) if hot is None else hot)
+    parts = F.coalesce(F.ceil(F.col("_rows") / _ROWS_PER_PART), F.lit(1))
+    scatter = F.xxhash64(*events.columns)
+    asked = events.join(hot, key, "left").select(
+        *events.columns,
+        F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, parts)).alias("_part"),
+    )
+    values = [name for name in versions.columns if name not in (key, version_time)]
+    known = (
+        versions.dropna(subset=[key, version_time])
+        .join(hot, key, "left")
+        .select(
+            key,
+            F.col(version_time).alias(event_time),
+            F.struct(*values).alias("_version"),
+            F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"),
+        )
     )
     is_event = F.col("_version").isNull()
     so_far = (
-        Window.partitionBy(key)
-        .orderBy(event_day, is_event)
+        Window.partitionBy(key, "_part")
+        .orderBy(event_time, is_event)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
-        known.unionByName(asked, allowMissingColumns=True)
+    return (
+        asked.unionByName(known, allowMissingColumns=True)
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_event & F.col("_in_force").isNotNull())
-        .select(key, event_day, "_in_force.*")
+        .where(is_event)
+        .select(*events.columns, "_in_force.*")
     )
-    return events.join(answers, [key, event_day], "left").select(*events.columns, *values)

@@ -7,14 +7,14 @@ that order when the history is read, so no failure can leave a key with two curr
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
 from bankstrata.functions.dates import time_literal
 from bankstrata.functions.hashing import row_hash
 from bankstrata.operators.cleaning import nans_to_nulls
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import splittable
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.tables import EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
@@ -81,7 +81,7 @@ def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFram
     """The rows, `with_row_hash`, whose key is not in `known_hashes` or has another hash there."""
     require_key(rows, key)
     rows = with_row_hash(rows)
-    changed = enrich(rows, known_hashes, [key, ROW_HASH], "left_anti")
+    changed = rows.join(splittable(known_hashes), [key, ROW_HASH], "left_anti")
     return changed.select(*map(quoted, rows.columns))
 
 
@@ -132,6 +132,17 @@ def retained_versions(history: DataFrame, key: str, keep_from: datetime) -> Data
     return history.withColumn("_needed", needed).where("_needed").drop("_needed")
 
 
+def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
+    """The versions of one moment, with a `change_type` that tells `new` keys from `changed`."""
+    time = F.col(INGESTED_AT)
+    earlier = history.where(time < time_literal(moment)).select(column(key)).distinct()
+    return (
+        history.where(time == time_literal(moment))
+        .join(earlier.withColumn("change_type", F.lit("changed")), key, "left")
+        .fillna({"change_type": "new"})
+    )
+
+
 def as_operations(history: DataFrame, key: str) -> DataFrame:
     """`mark_current`, plus the `operation` that each version was: insert, update or delete."""
     was_absent = F.lag(ROW_HASH, default=DELETED).over(_by_version(key)) == DELETED

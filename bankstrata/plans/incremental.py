@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.features.risk import RISK_FEATURES, risk_features
+from bankstrata.operators.joins import enrich
 from bankstrata.plans import silver
 from bankstrata.plans.gold import RISK_TABLE
-from bankstrata.scratch import materialise, materialise_counted
+from bankstrata.scratch import materialise_counted
 from bankstrata.session import in_parallel
 from bankstrata.sources.store import GOLD, Store, empty_frame
 from bankstrata.tables import BANK_TABLES, Book, TableSpec
@@ -20,6 +21,7 @@ FEATURE_CHANGES = "risk_feature_changes"
 
 # Doubles count as equal if they differ by no more than this share of the larger one.
 _TOLERANCE = 1e-9
+_MAX_BROADCAST_IDS = 1_000_000
 
 
 def update_risk_features(
@@ -88,14 +90,15 @@ def diff_features(before: DataFrame, after: DataFrame) -> DataFrame:
 def _feature_changes(store: Store, deltas: Book, scoring_date: date) -> DataFrame:
     before = silver.read_book(store)
     after = Book(*map(_merged, BANK_TABLES, before, deltas))
-    # Written out, so that Spark knows their size and filters the large tables in place if it can.
-    customers = materialise(touched_customers(before, deltas))
-    accounts = materialise(after.accounts.join(customers, "customer_id", "left_semi"))
+    customers, customer_count = materialise_counted(touched_customers(before, deltas))
+    accounts, account_count = materialise_counted(
+        enrich(after.accounts, customers, ["customer_id"], "inner")
+    )
     their_rows = Book(
         accounts,
-        after.transactions.join(accounts, "account_id", "left_semi"),
-        after.flags.join(customers, "customer_id", "left_semi"),
-        after.summaries.join(accounts, "account_id", "left_semi"),
+        _narrowed(after.transactions, accounts, "account_id", account_count),
+        _narrowed(after.flags, customers, "customer_id", customer_count),
+        _narrowed(after.summaries, accounts, "account_id", account_count),
     )
     fresh = risk_features(their_rows, F.lit(scoring_date))
     stored = store.table(GOLD, RISK_TABLE).read(fresh.schema)
@@ -105,6 +108,16 @@ def _feature_changes(store: Store, deltas: Book, scoring_date: date) -> DataFram
     return diff_features(stored.join(customers, "customer_id", "left_semi"), fresh)
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame, link: str, count: int) -> DataFrame:
+    """Skip the rows of unwanted ids if the wanted are few enough to broadcast.
+
+    Otherwise all rows are kept: summing them on the map side is cheaper than shuffling them.
+    """
+    if count > _MAX_BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(link)), link, "left_semi")
+
+
 def _merged(spec: TableSpec, stored: DataFrame, delta: DataFrame) -> DataFrame:
     upserts = delta.where(F.col(silver.CHANGE) != "deleted").drop(silver.CHANGE)
     return stored.join(delta, spec.key, "left_anti").unionByName(upserts)

@@ -90,10 +90,9 @@ def bronze_snapshot_ingest(
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
     for taken_at in (first, second):
         bronze.ingest(store, TRANSACTIONS, source.until(taken_at).latest(TRANSACTIONS), taken_at)
-    stored = versions.as_operations(bronze.stored_versions(store, TRANSACTIONS), TRANSACTIONS.key)
-    change_type = F.when(F.col("operation") == "insert", "new").otherwise("changed")
-    appended = stored.where(F.col(versions.INGESTED_AT) == time_literal(second))
-    return appended.select(*TRANSACTIONS.columns, change_type.alias("change_type"))
+    stored = bronze.stored_versions(store, TRANSACTIONS)
+    appended = versions.versions_at(stored, TRANSACTIONS.key, second)
+    return appended.select(*TRANSACTIONS.columns, "change_type")
 
 
 def history_retention(
@@ -175,7 +174,9 @@ def gold_range_checks(
     return gold.check_ranges(store, scoring_date).drop("checked_at")
 
 
-def full_refresh(spark: SparkSession, data_dir: str, scoring_date: date = SCORING_DATE) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, scoring_date: date = SCORING_DATE
+) -> DataFrame:
     """Run the daily job into an empty store and report on its ten tables."""
     reports = refresh(FolderSource(spark, data_dir), Store.scratch(spark), scoring_date)
     return report_frame(spark, reports)
@@ -265,8 +266,10 @@ def layer_query(
     """Spend per branch over a period, asked of the Silver tables in SQL with named parameters."""
     store = _with_silver(FolderSource(spark, data_dir, [ACCOUNTS, TRANSACTIONS]))
     layers = Layers(store, prefix=f"scratch_{uuid4().hex}_")
-    parameters = {"from_date": from_date, "to_date": to_date, "currency": currency, "status": status}
-    return layers.sql(BRANCH_SPEND.format(silver=layers.namespace(SILVER)), parameters)
+    return layers.sql(
+        BRANCH_SPEND.format(silver=layers.namespace(SILVER)),
+        {"from_date": from_date, "to_date": to_date, "currency": currency, "status": status},
+    )
 
 
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The polls without their run keys, whose spelling SQL cannot state.
 WITH polls AS (
     SELECT * FROM unnest(['2025-06-29 06:00:00', '2025-06-29 06:15:00',
-                          '2025-06-30 06:00:00', '2025-06-30 06:15:00']::TIMESTAMP[]) AS p (polled_at)
+                          '2025-06-30 06:00:00', '2025-06-30 06:15:00']::TIMESTAMP[])
+        AS p (polled_at)
 ), states AS (
     SELECT polled_at, table_name, record_key, arg_max(content, extracted_at) AS content
     FROM polls JOIN $delivered_contents ON extracted_at <= polled_at

@@ -25,21 +25,24 @@ def population_stability(
         current.withColumn("is_baseline", F.lit(False))
     )
     binned = F.inline(F.array(*(_binned(name, edges) for name, edges in cuts.items())))
-    sides = {"baseline": F.col("is_baseline"), "current": ~F.col("is_baseline")}
+    in_baseline, value = F.col("is_baseline"), cents("value")
     histogram = (
         both.select("is_baseline", binned)
         .groupBy("feature_name", "bin_count", "bin")
         .agg(
-            *(F.count_if(test).alias(f"{side}_count") for side, test in sides.items()),
-            *(F.sum(F.when(test, cents("value"))).alias(f"{side}_sum") for side, test in sides.items()),
+            F.count_if(in_baseline).alias("baseline_count"),
+            F.count_if(~in_baseline).alias("current_count"),
+            F.sum(F.when(in_baseline, value)).alias("baseline_sum"),
+            F.sum(F.when(~in_baseline, value)).alias("current_sum"),
         )
     )
-    before, now = F.col("baseline_share"), F.col("current_share")
+    before, now = F.col("before"), F.col("now")
     return (
-        histogram.withColumns({f"{side}_share": _share(f"{side}_count") for side in sides})
+        histogram.withColumns({"before": _share("baseline_count"), "now": _share("current_count")})
         .groupBy("feature_name", "bin_count")
         .agg(
-            *(F.try_divide(total(f"{s}_sum"), F.sum(f"{s}_count")).alias(f"{s}_mean") for s in sides),
+            F.try_divide(total("baseline_sum"), F.sum("baseline_count")).alias("baseline_mean"),
+            F.try_divide(total("current_sum"), F.sum("current_count")).alias("current_mean"),
             F.sum((now - before) * F.log(now / before)).alias("stability_index"),
         )
         .where(F.col("baseline_mean").isNotNull())

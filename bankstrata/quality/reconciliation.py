@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bankstrata.functions.dates import month_label, month_of, months_apart
 from bankstrata.functions.money import cents, income, size, spend, to_rounded_amount, total
 from bankstrata.functions.parsing import parse_month
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import enrich, hot_keys
+from bankstrata.scratch import materialise
 from bankstrata.tables import FLAGS, SUMMARIES, TRANSACTIONS, UNKNOWN, Book, TableSpec
 
 
@@ -39,9 +40,11 @@ def orphans(book: Book) -> DataFrame:
 
 
 def summary_gaps(summaries: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Summaries whose credits, debits or count differ from their account's month of transactions."""
+    """Summaries whose credits, debits or count differ from the transactions of their month."""
     booked = transactions.groupBy("account_id", month_of("transaction_date").alias("month")).agg(
-        F.sum(income()).alias("credits"), F.sum(spend()).alias("debits"), F.count("*").alias("count")
+        F.sum(income()).alias("credits"),
+        F.sum(spend()).alias("debits"),
+        F.count("*").alias("count"),
     )
     stated = summaries.where(F.col("account_id") != UNKNOWN).withColumn(
         "month", parse_month(F.col("month_year"))
@@ -91,15 +94,14 @@ def double_bookings(transactions: DataFrame) -> DataFrame:
         & ~F.col("account_id").isin("", UNKNOWN)
         & ~F.col("reference_code").isin("", UNKNOWN)
     )
-    repeated = (
+    repeated = materialise(
         identifiable.groupBy(*booking)
         .agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return (
-        enrich(identifiable, repeated, booking, "inner")
+        enrich(identifiable, repeated, booking, "inner", hot_keys(repeated, booking, "group_size"))
         .where("transaction_id != original_id")
-        .select(
-            "transaction_id", "original_id", "account_id", "transaction_date", "amount", "group_size"
-        )
+        .select("transaction_id", "original_id", *booking, "group_size")
+        .drop("reference_code")
     )

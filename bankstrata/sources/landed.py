@@ -35,10 +35,11 @@ def with_fields(records: DataFrame) -> DataFrame:
     """
     seal = F.md5("payload")
     sealed = F.concat(F.lit("["), "payload", F.lit(',{"'), seal, F.lit('":null}]'))
+    parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
     objects = F.col("_objects")
     complete = F.map_contains_key(F.get(objects, 1), seal)
     return (
-        records.withColumn("_objects", F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON))
+        records.withColumn("_objects", parsed)
         .withColumn("fields", F.when(complete, F.get(objects, 0)))
         .drop("_objects")
     )

@@ -11,7 +11,8 @@ SELECT f['flag_id'] AS flag_id,
        CASE WHEN regexp_matches(raised, '^\d{4}-\d\d-\d\d') AND raised >= '0001'
             THEN try_cast(left(raised, 10) AS DATE) END AS flag_date,
        coalesce(f['severity'], 'unknown') AS severity,
-       coalesce(lower(trim(f['resolved'], ' ')) IN ('1', 'true', 't', 'yes', 'y'), false) AS resolved,
+       coalesce(lower(trim(f['resolved'], ' ')) IN ('1', 'true', 't', 'yes', 'y'), false)
+           AS resolved,
        CASE WHEN regexp_matches(closed, '^\d{4}-\d\d-\d\d') AND closed >= '0001'
             THEN try_cast(left(closed, 10) AS DATE) END AS resolved_date,
        coalesce(f['notes'], 'unknown') AS notes,

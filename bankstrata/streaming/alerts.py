@@ -54,13 +54,15 @@ class LimitBreaches:
             "is_over", F.expr("credit_limit > 0 AND balance > credit_limit")
         )
         last = latest_rows(self.crossings.read(rows.schema), "account_id").select(
-            "account_id", F.col(EXTRACTED_AT).alias("crossed_at"), F.col("is_over").alias("was_over")
+            "account_id",
+            F.col(EXTRACTED_AT).alias("crossed_at"),
+            F.col("is_over").alias("was_over"),
         )
-        was_over = F.coalesce(F.lag("is_over").over(by_extract("account_id")), "was_over", F.lit(False))
+        in_batch = F.lag("is_over").over(by_extract("account_id"))
         return (
             rows.join(last, "account_id", "left")
             .where(F.col("crossed_at").isNull() | (F.col(EXTRACTED_AT) > F.col("crossed_at")))
-            .withColumn("was_over", was_over)
+            .withColumn("was_over", F.coalesce(in_batch, "was_over", F.lit(False)))
             .where("is_over != was_over")
             .select(*rows.columns)
         )
@@ -104,7 +106,7 @@ class Dormancy:
     def _silences_after(self, batch: DataFrame) -> DataFrame:
         """Rows without an account are kept as one more account, because they move time on too."""
         known = self.silences.read(self._SCHEMA).where(F.col("resumed_at").isNull())
-        resumed_at = F.col("resumed_at")
+        length = F.col("resumed_at") - F.col("last_activity_at")
         # No long silence fits inside a day, so a day's first and last activity stand for all of it.
         return (
             batch.union(known.select("account_id", "last_activity_at"))
@@ -114,6 +116,6 @@ class Dormancy:
                 F.max(EXTRACTED_AT).alias("last_activity_at"),
             )
             .withColumn("resumed_at", F.lead(EXTRACTED_AT).over(by_extract("account_id")))
-            .where(resumed_at.isNull() | (resumed_at - F.col("last_activity_at") > F.lit(self.silence)))
+            .where(length.isNull() | (length > F.lit(self.silence)))
             .select(*self._SCHEMA.names)
         )

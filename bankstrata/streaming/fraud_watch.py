@@ -1,111 +1,103 @@
-"""Spending that follows a fraud watch: a join of the transaction stream with the flag stream."""
+"""Spending that follows a fraud watch: the transaction stream matched with the flag stream.
 
-from collections.abc import Sequence
-from datetime import datetime
+Spark's own stream-stream join would compare each of a customer's spends with each of their
+warnings, in one task. Here the warnings are boiled down to one row per customer and day, which
+every spend looks up once, so a customer with millions of both costs no more than their rows.
+"""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import time_literal
-from bankstrata.sources.store import GOLD, Store
-from bankstrata.streaming.runner import Inbox, catch_up, state_defaults
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.timeline import extract_day, without_copies
+from bankstrata.scratch import materialise
+from bankstrata.sources.store import GOLD, STATE, Store
+from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import EXTRACTED_AT, FLAGS, MONEY, TEXT, TIME, TRANSACTIONS, schema_of
 
-# Each stream lands in order, so the watermark only has to allow for an extract split over batches.
-_WATERMARK_DELAY = "1 day"
-
 
 class SpendAfterFlag:
     """An alert for each delivered spend within `watch_days` after a warning on its customer.
 
-    `holders` maps each `account_id` to its `customer_id`. The watermark follows the slower stream,
-    so either may run ahead, and state is dropped once both have passed it.
-
-    Stateful streams run without adaptive execution, so hot keys are salted by hand. A customer's
-    spends are spread over `salts` keys, and the far fewer warnings are repeated under each. The
-    lookup does the same for the `busy_accounts`.
+    `holders` is a stored table that maps each `account_id` to its `customer_id`. Each stream must
+    land in order, but either may run ahead: a spend waits until the flag stream has passed it.
     """
 
     _SCHEMA = schema_of(
         transaction_id=TEXT, extracted_at=TIME, account_id=TEXT, customer_id=TEXT, amount=MONEY
     )
 
-    def __init__(
-        self,
-        store: Store,
-        holders: DataFrame,
-        busy_accounts: Sequence[str] = (),
-        watch_days: int = 7,
-        salts: int = 16,
-    ) -> None:
+    def __init__(self, store: Store, holders: DataFrame, watch_days: int = 7) -> None:
         self.store = store
         self.holders = holders
-        self.busy_accounts = list(busy_accounts)
-        # In hours, because adding days to a zoned time would follow the session's clock changes.
-        self.watch = F.make_interval(hours=F.lit(24 * watch_days))
-        self.salts = salts
+        self.watch = timedelta(days=watch_days)
+        # Other flag rows are kept without a customer, to show how far their stream has come.
+        self.warnings = store.table(STATE, "fraud_warnings")
+        # The spends that are still waiting, and those that the last batch matched.
+        self.spends = store.table(STATE, "watched_spends")
         self.alerts = store.table(GOLD, "spend_after_flag")
 
     def catch_up(self, inbox: Inbox) -> None:
-        """Take in what has landed since the last call."""
-        matches = self.match(inbox.stream(TRANSACTIONS), inbox.stream(FLAGS))
-        with state_defaults(self.store.spark):
-            catch_up(matches, self.store, "spend_after_flag", self.apply)
-
-    def match(self, transactions: DataFrame, flags: DataFrame) -> DataFrame:
-        """The stream of spends that some warning covers, each delivery once."""
-        covered = (
-            (F.col("customer_id") == F.col("warned_customer"))
-            & (F.col("salt") == F.col("warned_salt"))
-            & F.col("spent_at").between(F.col("warned_at"), F.col("warned_at") + self.watch)
+        """Take in what has landed on either stream since the last call."""
+        spends = (
+            inbox.stream(TRANSACTIONS)
+            .where("amount < 0 AND account_id IS NOT NULL")
+            .select("transaction_id", EXTRACTED_AT, "account_id", "amount")
         )
-        return (
-            self._spends(transactions)
-            .join(self._warnings(flags), covered, "left_semi")
-            .dropDuplicates(["transaction_id", "spent_at"])
-            .select(*self._SCHEMA.names)
+        warns = (F.col("flag_type") == "fraud_watch") & (F.zeroifnull("resolved") == 0)
+        flags = inbox.stream(FLAGS).select(
+            F.when(warns, F.col("customer_id")).alias("customer_id"), EXTRACTED_AT
         )
-
-    def apply(self, matches: DataFrame, tag: str) -> None:
-        """Append a batch's matches. A repeated batch is still run, so that its state is saved."""
-        if self.alerts.has_write(tag):
-            matches.write.format("noop").mode("append").save()
-        else:
-            self.alerts.append(matches, tag)
+        both = spends.unionByName(flags, allowMissingColumns=True)
+        catch_up(both, self.store, "spend_after_flag", self.apply)
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        """Record a batch's warnings, judge its spends and the waiting ones, and raise alerts."""
+        is_spend = F.col("transaction_id").isNotNull()
+        if not self.warnings.has_write(tag):
+            flags = batch.where(~is_spend).select("customer_id", EXTRACTED_AT)
+            self.warnings.append(flags.distinct(), tag)
+        if not self.spends.has_write(tag):
+            self.spends.replace(self._judge(batch.where(is_spend).drop("customer_id")), tag)
+        if not self.alerts.has_write(tag):
+            matches = without_copies(self.spends.read().where("matched"), "transaction_id")
+            earliest = matches.agg(F.min(EXTRACTED_AT)).scalar()
+            recent = self.read().where(F.col(EXTRACTED_AT) >= earliest)
+            unseen = matches.join(recent, ["transaction_id", EXTRACTED_AT], "left_anti")
+            self.alerts.append(unseen.select(*self._SCHEMA.names), tag)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read(self._SCHEMA)
 
-    def _spends(self, transactions: DataFrame) -> DataFrame:
-        is_busy = F.col("account_id").isin(self.busy_accounts)
-        lookup_salts = F.when(is_busy, self._every_salt()).otherwise(F.array(F.lit(0)))
-        lookup = self.holders.select("account_id", "customer_id", F.explode(lookup_salts).alias("part"))
+    def _judge(self, arrivals: DataFrame) -> DataFrame:
+        spends = enrich(arrivals, self.holders.dropna(), ["account_id"], "inner")
+        if self.spends.exists():
+            spends = spends.unionByName(self.spends.read().where("NOT matched").drop("matched"))
+        spends = materialise(spends.withColumn("day", extract_day()))
+        warnings = self.warnings.read(schema_of(customer_id=TEXT, extracted_at=TIME))
+        at = F.col(EXTRACTED_AT)
+        first_spend = spends.agg(F.min(at)).first()[0] or datetime.max
+        recent = warnings.where(at >= time_literal(first_spend) - self.watch)
+        watched = enrich(spends, self._watched_days(recent), ["customer_id", "day"])
+        matched = (at <= F.col("watched_until")) | (at >= F.col("watched_from"))
+        overtaken = at < warnings.agg(F.max(at)).scalar()
+        return watched.select(
+            *self._SCHEMA.names, F.coalesce(matched, F.lit(False)).alias("matched")
+        ).where(F.col("matched") | ~F.coalesce(overtaken, F.lit(False)))
+
+    def _watched_days(self, warnings: DataFrame) -> DataFrame:
+        """Per customer and day: until when earlier warnings reach, and from when its own do."""
+        age = F.col("age")
         return (
-            transactions.where("amount < 0")
-            .select("transaction_id", EXTRACTED_AT, "account_id", "amount")
-            .withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(self.salts)))
-            .withColumns({"part": F.when(is_busy, F.col("salt")).otherwise(0), "spent_at": _instant()})
-            .withWatermark("spent_at", _WATERMARK_DELAY)
-            .join(lookup, ["account_id", "part"])
-        )
-
-    def _warnings(self, flags: DataFrame) -> DataFrame:
-        return (
-            flags.where((F.col("flag_type") == "fraud_watch") & (F.zeroifnull("resolved") == 0))
-            .select(
-                F.col("customer_id").alias("warned_customer"),
-                _instant().alias("warned_at"),
-                F.explode(self._every_salt()).alias("warned_salt"),
+            warnings.dropna()
+            .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(self.watch.days))))
+            .groupBy("customer_id", F.date_add(extract_day(), age).alias("day"))
+            .agg(
+                F.max(F.when(age > 0, F.col(EXTRACTED_AT) + self.watch)).alias("watched_until"),
+                F.min(F.when(age == 0, F.col(EXTRACTED_AT))).alias("watched_from"),
             )
-            .withWatermark("warned_at", _WATERMARK_DELAY)
         )
-
-    def _every_salt(self) -> Column:
-        return F.sequence(F.lit(0), F.lit(self.salts - 1))
-
-
-def _instant() -> Column:
-    """The extract time as the zoned timestamp that watermarks need, whatever the session's zone."""
-    since_epoch = F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), EXTRACTED_AT)
-    return F.timestamp_micros(since_epoch)

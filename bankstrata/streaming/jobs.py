@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.analytics.sketches import heavy_hitters
 from bankstrata.operators.timeline import split_by_time
 from bankstrata.plans import bronze, gold
 from bankstrata.reporting import SCORING_DATE
@@ -31,7 +30,7 @@ def replay(
     tables: Sequence[TableSpec],
     catch_up: Callable[[Inbox], object],
     deliveries: int = 3,
-) -> None:
+) -> Inbox:
     """Land the tables' extracts in a new inbox, calling `catch_up` after every delivery."""
     spark = source.spark
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
@@ -44,12 +43,16 @@ def replay(
         for land in delivery:
             land()
         catch_up(inbox)
+    return inbox
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction history, built by ingesting extracts as they land."""
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
-    replay(source, [TRANSACTIONS], lambda inbox: ingest_landed(inbox, store, TRANSACTIONS))
+    ingest = partial(ingest_landed, store=store, spec=TRANSACTIONS)
+    inbox = replay(source, [TRANSACTIONS], ingest)
+    # One more start confirms that the stream has caught up: it finds nothing and adds nothing.
+    ingest(inbox)
     return bronze.history(store, TRANSACTIONS)
 
 
@@ -94,8 +97,6 @@ def stream_spend_after_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spends delivered within seven days after a fraud watch on their customer."""
     source = FolderSource(spark, data_dir)
     holders = materialise(source.latest(ACCOUNTS).select("account_id", "customer_id"))
-    # Fewer than a hundred accounts can each hold over a hundredth of the rows.
-    busy = heavy_hitters(source.read(TRANSACTIONS.name), "account_id", min_share=0.01).collect()
-    job = SpendAfterFlag(Store.scratch(spark), holders, [row.account_id for row in busy])
+    job = SpendAfterFlag(Store.scratch(spark), holders)
     replay(source, [TRANSACTIONS, FLAGS], job.catch_up)
     return job.read()

@@ -80,7 +80,7 @@ class Watchlist:
     def catch_up(self, inbox: Inbox) -> None:
         """Take in what has landed since the last call."""
         flags = clean(inbox.stream(FLAGS), FLAGS).withColumn("score", severity_score())
-        needed = flags.select(FLAGS.key, EXTRACTED_AT, "customer_id", "flag_date", "score", "resolved")
+        needed = flags.drop("flag_type", "severity", "resolved_date", "notes")
         catch_up(needed, self.store, "watchlist", self.apply)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
@@ -94,7 +94,7 @@ class Watchlist:
             .where("NOT resolved")
             .groupBy("customer_id", "flag_date", "score")
             .agg(F.sum(WEIGHT).alias("open"))
-            .join(touched, "customer_id")
+            .join(touched, "customer_id", "left_semi")
         )
         is_open = F.col("open") > 0
         changes = standing.groupBy("customer_id").agg(

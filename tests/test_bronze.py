@@ -102,6 +102,7 @@ def test_retention_keeps_what_later_states_need(store, balances):
 
 
 def test_a_history_that_was_taken_over_shows_no_false_changes(store, balances):
-    theirs = balances((0, "A", 1.0), (1, "A", 25e6)).withColumnRenamed("extracted_at", "_ingested_at")
-    assert bronze.take_over(store, ACCOUNTS, theirs.withColumn("_row_hash", F.lit("x")))[2] == 2
+    rows = balances((0, "A", 1.0), (1, "A", 25e6)).withColumn("_row_hash", F.lit("theirs"))
+    theirs = rows.withColumnRenamed("extracted_at", "_ingested_at")
+    assert bronze.take_over(store, ACCOUNTS, theirs).inserted_rows == 2
     assert bronze.ingest(store, ACCOUNTS, balances((2, "A", 25e6))).inserted_rows == 0

@@ -27,7 +27,8 @@ X = "x"
 
 def evaluate(spark, expression, values, kind="string") -> list:
     """The expression over a column `x` that holds the values."""
-    return [row[0] for row in small_frame(spark, zip(values), f"x {kind}").select(expression).collect()]
+    frame = small_frame(spark, zip(values), f"x {kind}")
+    return [row[0] for row in frame.select(expression).collect()]
 
 
 def assert_maps(spark, expression, cases: dict, kind="string") -> None:
@@ -169,8 +170,9 @@ def test_portable_json_writes_text_like_python(spark, texts):
 def test_portable_json_writes_other_types_as_iso_or_plain_text(spark):
     schema = "a date, b timestamp_ntz, c timestamp, d decimal(5,2), e boolean, f long, g double"
     moments = datetime(2024, 5, 1, 6, 0, 0, 250000), datetime(2024, 5, 1, 6, tzinfo=UTC)
-    frame = small_frame(spark, [(date(2024, 5, 1), *moments, Decimal("1.50"), True, 7, NAN)], schema)
-    text, digest = frame.select(portable_json(frame.schema), portable_row_hash(frame.schema)).first()
+    row = (date(2024, 5, 1), *moments, Decimal("1.50"), True, 7, NAN)
+    rows = small_frame(spark, [row], schema)
+    text, digest = rows.select(portable_json(rows.schema), portable_row_hash(rows.schema)).first()
     assert text == (
         '{"a":"2024-05-01","b":"2024-05-01T06:00:00.250000","c":"2024-05-01T06:00:00",'
         '"d":"1.50","e":true,"f":7,"g":null}'

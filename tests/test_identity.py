@@ -37,7 +37,8 @@ DIFFERENT_PEOPLE = [
 
 def test_variants_of_a_name_merge_and_other_people_stay_apart(spark):
     nobody = [(None, "Orveth Kelvamarund", "BR1"), ("unknown", "Orveth Kelvamarund", "BR1")]
-    found = identity.resolve_people(small_frame(spark, ONE_PERSON + DIFFERENT_PEOPLE + nobody, ROWS))
+    rows = small_frame(spark, ONE_PERSON + DIFFERENT_PEOPLE + nobody, ROWS)
+    found = identity.resolve_people(rows)
     merged = [(f"a{n}", "a1", 5) for n in range(1, 6)]
     assert_rows(found, merged + [(name, name, 1) for name, _, _ in DIFFERENT_PEOPLE])
 

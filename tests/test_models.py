@@ -110,7 +110,8 @@ def test_categories_are_predicted_well_without_reading_held_out_labels(
 
     name = f"{TRANSACTIONS.name}.parquet"
     table = pq.read_table(data_root / "sf0.01" / name)
-    hidden = pc.if_else(pc.ends_with(table["transaction_id"], "0"), "fuel", table["merchant_category"])
+    is_held_out = pc.ends_with(table["transaction_id"], "0")
+    hidden = pc.if_else(is_held_out, "fuel", table["merchant_category"])
     columns = dict(zip(table.column_names, table.columns)) | {"merchant_category": hidden}
     pq.write_table(pa.table(columns), tmp_path / name)
     blind = jobs.merchant_category_model(spark, tmp_path).drop("actual_category")
@@ -146,8 +147,9 @@ def test_anomalies_are_relative_to_each_account(spark):
     rows += [(0, "odd size", "small", -500.0, "fuel"), (0, "odd kind", "flyer", -50.0, "fuel")]
     transactions = extracts(spark, TRANSACTIONS, "account_id amount merchant_category", *rows)
     transactions = clean(transactions, TRANSACTIONS)
-    profiles = anomalies.learn_profiles(transactions, clean(extracts(spark, ACCOUNTS, ""), ACCOUNTS))
-    first, second, third = anomalies.score(transactions, profiles).orderBy(F.desc("anomaly_score")).take(3)
+    accounts = clean(extracts(spark, ACCOUNTS, ""), ACCOUNTS)
+    scores = anomalies.score(transactions, anomalies.learn_profiles(transactions, accounts))
+    first, second, third = scores.orderBy(F.desc("anomaly_score")).take(3)
     assert (first.transaction_id, second.transaction_id) == ("odd size", "odd kind")
     assert first.size_deviation > 5 and first.usual_size == pytest.approx(5, rel=0.2)
     assert second.kind_share < 0.02 < third.kind_share

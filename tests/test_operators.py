@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.analytics.sketches import heavy_hitters
 from bankstrata.operators import cleaning, versions
-from bankstrata.operators.joins import as_of_join, enrich, key_span, rows_for_keys
+from bankstrata.operators.joins import as_of_join, enrich, key_span, rows_for_keys, splittable
 from bankstrata.operators.ordered import latest_per_key, quantile_edges, running_totals
 from bankstrata.operators.timeline import known_on, split_by_time
 from bankstrata.scratch import materialise
@@ -53,7 +53,40 @@ def test_latest_per_key_cuts_a_hot_key_down_before_the_shuffle(spark):
     assert latest.where("key = 0").first().id == 59_997
 
 
-def test_enrich_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark, spark_settings):
+@pytest.fixture
+def plain_shuffles(spark_settings):
+    """Nothing is broadcast unasked or merged, so a task gets exactly its share of a shuffle."""
+    spark_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+def collect_evenly(rows) -> list:
+    """The rows, after checking that no task produced more than a quarter of them."""
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in found).values()) <= len(found) / 4
+    return found
+
+
+@pytest.mark.parametrize("first_known", [0, 1])
+def test_enrich_leaves_the_rows_of_a_hot_key_where_they_are(spark, plain_shuffles, first_known):
+    lookup = spark.range(first_known, 50_000).selectExpr("id AS key", "id + 1 AS value")
+    found = collect_evenly(enrich(skewed(spark), lookup, ["key"]))
+    assert sorted(row.id for row in found) == list(range(60_000))
+    known = range(first_known, 50_000)
+    assert all(row.value == (row.key + 1 if row.key in known else None) for row in found)
+
+
+def test_as_of_join_deals_out_a_hot_key(spark, plain_shuffles):
+    known = small_frame(spark, [(0, 9, "old"), (0, 900, "new")], "key long, since long, v string")
+    found = collect_evenly(as_of_join(skewed(spark, 300_000), known, "key", "id", "since"))
+    assert Counter(row.v for row in found) == {None: 200_003, "old": 297, "new": 99_700}
+
+
+def test_spark_can_split_a_join_to_a_splittable_grouping(spark, spark_settings):
     spark_settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,7 +97,7 @@ def test_enrich_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(spark
         }
     )
     rows = skewed(spark)
-    joined = enrich(rows, rows.groupBy("key").count(), ["key"])
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
     assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
     assert "skew=true" in plan_of(joined)
 
@@ -90,7 +123,7 @@ def test_as_of_join_takes_the_latest_version_not_after_the_event(spark):
     chance = random.Random(4)
     days = [date(2024, 1, 1) + timedelta(n) for n in range(20)]
     known = {(k, d): chance.choice([None, 1, 2]) for k in "ab" for d in chance.sample(days, 5)}
-    events = [(chance.choice(["a", "b", "c", None]), chance.choice([None, *days])) for _ in range(200)]
+    events = 2 * [(key, when) for key in ("a", "b", "c", None) for when in (None, *days)]
 
     def in_force(key, when):
         earlier = [(k, d) for k, d in known if k == key and when and d <= when]
@@ -99,7 +132,9 @@ def test_as_of_join_takes_the_latest_version_not_after_the_event(spark):
     found = as_of_join(
         small_frame(spark, events, "k string, at date"),
         small_frame(spark, [(*k, v) for k, v in known.items()], "k string, since date, v int"),
-        *("k", "at", "since"),
+        key="k",
+        event_time="at",
+        version_time="since",
     )
     assert_rows(found, [(*event, in_force(*event)) for event in events])
 
@@ -139,7 +174,10 @@ def test_new_versions_are_the_same_by_either_route(spark, even_keys, shuffles):
 
 def test_cleaning_types_text_and_skips_absent_columns(spark):
     spec = TableSpec("t", "k", schema_of(), ("n", "whole", "absent"), ("d",), ("b",))
-    rows = [("1", "2.5", 3, "2024-05-01 06:00", "yes", ""), ("2", "n/a", None, "n/a", "false", None)]
+    rows = [
+        ("1", "2.5", 3, "2024-05-01 06:00", "yes", ""),
+        ("2", "n/a", None, "n/a", "false", None),
+    ]
     frame = small_frame(spark, rows, "k string, n string, whole int, d string, b string, t string")
     cleaned = cleaning.clean(frame, spec)
     assert dict(cleaned.dtypes)["whole"] == "int"

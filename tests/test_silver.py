@@ -13,8 +13,9 @@ from tests.support import assert_rows, day, extracts
 
 
 def test_the_current_version_is_taken_whole_cleaned_and_stamped(spark, store):
-    rows = [(0, "A", "Ada", 100.0, "2020-01-02"), (1, "A", None, None, "n/a"), (2, "A", None, None, "n/a")]
-    bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "customer_name balance open_date", *rows))
+    columns, emptied = "customer_name balance open_date", ("A", None, None, "n/a")
+    rows = [(0, "A", "a name", 100.0, "2020-01-02"), (1, *emptied), (2, *emptied)]
+    bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, columns, *rows))
     assert silver.rebuild(store, ACCOUNTS, now=day(3)) == 1
     row = silver.read(store, ACCOUNTS).first()
     assert (row.customer_name, row.balance, row.open_date) == ("unknown", 0, None)
@@ -26,7 +27,8 @@ def test_source_names_become_snake_case(spark, store):
     schema = schema_of(**{"Loan ID": TEXT, "dueDate": TEXT, "Amount.Owed": TEXT})
     spec = TableSpec("loans", "Loan ID", schema, numbers=("Amount.Owed",), dates=("dueDate",))
     for time, owed in enumerate(["1", "2.5"]):
-        bronze.ingest(store, spec, small_frame(spark, [("L", "2024-05-01", owed)], schema), day(time))
+        snapshot = small_frame(spark, [("L", "2024-05-01", owed)], schema)
+        bronze.ingest(store, spec, snapshot, day(time))
         silver.rebuild(store, spec)
     found = silver.read(store, spec).select("loan_id", "due_date", "amount_owed")
     assert_rows(found, [("L", date(2024, 5, 1), 2.5)])
@@ -38,7 +40,7 @@ def test_without_a_history_the_old_table_stays(spark, store):
     assert silver.read(store, ACCOUNTS).count() == 2
 
 
-def test_a_later_rebuild_reads_only_new_versions_and_gives_the_same_table(spark, store, monkeypatch):
+def test_a_later_rebuild_reads_only_new_versions_with_the_same_result(spark, store, monkeypatch):
     def ingest(*rows):
         bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "balance", *rows))
 
@@ -63,9 +65,10 @@ def test_changed_cleaning_rules_apply_to_all_rows(spark, store):
 @pytest.fixture
 def merge(spark, store):
     def run(rows, deletions):
-        notices = [(key, TRANSACTIONS.name, day(time)) for time, key in deletions]
+        deleted = [(key, TRANSACTIONS.name, day(time)) for time, key in deletions]
+        notices = small_frame(spark, deleted, SOURCE_DELETIONS)
         batch = extracts(spark, TRANSACTIONS, "amount", *rows)
-        report = silver.merge(store, TRANSACTIONS, batch, small_frame(spark, notices, SOURCE_DELETIONS))
+        report = silver.merge(store, TRANSACTIONS, batch, notices)
         return report.inserted, report.updated, report.deleted
 
     return run

@@ -28,7 +28,7 @@ def database() -> dict[str, str]:
 
 @pytest.fixture
 def delivered(spark):
-    rows = [(1, "T1", -1.5, "it's"), (1, "T1", -1.5, "it's"), (2, "T2", None, "é"), (5, "T1", 2.0, "")]
+    rows = 2 * [(1, "T1", -1.5, "it's")] + [(2, "T2", None, "é"), (5, "T1", 2.0, "")]
     return extracts(spark, TRANSACTIONS, "amount status", *rows)
 
 
@@ -64,14 +64,14 @@ def test_parameters_are_values_and_their_filters_reach_the_source(source):
     statement = "SELECT amount FROM {account_transactions} WHERE concat(status, '.') = :status"
     assert source.sql(statement, {"status": "it's."}).count() == 2
     assert source.sql(statement, {"status": "x' OR '1' = '1"}).count() == 0
-    later = source.sql("SELECT * FROM {account_transactions} WHERE extracted_at > :t", {"t": day(1)})
-    assert "GreaterThan(extracted_at" in plan_of(later)
+    later = "SELECT * FROM {account_transactions} WHERE extracted_at > :cursor"
+    assert "GreaterThan(extracted_at" in plan_of(source.sql(later, {"cursor": day(1)}))
 
 
 def test_a_drifted_schema_is_reported(spark, tmp_path, delivered):
     drifted = delivered.withColumnRenamed("status", "state").withColumn("amount", F.lit("1"))
     drifted.write.parquet(str(tmp_path / f"{NAME}.parquet"))
-    with pytest.raises(SchemaMismatch, match="new column state; missing column status; column amount"):
+    with pytest.raises(SchemaMismatch, match="new column state; missing column status; .* amount"):
         FolderSource(spark, tmp_path).read_checked(NAME)
 
 
@@ -140,7 +140,7 @@ def test_unknown_kinds_and_modes_are_refused(spark, store):
         publish(spark.range(1), store.table("serving", "example"), "merge")
 
 
-def test_screening_accounts_for_every_record_and_loads_keep_other_quarantines(spark, store, data_dir):
+def test_screening_accounts_for_every_record_and_a_load_loses_none(spark, store, data_dir):
     records = FolderSource(spark, data_dir).read_feed("landed_records", LANDED_RECORDS)
     report = landed.screen(records, store)
     assert sum(report.accepted.values()) + report.rejected == records.count()

@@ -61,7 +61,8 @@ def test_a_table_can_be_replaced_from_itself_or_by_nothing(store, table, rows):
 @pytest.mark.parametrize("mode", ["append", "replace"])
 def test_a_write_that_fails_halfway_is_never_seen(spark, table, rows, mode):
     table.append(rows((1, "a")))
-    failing = spark.range(0, 100, 1, 4).selectExpr("id AS k", "if(id < 99, 'x', raise_error('lost')) v")
+    fails_at_the_end = "if(id < 99, 'x', raise_error('lost')) AS v"
+    failing = spark.range(0, 100, 1, 4).selectExpr("id AS k", fails_at_the_end)
     with pytest.raises(PySparkException, match="lost"):
         getattr(table, mode)(failing)
     assert_rows(table.read(), [(1, "a")])

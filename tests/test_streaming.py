@@ -80,10 +80,12 @@ def test_corrections_move_daily_totals_and_stale_rows_do_not(store, inbox, land,
 
 def test_customers_join_and_leave_the_watchlist(store, inbox, land, crash_after_write):
     columns, job = "customer_id severity resolved", Watchlist(store)
-    land(FLAGS, columns, (1, "F1", "C1", "high", 0), (1, "F2", "C1", "low", 0), (1, "F3", "C2", "low", 0))
+    land(FLAGS, columns, (1, "F1", "C1", "high", 0), (1, "F2", "C1", "low", 0))
+    land(FLAGS, columns, (1, "F3", "C2", "low", 0))
     job.catch_up(inbox)
     assert_rows(job.read(), [("C1", 2, 3, None), ("C2", 1, 1, None)])
-    land(FLAGS, columns, (2, "F1", "C3", "high", 0), (0, "F2", "C1", "low", 1), (2, "F3", "C2", "low", 1))
+    land(FLAGS, columns, (2, "F1", "C3", "high", 0), (0, "F2", "C1", "low", 1))
+    land(FLAGS, columns, (2, "F3", "C2", "low", 1))
     crash_after_write(job.catch_up)
     job.catch_up(inbox)
     assert_rows(job.read(), [("C1", 1, 1, None), ("C3", 1, 3, None)])
@@ -114,9 +116,8 @@ def test_dormancy_is_alerted_at_once_and_completed_later(store, inbox, land, cra
 
 @pytest.mark.parametrize("ahead", [TRANSACTIONS, FLAGS], ids=lambda spec: spec.name)
 def test_spends_meet_warnings_whichever_stream_runs_ahead(
-    spark, spark_settings, store, inbox, land, crash_after_write, ahead
+    spark, store, inbox, land, crash_after_write, ahead
 ):
-    spark_settings({"spark.sql.shuffle.partitions": "2"})
     # The session's clocks go forward between days 65 and 72.
     times = {"early": day(65) - TICK, "first": day(65), "last": day(73), "late": day(73) + TICK}
     spends = [(time, name, "A", -1.0) for name, time in times.items()]
@@ -129,7 +130,7 @@ def test_spends_meet_warnings_whichever_stream_runs_ahead(
         (FLAGS, "customer_id flag_type", *warnings),
     ]
     holders = small_frame(spark, [("A", "C"), ("B", None)], "account_id string, customer_id string")
-    job = SpendAfterFlag(store, holders, busy_accounts=["A"])
+    job = SpendAfterFlag(store, holders)
     for number, delivery in enumerate(sorted(deliveries, key=lambda d: d[0] is not ahead)):
         land(*delivery)
         if number == 2:
@@ -154,10 +155,9 @@ def test_the_change_log_is_applied_in_commit_order(spark, store, tmp_path):
         log_entries(spark, position, *entries).write.parquet(folder, mode="append")
         follow_log(folder, store, [FLAGS])
         silver.rebuild(store, FLAGS)
-    assert_rows(
-        change_trail(store, FLAGS).select("record_key", "operation", "is_current"),
-        [("F", "insert", False), ("F", "update", True), ("G", "insert", False), ("G", "delete", False)],
-    )
+    trail = change_trail(store, FLAGS).select("record_key", "operation", "is_current")
+    inserts = [("F", "insert", False), ("G", "insert", False)]
+    assert_rows(trail, [*inserts, ("F", "update", True), ("G", "delete", False)])
     assert_rows(silver.read(store, FLAGS).select("flag_id", "notes"), [("F", "a")])
 
 
