@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import TRAILING_DAYS
 from bankstrata.functions.money import cents, to_amount, to_rounded_amount
-from bankstrata.operators.joins import enrich, hot_keys
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.keys import hot_keys
 from bankstrata.operators.ordered import running_totals
 from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN

@@ -9,29 +9,23 @@ from pyspark.sql.types import NumericType, StructField
 
 from bankstrata.functions.dates import month_ends, month_label, time_literal
 from bankstrata.functions.money import cents, total
-from bankstrata.operators.cleaning import clean
-from bankstrata.operators.joins import as_of_join, hot_keys
+from bankstrata.operators.cleaning import clean, nans_to_nulls
+from bankstrata.operators.joins import as_of_join
+from bankstrata.operators.keys import hot_keys
 from bankstrata.operators.ordered import latest_per_key
-from bankstrata.operators.timeline import (
-    by_extract,
-    extract_day,
-    known_on,
-    latest_rows,
-    timeline,
-    turning_points,
-)
+from bankstrata.operators.timeline import Timeline, extract_day, known_on, latest_rows
 from bankstrata.session import small_frame
 from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, TRANSACTIONS, TableSpec
 
 
 def validity_periods(extracts: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """The gapless periods in which a key's `tracked` columns kept their raw values."""
-    return turning_points(extracts, key, tracked).select(
-        key,
-        F.row_number().over(by_extract(key)).alias("period_no"),
-        F.col(EXTRACTED_AT).alias("valid_from"),
-        F.lead(EXTRACTED_AT).over(by_extract(key)).alias("valid_to"),
-        *tracked,
+    timeline = Timeline(extracts, key)
+    rows = nans_to_nulls(timeline.without_copies(extracts.select(key, EXTRACTED_AT, *tracked)))
+    starts = timeline.numbered(timeline.turning_points(rows, tracked), "period_no")
+    valid_from = F.col(EXTRACTED_AT)
+    return timeline.with_next(starts, "valid_to", valid_from).select(
+        key, "period_no", valid_from.alias("valid_from"), "valid_to", *tracked
     )
 
 
@@ -39,9 +33,10 @@ def field_changes(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key, time and column whose raw value differs from the previous extract's."""
     fields = [field for field in spec.schema if field.name != spec.key]
     names = [field.name for field in fields]
+    timeline = Timeline(extracts, spec.key)
+    rows = nans_to_nulls(timeline.without_copies(extracts))
     return (
-        timeline(extracts, spec.key, names)
-        .withColumn("_old", F.lag(F.struct(*names)).over(by_extract(spec.key)))
+        timeline.with_previous(rows, "_old", F.struct(*names))
         .where(F.col("_old") != F.struct(*names))
         .select(
             spec.key,

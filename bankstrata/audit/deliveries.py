@@ -5,31 +5,38 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.hashing import row_hash
 from bankstrata.functions.portable_json import json_members, json_object
-from bankstrata.operators.timeline import by_extract, without_copies
+from bankstrata.operators.cleaning import nans_to_nulls
+from bankstrata.operators.timeline import Timeline, without_copies
 from bankstrata.tables import EXTRACTED_AT, TableSpec
 
 
 def extract_metrics(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     """Per extract: its rows, and how many were new, changed, unchanged or copies."""
-    previous, current = F.col("previous"), F.col("hash")
+    timeline = Timeline(extracts, spec.key)
+    previous, current = F.col("previous"), F.struct(*spec.columns)
     new, changed = F.count_if(previous.isNull()), F.count_if(previous != current)
-    metrics = (
-        extracts.groupBy(spec.key, EXTRACTED_AT, row_hash(spec.schema).alias("hash"))
-        .count()
-        .withColumn("previous", F.lag(current).over(by_extract(spec.key)))
+    rows = nans_to_nulls(timeline.without_copies(extracts))
+    outcomes = (
+        timeline.with_previous(rows, "previous", current)
         .groupBy(EXTRACTED_AT)
         .agg(
-            F.sum("count").alias("source_rows"),
             new.alias("new_rows"),
             changed.alias("changed_rows"),
-            F.count_if(previous == current).alias("unchanged_rows"),
-            (F.sum("count") - F.count("*")).alias("repeated_rows"),
-            (new + changed).alias("inserted_rows"),
+            (F.count("*") - new - changed).alias("unchanged_rows"),
+            F.count("*").alias("distinct_rows"),
         )
     )
-    return metrics.select(F.lit(spec.name).alias("table_name"), "*")
+    sizes = extracts.groupBy(EXTRACTED_AT).agg(F.count("*").alias("source_rows"))
+    return sizes.join(outcomes, EXTRACTED_AT).select(
+        F.lit(spec.name).alias("table_name"),
+        *sizes.columns,
+        "new_rows",
+        "changed_rows",
+        "unchanged_rows",
+        (F.col("source_rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        (F.col("new_rows") + F.col("changed_rows")).alias("inserted_rows"),
+    )
 
 
 def portable_hashes(

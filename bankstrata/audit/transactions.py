@@ -9,7 +9,7 @@ from bankstrata.functions.dates import month_ends, month_label, month_of
 from bankstrata.functions.money import size, total
 from bankstrata.operators.cleaning import clean, fill_unknown
 from bankstrata.operators.ordered import top_per_group
-from bankstrata.operators.timeline import by_extract, extract_day, timeline, turning_points
+from bankstrata.operators.timeline import Timeline, extract_day
 from bankstrata.session import small_frame
 from bankstrata.tables import EXTRACTED_AT, TRANSACTIONS
 
@@ -51,15 +51,15 @@ def arrival_lags(extracts: DataFrame) -> DataFrame:
 
 def restatements(extracts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each month's figures as first reported, on the first day of the next, against today's."""
-    rows = clean(timeline(extracts, _KEY, ["transaction_date", "amount"]), TRANSACTIONS)
-    month_end = F.last_day("transaction_date")
+    timeline = Timeline(extracts, _KEY)
+    rows = clean(timeline.without_copies(extracts), TRANSACTIONS)
     report_day, superseded_on = F.date_add("month_end", 1), F.col("superseded_on")
     is_current = superseded_on.isNull()
     was_reported = (extract_day() <= report_day) & (is_current | (superseded_on > report_day))
     then, now = F.col("then"), F.col("now")
     by_month = (
-        rows.withColumn("superseded_on", F.lead(extract_day()).over(by_extract(_KEY)))
-        .withColumn("month_end", month_end)
+        timeline.with_next(rows, "superseded_on", extract_day())
+        .withColumn("month_end", F.last_day("transaction_date"))
         .groupBy(_KEY, "month_end")
         .agg(
             F.max(F.when(was_reported, F.col("amount"))).alias("then"),
@@ -88,14 +88,15 @@ def restatements(extracts: DataFrame, first_day: date, last_day: date) -> DataFr
 def status_transitions(extracts: DataFrame) -> DataFrame:
     """Per month and pair of statuses: how many transactions moved, and after how many days."""
     statuses = fill_unknown(extracts.select(_KEY, EXTRACTED_AT, "status"), skip=[_KEY])
-    began_on = F.lag(extract_day()).over(by_extract(_KEY))
+    timeline = Timeline(extracts, _KEY)
+    runs = timeline.turning_points(timeline.without_copies(statuses), ["status"])
     moves = (
-        turning_points(statuses, _KEY, ["status"])
+        timeline.with_previous(runs, "before", F.struct("status", extract_day().alias("began_on")))
         .select(
             month_of(extract_day()).alias("month"),
-            F.lag("status").over(by_extract(_KEY)).alias("from_status"),
+            F.col("before.status").alias("from_status"),
             F.col("status").alias("to_status"),
-            F.datediff(extract_day(), began_on).alias("wait"),
+            F.datediff(extract_day(), "before.began_on").alias("wait"),
         )
         .where(F.col("from_status").isNotNull())
         .groupBy("month", "from_status", "to_status")

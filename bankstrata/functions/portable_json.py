@@ -89,13 +89,13 @@ def _escape_piece(piece: Column) -> Column:
 
 
 def _number(number: Column) -> Column:
-    size, cast_text = F.abs(number), number.cast("string")
+    size = F.abs(number)
     shortest = F.reflect(F.lit(_NUMBER_WRITER), F.lit("toString"), number, F.lit(True))
     # Jackson never writes fewer than two digits, though one can do for subnormal numbers.
     one_digit = F.format_string("%.0e", number)
     return (
         F.when(number.isNull() | F.isnan(number), None)
-        .when(~cast_text.contains("E") & (F.length(cast_text) <= 16), cast_text)
+        .when((size < 1e7) & (F.rint(number * 100) / 100 == number), number.cast("string"))
         .when((size >= 1e-4) & (size < 1e16), _without_exponent(shortest))
         .when((size < sys.float_info.min) & (one_digit.cast("double") == number), one_digit)
         .otherwise(_with_exponent(shortest))

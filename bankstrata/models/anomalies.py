@@ -10,7 +10,8 @@ hide itself, and lean on the peers' while the account has little history.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import enrich, hot_keys
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.keys import hot_keys
 from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN
 

@@ -1,53 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column
+from bankstrata.operators.keys import KeySpan, hot_keys
 
-# A key with more rows than this is hot.
-HOT_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
-
-_MIN_BUCKETS = 32
 # Parts are placed on tasks by hash, which only evens out if there are many of them.
 _ROWS_PER_PART = 1_000
 
 
-class KeySpan(NamedTuple):
-    """What one pass over a key column tells about a batch.
-
-    `is_even` means that a shuffle on the key would give no task more than twice its fair share.
-    """
-
-    rows: int
-    null_keys: int
-    lowest: Any
-    highest: Any
-    is_even: bool
-
-
-def key_span(rows: DataFrame, key: str) -> KeySpan:
-    """Count a batch's rows and null keys, and find the range and the spread of its keys."""
-    value = column(key)
-    buckets = max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    by_bucket = rows.groupBy(F.pmod(F.hash(value), F.lit(buckets))).agg(
-        F.count("*").alias("rows"),
-        F.count_if(value.isNull()).alias("null_keys"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    )
-    count, null_keys, lowest, highest, fullest = by_bucket.agg(
-        F.sum("rows"), F.sum("null_keys"), F.min("lowest"), F.max("highest"), F.max("rows")
-    ).first()
-    if count is None:
-        return KeySpan(0, 0, None, None, True)
-    return KeySpan(count, null_keys, lowest, highest, fullest <= 2 * count / buckets)
-
-
 def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """The stored rows whose key occurs in `batch`.
 
@@ -58,18 +22,6 @@ def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan)
     return in_range.join(batch.select(column(key)).distinct(), key, "left_semi")
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
-    """The keys with very many rows, and their number as `_rows`. Safe to broadcast.
-
-    `rows` are counted, unless they are already one per key with the count in the column `size`.
-    Only the `MAX_HOT_KEYS` largest are listed, so any other key holds less than that fraction of
-    the rows and can be joined the ordinary way.
-    """
-    counts = rows.select(*on, size) if size else rows.groupBy(*on).count()
-    large = counts.toDF(*on, "_rows").where(F.col("_rows") > HOT_ROWS)
-    return large.orderBy(F.desc("_rows"), *on).limit(MAX_HOT_KEYS)
-
-
 def enrich(
     rows: DataFrame,
     lookup: DataFrame,
@@ -84,7 +36,7 @@ def enrich(
     whichever keys it lists. The lookup is read twice, so a costly one should be materialised.
     """
     on = list(on)
-    keys = F.broadcast((hot_keys(rows, on) if hot is None else hot).select(*on))
+    keys = F.broadcast((hot_keys(rows, on) if hot is None else hot).select(*map(column, on)))
     hot_lookup = F.broadcast(lookup.join(keys, on, "left_semi"))
     hot_rows = rows.join(keys, on, "left_semi").join(hot_lookup, on, how)
     return rows.join(keys, on, "left_anti").join(lookup, on, how).unionByName(hot_rows)

@@ -1,24 +1,101 @@
-"""Following each key through a series of extracts.
-
-Copies of a row are merged before any window sees them, and that merge starts on the map side.
-A key's timeline therefore holds at most one row per extract, however often it was delivered.
-"""
+"""Following each key through time: a series of extracts, or the versions of a history."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankstrata.functions.columns import column, quoted
 from bankstrata.functions.dates import end_of_day, time_literal
-from bankstrata.operators.cleaning import nans_to_nulls
-from bankstrata.operators.ordered import latest_per_key
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.keys import hottest, is_even
+from bankstrata.operators.ordered import latest_per_key, running_totals
 from bankstrata.tables import EXTRACTED_AT
 
 
-def by_extract(key: str) -> WindowSpec:
-    """Each key's rows from the earliest extract to the latest."""
-    return Window.partitionBy(key).orderBy(EXTRACTED_AT)
+class Timeline:
+    """Compares each row with its key's previous or next one; the first of `order` is a time.
+
+    The keys of `rows` are measured once, unless the caller knows whether they are `even`. The
+    methods then work on those rows or any derived from them. With even keys, all steps share one
+    shuffle. Otherwise copies are merged on the map side first, and the timeline of a hot key is
+    cut into spans of time that are handled apart and hand their edge rows on to each other.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str] = (EXTRACTED_AT,),
+        even: bool | None = None,
+    ) -> None:
+        self.key = key
+        self.order = tuple(order)
+        self._hot = None
+        if not (is_even(rows, key) if even is None else even):
+            extents = F.min(order[0]).alias("_first"), F.max(order[0]).alias("_last")
+            counted = rows.groupBy(column(key)).agg(F.count("*").alias("_rows"), *extents)
+            self._hot = F.broadcast(hottest(counted))
+
+    def without_copies(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
+        """One row per key and moment: of several, the highest by the `prefer` columns."""
+        if self._hot is None:
+            rows = rows.repartition(column(self.key))
+        return latest_per_key(rows, [self.key, *self.order], prefer or self.order)
+
+    def with_state(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Add the columns of a table with at most one row per key; null for keys it lacks."""
+        if self._hot is None:
+            return rows.join(per_key, self.key, "left")
+        return enrich(rows, per_key, [self.key], hot=self._hot)
+
+    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the previous row's `value`, which must not be null itself, as the column `name`."""
+        return self._with_adjacent(rows, name, value, -1)
+
+    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the next row's `value`, which must not be null itself, as the column `name`."""
+        return self._with_adjacent(rows, name, value, 1)
+
+    def turning_points(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Of rows without copies, those where a key first appears or one of `columns` changes."""
+        values = F.struct(*columns)
+        compared = self.with_previous(rows, "_previous", values)
+        return compared.where(~values.eqNullSafe(F.col("_previous"))).drop("_previous")
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number each key's rows from 1 in the column `name`."""
+        if self._hot is None:
+            in_order = Window.partitionBy(column(self.key)).orderBy(*self.order)
+            return rows.withColumn(name, F.row_number().over(in_order))
+        counted = running_totals(rows, [self.key], self.order, {name: F.lit(1)})
+        return counted.withColumn(name, F.col(name).cast("int"))
+
+    def _with_adjacent(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
+        key = column(self.key)
+        if self._hot is None:
+            in_order = Window.partitionBy(key).orderBy(*self.order)
+            return rows.withColumn(name, F.lead(value, step).over(in_order))
+        spanned = rows.join(self._hot, self.key, "left").withColumn("_span", self._span())
+        edge = (F.min_by if step > 0 else F.max_by)(value, F.struct(*self.order))
+        by_span = Window.partitionBy(key).orderBy("_span")
+        handed_on = (
+            spanned.where(F.col("_rows").isNotNull())
+            .groupBy(key, "_span")
+            .agg(F.lead(edge, step).over(by_span).alias("_edge"))
+        )
+        in_span = Window.partitionBy(key, "_span").orderBy(*self.order)
+        return spanned.join(handed_on, [self.key, "_span"], "left").select(
+            *map(quoted, rows.columns),
+            F.coalesce(F.lead(value, step).over(in_span), "_edge").alias(name),
+        )
+
+    def _span(self) -> Column:
+        """A hot key gets as many spans as each of them has rows, on average; other keys one."""
+        elapsed = F.timestamp_diff("MICROSECOND", "_first", self.order[0])
+        length = F.timestamp_diff("MICROSECOND", "_first", "_last") + 1
+        return F.coalesce(F.floor(elapsed / length * F.sqrt("_rows")), F.lit(0))
 
 
 def extracted_by(moment: datetime) -> Column:
@@ -41,22 +118,6 @@ def without_copies(extracts: DataFrame, key: str) -> DataFrame:
     return latest_per_key(extracts, [key, EXTRACTED_AT], [EXTRACTED_AT])
 
 
-def timeline(extracts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The raw values of `columns` once per key and extract, with NaN as null."""
-    return nans_to_nulls(without_copies(extracts, key).select(key, EXTRACTED_AT, *columns))
-
-
-def turning_points(extracts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The `timeline` rows at which a key first appears or one of `columns` changes."""
-    values = F.struct(*columns)
-    return (
-        timeline(extracts, key, columns)
-        .withColumn("_unchanged", values.eqNullSafe(F.lag(values).over(by_extract(key))))
-        .where(~F.col("_unchanged"))
-        .drop("_unchanged")
-    )
-
-
 def known_on(extracts: DataFrame, key: str, days: Sequence[date], into: str) -> DataFrame:
     """The rows that were a key's latest at the end of any of `days`.
 

@@ -7,7 +7,7 @@ that order when the history is read, so no failure can leave a key with two curr
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
@@ -16,6 +16,7 @@ from bankstrata.functions.hashing import row_hash
 from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
 from bankstrata.operators.ordered import latest_per_key
+from bankstrata.operators.timeline import Timeline
 from bankstrata.tables import EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
@@ -66,15 +67,20 @@ def current_hashes(history: DataFrame, key: str) -> DataFrame:
     return current_rows(history, key).select(column(key), ROW_HASH)
 
 
-def is_current_sql(key: str) -> str:
-    """SQL for the current flag, shared by `mark_current` and the catalog's views."""
-    window = f"PARTITION BY {quoted(key)} ORDER BY {', '.join(VERSION_ORDER)}"
-    return f"lead({INGESTED_AT}) OVER ({window}) IS NULL AND {ROW_HASH} != '{DELETED}'"
+def version_timeline(rows: DataFrame, key: str, even: bool | None = None) -> Timeline:
+    """The timeline of versions, or of arrivals that are to become versions."""
+    return Timeline(rows, key, VERSION_ORDER, even)
 
 
 def mark_current(history: DataFrame, key: str) -> DataFrame:
     """All versions, flagged as current or retired."""
-    return history.withColumn(IS_CURRENT, F.expr(is_current_sql(key))).drop(POSITION)
+    return _marked(history, version_timeline(history, key))
+
+
+def is_current_sql(key: str) -> str:
+    """The flag of `mark_current` in SQL, for the catalog's views."""
+    window = f"PARTITION BY {quoted(key)} ORDER BY {', '.join(VERSION_ORDER)}"
+    return f"lead({INGESTED_AT}) OVER ({window}) IS NULL AND {ROW_HASH} != '{DELETED}'"
 
 
 def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFrame:
@@ -86,22 +92,16 @@ def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFram
 
 
 def new_versions(
-    arrivals: DataFrame, history: DataFrame | None, key: str, *, even_keys: bool = False
+    arrivals: DataFrame, history: DataFrame | None, key: str, even: bool | None = None
 ) -> DataFrame:
     """The stamped arrivals that differ from the version before them, stored or not, as versions.
 
     Arrivals no later than their key's last stored version have been seen already, so offering a
     batch again yields nothing. Of several for one key at one moment, the highest values count.
-
-    Copies are merged before the rows of a key are brought together, which takes a shuffle of its
-    own. If the caller knows the batch to have `even_keys`, one shuffle does for both.
     """
     values = [quoted(n) for n in arrivals.columns if n not in (*VERSION_FIELDS.names, IS_DELETION)]
-    if even_keys:
-        arrivals = arrivals.repartition(column(key))
-    fresh = latest_per_key(arrivals, [key, *VERSION_ORDER], values)
-    if not even_keys:
-        fresh = fresh.repartition(column(key))
+    timeline = version_timeline(arrivals, key, even)
+    fresh = timeline.without_copies(arrivals, prefer=values)
     stored_hash = F.lit(None)
     if history is not None:
         order = F.struct(*VERSION_ORDER)
@@ -109,27 +109,27 @@ def new_versions(
             column(key), order.alias("_stored_order"), F.col(ROW_HASH).alias("_stored_hash")
         )
         stored_hash = F.col("_stored_hash")
-        fresh = fresh.join(stored, key, "left").where(
+        fresh = timeline.with_state(fresh, stored).where(
             stored_hash.isNull() | (order > F.col("_stored_order"))
         )
     # Hashed only now: hashes would double the size of the shuffle, and seen rows need none.
     digest = row_hash(arrivals.schema)
     if IS_DELETION in arrivals.columns:
         digest = F.when(F.col(IS_DELETION), DELETED).otherwise(digest)
-    previous = F.coalesce(F.lag(ROW_HASH).over(_by_version(key)), stored_hash, F.lit(DELETED))
+    hashed = fresh.withColumn(ROW_HASH, digest)
+    previous = F.coalesce("_previous_hash", stored_hash, F.lit(DELETED))
     return (
-        fresh.withColumn(ROW_HASH, digest)
-        .withColumn("_previous_hash", previous)
-        .where(F.col(ROW_HASH) != F.col("_previous_hash"))
+        timeline.with_previous(hashed, "_previous_hash", F.col(ROW_HASH))
+        .where(F.col(ROW_HASH) != previous)
         .select(*values, *VERSION_FIELDS.names)
     )
 
 
 def retained_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFrame:
     """The versions needed to rebuild the state at any time from `keep_from` on."""
-    superseded_at = F.lead(INGESTED_AT).over(_by_version(key))
-    needed = F.coalesce(superseded_at >= time_literal(keep_from), F.lit(True))
-    return history.withColumn("_needed", needed).where("_needed").drop("_needed")
+    followed = version_timeline(history, key).with_next(history, "_until", F.col(INGESTED_AT))
+    until = F.col("_until")
+    return followed.where(until.isNull() | (until >= time_literal(keep_from))).drop("_until")
 
 
 def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
@@ -145,11 +145,13 @@ def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
 
 def as_operations(history: DataFrame, key: str) -> DataFrame:
     """`mark_current`, plus the `operation` that each version was: insert, update or delete."""
-    was_absent = F.lag(ROW_HASH, default=DELETED).over(_by_version(key)) == DELETED
+    timeline = version_timeline(history, key)
+    was_absent = F.coalesce("_previous_hash", F.lit(DELETED)) == DELETED
     operation = (
         F.when(F.col(ROW_HASH) == DELETED, "delete").when(was_absent, "insert").otherwise("update")
     )
-    return mark_current(history.withColumn("operation", operation), key)
+    compared = timeline.with_previous(history, "_previous_hash", F.col(ROW_HASH))
+    return _marked(compared.withColumn("operation", operation).drop("_previous_hash"), timeline)
 
 
 def require_key(rows: DataFrame, key: str) -> None:
@@ -158,5 +160,7 @@ def require_key(rows: DataFrame, key: str) -> None:
         raise KeyError(f"The key {key!r} is not among the columns {rows.columns}")
 
 
-def _by_version(key: str) -> WindowSpec:
-    return Window.partitionBy(column(key)).orderBy(*VERSION_ORDER)
+def _marked(history: DataFrame, timeline: Timeline) -> DataFrame:
+    followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))
+    is_current = F.col("_until").isNull() & (F.col(ROW_HASH) != DELETED)
+    return followed.withColumn(IS_CURRENT, is_current).drop("_until", POSITION)

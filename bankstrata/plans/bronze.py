@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from bankstrata.operators import versions
-from bankstrata.operators.joins import key_span, rows_for_keys
+from bankstrata.operators.joins import rows_for_keys
+from bankstrata.operators.keys import key_span
 from bankstrata.sources.store import BRONZE, Store
 from bankstrata.tables import EXTRACTED_AT, TableSpec, require_schema
 
@@ -60,7 +61,7 @@ def append_arrivals(
     if span.rows:
         if known is not None and not most_keys:
             known = rows_for_keys(known, arrivals, spec.key, span)
-        changes = versions.new_versions(arrivals, known, spec.key, even_keys=span.is_even)
+        changes = versions.new_versions(arrivals, known, spec.key, span.is_even)
         inserted = table.append(changes)
     report = IngestReport(spec.name, span.rows, inserted)
     log.info("%s", report)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bankstrata.functions.dates import month_label, month_of, months_apart
 from bankstrata.functions.money import cents, income, size, spend, to_rounded_amount, total
 from bankstrata.functions.parsing import parse_month
-from bankstrata.operators.joins import enrich, hot_keys
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.keys import hot_keys
 from bankstrata.scratch import materialise
 from bankstrata.tables import FLAGS, SUMMARIES, TRANSACTIONS, UNKNOWN, Book, TableSpec
 

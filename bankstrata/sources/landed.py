@@ -10,7 +10,7 @@ from bankstrata.functions.columns import snake_case_text
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.scratch import materialise
-from bankstrata.session import in_parallel
+from bankstrata.session import in_parallel, on_all_cores
 from bankstrata.sources.store import LANDING, SILVER, Store
 from bankstrata.tables import BANK_TABLES, TableSpec
 
@@ -39,7 +39,8 @@ def with_fields(records: DataFrame) -> DataFrame:
     objects = F.col("_objects")
     complete = F.map_contains_key(F.get(objects, 1), seal)
     return (
-        records.withColumn("_objects", parsed)
+        on_all_cores(records)
+        .withColumn("_objects", parsed)
         .withColumn("fields", F.when(complete, F.get(objects, 0)))
         .drop("_objects")
     )

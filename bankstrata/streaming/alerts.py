@@ -6,12 +6,12 @@ by ordinary groupings and windows. Every write is tagged with its batch, so aler
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import time_literal
 from bankstrata.operators.cleaning import clean
-from bankstrata.operators.timeline import by_extract, extract_day, latest_rows
+from bankstrata.operators.timeline import Timeline, extract_day, latest_rows
 from bankstrata.sources.store import GOLD, STATE, Store
 from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, MONEY, TEXT, TIME, TRANSACTIONS, schema_of
@@ -50,7 +50,8 @@ class LimitBreaches:
         return self.alerts.read(self._SCHEMA)
 
     def _new_crossings(self, batch: DataFrame) -> DataFrame:
-        rows = batch.distinct().withColumn(
+        timeline = Timeline(batch, "account_id")
+        rows = timeline.without_copies(batch).withColumn(
             "is_over", F.expr("credit_limit > 0 AND balance > credit_limit")
         )
         last = latest_rows(self.crossings.read(rows.schema), "account_id").select(
@@ -58,12 +59,12 @@ class LimitBreaches:
             F.col(EXTRACTED_AT).alias("crossed_at"),
             F.col("is_over").alias("was_over"),
         )
-        in_batch = F.lag("is_over").over(by_extract("account_id"))
+        unseen = timeline.with_state(rows, last).where(
+            F.col("crossed_at").isNull() | (F.col(EXTRACTED_AT) > F.col("crossed_at"))
+        )
         return (
-            rows.join(last, "account_id", "left")
-            .where(F.col("crossed_at").isNull() | (F.col(EXTRACTED_AT) > F.col("crossed_at")))
-            .withColumn("was_over", F.coalesce(in_batch, "was_over", F.lit(False)))
-            .where("is_over != was_over")
+            timeline.with_previous(unseen, "in_batch", F.col("is_over"))
+            .where(F.col("is_over") != F.coalesce("in_batch", "was_over", F.lit(False)))
             .select(*rows.columns)
         )
 
@@ -107,6 +108,7 @@ class Dormancy:
         """Rows without an account are kept as one more account, because they move time on too."""
         known = self.silences.read(self._SCHEMA).where(F.col("resumed_at").isNull())
         length = F.col("resumed_at") - F.col("last_activity_at")
+        by_day = Window.partitionBy("account_id").orderBy("day")
         # No long silence fits inside a day, so a day's first and last activity stand for all of it.
         return (
             batch.union(known.select("account_id", "last_activity_at"))
@@ -115,7 +117,7 @@ class Dormancy:
                 F.min(EXTRACTED_AT).alias(EXTRACTED_AT),
                 F.max(EXTRACTED_AT).alias("last_activity_at"),
             )
-            .withColumn("resumed_at", F.lead(EXTRACTED_AT).over(by_extract("account_id")))
+            .withColumn("resumed_at", F.lead(EXTRACTED_AT).over(by_day))
             .where(length.isNull() | (length > F.lit(self.silence)))
             .select(*self._SCHEMA.names)
         )

@@ -8,7 +8,8 @@ can be moved by the entries of one batch alone. No watermark is involved, so no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import key_span, rows_for_keys
+from bankstrata.operators.joins import rows_for_keys
+from bankstrata.operators.keys import key_span
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.sources.store import FolderTable
 from bankstrata.tables import EXTRACTED_AT

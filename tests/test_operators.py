@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankstrata.analytics.sketches import heavy_hitters
+from bankstrata.functions.dates import time_literal
 from bankstrata.operators import cleaning, versions
-from bankstrata.operators.joins import as_of_join, enrich, key_span, rows_for_keys, splittable
+from bankstrata.operators.joins import as_of_join, enrich, rows_for_keys, splittable
+from bankstrata.operators.keys import key_span
 from bankstrata.operators.ordered import latest_per_key, quantile_edges, running_totals
-from bankstrata.operators.timeline import known_on, split_by_time
+from bankstrata.operators.timeline import Timeline, known_on, split_by_time
 from bankstrata.scratch import materialise
 from bankstrata.session import small_frame
 from bankstrata.tables import FLAGS, TableSpec, schema_of
@@ -161,13 +163,25 @@ def test_changed_rows_keeps_new_and_edited_keys(spark):
         versions.changed_rows(batch, known, "id")
 
 
-@pytest.mark.parametrize(("even_keys", "shuffles"), [(True, 1), (False, 2)])
-def test_new_versions_are_the_same_by_either_route(spark, even_keys, shuffles):
+def test_the_timeline_of_a_hot_key_is_split_without_losing_a_neighbour(spark, plain_shuffles):
+    rows = skewed(spark).withColumn("at", F.timestamp_add("SECOND", "id", time_literal(day(0))))
+    with_copies = materialise(rows.union(rows.where("id < 5000")))
+    timeline = Timeline(with_copies, "key", ["at"])
+    rows = timeline.numbered(timeline.without_copies(with_copies), "number")
+    rows = timeline.with_next(timeline.with_previous(rows, "before", rows.id), "after", F.col("id"))
+    ids = [None, *range(0, 60_000, 3), None]
+    expected = [(ids[n], n, ids[n - 1], ids[n + 1]) for n in range(1, 20_001)]
+    expected += [(n, 1, None, None) for n in range(60_000) if n % 3]
+    assert_rows([(r.id, r.number, r.before, r.after) for r in collect_evenly(rows)], expected)
+
+
+@pytest.mark.parametrize("even", [True, False])
+def test_new_versions_are_the_same_by_either_route(spark, even):
     notes = [(0, "a"), (0, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "a")]
     rows = materialise(extracts(spark, FLAGS, "notes", *((n, "F", note) for n, note in notes)))
     arrivals = versions.stamp_arrivals(rows, FLAGS.name)
-    found = versions.new_versions(arrivals, None, FLAGS.key, even_keys=even_keys)
-    assert plan_of(found).count("Exchange") == shuffles
+    found = versions.new_versions(arrivals, None, FLAGS.key, even)
+    assert (plan_of(found).count("Exchange") == 1) == even
     expected = [(day(0), "a"), (day(2), "c"), (day(3), "a")]
     assert_rows(found.select("_ingested_at", "notes"), expected)
 
