@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import month_label, month_of
+from bankstrata.session import in_few_tasks
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error under 1%.
 SKETCH_PRECISION = 14
@@ -71,7 +72,7 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.002) -> DataFr
     keys = rows.select(key).dropna()
     # There is at most one candidate per counter, which bounds the broadcast.
     counters = math.ceil(1 / min_share) + 1
-    found = keys.freqItems([key], support=1 / counters)
+    found = in_few_tasks(keys).freqItems([key], support=1 / counters)
     candidates = found.select(F.explode(found.columns[0]).alias(key))
     return (
         keys.join(F.broadcast(candidates), key, "left_semi")

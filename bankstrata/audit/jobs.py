@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.audit import accounts, deliveries, transactions
 from bankstrata.reporting import FIRST_REPORT_DAY, FULL_ACCOUNT_EXTRACTS, LAST_REPORT_DAY
+from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import FolderSource
-from bankstrata.tables import ACCOUNTS, TRANSACTIONS
+from bankstrata.tables import ACCOUNTS, TRANSACTIONS, TableSpec
 
 
 def account_validity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,11 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every extract of every table: the rows read, new, changed, unchanged and repeated."""
     source = FolderSource(spark, data_dir)
-    each = (deliveries.extract_metrics(source.read(spec.name), spec) for spec in source.tables)
-    return reduce(DataFrame.unionByName, each)
+
+    def metrics(spec: TableSpec) -> DataFrame:
+        return deliveries.extract_metrics(source.read(spec.name), spec)
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, metrics, source.tables))
 
 
 def canonical_row_hashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,11 +70,12 @@ class Deployment:
 
     def refresh(self, scoring_date: date) -> DataFrame:
         """Bring all layers up to date with the source."""
-        return report_frame(self.spark, refresh(self.source, self.store, scoring_date))
+        reports = refresh(self.source, self.store, scoring_date, look_back=self.config.look_back)
+        return report_frame(self.spark, reports)
 
     def poll(self) -> str:
         """Refresh only if the source's fingerprints have moved."""
-        outcome = gate.poll(self.source, self.store)
+        outcome = gate.poll(self.source, self.store, look_back=self.config.look_back)
         return f"{outcome.decision}: {outcome.reason}"
 
     def pull(self, table: str) -> str:

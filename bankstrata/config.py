@@ -3,6 +3,7 @@
 import os
 import tomllib
 from dataclasses import dataclass, field
+from datetime import timedelta
 from pathlib import Path
 from string import Template
 from typing import Any, Self
@@ -17,10 +18,16 @@ class Config:
 
     store: str
     inbox: str | None = None
+    look_back_days: float | None = None
     source: dict[str, Any] = field(default_factory=dict)
     serving: dict[str, Any] = field(default_factory=dict)
     spark: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def look_back(self) -> timedelta | None:
+        """How far behind the history a refresh rereads extracts; None for all of them."""
+        return None if self.look_back_days is None else timedelta(days=self.look_back_days)
+
     @classmethod
     def load(cls, path: str | Path) -> Self:
         """Read a file. `${NAME}` is taken from the environment, so secrets can stay out of it."""

@@ -84,7 +84,7 @@ def merchant_category_model(
     categories.train(rows.where(teaches), store)
 
     actual = F.when(categories.is_labelled(), F.col("merchant_category")).alias("actual_category")
-    asked = rows.where(~teaches)
+    asked = materialise(rows.where(~teaches))
     predicted = categories.predict(asked.drop("merchant_category"), store)
     predictions = store.table(GOLD, "predicted_categories")
     predictions.replace(asked.select("transaction_id", actual).join(predicted, "transaction_id"))

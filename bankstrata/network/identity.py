@@ -34,7 +34,7 @@ _PLAIN_LETTERS = {
 def name_key(name: Column) -> Column:
     """The words of a name in lower case, without accents or apostrophes, sorted."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    bare = F.regexp_replace(plain, r"['’̀-ͯ]", "")
+    bare = F.regexp_replace(plain, r"['\x{2019}\p{InCombiningDiacriticalMarks}]", "")
     words = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_join(F.sort_array(words), " ")
 

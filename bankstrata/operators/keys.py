@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
@@ -27,23 +27,22 @@ class KeySpan(NamedTuple):
 
 def is_even(rows: DataFrame, key: str) -> bool:
     """Whether a shuffle on the key would give no task much more than its fair share."""
-    count, fullest = _by_bucket(rows, key).count().agg(F.sum("count"), F.max("count")).first()
-    return _is_fair(rows, count, fullest)
+    return _is_fair(rows, [count for (count,) in _per_bucket(rows, key, F.count("*"))])
 
 
 def key_span(rows: DataFrame, key: str) -> KeySpan:
     """Count a batch's rows and null keys, find the range of its keys and whether it `is_even`."""
     value = column(key)
-    by_bucket = _by_bucket(rows, key).agg(
-        F.count("*").alias("rows"),
-        F.count_if(value.isNull()).alias("null_keys"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
+    buckets = _per_bucket(rows, key, F.count("*"), F.count(value), F.min(value), F.max(value))
+    counts = [count for count, *_ in buckets]
+    bounds = [bound for _, filled, *ends in buckets if filled for bound in ends]
+    return KeySpan(
+        rows=sum(counts),
+        null_keys=sum(count - filled for count, filled, *_ in buckets),
+        lowest=min(bounds, default=None),
+        highest=max(bounds, default=None),
+        is_even=_is_fair(rows, counts),
     )
-    count, null_keys, lowest, highest, fullest = by_bucket.agg(
-        F.sum("rows"), F.sum("null_keys"), F.min("lowest"), F.max("highest"), F.max("rows")
-    ).first()
-    return KeySpan(count or 0, null_keys or 0, lowest, highest, _is_fair(rows, count, fullest))
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
@@ -70,9 +69,11 @@ def _buckets(rows: DataFrame) -> int:
     return max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _by_bucket(rows: DataFrame, key: str) -> GroupedData:
-    return rows.groupBy(F.pmod(F.hash(column(key)), F.lit(_buckets(rows))))
+def _per_bucket(rows: DataFrame, key: str, *measures: Column) -> list[Row]:
+    """The measures of each partition that a shuffle on the key would fill: one small row each."""
+    bucket = F.pmod(F.hash(column(key)), F.lit(_buckets(rows))).alias("_bucket")
+    return rows.groupBy(bucket).agg(*measures).drop("_bucket").collect()
 
 
-def _is_fair(rows: DataFrame, count: int | None, fullest: int | None) -> bool:
-    return not count or fullest <= max(HOT_ROWS, 2 * count / _buckets(rows))
+def _is_fair(rows: DataFrame, counts: Sequence[int]) -> bool:
+    return max(counts, default=0) <= max(HOT_ROWS, 2 * sum(counts) / _buckets(rows))

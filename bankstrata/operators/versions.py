@@ -38,8 +38,9 @@ def stamp_arrivals(
     rows: DataFrame, source_name: str, taken_at: datetime | None = None
 ) -> DataFrame:
     """Give source rows their lineage: extracts their own time, a snapshot the time `taken_at`."""
+    untimed = F.raise_error(f"{source_name}: a row has no {EXTRACTED_AT}")
     stamps = {
-        INGESTED_AT: time_literal(taken_at) if taken_at else F.col(EXTRACTED_AT),
+        INGESTED_AT: time_literal(taken_at) if taken_at else F.coalesce(EXTRACTED_AT, untimed),
         SOURCE_NAME: F.lit(source_name),
         POSITION: F.lit(0).cast("long"),
     }

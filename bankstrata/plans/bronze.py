@@ -5,6 +5,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankstrata.operators import versions
@@ -73,6 +74,12 @@ def stored_versions(store: Store, spec: TableSpec) -> DataFrame:
     return store.table(BRONZE, spec.name).read(_stored_schema(spec))
 
 
+def last_ingested_at(store: Store, spec: TableSpec) -> datetime | None:
+    """The time of the latest version in the table's last write, which alone is read."""
+    latest = store.table(BRONZE, spec.name).read_last_write()
+    return None if latest is None else latest.agg(F.max(versions.INGESTED_AT)).first()[0]
+
+
 def history(store: Store, spec: TableSpec) -> DataFrame:
     """All versions with their lineage and the `_is_current` flag."""
     return versions.mark_current(stored_versions(store, spec), spec.key)

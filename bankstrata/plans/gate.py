@@ -3,7 +3,7 @@
 import hashlib
 import json
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,9 @@ class Poll(NamedTuple):
         return "run" if self.run_key else "skip"
 
 
-def poll(source: Source, store: Store, now: datetime | None = None) -> Poll:
+def poll(
+    source: Source, store: Store, now: datetime | None = None, look_back: timedelta | None = None
+) -> Poll:
     """Refresh all layers if any fingerprint differs from the saved one; otherwise write nothing.
 
     The fingerprints are saved only after the refresh succeeds, so the next poll retries a failure.
@@ -46,7 +48,7 @@ def poll(source: Source, store: Store, now: datetime | None = None) -> Poll:
     outcome = decide(source, store, now or utc_now())
     log.info("%s: %s", outcome.decision, outcome.reason)
     if outcome.run_key:
-        refresh(source, store, now=outcome.polled_at)
+        refresh(source, store, now=outcome.polled_at, look_back=look_back)
         schema = "table_name string, row_count long, recent_checksum string"
         state = small_frame(store.spark, outcome.fingerprints, schema)
         store.table(STATE, "fingerprints").replace(state)

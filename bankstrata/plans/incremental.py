@@ -34,24 +34,15 @@ def update_risk_features(
     same work again, and publishes nothing twice. The stored features must be of `scoring_date`:
     a new date moves every customer's recency and needs a rebuild.
     """
-    feed, features = store.table(GOLD, FEATURE_CHANGES), store.table(GOLD, RISK_TABLE)
 
     def pending(spec: TableSpec) -> tuple[DataFrame, int]:
         return materialise_counted(silver.pending_changes(store, spec, extracts[spec.name]))
 
     deltas, sizes = zip(*in_parallel(store.spark, pending, BANK_TABLES))
-    changes = _feature_changes(store, Book(*deltas), scoring_date)
-    if not feed.has_write(delivery):
-        feed.append(changes, delivery)
-    published = feed.read_write(delivery)
-    if published is None or features.has_write(delivery):
-        published = empty_frame(store.spark, changes.schema)
-    else:
-        upserts = published.withColumnRenamed("change_type", "_change")
-        features.upsert(upserts, ["customer_id"], F.col("_change") == "delete", delivery)
+    applied = _apply(store, _feature_changes(store, Book(*deltas), scoring_date), delivery)
     merges = [(spec, delta) for spec, delta, size in zip(BANK_TABLES, deltas, sizes) if size]
     in_parallel(store.spark, lambda merge: silver.apply_changes(store, *merge), merges)
-    return published
+    return applied
 
 
 def touched_customers(before: Book, deltas: Book) -> DataFrame:
@@ -87,6 +78,20 @@ def diff_features(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _apply(store: Store, changes: DataFrame, delivery: str) -> DataFrame:
+    """Publish the changes and upsert them, each at most once; return those applied now."""
+    feed, features = store.table(GOLD, FEATURE_CHANGES), store.table(GOLD, RISK_TABLE)
+    if features.has_write(delivery):
+        if not changes.isEmpty():
+            raise ValueError(f"The delivery {delivery!r} was already applied, with other rows")
+    elif feed.has_write(delivery) or feed.append(changes, delivery):
+        published = feed.read_write(delivery)
+        upserts = published.withColumnRenamed("change_type", "_change")
+        features.upsert(upserts, ["customer_id"], F.col("_change") == "delete", delivery)
+        return published
+    return empty_frame(store.spark, changes.schema)
+
+
 def _feature_changes(store: Store, deltas: Book, scoring_date: date) -> DataFrame:
     before = silver.read_book(store)
     after = Book(*map(_merged, BANK_TABLES, before, deltas))

@@ -6,7 +6,7 @@ one-off rebuilds and drills. To keep a store from day to day, use the modules be
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 from uuid import uuid4
 
@@ -220,7 +220,7 @@ def change_gated_refresh(
 ) -> DataFrame:
     """Poll the source as it was at each time, refreshing only when a fingerprint has moved."""
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
-    polls = [gate.poll(source.until(moment), store, moment) for moment in poll_times]
+    polls = [gate.poll(source.until(at), store, at, look_back=timedelta(0)) for at in poll_times]
     rows = [
         (poll.polled_at, name, count, name in poll.changed_tables, poll.decision, poll.run_key)
         for poll in polls
@@ -238,10 +238,10 @@ def risk_features_incremental(
 ) -> DataFrame:
     """The customers whose features change with the rows extracted from `scoring_date` on."""
     source = FolderSource(spark, data_dir)
-    eve = just_before(datetime.combine(scoring_date, time.min))
-    store = _with_silver(source.until(eve))
+    midnight = datetime.combine(scoring_date, time.min)
+    store = _with_silver(source.until(just_before(midnight)))
     gold.rebuild(store, gold.RISK_TABLE, scoring_date)
-    extracts = {spec.name: source.read(spec.name).where(~extracted_by(eve)) for spec in BANK_TABLES}
+    extracts = {spec.name: source.since(midnight).read(spec.name) for spec in BANK_TABLES}
     changes = incremental.update_risk_features(store, extracts, scoring_date, str(scoring_date))
     return changes.drop("scoring_date")
 

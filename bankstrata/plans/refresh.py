@@ -5,7 +5,7 @@ derived from it. So the way to recover from a run that stopped anywhere is to ru
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,16 @@ def refresh(
     scoring_date: date | None = None,
     *,
     now: datetime | None = None,
+    look_back: timedelta | None = None,
     stop_before: StopRule | None = None,
 ) -> list[TableReport]:
     """Bring all layers up to date with the source, whether or not it seems to have changed.
 
-    The scoring date is the day of `now` unless given. `stop_before(layer, table)` is asked before
-    each write; if it says yes, the run raises `RefreshStopped` once the writes under way are done.
+    The scoring date is the day of `now` unless given. With a `look_back`, extracts that are more
+    than that much older than a table's last ingested version are not read again.
+
+    `stop_before(layer, table)` is asked before each write. If it says yes, the run raises
+    `RefreshStopped` once the writes under way are done.
     """
     now = now or utc_now()
     scoring_date = scoring_date or now.date()
@@ -56,7 +60,8 @@ def refresh(
 
     def load(spec: TableSpec) -> tuple[TableReport, TableReport]:
         proceed(BRONZE, spec.name)
-        rows = source.read_checked(spec.name)
+        reached = None if look_back is None else bronze.last_ingested_at(store, spec)
+        rows = (source.since(reached - look_back) if reached else source).read_checked(spec.name)
         ingested = bronze.ingest(store, spec, rows, now if source.snapshots else None)
         proceed(SILVER, spec.name)
         return (

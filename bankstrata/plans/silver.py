@@ -73,7 +73,7 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
     rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec}".encode()).hexdigest()[:12]
-    previous = table.last_write()
+    tag, previous = f"{rules}_{history.last_write().number}", table.last_write()
     old_rules, _, reflected = (previous.tag if previous else "").partition("_")
     added = history.appended_after(int(reflected)) if old_rules == rules else None
     if added is None:
@@ -83,7 +83,7 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
         untouched = table.read().join(added.select(column(spec.key).alias(key)), key, "left_anti")
         rows = refine(versions.current_rows(added, spec.key), spec).unionByName(untouched)
         rows = stamp(rows, now)
-    return table.replace(rows, f"{rules}_{history.last_write().number}")
+    return table.replace(rows, tag)
 
 
 def read(store: Store, spec: TableSpec) -> DataFrame:

@@ -10,6 +10,7 @@ from bankstrata.functions.columns import column
 from bankstrata.functions.hashing import row_hash, row_json
 from bankstrata.operators.ordered import highest_keys
 from bankstrata.operators.timeline import extracted_by, latest_rows
+from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import Source
 from bankstrata.tables import EXTRACTED_AT, TableSpec
 
@@ -43,8 +44,11 @@ def table_fingerprint(rows: DataFrame, spec: TableSpec, recent: int = RECENT_KEY
 
 def source_fingerprints(source: Source, recent: int = RECENT_KEYS) -> DataFrame:
     """The `table_fingerprint` of every table of a source."""
-    each = [table_fingerprint(source.read(spec.name), spec, recent) for spec in source.tables]
-    return reduce(DataFrame.unionByName, each)
+
+    def fingerprint(spec: TableSpec) -> DataFrame:
+        return table_fingerprint(source.read(spec.name), spec, recent)
+
+    return reduce(DataFrame.unionByName, in_parallel(source.spark, fingerprint, source.tables))
 
 
 def range_checksums(

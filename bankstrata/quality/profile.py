@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from bankstrata.functions.columns import column
 from bankstrata.operators.cleaning import nans_to_nulls
+from bankstrata.session import in_few_tasks
 
 # Distinct values are estimated with 2**14 registers, for a standard error under 1%.
 _SKETCH_PRECISION = 14
@@ -14,7 +15,7 @@ _SKETCH_PRECISION = 14
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: missing values, distinct values, and text lengths or the range of numbers."""
     columns = F.array(*map(_column_profile, rows.schema)).alias("columns")
-    profiled = nans_to_nulls(rows).agg(columns)
+    profiled = in_few_tasks(nans_to_nulls(rows)).agg(columns)
     return profiled.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 

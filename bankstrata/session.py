@@ -56,6 +56,11 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
 
 
+def in_few_tasks(rows: DataFrame, tasks: int = 8192) -> DataFrame:
+    """Bound the number of partial sketches that a whole-table aggregate must merge in one task."""
+    return rows.coalesce(tasks)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

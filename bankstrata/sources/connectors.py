@@ -4,12 +4,14 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from bankstrata.functions.columns import column, snake_case
+from bankstrata.functions.dates import just_before
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.timeline import extracted_by, latest_rows
 from bankstrata.scratch import materialise
@@ -32,7 +34,7 @@ class Source(ABC):
         self.spark = spark
         self.tables = tuple(tables)
         self.snapshots = snapshots
-        self._until: datetime | None = None
+        self._visible: tuple[Column, ...] = ()
 
     def spec(self, name: str) -> TableSpec:
         """The table registered as `name`; `KeyError` lists the valid names."""
@@ -43,8 +45,7 @@ class Source(ABC):
 
     def read(self, name: str) -> DataFrame:
         """Every delivered row of a table, under its declared schema."""
-        rows = self._load(name, self._declared_schema(name))
-        return rows.where(extracted_by(self._until)) if self._until else rows
+        return reduce(DataFrame.where, self._visible, self._load(name, self._declared_schema(name)))
 
     def check_schema(self, name: str) -> None:
         """Raise `SchemaMismatch` if the source's own columns have drifted from the declared."""
@@ -67,11 +68,11 @@ class Source(ABC):
 
     def until(self, moment: datetime) -> Self:
         """This source as it was at `moment`: later extracts are hidden."""
-        if self.snapshots:
-            raise ValueError("A source of snapshots cannot be read as of an earlier time")
-        earlier = copy.copy(self)
-        earlier._until = min(moment, self._until or moment)
-        return earlier
+        return self._showing(extracted_by(moment))
+
+    def since(self, moment: datetime) -> Self:
+        """This source without the extracts before `moment`."""
+        return self._showing(~extracted_by(just_before(moment)))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which `{name}` is a registered table and `:name` a parameter.
@@ -93,6 +94,13 @@ class Source(ABC):
     def _delivered_schema(self, name: str, declared: StructType) -> StructType:
         """The columns that the source really has."""
 
+    def _showing(self, condition: Column) -> Self:
+        if self.snapshots:
+            raise ValueError("A source of snapshots has no extract times to choose by")
+        narrowed = copy.copy(self)
+        narrowed._visible = (*self._visible, condition)
+        return narrowed
+
     def _declared_schema(self, name: str) -> StructType:
         spec = self.spec(name)
         return spec.schema if self.snapshots else spec.extract_schema

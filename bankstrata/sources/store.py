@@ -6,6 +6,7 @@ and a table is its last completed replace plus the completed appends after it. R
 half a write, and a table can be rebuilt from itself. Each table must have one writer at a time.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -77,6 +78,11 @@ class FolderTable:
         """The write that brought the table to its present state."""
         return max(self._writes(), default=None)
 
+    def read_last_write(self) -> DataFrame | None:
+        """The rows of that write, if there is one."""
+        last = self.last_write()
+        return self._scan([last]) if last else None
+
     def appended_after(self, number: int) -> DataFrame | None:
         """The rows added since the write with this number; None if it was replaced since."""
         live = _live(self._writes())
@@ -127,10 +133,15 @@ class FolderTable:
         return [f"{self.path}/{write.folder}" for write in _live(self._writes())]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later replace made obsolete. Expiring them is left to the operator."""
-        writes = self._writes()
-        live = _live(writes)
-        return [f"{self.path}/{write.folder}" for write in writes if write not in live]
+        """Folders of replaced or failed writes. Expiring them is left to the operator."""
+        live = _live(self._writes())
+        if not live:
+            return []
+        paths = matching_paths(self.spark, f"{self.path}/[0-9]*-*-*")
+        attempts = (Write.from_folder(path.rpartition("/")[2]) for path in paths)
+        # A write that is still under way has a higher number than any completed one.
+        ended = (write for write in attempts if write.number <= live[-1].number)
+        return [f"{self.path}/{write.folder}" for write in ended if write not in live]
 
     def _writes(self) -> list[Write]:
         return [Write.from_folder(name) for name in committed_folders(self.spark, self.path)]
@@ -148,6 +159,8 @@ class FolderTable:
     def _commit(
         self, rows: DataFrame, writes: Sequence[Write], mode: str, tag: str, *, keep_empty: bool
     ) -> int:
+        if not re.fullmatch(r"[\w.-]*", tag):
+            raise ValueError(f"A tag becomes part of a folder's name, which {tag!r} cannot be")
         number = writes[-1].number + 1 if writes else 1
         stem = f"{number:010d}-{mode}-{tag}"
         folder, count = commit_folder(rows, self.path, stem, keep_empty=keep_empty)

@@ -24,7 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -68,11 +69,13 @@ def test_empty_repeated_and_unchanged_sources_write_nothing(store, balances):
     assert files(store) == before
 
 
-def test_bad_keys_fail_before_anything_is_written(store, balances):
+def test_bad_keys_and_times_fail_before_anything_is_written(store, balances):
     with pytest.raises(ValueError, match="1 rows have a null account_id"):
         bronze.ingest(store, ACCOUNTS, balances((0, "A", 1.0), (0, None, 1.0)))
     with pytest.raises(KeyError, match="account_id"):
         bronze.ingest(store, ACCOUNTS, balances((0, "A", 1.0)).drop("account_id"))
+    with pytest.raises(PySparkException, match="a row has no extracted_at"):
+        bronze.ingest(store, ACCOUNTS, balances((None, "A", 1.0)))
     assert not files(store)
 
 

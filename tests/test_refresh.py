@@ -1,6 +1,6 @@
 """Whole runs: the gate, recovery, incremental features, backfills and SQL over the layers."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -46,6 +46,15 @@ def test_a_snapshot_run_that_stopped_between_layers_is_completed(spark, source,
     assert_final_features(store, source.folder)
 
 
+def test_a_look_back_skips_old_extracts_but_misses_nothing(source, store):
+    first, second = (
+        refresh(view, store, SCORING_DATE, look_back=timedelta(days=1))
+        for view in (source.until(datetime(2025, 6, 1)), source)
+    )
+    assert all(0 < b.source_rows < a.source_rows / 2 for a, b in zip(first[:4], second))
+    assert_final_features(store, source.folder)
+
+
 def test_a_fingerprint_covers_the_count_and_the_highest_keys_only(spark):
     def fingerprint(*rows):
         return table_fingerprint(extracts(spark, FLAGS, "notes", *rows), FLAGS, recent=2).first()
@@ -64,11 +73,11 @@ def test_the_gate_retries_a_failed_refresh_and_then_skips(spark, store, tmp_path
     source = FolderSource(spark, tmp_path, [FLAGS])
     assert gate.poll(source, store).reason == "The source lacks risk_flags"
     extracts(spark, FLAGS, "", (0, "F1")).write.parquet(str(tmp_path / "risk_flags.parquet"))
-    monkeypatch.setattr(gate, "refresh", lambda *_, now: 1 / 0)
+    monkeypatch.setattr(gate, "refresh", lambda *_, **__: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         gate.poll(source, store)
     runs = []
-    monkeypatch.setattr(gate, "refresh", lambda *_, now: runs.append(now))
+    monkeypatch.setattr(gate, "refresh", lambda *_, now, look_back: runs.append(now))
     assert gate.poll(source, store, day(1)).changed_tables == (FLAGS.name,)
     files = set(Path(store.root).rglob("*"))
     assert gate.poll(source, Store(spark, store.root), day(2)).decision == "skip"
@@ -86,10 +95,14 @@ def test_incremental_features_survive_a_stop_and_a_repeat(spark, source, store,
         incremental.update_risk_features(store, later, SCORING_DATE, "spring")
     tables = [store.table(GOLD, name) for name in (gold.RISK_TABLE, incremental.FEATURE_CHANGES)]
     writes = [table.last_write() for table in tables]
-    for delivery in ("spring", "spring again"):
+    for delivery in ("spring", "spring-again"):
         assert incremental.update_risk_features(store, later, SCORING_DATE, delivery).isEmpty()
     assert [table.last_write() for table in tables] == writes
     assert_final_features(store, source.folder)
+    new_flag = extracts(spark, FLAGS, "customer_id", (999, "new flag", "unknown"))
+    with pytest.raises(ValueError, match="already applied"):
+        other_rows = later | {FLAGS.name: new_flag}
+        incremental.update_risk_features(store, other_rows, SCORING_DATE, "spring")
     with pytest.raises(ValueError, match="2025-07-02"):
         incremental.update_risk_features(store, later, date(2025, 7, 2), "summer")
 

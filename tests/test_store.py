@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -74,6 +75,25 @@ def test_files_without_a_commit_marker_are_ignored(table, rows):
     table.append(rows((1, "a")))
     rows((2, "b")).write.parquet(f"{table.path}/0000000002-replace--unfinished")
     assert_rows(table.read(), [(1, "a")])
+    assert table.superseded_folders() == []
+    table.append(rows((3, "c")))
+    assert table.superseded_folders() == [f"{table.path}/0000000002-replace--unfinished"]
+
+
+def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, table):
+    def die_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    flaky = spark.range(0, 100, 1, 2).mapInArrow(die_after_the_last_row, "id long")
+    assert table.append(flaky) == 100
+    assert_rows(table.read(), zip(range(100)))
+
+
+def test_a_tag_must_fit_in_a_folder_name(table, rows):
+    with pytest.raises(ValueError, match="2025/07"):
+        table.append(rows((1, "a")), tag="2025/07")
 
 
 def test_upsert_inserts_updates_and_removes(table, rows):
