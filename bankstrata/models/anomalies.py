@@ -3,19 +3,23 @@
 A transaction's kind is its type and category. The logarithm of its size is modelled as what is
 usual for that kind among accounts of the same type, plus an offset of the account's own. The score
 adds two surprises, both in nats: that the account makes this kind of transaction, and that it is
-of this size. An account's figures leave out the transaction being scored, so an outlier cannot
-hide itself, and lean on the peers' while the account has little history.
+this large. Small amounts are no cause for alarm, and an amount of 0 is taken as missing.
+
+An account's figures leave out the transaction being scored, so an outlier cannot hide itself, and
+lean on the peers' while the account has little history.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.functions.money import safe_ratio
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.keys import hot_keys
 from bankstrata.scratch import materialise
 from bankstrata.tables import UNKNOWN
 
-KIND = ("transaction_type", "merchant_category")
+_HABIT = ["account_id", "transaction_type", "merchant_category"]
+_PEER_GROUP = ["account_type", "transaction_type", "merchant_category"]
 
 # The peers' behaviour weighs as much as this many transactions of the account's own.
 _PEER_WEIGHT = 5.0
@@ -25,67 +29,73 @@ _MIN_VARIANCE = 0.01
 
 def learn_profiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and kind: the peers' norms, and the account's counts and deviations from them."""
-    count, total, squares = F.col("kind_count"), F.col("total"), F.col("squares")
     habits = materialise(
-        transactions.groupBy("account_id", *KIND)
+        transactions.groupBy(_HABIT)
         .agg(
             F.count("*").alias("kind_count"),
+            F.count(_log_size()).alias("sizes"),
             F.sum(_log_size()).alias("total"),
             F.sum(_log_size() ** 2).alias("squares"),
         )
         .join(accounts.select("account_id", "account_type"), "account_id", "left")
-        .fillna(UNKNOWN, ["account_type"])
+        .fillna({"account_type": UNKNOWN, "total": 0, "squares": 0})
     )
-    mean = F.sum(total) / F.sum(count)
-    type_sizes = habits.groupBy("account_type").agg(F.sum(count).alias("type_count"))
-    peers = materialise(
-        habits.groupBy("account_type", *KIND)
-        .agg(
-            F.sum(count).alias("peer_count"),
-            mean.alias("peer_mean"),
-            (F.sum(squares) / F.sum(count) - mean**2).alias("peer_variance"),
-        )
-        .join(type_sizes, "account_type")
-        .withColumn("peer_share", F.col("peer_count") / F.col("type_count"))
-    )
-    group = ["account_type", *KIND]
-    compared = enrich(habits, peers, group, hot=hot_keys(peers, group, "peer_count"))
-    usual = F.col("peer_mean")
+    peers = materialise(_peer_norms(habits))
+    compared = enrich(habits, peers, _PEER_GROUP, hot=hot_keys(peers, _PEER_GROUP, "peer_count"))
+    sizes, total, usual = F.col("sizes"), F.col("total"), F.col("peer_mean")
     per_account = compared.groupBy("account_id").agg(
-        F.sum(count).alias("account_count"),
-        F.sum(total - count * usual).alias("deviation"),
-        F.sum(squares - 2 * usual * total + count * usual**2).alias("squared_deviation"),
+        F.sum("kind_count").alias("account_count"),
+        F.sum(sizes).alias("size_count"),
+        F.sum(total - sizes * usual).alias("deviation"),
+        F.sum(F.col("squares") - 2 * usual * total + sizes * usual**2).alias("squared_deviation"),
     )
     norms = ["kind_count", "peer_mean", "peer_variance", "peer_share"]
-    return compared.select("account_id", *KIND, *norms).join(per_account, "account_id")
+    return compared.select(*_HABIT, *norms).join(per_account, "account_id")
 
 
 def score(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score the transactions that `profiles` were learnt from, and say what drives each score.
+    """Score the transactions that `profiles` were learnt from, and say what is behind each score.
 
     `usual_size` is the size to expect, `size_deviation` the distance from it in standard
     deviations, and `kind_share` the chance that a transaction of the account is of this kind.
     """
     deviation = _log_size() - F.col("peer_mean")
-    weight = F.col("account_count") - 1 + _PEER_WEIGHT
-    offset = (F.col("deviation") - deviation) / weight
-    scatter = F.col("squared_deviation") - deviation**2 + _PEER_WEIGHT * F.col("peer_variance")
+    own_part = F.zeroifnull(deviation)
+    weight = F.col("size_count") - deviation.isNotNull().cast("int") + _PEER_WEIGHT
+    offset = (F.col("deviation") - own_part) / weight
+    scatter = F.col("squared_deviation") - own_part**2 + _PEER_WEIGHT * F.col("peer_variance")
     variance = F.greatest(scatter / weight - offset**2, F.lit(_MIN_VARIANCE))
-    size_deviation = (deviation - offset) / F.sqrt(variance)
-    kind_share = (F.col("kind_count") - 1 + _PEER_WEIGHT * F.col("peer_share")) / weight
-    habit = ["account_id", *KIND]
-    hot = hot_keys(profiles, habit, "kind_count")
-    return enrich(transactions, profiles, habit, hot=hot).select(
-        "transaction_id",
-        "account_id",
-        "transaction_date",
-        "amount",
-        F.expm1(F.col("peer_mean") + offset).alias("usual_size"),
-        size_deviation.alias("size_deviation"),
-        kind_share.alias("kind_share"),
-        (size_deviation**2 / 2 - F.log(kind_share)).alias("anomaly_score"),
+    others_of_kind = F.col("kind_count") - 1 + _PEER_WEIGHT * F.col("peer_share")
+    surprise = F.greatest("size_deviation", F.lit(0.0)) ** 2 / 2 - F.log("kind_share")
+    return (
+        enrich(transactions, profiles, _HABIT, hot=hot_keys(profiles, _HABIT, "kind_count"))
+        .select(
+            "transaction_id",
+            "account_id",
+            "transaction_date",
+            "amount",
+            F.expm1(F.col("peer_mean") + offset).alias("usual_size"),
+            F.zeroifnull((deviation - offset) / F.sqrt(variance)).alias("size_deviation"),
+            (others_of_kind / (F.col("account_count") - 1 + _PEER_WEIGHT)).alias("kind_share"),
+        )
+        .withColumn("anomaly_score", surprise)
+    )
+
+
+def _peer_norms(habits: DataFrame) -> DataFrame:
+    mean = safe_ratio(F.sum("total"), F.sum("sizes"))
+    type_counts = habits.groupBy("account_type").agg(F.sum("kind_count").alias("type_count"))
+    return (
+        habits.groupBy(_PEER_GROUP)
+        .agg(
+            F.sum("kind_count").alias("peer_count"),
+            mean.alias("peer_mean"),
+            (safe_ratio(F.sum("squares"), F.sum("sizes")) - mean**2).alias("peer_variance"),
+        )
+        .join(type_counts, "account_type")
+        .withColumn("peer_share", F.col("peer_count") / F.col("type_count"))
     )
 
 
 def _log_size() -> Column:
-    return F.log1p(F.abs("amount"))
+    return F.when(F.col("amount") != 0, F.log1p(F.abs("amount")))

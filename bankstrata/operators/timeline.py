@@ -11,6 +11,7 @@ from bankstrata.functions.dates import end_of_day, time_literal
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.keys import hottest, is_even
 from bankstrata.operators.ordered import latest_per_key, running_totals
+from bankstrata.scratch import materialise_counted
 from bankstrata.tables import EXTRACTED_AT
 
 
@@ -32,15 +33,12 @@ class Timeline:
     ) -> None:
         self.key = key
         self.order = tuple(order)
-        self._hot = None
-        if not (is_even(rows, key) if even is None else even):
-            extents = F.min(order[0]).alias("_first"), F.max(order[0]).alias("_last")
-            counted = rows.groupBy(column(key)).agg(F.count("*").alias("_rows"), *extents)
-            self._hot = F.broadcast(hottest(counted))
+        self._even = is_even(rows, key) if even is None else even
+        self._hot = None if self._even else self._long_timelines(rows)
 
     def without_copies(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
         """One row per key and moment: of several, the highest by the `prefer` columns."""
-        if self._hot is None:
+        if self._even:
             rows = rows.repartition(column(self.key))
         return latest_per_key(rows, [self.key, *self.order], prefer or self.order)
 
@@ -72,6 +70,16 @@ class Timeline:
         counted = running_totals(rows, [self.key], self.order, {name: F.lit(1)})
         return counted.withColumn(name, F.col(name).cast("int"))
 
+    def _long_timelines(self, rows: DataFrame) -> DataFrame | None:
+        """The keys that are hot even without their copies, with the times that they span."""
+        key, time = column(self.key), self.order[0]
+        moments = rows.select(key, *self.order).distinct()
+        extents = moments.groupBy(key).agg(
+            F.count("*").alias("_rows"), F.min(time).alias("_first"), F.max(time).alias("_last")
+        )
+        hot, count = materialise_counted(hottest(extents))
+        return F.broadcast(hot) if count else None
+
     def _with_adjacent(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         key = column(self.key)
         if self._hot is None:

@@ -145,6 +145,7 @@ def test_anomalies_are_relative_to_each_account(spark):
         for n in range(200)
     ]
     rows += [(0, "odd size", "small", -500.0, "fuel"), (0, "odd kind", "flyer", -50.0, "fuel")]
+    rows += [(0, "no amount", "large", None, "fuel"), (0, "harmless", "large", -0.5, "fuel")]
     transactions = extracts(spark, TRANSACTIONS, "account_id amount merchant_category", *rows)
     transactions = clean(transactions, TRANSACTIONS)
     accounts = clean(extracts(spark, ACCOUNTS, ""), ACCOUNTS)
