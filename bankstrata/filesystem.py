@@ -3,16 +3,29 @@
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-from bankstrata.scratch import write_parquet
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _MARKER = "_COMMITTED"
 
 
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def write_counted(rows: DataFrame, folder: str) -> int:
+    """Write `rows` to a folder that must not exist yet, and return how many there were."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
+    return written.get["rows"]
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, sorted."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
 
 
@@ -30,8 +43,8 @@ def commit_folder(
     without `keep_empty`, the folder that this call has just made is taken away again instead.
     """
     name = f"{stem}-{uuid4().hex}"
-    count = write_parquet(rows, f"{parent}/{name}")
-    file_system, own_folder = _resolve(rows.sparkSession, f"{parent}/{name}")
+    count = write_counted(rows, f"{parent}/{name}")
+    file_system, own_folder = resolve(rows.sparkSession, f"{parent}/{name}")
     if count or keep_empty:
         file_system.create(own_folder.suffix(f"/{_MARKER}"), False).close()
     else:
@@ -45,15 +58,10 @@ def stage_folder(rows: DataFrame, staging: str, parent: str) -> Callable[[], Non
     rows.write.parquet(f"{staging}/{name}")
 
     def move() -> None:
-        file_system, own_folder = _resolve(spark, f"{staging}/{name}")
-        _, destination = _resolve(spark, f"{parent}/{name}")
+        file_system, own_folder = resolve(spark, f"{staging}/{name}")
+        _, destination = resolve(spark, f"{parent}/{name}")
         file_system.mkdirs(destination.getParent())
         if not file_system.rename(own_folder, destination):
             raise OSError(f"Could not move {staging}/{name} into {parent}")
 
     return move
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

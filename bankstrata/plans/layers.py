@@ -51,26 +51,25 @@ class Layers:
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL over the tables as they are now, with `:name` bound to `parameters`."""
-        self.register()
-        return run_sql(self.store.spark, statement, parameters)
-
-    def register(self) -> None:
-        """Point one catalog view per table at the folders that make it up now."""
-        spark = self.store.spark
         for layer in (BRONZE, SILVER, GOLD):
             for name in self.store.table_names(layer):
-                namespace, location = self.namespace(layer), _text(self.store.folder(layer))
-                spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-                view = f"{namespace}.{quoted(name)}"
-                spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._view_text(layer, name)}")
+                if layer in statement.lower() and name.lower() in statement.lower():
+                    self.register(layer, name)
+        return run_sql(self.store.spark, statement, parameters)
+
+    def register(self, layer: str, name: str) -> None:
+        """Point the table's view in the catalog at the folders that make it up now."""
+        spark, namespace = self.store.spark, self.namespace(layer)
+        location, view = _text(self.store.folder(layer)), f"{namespace}.{quoted(name)}"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._view_text(layer, name)}")
 
     def _view_text(self, layer: str, name: str) -> str:
         table = self.store.table(layer, name)
         columns = [quoted(column) for column in table.read().columns if column != POSITION]
         if layer == BRONZE and name in self.specs:
             columns.append(f"{is_current_sql(self.specs[name].key)} AS {IS_CURRENT}")
-        folders = ",".join(folder.rpartition("/")[2] for folder in table.live_folders())
-        files = f"parquet.{quoted(f'{table.path}/{{{folders}}}')} WITH ('mergeSchema' = 'true')"
+        files = f"parquet.{quoted(table.live_pattern())} WITH ('mergeSchema' = 'true')"
         return f"SELECT {', '.join(columns)} FROM {files}"
 
 

@@ -6,8 +6,9 @@ What is written here outlives any executor, so losing one never repeats more tha
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from bankstrata.filesystem import resolve, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,31 +18,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/bankstrata/{label}-{uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, folder: str) -> int:
-    """Write `rows` to a folder that must not exist yet, and return how many there were."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return written.get["rows"]
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage. The copy lasts until the application ends.
+
+    A Parquet table is used rather than `checkpoint()` because later steps can prune its columns
+    and Spark knows its real size when it chooses how to join it.
+    """
+    folder = _step_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialise`, and also return the number of rows."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    count = write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
-
+    folder = _step_folder(rows.sparkSession)
+    count = write_counted(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
 
-    A Parquet table is used rather than `checkpoint()` because later steps can prune its columns
-    and Spark knows its real size when it chooses how to join it.
-    """
-    spark = rows.sparkSession
+def _step_folder(spark: SparkSession) -> str:
+    """A path inside a folder that is made here, under a new name, and removed on exit."""
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    file_system, own_folder = resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    return f"{folder}/rows"
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,13 +10,13 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from bankstrata.filesystem import matching_paths
 from bankstrata.functions.columns import column, snake_case
 from bankstrata.functions.dates import just_before
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.timeline import extracted_by, latest_rows
 from bankstrata.scratch import materialise
 from bankstrata.sources.database import jdbc_table_exists
-from bankstrata.sources.files import matching_paths
 from bankstrata.sources.statements import run_sql
 from bankstrata.tables import BANK_TABLES, EXTRACTED_AT, TableSpec, require_schema
 

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankstrata.filesystem import commit_folder, committed_folders, matching_paths
 from bankstrata.functions.columns import quoted
 from bankstrata.functions.dates import utc_now
 from bankstrata.scratch import scratch_folder
-from bankstrata.sources.files import commit_folder, committed_folders, matching_paths
 from bankstrata.tables import require_schema
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -128,9 +128,10 @@ class FolderTable:
             require_schema(kept, stored, self.path)
         self._commit(empty_frame(self.spark, schema), writes, "append", "", keep_empty=True)
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now."""
-        return [f"{self.path}/{write.folder}" for write in _live(self._writes())]
+    def live_pattern(self) -> str:
+        """One path or glob pattern for the folders that make up the table now."""
+        folders = ",".join(write.folder for write in _live(self._writes()))
+        return f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}"
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or failed writes. Expiring them is left to the operator."""

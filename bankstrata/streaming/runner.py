@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankstrata.sources.files import stage_folder
+from bankstrata.filesystem import stage_folder
 from bankstrata.sources.store import Store
 from bankstrata.tables import TableSpec
 
