@@ -15,11 +15,12 @@ _ROWS_PER_PART = 1_000
 def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
     """The stored rows whose key occurs in `batch`.
 
-    The batch's key range is pushed to the scan. Where ids grow with time, that skips the old part
-    of a large table unread.
+    The range of the batch's text or integer keys is pushed to the scan. Where ids grow with time,
+    that skips the old part of a large table unread.
     """
-    in_range = stored.where(column(key).between(F.lit(span.lowest), F.lit(span.highest)))
-    return in_range.join(batch.select(column(key)).distinct(), key, "left_semi")
+    if isinstance(span.lowest, (str, int)):
+        stored = stored.where(column(key).between(span.lowest, span.highest))
+    return stored.join(batch.select(column(key)).distinct(), key, "left_semi")
 
 
 def enrich(

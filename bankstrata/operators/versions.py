@@ -3,6 +3,9 @@
 A version is a source row with its hash, its time, its source's name and a position that orders
 versions of the same time. Nothing is updated in place: which version is current follows from
 that order when the history is read, so no failure can leave a key with two current rows or none.
+
+Each write marks the last version that it holds of every key. Only those can be current, so rows
+from `one_write`, such as a first load or one day's changes, are resolved without a shuffle.
 """
 
 from datetime import datetime
@@ -17,16 +20,21 @@ from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.timeline import Timeline
-from bankstrata.tables import EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
+from bankstrata.tables import BOOLEAN, EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
 INGESTED_AT = "_ingested_at"
 SOURCE_NAME = "_source_query"
 POSITION = "_position"
+LAST_IN_WRITE = "_last_in_write"
 IS_CURRENT = "_is_current"
 
 VERSION_ORDER = (INGESTED_AT, POSITION)
-VERSION_FIELDS = schema_of(_row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE)
+VERSION_FIELDS = schema_of(
+    _row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE, _last_in_write=BOOLEAN
+)
+# Stored to work out the current flag, but not shown to readers.
+HIDDEN_FIELDS = (POSITION, LAST_IN_WRITE)
 
 # An arrival may say in this optional column that its key was deleted.
 IS_DELETION = "_is_deletion"
@@ -52,15 +60,16 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
     return rows if ROW_HASH in rows.columns else rows.withColumn(ROW_HASH, row_hash(rows.schema))
 
 
-def last_versions(history: DataFrame, key: str) -> DataFrame:
+def last_versions(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
     """Each key's last version, even if that is a deletion."""
-    return latest_per_key(history, [key], VERSION_ORDER)
+    candidates = history.where(LAST_IN_WRITE)
+    return candidates if one_write else latest_per_key(candidates, [key], VERSION_ORDER)
 
 
-def current_rows(history: DataFrame, key: str) -> DataFrame:
+def current_rows(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
     """The current version of every key that has not been deleted."""
-    live = last_versions(history, key).where(F.col(ROW_HASH) != DELETED)
-    return live.drop(POSITION).withColumn(IS_CURRENT, F.lit(True))
+    live = last_versions(history, key, one_write).where(F.col(ROW_HASH) != DELETED)
+    return live.drop(*HIDDEN_FIELDS).withColumn(IS_CURRENT, F.lit(True))
 
 
 def current_hashes(history: DataFrame, key: str) -> DataFrame:
@@ -73,9 +82,11 @@ def version_timeline(rows: DataFrame, key: str, even: bool | None = None) -> Tim
     return Timeline(rows, key, VERSION_ORDER, even)
 
 
-def mark_current(history: DataFrame, key: str) -> DataFrame:
+def mark_current(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
     """All versions, flagged as current or retired."""
-    return _marked(history, version_timeline(history, key))
+    if one_write:
+        return _flagged(history)
+    return _flagged(_as_one_write(history, version_timeline(history, key)))
 
 
 def is_current_sql(key: str) -> str:
@@ -119,16 +130,14 @@ def new_versions(
         digest = F.when(F.col(IS_DELETION), DELETED).otherwise(digest)
     hashed = fresh.withColumn(ROW_HASH, digest)
     previous = F.coalesce("_previous_hash", stored_hash, F.lit(DELETED))
-    return (
-        timeline.with_previous(hashed, "_previous_hash", F.col(ROW_HASH))
-        .where(F.col(ROW_HASH) != previous)
-        .select(*values, *VERSION_FIELDS.names)
-    )
+    compared = timeline.with_previous(hashed, "_previous_hash", F.col(ROW_HASH))
+    changes = compared.where(F.col(ROW_HASH) != previous)
+    return _as_one_write(changes, timeline).select(*values, *VERSION_FIELDS.names)
 
 
 def retained_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFrame:
     """The versions needed to rebuild the state at any time from `keep_from` on."""
-    followed = version_timeline(history, key).with_next(history, "_until", F.col(INGESTED_AT))
+    followed = _as_one_write(history, version_timeline(history, key))
     until = F.col("_until")
     return followed.where(until.isNull() | (until >= time_literal(keep_from))).drop("_until")
 
@@ -152,7 +161,8 @@ def as_operations(history: DataFrame, key: str) -> DataFrame:
         F.when(F.col(ROW_HASH) == DELETED, "delete").when(was_absent, "insert").otherwise("update")
     )
     compared = timeline.with_previous(history, "_previous_hash", F.col(ROW_HASH))
-    return _marked(compared.withColumn("operation", operation).drop("_previous_hash"), timeline)
+    typed = compared.withColumn("operation", operation).drop("_previous_hash")
+    return _flagged(_as_one_write(typed, timeline))
 
 
 def require_key(rows: DataFrame, key: str) -> None:
@@ -161,7 +171,12 @@ def require_key(rows: DataFrame, key: str) -> None:
         raise KeyError(f"The key {key!r} is not among the columns {rows.columns}")
 
 
-def _marked(history: DataFrame, timeline: Timeline) -> DataFrame:
+def _as_one_write(history: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add `_until`, when each version was superseded, and mark the versions that never were."""
     followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))
-    is_current = F.col("_until").isNull() & (F.col(ROW_HASH) != DELETED)
-    return followed.withColumn(IS_CURRENT, is_current).drop("_until", POSITION)
+    return followed.withColumn(LAST_IN_WRITE, F.col("_until").isNull())
+
+
+def _flagged(one_write: DataFrame) -> DataFrame:
+    is_current = F.col(LAST_IN_WRITE) & (F.col(ROW_HASH) != DELETED)
+    return one_write.withColumn(IS_CURRENT, is_current).drop("_until", *HIDDEN_FIELDS)

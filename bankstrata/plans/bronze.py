@@ -53,7 +53,7 @@ def append_arrivals(
     table = store.table(BRONZE, spec.name)
     known = table.read() if table.exists() else None
     if known is not None:
-        expected = known.drop(versions.ROW_HASH).schema
+        expected = known.drop(versions.ROW_HASH, versions.LAST_IN_WRITE).schema
         require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
     span = key_span(arrivals, spec.key)
     if span.null_keys:
@@ -76,18 +76,21 @@ def stored_versions(store: Store, spec: TableSpec) -> DataFrame:
 
 def last_ingested_at(store: Store, spec: TableSpec) -> datetime | None:
     """The time of the latest version in the table's last write, which alone is read."""
-    latest = store.table(BRONZE, spec.name).read_last_write()
-    return None if latest is None else latest.agg(F.max(versions.INGESTED_AT)).first()[0]
+    table = store.table(BRONZE, spec.name)
+    latest = table.live_writes()[-1:]
+    return table.scan(latest).agg(F.max(versions.INGESTED_AT)).first()[0] if latest else None
 
 
 def history(store: Store, spec: TableSpec) -> DataFrame:
     """All versions with their lineage and the `_is_current` flag."""
-    return versions.mark_current(stored_versions(store, spec), spec.key)
+    stored, one_write = _stored(store, spec)
+    return versions.mark_current(stored, spec.key, one_write)
 
 
 def current(store: Store, spec: TableSpec) -> DataFrame:
     """The current versions only, which is cheaper than filtering `history`."""
-    return versions.current_rows(stored_versions(store, spec), spec.key)
+    stored, one_write = _stored(store, spec)
+    return versions.current_rows(stored, spec.key, one_write)
 
 
 def migrate(store: Store, spec: TableSpec) -> None:
@@ -118,5 +121,11 @@ def apply_retention(store: Store, spec: TableSpec, keep_from: datetime) -> Reten
     return report
 
 
+def _stored(store: Store, spec: TableSpec) -> tuple[DataFrame, bool]:
+    table = store.table(BRONZE, spec.name)
+    writes = table.live_writes()
+    return table.scan(writes, _stored_schema(spec)), len(writes) <= 1
+
+
 def _stored_schema(spec: TableSpec) -> StructType:
     return StructType([*spec.schema, *versions.VERSION_FIELDS])

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from bankstrata.functions.columns import quoted
-from bankstrata.operators.versions import IS_CURRENT, POSITION, is_current_sql
+from bankstrata.operators.versions import HIDDEN_FIELDS, IS_CURRENT, is_current_sql
 from bankstrata.plans import bronze, silver
 from bankstrata.sources.statements import run_sql
 from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store, empty_frame
@@ -66,7 +66,7 @@ class Layers:
 
     def _view_text(self, layer: str, name: str) -> str:
         table = self.store.table(layer, name)
-        columns = [quoted(column) for column in table.read().columns if column != POSITION]
+        columns = [quoted(column) for column in table.read().columns if column not in HIDDEN_FIELDS]
         if layer == BRONZE and name in self.specs:
             columns.append(f"{is_current_sql(self.specs[name].key)} AS {IS_CURRENT}")
         files = f"parquet.{quoted(table.live_pattern())} WITH ('mergeSchema' = 'true')"

@@ -69,21 +69,21 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     A history without versions means that nothing was ever loaded, so the old table is left.
     """
     history, table = store.table(BRONZE, spec.name), store.table(SILVER, spec.name)
-    if history.read().isEmpty():
+    writes = history.live_writes()
+    stored = history.scan(writes)
+    if stored.isEmpty():
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
-    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec}".encode()).hexdigest()[:12]
-    tag, previous = f"{rules}_{history.last_write().number}", table.last_write()
-    old_rules, _, reflected = (previous.tag if previous else "").partition("_")
-    added = history.appended_after(int(reflected)) if old_rules == rules else None
-    if added is None:
-        rows = refine(bronze.current(store, spec), spec, now)
-    else:
-        key = snake_case(spec.key)
-        untouched = table.read().join(added.select(column(spec.key).alias(key)), key, "left_anti")
-        rows = refine(versions.current_rows(added, spec.key), spec).unionByName(untouched)
-        rows = stamp(rows, now)
-    return table.replace(rows, tag)
+    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec} {stored.dtypes}".encode()).hexdigest()[:12]
+    tags = [f"{rules}.{write.number}" for write in writes]
+    reflected = next((write.tag for write in table.live_writes()), None)
+    if reflected not in tags:
+        return table.replace(refine(bronze.current(store, spec), spec, now), tags[-1])
+    later = writes[tags.index(reflected) + 1 :]
+    added, key = history.scan(later, stored.schema), snake_case(spec.key)
+    changed = refine(versions.current_rows(added, spec.key, one_write=len(later) <= 1), spec)
+    untouched = table.read().join(added.select(column(spec.key).alias(key)), key, "left_anti")
+    return table.replace(stamp(changed.unionByName(untouched), now), tags[-1])
 
 
 def read(store: Store, spec: TableSpec) -> DataFrame:

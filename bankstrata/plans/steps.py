@@ -57,13 +57,14 @@ def changed_rows(
 
 def retire_versions(spark: SparkSession, data_dir: str, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """Each version's key and time, and whether it is current or was retired by a later one."""
-    marked = versions.mark_current(_history(spark, data_dir, spec), spec.key)
+    marked = versions.mark_current(_history(spark, data_dir, spec), spec.key, one_write=True)
     return marked.select(spec.key, versions.INGESTED_AT, versions.IS_CURRENT)
 
 
 def current_rows(spark: SparkSession, data_dir: str, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """The current version of each key, still raw."""
-    return versions.current_rows(_history(spark, data_dir, spec), spec.key).drop(versions.ROW_HASH)
+    current = versions.current_rows(_history(spark, data_dir, spec), spec.key, one_write=True)
+    return current.drop(versions.ROW_HASH)
 
 
 def current_hashes(spark: SparkSession, data_dir: str, spec: TableSpec = ACCOUNTS) -> DataFrame:

@@ -62,8 +62,7 @@ class FolderTable:
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The table as it is now. A missing one reads as empty, with the schema `if_missing`."""
-        live = _live(self._writes())
-        return self._scan(live) if live else empty_frame(self.spark, if_missing or StructType())
+        return self.scan(self.live_writes(), if_missing)
 
     def has_write(self, tag: str) -> bool:
         """Whether a write with this tag was ever completed."""
@@ -72,24 +71,20 @@ class FolderTable:
     def read_write(self, tag: str) -> DataFrame | None:
         """The rows of the write with this tag, if there is one."""
         tagged = [write for write in self._writes() if write.tag == tag]
-        return self._scan(tagged[-1:]) if tagged else None
+        return self.scan(tagged[-1:]) if tagged else None
 
-    def last_write(self) -> Write | None:
-        """The write that brought the table to its present state."""
-        return max(self._writes(), default=None)
-
-    def read_last_write(self) -> DataFrame | None:
-        """The rows of that write, if there is one."""
-        last = self.last_write()
-        return self._scan([last]) if last else None
+    def live_writes(self) -> list[Write]:
+        """The writes that make up the table now, oldest first."""
+        writes = self._writes()
+        replaces = [index for index, write in enumerate(writes) if write.mode == "replace"]
+        return writes[replaces[-1] :] if replaces else writes
 
-    def appended_after(self, number: int) -> DataFrame | None:
-        """The rows added since the write with this number; None if it was replaced since."""
-        live = _live(self._writes())
-        if number not in (write.number for write in live):
-            return None
-        later = [write for write in live if write.number > number]
-        return self._scan(later) if later else self._scan(live).limit(0)
+    def scan(self, writes: Sequence[Write], if_none: StructType | None = None) -> DataFrame:
+        """The rows of the given writes, under the schema of the last."""
+        if not writes:
+            return empty_frame(self.spark, if_none or StructType())
+        folders = [f"{self.path}/{write.folder}" for write in writes]
+        return self.spark.read.schema(self._schema(writes[-1])).parquet(*folders)
 
     def append(self, rows: DataFrame, tag: str = "") -> int:
         """Add rows, creating the table if needed, and return their number.
@@ -130,12 +125,12 @@ class FolderTable:
 
     def live_pattern(self) -> str:
         """One path or glob pattern for the folders that make up the table now."""
-        folders = ",".join(write.folder for write in _live(self._writes()))
+        folders = ",".join(write.folder for write in self.live_writes())
         return f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}"
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or failed writes. Expiring them is left to the operator."""
-        live = _live(self._writes())
+        live = self.live_writes()
         if not live:
             return []
         paths = matching_paths(self.spark, f"{self.path}/[0-9]*-*-*")
@@ -147,10 +142,6 @@ class FolderTable:
     def _writes(self) -> list[Write]:
         return [Write.from_folder(name) for name in committed_folders(self.spark, self.path)]
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.schema(self._schema(writes[-1])).parquet(*folders)
-
     def _schema(self, write: Write) -> StructType:
         if write.folder not in self._schemas:
             folder = f"{self.path}/{write.folder}"
@@ -210,8 +201,3 @@ class Store:
     def _children(self, *parts: str) -> list[str]:
         paths = matching_paths(self.spark, self.folder(*parts, "*"))
         return [path.rpartition("/")[2] for path in paths]
-
-
-def _live(writes: list[Write]) -> list[Write]:
-    replaces = [index for index, write in enumerate(writes) if write.mode == "replace"]
-    return writes[replaces[-1] :] if replaces else writes

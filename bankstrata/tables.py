@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -31,7 +32,11 @@ MERCHANT_CATEGORIES = (
     "retail",
 )
 
-TEXT, MONEY, WHOLE, TIME = StringType(), DoubleType(), LongType(), TimestampNTZType()
+TEXT = StringType()
+MONEY = DoubleType()
+WHOLE = LongType()
+TIME = TimestampNTZType()
+BOOLEAN = BooleanType()
 
 
 class SchemaMismatch(ValueError):

@@ -12,7 +12,7 @@ from bankstrata.plans import bronze
 from bankstrata.session import small_frame
 from bankstrata.sources.store import BRONZE
 from bankstrata.tables import ACCOUNTS, TEXT, WHOLE, SchemaMismatch, TableSpec, schema_of
-from tests.support import assert_rows, day, extracts
+from tests.support import assert_rows, day, extracts, plan_of
 
 NOTES = TableSpec("notes", "Note No.", schema_of(**{"Note No.": WHOLE, "text": TEXT}))
 
@@ -104,6 +104,14 @@ def test_retention_keeps_what_later_states_need(store, balances):
     assert_rows(history(store), kept)
 
 
+def test_a_compacted_history_is_read_without_a_shuffle(store, balances):
+    for time in (0, 1):
+        bronze.ingest(store, ACCOUNTS, balances((time, "A", float(time))))
+    bronze.apply_retention(store, ACCOUNTS, day(0))
+    assert "Exchange" not in plan_of(history(store)) + plan_of(bronze.current(store, ACCOUNTS))
+    assert_rows(history(store), [("A", 0, day(0), False), ("A", 1, day(1), True)])
+
+
 def test_a_history_that_was_taken_over_shows_no_false_changes(store, balances):
     rows = balances((0, "A", 1.0), (1, "A", 25e6)).withColumn("_row_hash", F.lit("theirs"))
     theirs = rows.withColumnRenamed("extracted_at", "_ingested_at")

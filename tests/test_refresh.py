@@ -94,10 +94,10 @@ def test_incremental_features_survive_a_stop_and_a_repeat(spark, source, store,
         patch.setattr(silver, "apply_changes", lambda *_: 1 / 0)
         incremental.update_risk_features(store, later, SCORING_DATE, "spring")
     tables = [store.table(GOLD, name) for name in (gold.RISK_TABLE, incremental.FEATURE_CHANGES)]
-    writes = [table.last_write() for table in tables]
+    writes = [table.live_writes() for table in tables]
     for delivery in ("spring", "spring-again"):
         assert incremental.update_risk_features(store, later, SCORING_DATE, delivery).isEmpty()
-    assert [table.last_write() for table in tables] == writes
+    assert [table.live_writes() for table in tables] == writes
     assert_final_features(store, source.folder)
     new_flag = extracts(spark, FLAGS, "customer_id", (999, "new flag", "unknown"))
     with pytest.raises(ValueError, match="already applied"):

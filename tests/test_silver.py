@@ -81,9 +81,9 @@ SECOND = [(1, "edited", 2.0), (1, "back", 1.0), (1, "brief", 1.0)], [(2, "droppe
 def test_merging_reports_its_changes_and_ignores_repeats(store, merge):
     assert merge(*FIRST) == (2, 0, 0)
     assert merge(*SECOND) == (1, 1, 1)
-    last_write = store.table(SILVER, TRANSACTIONS.name).last_write()
+    writes = store.table(SILVER, TRANSACTIONS.name).live_writes()
     assert merge(*SECOND) == merge(*FIRST) == (0, 0, 0)
-    assert store.table(SILVER, TRANSACTIONS.name).last_write() == last_write
+    assert store.table(SILVER, TRANSACTIONS.name).live_writes() == writes
 
 
 @pytest.mark.parametrize("batches", [(FIRST, SECOND), (SECOND, FIRST)])

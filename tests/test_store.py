@@ -38,7 +38,7 @@ def test_appends_add_up_by_column_name_and_survive_a_new_store(spark, store, tab
     reopened = Store(spark, store.root).table("silver", "example")
     assert_rows(reopened.read(), [(1, "a"), (2, "b"), (3, "c")])
     assert_rows(reopened.read_write("the-second"), [(3, "c")])
-    assert_rows(reopened.appended_after(1), [(3, "c")])
+    assert_rows(reopened.scan(reopened.live_writes()[1:]), [(3, "c")])
 
 
 def test_an_append_with_other_columns_is_refused(table, rows):
@@ -55,7 +55,7 @@ def test_a_table_can_be_replaced_from_itself_or_by_nothing(store, table, rows):
     assert table.replace(rows()) == 0
     assert (table.read().columns, table.read().count()) == (["k", "v"], 0)
     assert before.count() == 2
-    assert table.appended_after(1) is None
+    assert [write.number for write in table.live_writes()] == [3]
     assert len(store.superseded_folders()) == 2
 
 
