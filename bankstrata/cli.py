@@ -4,7 +4,10 @@ import argparse
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +16,20 @@ from bankstrata.config import Config
 from bankstrata.functions.dates import utc_now
 from bankstrata.plans import backfill, bronze, gate, gold
 from bankstrata.plans.layers import Layers
-from bankstrata.plans.refresh import refresh, report_frame
+from bankstrata.plans.refresh import StopRule, refresh, report_frame
+from bankstrata.scratch import materialise
 from bankstrata.session import build_session
 from bankstrata.sources.connectors import Source, source_from_config
 from bankstrata.sources.cursor import CursorExtract
 from bankstrata.sources.serving import PUBLISH_MODES, publish, target_from_config
 from bankstrata.sources.store import Store
 from bankstrata.streaming.alerts import Dormancy, LimitBreaches
+from bankstrata.streaming.change_log import follow_log
+from bankstrata.streaming.fraud_watch import SpendAfterFlag
 from bankstrata.streaming.layers import refresh_landed
 from bankstrata.streaming.live_tables import DailyVolume, Watchlist
 from bankstrata.streaming.runner import Inbox
+from bankstrata.tables import ACCOUNTS
 
 JOB_MODULES = (
     "plans.jobs",
@@ -41,6 +48,9 @@ LIVE_TABLES = {
     "watchlist": Watchlist,
     "limit-breaches": LimitBreaches,
     "dormancy": Dormancy,
+    "spend-after-flag": lambda store: SpendAfterFlag(
+        store, materialise(bronze.current(store, ACCOUNTS).select("account_id", "customer_id"))
+    ),
 }
 
 
@@ -70,7 +80,14 @@ class Deployment:
 
     def refresh(self, scoring_date: date) -> DataFrame:
         """Bring all layers up to date with the source."""
-        reports = refresh(self.source, self.store, scoring_date, look_back=self.config.look_back)
+        with _stop_on_termination() as asked_to_stop:
+            reports = refresh(
+                self.source,
+                self.store,
+                scoring_date,
+                look_back=self.config.look_back,
+                stop_before=asked_to_stop,
+            )
         return report_frame(self.spark, reports)
 
     def poll(self) -> str:
@@ -94,6 +111,11 @@ class Deployment:
         live_table.catch_up(inbox)
         return live_table.read()
 
+    def capture(self, log_folder: str) -> str:
+        """Apply the new files of the source database's change log to the histories."""
+        follow_log(log_folder, self.store)
+        return "caught up"
+
     def check(self, scoring_date: date) -> DataFrame:
         """Run all checks on the Gold tables."""
         return gold.check_required(self.store).union(gold.check_ranges(self.store, scoring_date))
@@ -115,6 +137,11 @@ class Deployment:
         target = target_from_config(self.spark, self.config.serving, table)
         return f"{publish(stored.read(), target, mode)} rows"
 
+    def migrate(self, table: str) -> str:
+        """Give a stored history the columns that its table's declaration has gained."""
+        bronze.migrate(self.store, self.source.spec(table))
+        return "migrated"
+
     def retain(self, table: str, keep_from: datetime) -> str:
         """Compact a history, dropping the versions that were superseded before a time."""
         return str(bronze.apply_retention(self.store, self.source.spec(table), keep_from))
@@ -167,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     for method in (Deployment.refresh, Deployment.poll, Deployment.check, Deployment.superseded):
         command(method)
     command(Deployment.pull).add_argument("table")
+    command(Deployment.migrate).add_argument("table")
+    command(Deployment.capture).add_argument("log_folder")
     command(Deployment.stream).add_argument("target", choices=["layers", *LIVE_TABLES])
     command(Deployment.backfill).add_argument("scoring_dates", type=date.fromisoformat, nargs="+")
     sql = command(Deployment.sql)
@@ -182,5 +211,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _stop_on_termination() -> Iterator[StopRule]:
+    """On SIGTERM, let the writes under way finish rather than lose their work."""
+    asked = threading.Event()
+    previous = signal.signal(signal.SIGTERM, lambda *_: asked.set())
+    try:
+        yield lambda *_: asked.is_set()
+    finally:
+        signal.signal(signal.SIGTERM, previous)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -1,11 +1,11 @@
 """A deployment's settings, read from a TOML file."""
 
 import os
+import re
 import tomllib
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
-from string import Template
 from typing import Any, Self
 
 
@@ -37,4 +37,6 @@ class Config:
 def _from_environment(value: Any) -> Any:
     if isinstance(value, dict):
         return {name: _from_environment(inner) for name, inner in value.items()}
-    return Template(value).substitute(os.environ) if isinstance(value, str) else value
+    if isinstance(value, str):
+        return re.sub(r"\$\{(\w+)\}", lambda found: os.environ[found[1]], value)
+    return value

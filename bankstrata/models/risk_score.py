@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.functions.scales import clamp
 from bankstrata.scratch import materialise
 from bankstrata.session import small_frame
 
@@ -82,4 +83,5 @@ def evaluate(scored: DataFrame) -> ScoreQuality:
 
 
 def _inputs() -> Column:
-    return F.array(*map(F.expr, _INPUTS))
+    """Bounded far beyond any real value, so that one corrupt amount cannot wreck the fit."""
+    return F.array(*(clamp(F.expr(formula), -50.0, 50.0) for formula in _INPUTS))

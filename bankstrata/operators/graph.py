@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import splittable
+from bankstrata.operators.joins import enrich, splittable
+from bankstrata.operators.keys import hot_keys
 from bankstrata.scratch import materialise, materialise_counted
 
 # A search that is still going after this many steps is following long chains.
@@ -37,10 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.toDF("node", "root")
     if merges:
         labels = materialise(reduce(_follow_merge, reversed(merges)))
-    components = labels.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
+    components = materialise(
+        labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     )
-    return labels.join(splittable(components), "root").drop("root")
+    giants = hot_keys(components, ["root"], "size")
+    return enrich(labels, components, ["root"], "inner", giants).drop("root")
 
 
 def shortest_hops(
@@ -65,28 +67,24 @@ def propagate(edges: DataFrame, nodes: DataFrame, steps: int, own_share: float)
     """Add a `score` to nodes that have an `own` value, by passing scores along weighted edges.
 
     Scores start at `own`. In each step they all become `own_share` of `own`, plus the remaining
-    share of the mean of their sources' scores, by `weight`. There is one edge per pair of nodes.
+    share of the mean of their sources' scores, by `weight`. Both inputs are read repeatedly.
     """
     inflow = edges.groupBy("target").agg(F.sum("weight").alias("inflow"))
     share = (1 - own_share) * F.col("weight") / F.col("inflow")
     shares = materialise(
         edges.join(splittable(inflow), "target").select("source", "target", share.alias("share"))
     )
-    kept = nodes.select("node", "own", (own_share * F.col("own")).alias("score"))
-    scores = nodes.select("node", "own", F.col("own").cast("double").alias("score"))
+    # Scores of 0 add nothing, so only the nodes that a score has reached take part in a step.
+    seeds = nodes.where("own != 0")
+    kept = seeds.select("node", (own_share * F.col("own")).alias("score"))
+    scores = seeds.select("node", F.col("own").cast("double").alias("score"))
     for step in range(1, steps + 1):
-        sources = scores.select(F.col("node").alias("source"), "score")
-        passed = shares.join(splittable(sources), "source").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("score")
-        )
-        scores = (
-            kept.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("own").alias("own"), F.sum("score").alias("score"))
-        )
+        reached = shares.join(splittable(scores.toDF("source", "score")), "source")
+        passed = reached.select("target", F.col("share") * F.col("score"))
+        scores = kept.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialise(scores)
-    return scores
+    return nodes.join(scores, "node", "left").fillna({"score": 0})
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """The command line, as a scheduler would use it."""
 
+import signal
+
 import pytest
 
 from bankstrata.cli import main
 from bankstrata.config import Config
 from bankstrata.definitions import definition
+from bankstrata.plans import bronze
+from bankstrata.plans.refresh import RefreshStopped
+from bankstrata.session import small_frame
 from bankstrata.sources.store import Store
+from bankstrata.streaming.change_log import CHANGE_LOG
 from bankstrata.streaming.runner import Inbox
-from bankstrata.tables import FLAGS
-from tests.support import assert_matches_sql, extracts
+from bankstrata.tables import ACCOUNTS, FLAGS, TRANSACTIONS
+from tests.support import assert_matches_sql, day, extracts
 
 CONFIG = """
 store = "${HOME_FOLDER}/store"
@@ -51,6 +57,31 @@ def test_pulls_and_streams(spark, run, tmp_path):
     assert "C77" in run("stream", "watchlist")
 
 
+def test_a_captured_account_is_the_lookup_of_the_fraud_watch(spark, run, tmp_path):
+    entry = (1, day(0), ACCOUNTS.name, "insert", '{"account_id": "A", "customer_id": "C"}')
+    small_frame(spark, [entry], CHANGE_LOG).write.parquet(str(tmp_path / "log"))
+    run("capture", str(tmp_path / "log"))
+    run("migrate", ACCOUNTS.name)
+    inbox = Inbox(spark, tmp_path / "inbox")
+    warning = extracts(spark, FLAGS, "customer_id flag_type", (1, "F", "C", "fraud_watch"))
+    spend = extracts(spark, TRANSACTIONS, "account_id amount", (2, "T77", "A", -5.0))
+    inbox.deliver(FLAGS, warning)
+    inbox.deliver(TRANSACTIONS, spend)
+    assert "T77" in run("stream", "spend-after-flag")
+
+
+def test_termination_stops_a_refresh_between_writes(run, monkeypatch):
+    def ingest_while_terminated(_, spec, *__):
+        signal.getsignal(signal.SIGTERM)()
+        return bronze.IngestReport(spec.name, 0, 0)
+
+    handler = signal.getsignal(signal.SIGTERM)
+    monkeypatch.setattr(bronze, "ingest", ingest_while_terminated)
+    with pytest.raises(RefreshStopped):
+        run("refresh")
+    assert signal.getsignal(signal.SIGTERM) == handler
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, run, data_dir, tmp_path):
     assert "vanished_accounts: Accounts that" in run("jobs")
     output = str(tmp_path / "result")
