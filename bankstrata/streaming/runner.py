@@ -1,5 +1,6 @@
 """Reading landing folders as streams, and running a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from bankstrata.filesystem import stage_folder
 from bankstrata.sources.store import Store
 from bankstrata.tables import TableSpec
 
+# The first `foreachBatch` of a process sets up Python callbacks, which is not thread-safe.
+_CALLBACK_SETUP = threading.Lock()
+
 
 class Inbox:
     """A folder with one subfolder per table, into which the source drops Parquet extracts.
@@ -41,12 +45,10 @@ def catch_up(
     Progress is saved in the store under `name`. After a failure the last batch comes again, with
     the same rows and the same tag, so a handler that tags its writes takes effect exactly once.
     """
-    writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
-        .option("checkpointLocation", store.folder("streams", name))
-        .trigger(availableNow=True)
-    )
-    query = writer.start()
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(lambda batch, n: handle(batch, f"batch{n}"))
+    progress = store.folder("streams", name)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:

@@ -1,10 +1,11 @@
 """The command line, as a scheduler would use it."""
 
 import signal
+from pathlib import Path
 
 import pytest
 
-from bankstrata.cli import main
+from bankstrata.cli import main, ready_made_jobs
 from bankstrata.config import Config
 from bankstrata.definitions import definition
 from bankstrata.plans import bronze
@@ -89,6 +90,11 @@ def test_ready_made_jobs_are_listed_and_run(spark, run, data_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), definition("vanished_accounts"), data_dir)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_environment_variable_is_named(tmp_path):
     (tmp_path / "bank.toml").write_text('store = "${NOT_SET_ANYWHERE}"')
     with pytest.raises(KeyError, match="NOT_SET_ANYWHERE"):
