@@ -32,9 +32,10 @@ def enrich(
 ) -> DataFrame:
     """Join many rows to a lookup that has one row per key.
 
-    Rows of the `hot_keys` are never shuffled: their few lookup rows are broadcast to them. Pass
-    `hot` if there is a cheaper way to find those keys than counting `rows`; the result is the same
-    whichever keys it lists. The lookup is read twice, so a costly one should be materialised.
+    Rows of the `hot_keys` are never shuffled: their lookup rows, at most `MAX_HOT_KEYS`, are
+    broadcast to them. Pass `hot` if there is a cheaper way to find those keys than counting `rows`;
+    the result is the same whichever keys it lists. The lookup is read twice, so a costly one should
+    be materialised.
     """
     on = list(on)
     keys = F.broadcast((hot_keys(rows, on) if hot is None else hot).select(*map(column, on)))
@@ -68,7 +69,9 @@ def as_of_join(
     dealt out into small parts, each with a copy of the key's versions.
     """
     hot = F.broadcast(hot_keys(events, [key]) if hot is None else hot)
-    parts = F.coalesce(F.ceil(F.col("_rows") / _ROWS_PER_PART), F.lit(1))
+    # The square root keeps both the parts and the copies of a version small for the largest keys.
+    wanted = F.least(F.col("_rows") / _ROWS_PER_PART, F.sqrt("_rows"))
+    parts = F.coalesce(F.ceil(wanted), F.lit(1))
     scatter = F.xxhash64(*events.columns)
     asked = events.join(hot, key, "left").select(
         *events.columns,

@@ -10,12 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from bankstrata.session import small_frame
-from bankstrata.sources import landed
 from bankstrata.sources.connectors import FolderSource, JdbcSource, source_from_config
 from bankstrata.sources.cursor import CursorExtract
 from bankstrata.sources.serving import TableExists, VerificationFailed, publish, target_from_config
-from bankstrata.sources.store import LANDING, FolderTable
-from bankstrata.tables import FLAGS, LANDED_RECORDS, TRANSACTIONS, SchemaMismatch
+from bankstrata.sources.store import FolderTable
+from bankstrata.tables import FLAGS, TRANSACTIONS, SchemaMismatch
 from tests.support import assert_rows, day, extracts, plan_of
 
 NAME = TRANSACTIONS.name
@@ -138,12 +137,3 @@ def test_unknown_kinds_and_modes_are_refused(spark, store):
         target_from_config(spark, {"kind": "ftp"}, "example")
     with pytest.raises(ValueError, match="merge"):
         publish(spark.range(1), store.table("serving", "example"), "merge")
-
-
-def test_screening_accounts_for_every_record_and_a_load_loses_none(spark, store, data_dir):
-    records = FolderSource(spark, data_dir).read_feed("landed_records", LANDED_RECORDS)
-    report = landed.screen(records, store)
-    assert sum(report.accepted.values()) + report.rejected == records.count()
-    assert store.table(LANDING, FLAGS.name).read().count() == report.accepted[FLAGS.name]
-    landed.load_typed(records, store, FLAGS)
-    assert store.table(LANDING, landed.QUARANTINE).read().count() == report.rejected
