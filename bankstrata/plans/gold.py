@@ -11,7 +11,8 @@ from bankstrata.features.risk import risk_features
 from bankstrata.plans import silver
 from bankstrata.quality import checks
 from bankstrata.session import in_parallel
-from bankstrata.sources.store import GOLD, Store
+from bankstrata.sources.store import GOLD, SILVER, Store
+from bankstrata.tables import BANK_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +23,12 @@ GOLD_TABLES = (RISK_TABLE, MONTHLY_TABLE)
 
 def rebuild(store: Store, name: str, scoring_date: date) -> int:
     """Replace one Gold table from the stored Silver tables and return the rows written."""
-    book = silver.read_book(store)
+    tag, book = _inputs_tag(store, scoring_date), silver.read_book(store)
     builders = {
         RISK_TABLE: lambda: risk_features(book, F.lit(scoring_date)),
         MONTHLY_TABLE: lambda: analytics_monthly(book),
     }
-    written = store.table(GOLD, name).replace(builders[name]())
+    written = store.table(GOLD, name).replace(builders[name](), tag)
     log.info("Wrote %d rows to %s.%s", written, GOLD, name)
     return written
 
@@ -37,6 +38,12 @@ def rebuild_all(store: Store, scoring_date: date) -> list[int]:
     return in_parallel(store.spark, lambda name: rebuild(store, name, scoring_date), GOLD_TABLES)
 
 
+def is_up_to_date(store: Store, scoring_date: date) -> bool:
+    """Whether both Gold tables were built for this date from the Silver tables as they are now."""
+    tag = _inputs_tag(store, scoring_date)
+    return all(store.table(GOLD, name).present_tag() == tag for name in GOLD_TABLES)
+
+
 def check_required(store: Store, now: datetime | None = None) -> DataFrame:
     """Check that customers have their required fields and that months are well formed."""
     suite = {
@@ -62,3 +69,9 @@ def check_ranges(store: Store, scoring_date: date, now: datetime | None = None)
         ],
     }
     return checks.run_suite(store, GOLD, suite, now)
+
+
+def _inputs_tag(store: Store, scoring_date: date) -> str:
+    tables = (store.table(SILVER, spec.name) for spec in BANK_TABLES)
+    numbers = (max((write.number for write in table.live_writes()), default=0) for table in tables)
+    return ".".join(map(str, (scoring_date, *numbers)))

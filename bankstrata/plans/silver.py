@@ -7,6 +7,7 @@ version; a merged row has no such version, and its `ingested_at` is when it was
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from bankstrata.operators.cleaning import clean, snake_case_columns
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
-from bankstrata.sources.store import BRONZE, SILVER, STATE, FolderTable, Store, empty_frame
+from bankstrata.sources.store import BRONZE, SILVER, STATE, FolderTable, Store, Write, empty_frame
 from bankstrata.tables import EXTRACTED_AT, UNKNOWN, Book, TableSpec
 
 log = logging.getLogger(__name__)
@@ -74,9 +75,7 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     if stored.isEmpty():
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
-    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec} {stored.dtypes}".encode()).hexdigest()[:12]
-    tags = [f"{rules}.{write.number}" for write in writes]
-    reflected = next((write.tag for write in table.live_writes()), None)
+    tags, reflected = _tags(spec, stored, writes), table.present_tag()
     if reflected not in tags:
         return table.replace(refine(bronze.current(store, spec), spec, now), tags[-1])
     later = writes[tags.index(reflected) + 1 :]
@@ -86,6 +85,14 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     return table.replace(stamp(changed.unionByName(untouched), now), tags[-1])
 
 
+def is_up_to_date(store: Store, spec: TableSpec) -> bool:
+    """Whether `rebuild` would change nothing but the processing time."""
+    history = store.table(BRONZE, spec.name)
+    writes = history.live_writes()
+    tags = _tags(spec, history.scan(writes), writes)
+    return not tags or store.table(SILVER, spec.name).present_tag() == tags[-1]
+
+
 def read(store: Store, spec: TableSpec) -> DataFrame:
     """The stored Silver table; a missing one reads as empty, with all its columns."""
     table = store.table(SILVER, spec.name)
@@ -165,6 +172,12 @@ def apply_changes(store: Store, spec: TableSpec, changes: DataFrame) -> int:
     return table.upsert(changes, [snake_case(spec.key)], remove=F.col(CHANGE) == "deleted")
 
 
+def _tags(spec: TableSpec, stored: DataFrame, writes: Sequence[Write]) -> list[str]:
+    """For each Bronze write, the tag of a Silver table that reflects it under the present rules."""
+    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec} {stored.dtypes}".encode()).hexdigest()[:12]
+    return [f"{rules}.{write.number}" for write in writes]
+
+
 def _notices(store: Store, spec: TableSpec) -> FolderTable:
     return store.table(STATE, f"{spec.name}_deletions")
 

@@ -68,6 +68,11 @@ class FolderTable:
         """Whether a write with this tag was ever completed."""
         return any(write.tag == tag for write in self._writes())
 
+    def present_tag(self) -> str | None:
+        """The tag of the last write, which tells a derived table what it was made from."""
+        writes = self._writes()
+        return writes[-1].tag if writes else None
+
     def read_write(self, tag: str) -> DataFrame | None:
         """The rows of the write with this tag, if there is one."""
         tagged = [write for write in self._writes() if write.tag == tag]

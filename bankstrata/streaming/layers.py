@@ -27,13 +27,16 @@ def refresh_landed(
     """Bring all layers up to date with the inbox, and return the outcomes of the Gold checks.
 
     The streams need not be in step: Gold is derived from the current rows of all of them, so a
-    transaction that lands before its account counts as soon as the account is there.
+    transaction that lands before its account counts as soon as the account is there. Tables whose
+    inputs have not changed are left alone, so calling this often is cheap.
     """
 
     def load(spec: TableSpec) -> None:
         ingest_landed(inbox, store, spec)
-        silver.rebuild(store, spec)
+        if not silver.is_up_to_date(store, spec):
+            silver.rebuild(store, spec)
 
     in_parallel(store.spark, load, tables)
-    gold.rebuild_all(store, scoring_date)
+    if not gold.is_up_to_date(store, scoring_date):
+        gold.rebuild_all(store, scoring_date)
     return gold.check_required(store)

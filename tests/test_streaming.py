@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from bankstrata.plans import bronze, silver
 from bankstrata.session import small_frame
-from bankstrata.sources.store import BRONZE, FolderTable
+from bankstrata.sources.store import BRONZE, GOLD, FolderTable
 from bankstrata.streaming.alerts import Dormancy, LimitBreaches
 from bankstrata.streaming.change_log import CHANGE_LOG, apply_log, change_trail, follow_log
 from bankstrata.streaming.fraud_watch import SpendAfterFlag
-from bankstrata.streaming.layers import ingest_landed
+from bankstrata.streaming.layers import ingest_landed, refresh_landed
 from bankstrata.streaming.live_tables import DailyVolume, Watchlist
 from bankstrata.streaming.runner import Inbox
 from bankstrata.tables import ACCOUNTS, FLAGS, TRANSACTIONS
@@ -64,6 +64,22 @@ def test_ingest_survives_a_crash_and_an_idle_restart_adds_nothing(
     assert_rows(found, [("a", False), ("b", False), ("a", True)])
 
 
+def test_gold_follows_streams_that_are_out_of_step_and_rests_when_idle(store, inbox, land):
+    def spend_per_customer():
+        refresh_landed(inbox, store, date(2024, 2, 1))
+        return store.table(GOLD, "risk_features").read().select("customer_id", "total_spend_90d")
+
+    land(TRANSACTIONS, "account_id transaction_date amount", (0, "T", "A", "2024-01-01", -5.0))
+    assert_rows(spend_per_customer(), [])
+    for time, holder in enumerate(["first holder", "second holder"]):
+        land(ACCOUNTS, "customer_id", (time, "A", holder))
+        assert_rows(spend_per_customer(), [(holder, 5.0)])
+    superseded = store.superseded_folders()
+    assert not any(TRANSACTIONS.name in folder for folder in superseded)
+    assert_rows(spend_per_customer(), [("second holder", 5.0)])
+    assert store.superseded_folders() == superseded
+
+
 def test_corrections_move_daily_totals_and_stale_rows_do_not(store, inbox, land, crash_after_write):
     columns, job = "transaction_date amount", DailyVolume(store)
     land(TRANSACTIONS, columns, (5, "moved", "2024-01-01", -1e15), (5, "stays", "2024-01-01", 0.01))
