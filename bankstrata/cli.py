@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.config import Config
 from bankstrata.functions.dates import utc_now
-from bankstrata.plans import backfill, bronze, gate, gold
+from bankstrata.plans import backfill, bronze, gate, gold, integrity
 from bankstrata.plans.layers import Layers
 from bankstrata.plans.refresh import StopRule, refresh, report_frame
 from bankstrata.scratch import materialise
@@ -120,6 +120,10 @@ class Deployment:
         """Run all checks on the Gold tables."""
         return gold.check_required(self.store).union(gold.check_ranges(self.store, scoring_date))
 
+    def verify(self, table: str) -> DataFrame:
+        """Check a table's stored hashes, and that its Silver rows agree with its history."""
+        return integrity.verify(self.store, self.source.spec(table))
+
     def backfill(self, scoring_dates: Sequence[date]) -> str:
         """Store the risk features of past scoring dates."""
         written = backfill.backfill(self.source, self.store, scoring_dates)
@@ -193,8 +197,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for method in (Deployment.refresh, Deployment.poll, Deployment.check, Deployment.superseded):
         command(method)
-    command(Deployment.pull).add_argument("table")
-    command(Deployment.migrate).add_argument("table")
+    for method in (Deployment.pull, Deployment.verify, Deployment.migrate):
+        command(method).add_argument("table")
     command(Deployment.capture).add_argument("log_folder")
     command(Deployment.stream).add_argument("target", choices=["layers", *LIVE_TABLES])
     command(Deployment.backfill).add_argument("scoring_dates", type=date.fromisoformat, nargs="+")

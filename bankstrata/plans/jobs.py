@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bankstrata.functions.dates import just_before, time_literal
 from bankstrata.operators import versions
 from bankstrata.operators.timeline import extracted_by, split_by_time
-from bankstrata.plans import backfill, bronze, gate, gold, incremental, silver
+from bankstrata.plans import backfill, bronze, gate, gold, incremental, integrity, silver
 from bankstrata.plans.layers import Layers
 from bankstrata.plans.refresh import RefreshStopped, refresh, report_frame
 from bankstrata.reporting import QUARTERLY_SCORING_DATES, SCORING_DATE, YEAR_START
@@ -233,6 +233,19 @@ def change_gated_refresh(
     return small_frame(spark, rows, schema)
 
 
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Bronze and Silver in two runs, then verify their hashes and that the layers agree."""
+    source, store = FolderSource(spark, data_dir), Store.scratch(spark)
+
+    def load_and_verify(spec: TableSpec) -> DataFrame:
+        for extracts in split_by_time(source.read_checked(spec.name), 2):
+            bronze.ingest(store, spec, extracts)
+            silver.rebuild(store, spec)
+        return integrity.verify(store, spec)
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, load_and_verify, source.tables))
+
+
 def risk_features_incremental(
     spark: SparkSession, data_dir: str, scoring_date: date = SCORING_DATE
 ) -> DataFrame:

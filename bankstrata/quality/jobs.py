@@ -12,12 +12,13 @@ from bankstrata.quality import fingerprints, reconciliation
 from bankstrata.quality.drift import population_stability
 from bankstrata.quality.profile import profile
 from bankstrata.quality.rules import BANK_RULES, TableRules, violations
+from bankstrata.quality.volumes import thin_days
 from bankstrata.reporting import SCORING_DATE, YEAR_START
 from bankstrata.scratch import materialise
 from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import FolderSource, current_tables
 from bankstrata.sources.store import QUALITY, Store
-from bankstrata.tables import SUMMARIES, TRANSACTIONS, Book
+from bankstrata.tables import EXTRACTED_AT, SUMMARIES, TRANSACTIONS, Book
 
 MONITORED_MONEY = ("total_balance", "total_spend_90d")
 MONITORED_COUNTS = ("days_since_last_transaction", "transaction_count_90d", "num_risk_flags")
@@ -40,6 +41,16 @@ def key_range_checksums(
     return reduce(DataFrame.unionByName, each)
 
 
+def thin_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a table delivered under a quarter of its usual rows, or none at all."""
+    source = FolderSource(spark, data_dir)
+    each = (
+        source.read(spec.name).select(F.lit(spec.name).alias("table_name"), EXTRACTED_AT)
+        for spec in source.tables
+    )
+    return thin_days(reduce(DataFrame.unionByName, each))
+
+
 def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each table's schema, then store and return every rule that a current row breaks."""
     source = FolderSource(spark, data_dir)

@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.ui.showConsoleProgress": "false",
     }
     # Tasks get a second attempt, as they would on a cluster.

@@ -4,10 +4,11 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from bankstrata.plans import bronze, silver
+from bankstrata.plans import bronze, integrity, silver
 from bankstrata.session import small_frame
-from bankstrata.sources.store import SILVER
+from bankstrata.sources.store import BRONZE, SILVER
 from bankstrata.tables import ACCOUNTS, SOURCE_DELETIONS, TEXT, TRANSACTIONS, TableSpec, schema_of
 from tests.support import assert_rows, day, extracts
 
@@ -55,6 +56,24 @@ def test_a_later_rebuild_reads_only_new_versions_with_the_same_result(spark, sto
         assert_rows(silver.read(store, ACCOUNTS), expected)
 
 
+def test_verification_finds_altered_repeated_and_stale_rows(spark, store):
+    rows = [(0, "A", 1.0), (1, "A", 2.0), (0, "B", 1.0), (0, "C", 1.0)]
+    bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "balance", *rows))
+    silver.rebuild(store, ACCOUNTS)
+    history, table = (store.table(layer, ACCOUNTS.name) for layer in (BRONZE, SILVER))
+    forged = {"balance": F.lit(9.0), "_position": F.lit(1).cast("long")}
+    history.append(history.read().where("account_id = 'B'").withColumns(forged))
+    table.replace(table.read().where("account_id != 'C'"))
+    assert_rows(
+        integrity.verify(store, ACCOUNTS).drop("table_name"),
+        [
+            ("hash_matches_values", 5, 1),
+            ("version_changes_something", 5, 1),
+            ("silver_matches_history", 3, 2),
+        ],
+    )
+
+
 def test_changed_cleaning_rules_apply_to_all_rows(spark, store):
     bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "open_date", (0, "A", "31/05/2024")))
     silver.rebuild(store, ACCOUNTS)
