@@ -1,6 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any URL that Hadoop can open."""
 
 from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,13 @@ def write_counted(rows: DataFrame, folder: str) -> int:
     return written.get["rows"]
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, sorted."""
     file_system, path = resolve(spark, pattern)

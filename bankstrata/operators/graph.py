@@ -1,7 +1,7 @@
 """Graph algorithms on tables of edges with the columns `source` and `target`.
 
 Every step is a grouping that starts on the map side or a join to a table with one row per node,
-in which adaptive execution splits a hub's edges over several tasks. Steps are written to the shared
+in which a hub's edges stay where they are and its row is broadcast. Steps are written to the shared
 checkpoint folder, and all loops run until nothing is left to do: there is no cap on depth.
 """
 
@@ -11,9 +11,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import enrich, splittable
-from bankstrata.operators.keys import hot_keys
-from bankstrata.scratch import materialise, materialise_counted
+from bankstrata.operators.joins import enrich, join_around, key_hashes, splittable
+from bankstrata.operators.keys import HOT_ROWS, hot_keys
+from bankstrata.scratch import materialise, materialise_counted, materialise_observed
 
 # A search that is still going after this many steps is following long chains.
 _PLAIN_STEPS = 16
@@ -21,7 +21,17 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Per linked `node`: its `component`, named after the smallest node, and that one's `size`.
+    """Per linked `node`: its `component`, named after the smallest node, and that one's `size`."""
+    labels = component_roots(edges)
+    components = materialise(
+        labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    )
+    giants = hot_keys(components, ["root"], "size")
+    return enrich(labels, components, ["root"], "inner", giants).drop("root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Per linked `node`: a `root`, which is the same node for all of one component.
 
     Each pass merges nodes into nearby roots that are chosen by hash, which shrinks chains and
     stars alike by a constant factor. The passes are logarithmic in number and ever smaller.
@@ -29,20 +39,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialise_counted(_simple(edges))
     merges = []
     while remaining:
-        roots = materialise(_nearby_roots(edges, seed=len(merges)))
-        merges.append(roots)
+        roots, hubs = _nearby_roots(edges, seed=len(merges))
+        merges.append((roots, remaining))
         for end in ("source", "target"):
-            edges = edges.join(roots.toDF(end, "root"), end).withColumn(end, F.col("root"))
-            edges = edges.drop("root")
+            edges = join_around(edges, roots.toDF(end, "root"), [end], "inner", hubs)
+            edges = edges.withColumn(end, F.col("root")).drop("root")
         edges, remaining = materialise_counted(_simple(edges))
-    labels = edges.toDF("node", "root")
-    if merges:
-        labels = materialise(reduce(_follow_merge, reversed(merges)))
-    components = materialise(
-        labels.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    )
-    giants = hot_keys(components, ["root"], "size")
-    return enrich(labels, components, ["root"], "inner", giants).drop("root")
+    if not merges:
+        return edges.toDF("node", "root")
+    labels, _ = merges.pop()
+    for roots, edge_count in reversed(merges):
+        giants = key_hashes(hot_keys(roots, ["root"]), ["root"]) if edge_count >= HOT_ROWS else []
+        later = (materialise(labels) if giants else labels).toDF("root", "final")
+        joined = join_around(roots, later, ["root"], "left", giants)
+        labels = joined.select("node", F.coalesce("final", "root").alias("root"))
+    return materialise(labels) if merges else labels
 
 
 def shortest_hops(
@@ -93,8 +104,8 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("source != target").select(*ends).toDF("source", "target").distinct()
 
 
-def _nearby_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to a root in its component.
+def _nearby_roots(edges: DataFrame, seed: int) -> tuple[DataFrame, list[int]]:
+    """Map each node to a root in its component; also return the hubs, for `join_around`.
 
     Every node points at its neighbour of lowest hash. Such pointers lead to a pair that point at
     each other; after three of them, the lower of the last two nodes is taken as the root.
@@ -105,18 +116,19 @@ def _nearby_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = edges.select("source", "target").union(edges.select("target", "source"))
     lowest = F.min(ranked("target"))["node"].alias("target")
-    pointers = materialise(both_ways.groupBy("source").agg(lowest))
-    return (
-        pointers.toDF("node", "first")
-        .join(pointers.toDF("first", "second"), "first")
-        .join(pointers.toDF("second", "third"), "second")
-        .select("node", F.least(ranked("second"), ranked("third"))["node"].alias("root"))
+    nodes, figures = materialise_observed(
+        both_ways.groupBy("source").agg(lowest, F.count("*").alias("degree")), most=F.max("degree")
     )
-
-
-def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("root", "final"), "root", "left")
-    return joined.select("node", F.coalesce("final", "root").alias("root"))
+    hubs = []
+    if figures["most"] > HOT_ROWS:
+        hubs = key_hashes(hot_keys(nodes, ["source"], "degree"), ["source"])
+    # Joined from the far end, no key has more rows than its node has edges.
+    pointers = nodes.drop("degree")
+    onward = join_around(
+        pointers.toDF("first", "second"), pointers.toDF("second", "third"), ["second"], "inner", hubs
+    ).select("first", F.least(ranked("second"), ranked("third"))["node"].alias("root"))
+    roots = join_around(pointers.toDF("node", "first"), onward, ["first"], "inner", hubs)
+    return materialise(roots.select("node", "root")), hubs
 
 
 def _nearest(offers: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankstrata.functions.columns import column
+from bankstrata.functions.columns import column, quoted
 from bankstrata.operators.keys import KeySpan, hot_keys
 
 # Parts are placed on tasks by hash, which only evens out if there are many of them.
@@ -32,16 +32,34 @@ def enrich(
 ) -> DataFrame:
     """Join many rows to a lookup that has one row per key.
 
-    Rows of the `hot_keys` are never shuffled: their lookup rows, at most `MAX_HOT_KEYS`, are
-    broadcast to them. Pass `hot` if there is a cheaper way to find those keys than counting `rows`;
-    the result is the same whichever keys it lists. The lookup is read twice, so a costly one should
-    be materialised.
+    Rows of the `hot_keys`, a null key among them, are never shuffled: their lookup rows, at most
+    `MAX_HOT_KEYS`, are broadcast to them. Pass `hot` if there is a cheaper way to find those keys
+    than counting `rows`; the result is the same whichever keys it lists. With hot keys the lookup
+    is read twice, so a costly one should be materialised.
     """
-    on = list(on)
-    keys = F.broadcast((hot_keys(rows, on) if hot is None else hot).select(*map(column, on)))
-    hot_lookup = F.broadcast(lookup.join(keys, on, "left_semi"))
-    hot_rows = rows.join(keys, on, "left_semi").join(hot_lookup, on, how)
-    return rows.join(keys, on, "left_anti").join(lookup, on, how).unionByName(hot_rows)
+    listed = hot_keys(rows, on) if hot is None else hot
+    return join_around(rows, lookup, on, how, key_hashes(listed, on))
+
+
+def key_hashes(hot: DataFrame, on: Sequence[str]) -> list[int]:
+    """A bounded table of keys, such as `hot_keys` gives, in the form that `join_around` takes."""
+    return [digest for (digest,) in hot.selectExpr(_key_hash(on)).collect()]
+
+
+def join_around(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
+) -> DataFrame:
+    """`enrich` for hot keys that are known already. Without any it is one plain join."""
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    is_hot = F.expr(f"{_key_hash(on)} IN ({', '.join(map(str, hot))})")
+    hot_rows = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(on), how)
+    return rows.where(~is_hot).join(lookup, list(on), how).unionByName(hot_rows)
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    """Keys are hashed as text, so that both sides agree even if their types differ in width."""
+    return f"xxhash64({', '.join(f'CAST({quoted(name)} AS STRING)' for name in on)})"
 
 
 def splittable(grouped: DataFrame) -> DataFrame:

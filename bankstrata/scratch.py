@@ -4,14 +4,19 @@ What is written here outlives any executor, so losing one never repeats more tha
 """
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from bankstrata.filesystem import resolve, write_counted
+from bankstrata.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups keep a writer's memory low, and let the next step split a file between tasks.
+_ROW_GROUP_BYTES = 16 << 20
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
@@ -24,28 +29,35 @@ def materialise(rows: DataFrame) -> DataFrame:
     A Parquet table is used rather than `checkpoint()` because later steps can prune its columns
     and Spark knows its real size when it chooses how to join it.
     """
-    folder = _step_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    folder = f"{step_folder(rows.sparkSession)}/rows"
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialise`, and also return these aggregates, which cost no second pass."""
+    seen = Observation()
+    stored = materialise(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
+    return stored, seen.get
+
+
 def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialise`, and also return the number of rows."""
-    folder = _step_folder(rows.sparkSession)
-    count = write_counted(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
+    stored, figures = materialise_observed(rows, count=F.count("*"))
+    return stored, figures["count"]
 
 
-def _step_folder(spark: SparkSession) -> str:
-    """A path inside a folder that is made here, under a new name, and removed on exit."""
+def step_folder(spark: SparkSession) -> str:
+    """A shared folder that is made here, under a new name, and removed on exit."""
     folder = scratch_folder(spark, "step")
     file_system, own_folder = resolve(spark, folder)
     file_system.mkdirs(own_folder)
     file_system.deleteOnExit(own_folder)
-    return f"{folder}/rows"
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session without a cluster may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
