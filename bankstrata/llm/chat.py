@@ -1,6 +1,6 @@
 """Formatting conversations as training text with a loss mask, and auditing the result."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bankstrata.llm.batches import SLICE_BYTES, bounded_slices, map_slices, ship_code
+from bankstrata.llm.batches import SLICE_BYTES, bounded_slices, ship_code
 from bankstrata.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate, Turn, unescape
 from bankstrata.llm.documents import text_or_empty
 from bankstrata.operators.joins import enrich
@@ -22,7 +22,10 @@ from bankstrata.scratch import materialise_counted
 TRAINED_ROLE = "assistant"
 
 _TURN_OVERHEAD = 32
-_RENDERING = "text string, loss_spans array<struct<start: long, end: long>>"
+_ROWS_PER_BATCH = 64
+_RENDERING = (
+    "part long, whole boolean, text string, loss_spans array<struct<start: long, end: long>>"
+)
 _DIGESTS = (
     "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -48,25 +51,18 @@ def format_chats(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    rows = _in_parts(turns.select(F.struct("conv_id").alias("chat"), said.alias("said")), part_bytes)
-    rendering_type = pa.struct(to_arrow_schema(StructType.fromDDL(_RENDERING)))
+    rows = turns.select(F.struct("conv_id").alias("chat"), said.alias("said"))
+    parts = _in_parts(rows, part_bytes).groupBy("chat.conv_id", "part", "whole")
 
-    def render(parts: pa.StructArray) -> pa.Array:
-        renderings = []
-        for part in parts.to_pylist():
-            source = [Turn(said["role"], said["text"]) for said in part["said"]]
+    def render(gathered: Iterator[dict]) -> Iterator[tuple]:
+        for part in gathered:
+            source = [Turn(turn["role"], turn["text"]) for turn in part["said"]]
             text, parsed = template.format(source, begins=part["part"] == 0)
             spans = [(start, end) for turn, start, end in parsed if turn.role == TRAINED_ROLE]
-            renderings.append((text, spans))
-        return pa.array(renderings, rendering_type)
-
-    source = F.struct("part", "said")
-    return (
-        rows.groupBy("chat.conv_id", "part", "whole")
-        .agg(F.sort_array(F.collect_list("said")).alias("said"))
-        .withColumn("rendering", map_slices(turns.sparkSession, render, source, _RENDERING))
-        .select("conv_id", "part", "whole", "rendering.*")
-    )
+            yield part["conv_id"], part["part"], part["whole"], text, spans
+
+    in_order = F.sort_array(F.collect_list("said")).alias("said")
+    return _map_rows(parts.agg(in_order), render, _RENDERING)
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -76,20 +72,31 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     `loss_sha256` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
     parallel, so the parts of a long conversation stream through one task, one at a time.
     """
-    ship_code(formatted.sparkSession)
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+
+    def audit(rows: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+            yield conv_id, *_digests(parts, template)
+
+    cut = formatted.where("NOT whole").repartition("conv_id")
+    audited = _map_rows(cut.sortWithinPartitions("conv_id", "part"), audit, _DIGESTS)
+    return _map_rows(formatted.where("whole"), audit, _DIGESTS).unionByName(audited)
+
+
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], columns: str
+) -> DataFrame:
+    """Stream each partition through a function that yields a `conv_id` and `columns`."""
+    ship_code(rows.sparkSession)
+    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
     row_type = pa.struct(to_arrow_schema(schema))
 
-    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (piece for batch in batches for piece in bounded_slices(batch, SLICE_BYTES))
-        chats = groupby((row for rows in slices for row in rows.to_pylist()), itemgetter("conv_id"))
-        digests = ((conv_id, *_digests(parts, template)) for conv_id, parts in chats)
-        while some := list(islice(digests, 4_096)):
+        results = function(row for piece in slices for row in piece.to_pylist())
+        while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    cut = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    whole = formatted.where("whole").mapInArrow(audit, schema)
-    return whole.unionByName(cut.mapInArrow(audit, schema))
+    return rows.mapInArrow(apply, schema)
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
