@@ -30,7 +30,8 @@ MAX_BROADCAST_GROUPS = 20_000
 
 _SHELLS_PER_DOUBLING = 32
 _OUTERMOST_SHELL = 512
-_SETTLED = 0.02
+# An estimate is final once a step lowers the logarithm of its determinant by less than this.
+_SETTLED = 0.004
 _QUARTILE_RANGE = 2 * NormalDist().inv_cdf(0.75)
 _ESTIMATE = "centre array<double>, whitener array<double>, log_determinant double"
 
