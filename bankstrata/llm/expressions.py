@@ -24,8 +24,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def double(so_far: Column, step: Column) -> Column:
-        distance = F.pow(2, step).cast("int")
-        return F.transform(so_far, lambda x, i: combine(x, F.zeroifnull(F.get(so_far, i - distance))))
+        back = F.pow(2, step).cast("int")
+        return F.transform(so_far, lambda x, i: combine(x, F.zeroifnull(F.get(so_far, i - back))))
 
     def scan(numbers: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))

@@ -50,7 +50,7 @@ class Estimates(NamedTuple):
 
 
 def on_grid(value: Column) -> Column:
-    """A coordinate to 1/1024. Few values bound the quartiles' memory, and sum alike in any order."""
+    """A coordinate to 1/1024. That bounds the quartiles' memory, and makes sums exact."""
     return F.rint(value * 1024) / 1024
 
 
