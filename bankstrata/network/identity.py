@@ -1,9 +1,14 @@
 """Finding the customer ids that belong to one person.
 
-Two ids are linked if they have ever held accounts at the same branch under matching names. The
-branch is required because a large bank has many namesakes, and merging two people does more harm
-than missing one. Names match if they agree apart from case, accents, punctuation, word order and
-a second surname added with a hyphen, or if one lacks a single letter inside a word.
+Two ids are linked if they meet in one place under matching names, and chance is unlikely to explain
+it. A place is a branch, a branch on the day an account was opened, or an account. How many
+namesakes chance would bring there follows from the place's size and from how often the name occurs
+anywhere else. So a rare name is linked by a branch, while a common one needs a narrower place:
+merging two people does more harm than missing one.
+
+Names match if they agree apart from case, accents, punctuation, word order and a second surname
+added with a hyphen. They also match if one letter inside a word is missing, changed or swapped with
+the next, as long as that is a small share of the name.
 
 Each id is linked to one representative per name, never to all that share it, so the work stays
 linear even if one name is on a large share of the accounts.
@@ -11,17 +16,22 @@ linear even if one name is on a large share of the accounts.
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bankstrata.functions.parsing import parse_date
 from bankstrata.operators.graph import connected_components
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.keys import hot_keys
-from bankstrata.scratch import materialise
-from bankstrata.tables import UNKNOWN
+from bankstrata.scratch import materialise, materialise_counted
+from bankstrata.tables import ISO_DATE, UNKNOWN
 
-# In a shorter name, one letter less is more likely another name than a slip.
-_MIN_LENGTH_FOR_TYPOS = 12
+# A link is made if chance would bring fewer namesakes than this to the place.
+_MAX_NAMESAKES = 0.03
+# Names are counted as if the bank had this many more customers, so a small bank calls none common.
+_PRIOR_CUSTOMERS = 1_000
+# The least share of a name that a slip leaves right.
+_MIN_SIMILARITY = 0.85
 
 # Lower-case Latin letters with accents, and the plain letter that each decomposes to.
 _PLAIN_LETTERS = {
@@ -46,19 +56,15 @@ def resolve_people(account_rows: DataFrame) -> DataFrame:
     """
     registered = materialise(
         account_rows.where(~F.col("customer_id").isin("", UNKNOWN))
-        .select("customer_id", "customer_name", "branch_code")
+        .select("customer_id", "customer_name", "branch_code", "open_date", "account_id")
         .distinct()
     )
-    people = connected_components(_links(registered)).withColumnRenamed("node", "customer_id")
-    return (
-        registered.select("customer_id")
-        .distinct()
-        .join(people, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce("component", "customer_id").alias("person_id"),
-            F.coalesce("size", F.lit(1)).alias("id_count"),
-        )
+    ids, count = materialise_counted(registered.select("customer_id").distinct())
+    people = connected_components(_links(registered, count))
+    return ids.join(people.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id",
+        F.coalesce("component", "customer_id").alias("person_id"),
+        F.coalesce("size", F.lit(1)).alias("id_count"),
     )
 
 
@@ -71,37 +77,54 @@ def by_person(rows: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _links(registered: DataFrame) -> DataFrame:
+def _links(registered: DataFrame, customers: int) -> DataFrame:
+    met, group = materialise(_names_in_places(registered)), ["place", "name"]
+    names = met.groupBy(*group).agg(F.min("customer_id").alias("target"), F.count("*").alias("ids"))
+    for key in group:
+        totals = met.groupBy(key).agg(F.count_distinct("customer_id").alias(f"{key}_ids"))
+        names = enrich(materialise(names), materialise(totals), [key])
+    elsewhere = F.col("name_ids") - F.col("ids")
+    frequency = elsewhere / (customers - F.col("place_ids") + _PRIOR_CUSTOMERS)
+    shared = names.where("place_ids > 1")
+    telling = materialise(shared.where(frequency * (F.col("place_ids") - 1) < _MAX_NAMESAKES))
+    same = enrich(met, telling.where("ids > 1"), group, "inner", hot_keys(telling, group, "ids"))
+    return same.select(F.col("customer_id").alias("source"), "target").union(_slips(telling))
+
+
+def _names_in_places(registered: DataFrame) -> DataFrame:
     name = F.col("customer_name")
     spellings = F.array(name, F.regexp_replace(name, r"(?<=\S)-[\p{L}\p{M}]+\h*\z", ""))
     branch = F.upper(F.regexp_replace("branch_code", r"\h", ""))
-    named = materialise(
-        registered.where(~branch.isin("", UNKNOWN.upper()))
-        .select("customer_id", branch.alias("branch"), F.explode(F.array_distinct(spellings)))
-        .select("customer_id", "branch", name_key(F.col("col")).alias("name"))
-    ).where(F.col("name").contains(" "))
-    group = ["branch", "name"]
-    names = materialise(
-        named.groupBy(*group).agg(F.min("customer_id").alias("target"), F.count("*").alias("ids"))
-    )
-    same = enrich(named, names.where("ids > 1"), group, "inner", hot_keys(names, group, "ids"))
-    full = names.select("branch", F.xxhash64("name").alias("digest"), "target")
-    near = _with_a_letter_dropped(names).join(full, ["branch", "digest"])
-    return same.select(F.col("customer_id").alias("source"), "target").unionByName(
-        near.select("source", "target")
+    branch = F.concat(F.lit("branch "), F.when(~branch.isin("", UNKNOWN.upper()), branch))
+    opened = parse_date(F.col("open_date"), [ISO_DATE]).cast("string")
+    places = F.array(branch, F.concat(opened, branch), F.concat(F.lit("account "), "account_id"))
+    return (
+        registered.withColumn("name", F.explode(F.transform(F.array_distinct(spellings), name_key)))
+        .where(~F.col("name").isin("", UNKNOWN))
+        .select("customer_id", "name", F.explode(F.array_compact(places)).alias("place"))
+        .distinct()
     )
 
 
-def _with_a_letter_dropped(names: DataFrame) -> DataFrame:
-    """A digest of each name without one letter. Word ends are spared: Daniel is not Daniela."""
-    name, at = F.col("name"), F.col("at")
+def _slips(names: DataFrame) -> DataFrame:
+    """Links between the names of a place that are one slip apart.
+
+    Such names become equal when each loses at most one letter, so they meet without being paired
+    up. The ends of words are spared: Daniel is not Daniela.
+    """
+    name, other, at = F.col("name"), F.col("other.name"), F.col("at")
+    variant = F.when(at > 1, F.overlay(name, F.lit(""), at, 1)).otherwise(name)
+    previous = F.lag(F.struct("name", "target")).over(
+        Window.partitionBy("place", F.xxhash64(variant)).orderBy("name")
+    )
+    edits, letters = F.levenshtein(name, other, 2), [F.split(text, "") for text in (name, other)]
+    differing = F.array_join(F.zip_with(*letters, lambda a, b: (a != b).cast("int")), "")
+    is_swap = differing.rlike("^0*110*$") & (F.sort_array(letters[0]) == F.sort_array(letters[1]))
+    similarity = 1 - 1 / F.greatest(F.length(name), F.length(other))
     return (
-        names.where(F.length(name) >= _MIN_LENGTH_FOR_TYPOS)
-        .withColumn("at", F.explode(F.sequence(F.lit(2), F.length(name) - 1)))
-        .where(F.substring(name, at - 1, F.lit(3)).rlike(r"^\p{L}{3}"))
-        .select(
-            "branch",
-            F.xxhash64(F.overlay(name, F.lit(""), at, 1)).alias("digest"),
-            F.col("target").alias("source"),
-        )
+        names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(name))))
+        .where((at == 1) | F.substring(name, at - 1, F.lit(3)).rlike(r"^\p{L}{3}"))
+        .withColumn("other", previous)
+        .where(((edits == 1) | is_swap) & (similarity >= _MIN_SIMILARITY))
+        .select(F.col("other.target").alias("source"), "target")
     )

@@ -4,12 +4,15 @@ from collections import Counter
 
 import pytest
 
-from bankstrata.definitions import definition
+from bankstrata.definitions import definition, expand
 from bankstrata.network import identity, jobs
 from bankstrata.session import in_parallel, small_frame
 from tests.support import assert_rows, run_duckdb
 
-ROWS = "customer_id string, customer_name string, branch_code string"
+ROWS = (
+    "customer_id string, customer_name string, branch_code string, open_date string, "
+    "account_id string"
+)
 
 ONE_PERSON = [
     ("a1", "Orvéth Kelvamarund", "BR1"),
@@ -19,7 +22,14 @@ ONE_PERSON = [
     ("a4", "Orveth D'Selvouk", "BR2"),
     ("a5", "Orveth Dselvouk", "BR2"),
 ]
+PAIRS = [
+    ("王小明", "王小明"),
+    ("Zohn Smiv", "Zon Smiv"),
+    ("Ana Vlompson", "Ana Vlompsen"),
+    ("Ilka Treviak", "Ilka Terviak"),
+]
 DIFFERENT_PEOPLE = [
+    ("another character", "王大明", "BR1"),
     ("namesake elsewhere", "Orveth Kelvamarund", "BR3"),
     ("namesake nowhere", "Orveth Kelvamarund", None),
     ("sibling", "Ulveth Kelvamarund", "BR1"),
@@ -35,28 +45,48 @@ DIFFERENT_PEOPLE = [
 ]
 
 
+def people(spark, rows):
+    full = [(*row, None, None)[:5] for row in rows]
+    return identity.resolve_people(small_frame(spark, full, ROWS))
+
+
 def test_variants_of_a_name_merge_and_other_people_stay_apart(spark):
     nobody = [(None, "Orveth Kelvamarund", "BR1"), ("unknown", "Orveth Kelvamarund", "BR1")]
-    rows = small_frame(spark, ONE_PERSON + DIFFERENT_PEOPLE + nobody, ROWS)
-    found = identity.resolve_people(rows)
+    pairs = [(f"{n}{i}", name, "BR1") for n, p in enumerate(PAIRS) for i, name in enumerate(p)]
+    found = people(spark, ONE_PERSON + DIFFERENT_PEOPLE + nobody + pairs)
     merged = [(f"a{n}", "a1", 5) for n in range(1, 6)]
+    merged += [(own, f"{own[0]}0", 2) for own, _, _ in pairs]
     assert_rows(found, merged + [(name, name, 1) for name, _, _ in DIFFERENT_PEOPLE])
 
 
+def test_a_common_name_needs_more_than_a_branch(spark):
+    everywhere = [(f"n{n}", "Ana Velo", f"BR{n}") for n in range(2, 40)]
+    neighbours = [(f"o{n}", f"Someone {n}", "BR1") for n in range(40)]
+    here = [("x", "Ana Velo", "BR1", "2020-01-01"), ("y", "Ana Velo", "BR1", "2021-01-01", "A")]
+    here += [("x2", "Ana Velo", "BR1", "2020-01-01"), ("y2", "Ana Velo", "BR77", None, "A")]
+    found = people(spark, everywhere + neighbours + here).where("id_count > 1")
+    assert_rows(found, [("x", "x", 2), ("x2", "x", 2), ("y", "y", 2), ("y2", "y", 2)])
+
+
 def test_a_name_on_very_many_ids_is_not_paired_up(spark):
     rows = spark.range(30_000).selectExpr(
-        "string(id) AS customer_id", "'Orveth Kelvamarund' AS customer_name", "'B' AS branch_code"
+        "string(id)", "'Orveth Kelvamarund'", "'B'", "string(NULL)", "string(NULL)"
     )
+    rows = rows.toDF("customer_id", "customer_name", "branch_code", "open_date", "account_id")
     assert_rows(identity.resolve_people(rows).drop("customer_id").distinct(), [("0", 30_000)])
 
 
 def test_features_per_person_add_up_those_of_their_ids(spark, data_root):
     data_dir = data_root / "sf0.01"
     both = jobs.customer_identity_resolution, jobs.person_risk_features
-    people, features = in_parallel(spark, lambda job: job(spark, data_dir).collect(), both)
-    person_of = {row.customer_id: row.person_id for row in people}
-    assert 0 < sum(row.id_count > 1 for row in people) < 0.1 * len(people)
+    ids, features = in_parallel(spark, lambda job: job(spark, data_dir).collect(), both)
+    person_of = {row.customer_id: row.person_id for row in ids}
+    assert 0 < sum(row.id_count > 1 for row in ids) < 0.1 * len(ids)
     balances = Counter()
     for customer, balance, *_ in run_duckdb(definition("gold_risk_features"), data_dir)[1]:
         balances[person_of.get(customer, customer)] += balance
     assert {row.person_id: row.total_balance for row in features} == pytest.approx(balances)
+    flagged = run_duckdb(expand("SELECT customer_id FROM $flags"), data_dir)[1]
+    flags = Counter(person_of.get(customer, customer) for (customer,) in flagged)
+    assert any(person_of.get(customer, customer) != customer for (customer,) in flagged)
+    assert all(row.num_risk_flags == flags[row.person_id] for row in features)
