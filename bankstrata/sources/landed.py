@@ -17,6 +17,11 @@ from bankstrata.tables import BANK_TABLES, TableSpec
 QUARANTINE = "quarantine"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next JSON number that is a value outside any string, and that number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])"
+)
 
 
 class Screening(NamedTuple):
@@ -32,16 +37,25 @@ def with_fields(records: DataFrame) -> DataFrame:
     `from_json` stops at the first closing brace and ignores whatever follows. So the payload is
     parsed as the first element of a list whose second element it cannot imitate, because that is
     made from its own digest. The payload is complete exactly when the parser gets there.
+
+    The parser would also respell numbers, so they pass through it as text marked with the digest.
     """
     seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"'), seal, F.lit('":null}]'))
+    as_text = F.concat(F.lit('$1"'), seal, F.lit('<$2>"'))
+    payload = F.regexp_replace("payload", F.lit(_NEXT_NUMBER), as_text)
+    number = F.concat(F.lit('"?'), seal, F.lit('<([^>]*)>"?'))
+
+    def unsealed(_: Column, value: Column) -> Column:
+        return F.when(value.contains("<"), F.regexp_replace(value, number, "$1")).otherwise(value)
+
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"'), seal, F.lit('":null}]'))
     parsed = F.from_json(sealed, "array<map<string,string>>", _STRICT_JSON)
     objects = F.col("_objects")
     complete = F.map_contains_key(F.get(objects, 1), seal)
     return (
         on_all_cores(records)
         .withColumn("_objects", parsed)
-        .withColumn("fields", F.when(complete, F.get(objects, 0)))
+        .withColumn("fields", F.when(complete, F.transform_values(F.get(objects, 0), unsealed)))
         .drop("_objects")
     )
 

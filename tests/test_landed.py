@@ -40,6 +40,14 @@ def test_exactly_the_complete_json_objects_are_parsed(spark):
     assert 0.1 < sum(names is not None for names in found.values()) / len(found) < 0.9
 
 
+def test_numbers_keep_their_spelling(spark):
+    texts = ["1.50", "1.5", "1e2", "12345678.90", "-0", "0.1234567890123456789012", "[1.50,2E+3]"]
+    lines = [(f'{{"n": {text} , "note": "<7.0>, \\"8.0,"}}',) for text in texts]
+    found = landed.with_fields(small_frame(spark, lines, "payload string")).collect()
+    assert sorted(row.fields["n"] for row in found) == sorted(texts)
+    assert {row.fields["note"] for row in found} == {'<7.0>, "8.0,'}
+
+
 def test_screening_accounts_for_every_record_and_a_load_loses_none(spark, store, data_dir):
     records = FolderSource(spark, data_dir).read_feed("landed_records", LANDED_RECORDS)
     report = landed.screen(records, store)
