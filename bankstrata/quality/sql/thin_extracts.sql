@@ -13,7 +13,9 @@ WITH deliveries (table_name, extract_day) AS (
     FROM calendar c LEFT JOIN deliveries d USING (table_name, extract_day)
     GROUP BY ALL
 )
-SELECT *, median(row_count) OVER (PARTITION BY table_name ORDER BY extract_day
-                                  ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS usual_rows
+SELECT *, median(row_count) OVER before AS usual_rows
 FROM daily
-QUALIFY row_count < usual_rows / 4
+WINDOW before AS (PARTITION BY table_name ORDER BY extract_day
+                  ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+QUALIFY count(*) OVER before >= 7
+    AND row_count < usual_rows / 4 AND sqrt(usual_rows) - sqrt(row_count) > 3

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from bankstrata.operators.timeline import extract_day
 from bankstrata.scratch import materialise
 
+# A baseline needs this many days, so that a first load is not taken for a usual day.
+_MIN_BASELINE_DAYS = 7
+# The square root of a count varies by about a half by chance. This is six times that.
+_NOISE = 3
+
 
 def thin_days(extracts: DataFrame, min_share: float = 0.25, baseline_days: int = 28) -> DataFrame:
     """Per `table_name`: the days with less than `min_share` of the median of the days before.
 
     A broken feed raises no error of its own, because unchanged rows need not be delivered. Days
     without any rows count as 0, from a table's first extract to the last extract of any table.
+    A drop that small counts show by chance is no alarm.
     """
     by_table_and_day = extracts.groupBy("table_name", extract_day().alias("extract_day"))
     daily = materialise(by_table_and_day.agg(F.count("*").alias("row_count")))
@@ -23,10 +29,13 @@ def thin_days(extracts: DataFrame, min_share: float = 0.25, baseline_days: int =
         .select("table_name", F.explode(F.sequence("first_day", "last_day")).alias("extract_day"))
     )
     by_day = Window.partitionBy("table_name").orderBy("extract_day")
-    usual = F.percentile("row_count", 0.5).over(by_day.rowsBetween(-baseline_days, -1))
+    before = by_day.rowsBetween(-baseline_days, -1)
+    settled = F.count("*").over(before) >= _MIN_BASELINE_DAYS
+    usual = F.when(settled, F.percentile("row_count", 0.5).over(before))
     return (
         calendar.join(daily, ["table_name", "extract_day"], "left")
         .fillna(0)
         .withColumn("usual_rows", usual)
         .where(F.col("row_count") < min_share * F.col("usual_rows"))
+        .where(F.sqrt("usual_rows") - F.sqrt("row_count") > _NOISE)
     )
