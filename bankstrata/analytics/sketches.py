@@ -5,14 +5,16 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.functions.columns import quoted
 from bankstrata.functions.dates import month_label, month_of
-from bankstrata.session import in_few_tasks
 
 # A sketch has 2**14 registers: at most 16 KB, with a standard error under 1%.
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
+_LANES = 64
+
 
 def monthly_customer_sketches(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month: the exact number of transactions and a HyperLogLog sketch of their customers."""
@@ -66,14 +68,22 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 def heavy_hitters(rows: DataFrame, key: str, min_share: float = 0.002) -> DataFrame:
     """The keys that hold more than `min_share` of the rows that have a key.
 
-    A first pass keeps a fixed number of counters per task (Karp, Shenker and Papadimitriou) and
-    cannot miss such a key. A second pass counts just those candidates, exactly.
+    A first pass keeps a fixed number of counters per task (Misra and Gries), which err by far less
+    than that share, and merges them in two levels. A second pass counts just those candidates,
+    exactly.
     """
     keys = rows.select(key).dropna()
     # There is at most one candidate per counter, which bounds the broadcast.
-    counters = math.ceil(1 / min_share) + 1
-    found = in_few_tasks(keys).freqItems([key], support=1 / counters)
-    candidates = found.select(F.explode(found.columns[0]).alias(key))
+    counters = 8 * math.ceil(1 / min_share)
+    lanes = keys.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy("_lane")
+    candidates = (
+        lanes.agg(F.expr(f"approx_top_k({quoted(key)}, {counters}, {counters})").alias("found"))
+        .select(F.inline("found"))
+        .groupBy(F.col("item").alias(key))
+        .agg(F.sum("count").alias("_count"))
+        .orderBy(F.desc("_count"), key)
+        .limit(counters)
+    )
     return (
         keys.join(F.broadcast(candidates), key, "left_semi")
         .groupBy(key)

@@ -6,20 +6,36 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from bankstrata.functions.columns import column
 from bankstrata.operators.cleaning import nans_to_nulls
-from bankstrata.session import in_few_tasks
 
 # Distinct values are estimated with 2**14 registers, for a standard error under 1%.
 _SKETCH_PRECISION = 14
+# The tasks' sketches are merged in this many lanes first, so no task has to merge them all.
+_LANES = 64
 
 
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: missing values, distinct values, and text lengths or the range of numbers."""
-    columns = F.array(*map(_column_profile, rows.schema)).alias("columns")
-    profiled = in_few_tasks(nans_to_nulls(rows)).agg(columns)
-    return profiled.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    partial = F.array(*map(_partial_profile, rows.schema)).alias("columns")
+    lane = F.spark_partition_id() % _LANES
+    lanes = nans_to_nulls(rows).withColumn("_lane", lane).groupBy("_lane").agg(partial)
+    # The profile of no rows gives every column its row even if the table is empty.
+    return (
+        lanes.drop("_lane")
+        .union(rows.limit(0).agg(partial))
+        .select(F.inline("columns"))
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "missing_count")),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+            F.sum("empty_count").alias("empty_count"),
+            F.max("max_length").alias("max_length"),
+            F.min("min_number").alias("min_number"),
+            F.max("max_number").alias("max_number"),
+        )
+    )
 
 
-def _column_profile(field: StructField) -> Column:
+def _partial_profile(field: StructField) -> Column:
     value, absent = column(field.name), F.lit(None)
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
     empties = longest = lowest = highest = absent
@@ -31,7 +47,7 @@ def _column_profile(field: StructField) -> Column:
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(value.isNull()).alias("missing_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        sketch.alias("sketch"),
         empties.cast("long").alias("empty_count"),
         longest.cast("long").alias("max_length"),
         lowest.cast("double").alias("min_number"),
