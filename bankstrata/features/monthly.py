@@ -80,6 +80,12 @@ def transaction_metrics(transactions: DataFrame) -> DataFrame:
     )
 
 
+def summary_flows(summaries: DataFrame) -> DataFrame:
+    """The credits and debits of `summary_metrics`, which need no accounts."""
+    flows = (total(cents(name)).alias(name) for name in ("total_credits", "total_debits"))
+    return summaries.groupBy("month_year").agg(*flows)
+
+
 def summary_metrics(summaries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Credits, debits, and the summed balances over the summed limits of their accounts."""
     by_account = summaries.groupBy("account_id", "month_year").agg(

@@ -135,8 +135,7 @@ def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credits_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's credits and debits according to the bank's summaries."""
-    metrics = monthly.summary_metrics(*current_tables(spark, data_dir, SUMMARIES, ACCOUNTS))
-    return metrics.drop("avg_credit_utilisation")
+    return monthly.summary_flows(*current_tables(spark, data_dir, SUMMARIES))
 
 
 def monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
