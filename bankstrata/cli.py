@@ -1,14 +1,17 @@
 """The command line. A scheduler calls these commands; each is one Spark application."""
 
 import argparse
+import csv
 import importlib
 import inspect
 import logging
 import signal
+import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from bankstrata.config import Config
 from bankstrata.functions.dates import utc_now
 from bankstrata.plans import backfill, bronze, gate, gold, integrity
 from bankstrata.plans.layers import Layers
+from bankstrata.plans.publication import publish_history
 from bankstrata.plans.refresh import StopRule, refresh, report_frame
 from bankstrata.scratch import materialise
 from bankstrata.session import build_session
@@ -72,7 +76,7 @@ class Deployment:
     def __init__(self, config: Config) -> None:
         self.config = config
         self.spark = build_session(settings=config.spark)
-        self.store = Store(self.spark, config.store)
+        self.store = Store(self.spark, config.store, config.prefix)
 
     @property
     def source(self) -> Source:
@@ -81,18 +85,12 @@ class Deployment:
     def refresh(self, scoring_date: date) -> DataFrame:
         """Bring all layers up to date with the source."""
         with _stop_on_termination() as asked_to_stop:
-            reports = refresh(
-                self.source,
-                self.store,
-                scoring_date,
-                look_back=self.config.look_back,
-                stop_before=asked_to_stop,
-            )
+            reports = refresh(self.source, self.store, scoring_date, stop_before=asked_to_stop)
         return report_frame(self.spark, reports)
 
     def poll(self) -> str:
         """Refresh only if the source's fingerprints have moved."""
-        outcome = gate.poll(self.source, self.store, look_back=self.config.look_back)
+        outcome = gate.poll(self.source, self.store)
         return f"{outcome.decision}: {outcome.reason}"
 
     def pull(self, table: str) -> str:
@@ -111,9 +109,9 @@ class Deployment:
         live_table.catch_up(inbox)
         return live_table.read()
 
-    def capture(self, log_folder: str) -> str:
-        """Apply the new files of the source database's change log to the histories."""
-        follow_log(log_folder, self.store)
+    def capture(self, log_folder: str, scoring_date: date) -> str:
+        """Apply the new deliveries of the source database's change log to all layers."""
+        follow_log(log_folder, self.store, scoring_date)
         return "caught up"
 
     def check(self, scoring_date: date) -> DataFrame:
@@ -131,15 +129,22 @@ class Deployment:
 
     def sql(self, statement: str, parameters: Sequence[str]) -> DataFrame:
         """Run SQL over the layers, with parameters given as name=value."""
-        return Layers(self.store).sql(statement, dict(pair.split("=", 1) for pair in parameters))
+        layers = Layers(self.store)
+        layers.register()
+        return layers.sql(statement, dict(pair.split("=", 1) for pair in parameters))
 
     def publish(self, layer: str, table: str, mode: str) -> str:
         """Load a stored table into the serving target."""
-        stored = self.store.table(layer, table)
-        if not stored.exists():
+        layers = Layers(self.store)
+        if not layers.exists(layer, table):
             raise LookupError(f"The store has no table {layer}.{table}")
         target = target_from_config(self.spark, self.config.serving, table)
-        return f"{publish(stored.read(), target, mode)} rows"
+        return f"{publish(materialise(layers.scan(layer, table)), target, mode)} rows"
+
+    def mirror(self, table: str) -> str:
+        """Bring the serving target's copy of a Bronze history in step with the store."""
+        target = target_from_config(self.spark, self.config.serving, f"{table}_history")
+        return str(publish_history(self.store, self.source.spec(table), target))
 
     def migrate(self, table: str) -> str:
         """Give a stored history the columns that its table's declaration has gained."""
@@ -150,13 +155,9 @@ class Deployment:
         """Compact a history, dropping the versions that were superseded before a time."""
         return str(bronze.apply_retention(self.store, self.source.spec(table), keep_from))
 
-    def superseded(self) -> str:
-        """List the folders that no table uses any more."""
-        return "\n".join(self.store.superseded_folders())
-
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. A table that it returns is shown, or written to `--output`."""
+    """Run one command. A table that it returns is printed as CSV, or written to `--output`."""
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     command, config, output = (arguments.pop(name) for name in ("command", "config", "output"))
@@ -175,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif output:
         result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        csv.writer(sys.stdout).writerows(chain([result.columns], result.toLocalIterator()))
     return 0
 
 
@@ -195,9 +196,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--scoring-date", type=date.fromisoformat, default=utc_now().date())
         return added
 
-    for method in (Deployment.refresh, Deployment.poll, Deployment.check, Deployment.superseded):
+    for method in (Deployment.refresh, Deployment.poll, Deployment.check):
         command(method)
-    for method in (Deployment.pull, Deployment.verify, Deployment.migrate):
+    for method in (Deployment.pull, Deployment.verify, Deployment.migrate, Deployment.mirror):
         command(method).add_argument("table")
     command(Deployment.capture).add_argument("log_folder")
     command(Deployment.stream).add_argument("target", choices=["layers", *LIVE_TABLES])

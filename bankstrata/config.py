@@ -4,7 +4,6 @@ import os
 import re
 import tomllib
 from dataclasses import dataclass, field
-from datetime import timedelta
 from pathlib import Path
 from typing import Any, Self
 
@@ -13,21 +12,17 @@ from typing import Any, Self
 class Config:
     """Where the store is, where rows come from and go to, and further Spark settings.
 
-    `source` is described at `source_from_config`, and `serving` at `target_from_config`.
+    `source` is described at `source_from_config`, and `serving` at `target_from_config`. `prefix`
+    goes before the layers' names in a catalog that several stores share.
     """
 
     store: str
     inbox: str | None = None
-    look_back_days: float | None = None
+    prefix: str = ""
     source: dict[str, Any] = field(default_factory=dict)
     serving: dict[str, Any] = field(default_factory=dict)
     spark: dict[str, str] = field(default_factory=dict)
 
-    @property
-    def look_back(self) -> timedelta | None:
-        """How far behind the history a refresh rereads extracts; None for all of them."""
-        return None if self.look_back_days is None else timedelta(days=self.look_back_days)
-
     @classmethod
     def load(cls, path: str | Path) -> Self:
         """Read a file. `${NAME}` is taken from the environment, so secrets can stay out of it."""

@@ -1,14 +1,19 @@
 """The few file-system calls that the DataFrame API lacks, for any URL that Hadoop can open."""
 
-from collections.abc import Callable
-from contextlib import closing
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-_MARKER = "_COMMITTED"
+# A claim that has not been renewed for this long belongs to a run that died.
+LEASE_SECONDS = 120
+
+
+class Busy(RuntimeError):
+    """Another run is doing the same work, so this one has not started it."""
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -17,11 +22,10 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def write_counted(rows: DataFrame, folder: str) -> int:
-    """Write `rows` to a folder that must not exist yet, and return how many there were."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder)
-    return written.get["rows"]
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location's full URL, which is the same however the location was spelt."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
@@ -37,27 +41,33 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or ())
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders that `commit_folder` completed under `parent`, sorted."""
-    return [marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/{_MARKER}")]
-
-
-def commit_folder(
-    rows: DataFrame, parent: str, stem: str, *, keep_empty: bool
-) -> tuple[str, int]:
-    """Write `rows` to a new folder under `parent`; return its name and the row count.
+@contextmanager
+def lease(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Claim `folder` with a file that is renewed meanwhile; raise `Busy` if it has a live claim.
 
-    The folder counts only once a marker is put in it, which is the last step. Without rows and
-    without `keep_empty`, the folder that this call has just made is taken away again instead.
+    Claiming comes before looking, so of two runs that start together at least one sees the other.
     """
-    name = f"{stem}-{uuid4().hex}"
-    count = write_counted(rows, f"{parent}/{name}")
-    file_system, own_folder = resolve(rows.sparkSession, f"{parent}/{name}")
-    if count or keep_empty:
-        file_system.create(own_folder.suffix(f"/{_MARKER}"), False).close()
-    else:
-        file_system.delete(own_folder, True)
-    return name, count
+    file_system, own_claim = resolve(spark, f"{folder}/{uuid4().hex}")
+    released = threading.Event()
+
+    def renew() -> None:
+        while not released.wait(LEASE_SECONDS / 6):
+            file_system.create(own_claim, True).close()
+
+    file_system.create(own_claim, False).close()
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        claims = file_system.listStatus(own_claim.getParent())
+        times = {claim.getPath().getName(): claim.getModificationTime() for claim in claims}
+        oldest_live = times.pop(own_claim.getName()) - 1_000 * LEASE_SECONDS
+        if any(time > oldest_live for time in times.values()):
+            raise Busy(f"Another run holds {folder}")
+        yield
+    finally:
+        released.set()
+        renewal.join()
+        file_system.delete(own_claim, False)
 
 
 def stage_folder(rows: DataFrame, staging: str, parent: str) -> Callable[[], None]:

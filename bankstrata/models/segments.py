@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.scales import clamp
 from bankstrata.session import small_frame
-from bankstrata.sources.store import FolderTable
+from bankstrata.sources.store import Table
 
 MEASURES = ("recency", "frequency", "monetary", "utilisation")
 
@@ -25,12 +25,12 @@ class Segmentation(NamedTuple):
         """Add the `segment_id` of the nearest centre."""
         return behaviour.withColumn("segment_id", _nearest(self.scales, self.centres)["segment"])
 
-    def save(self, table: FolderTable) -> None:
+    def save(self, table: Table) -> None:
         schema = "scales array<double>, centres array<array<double>>"
         table.replace(small_frame(table.spark, [self], schema))
 
     @classmethod
-    def load(cls, table: FolderTable) -> "Segmentation":
+    def load(cls, table: Table) -> "Segmentation":
         return cls(*table.read().first())
 
 

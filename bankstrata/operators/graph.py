@@ -11,7 +11,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators.joins import enrich, join_around, key_hashes, splittable
+from bankstrata.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    enrich,
+    join_around,
+    key_hashes,
+    splittable,
+)
 from bankstrata.operators.keys import HOT_ROWS, hot_keys
 from bankstrata.scratch import materialise, materialise_counted, materialise_observed
 
@@ -66,7 +72,7 @@ def shortest_hops(
     """
     edges = materialise(edges.select("source", "target", F.lit(1).alias("length")).distinct())
     seeds = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached, frontier = _search(edges, materialise(seeds.distinct()), plain_steps)
+    reached, frontier = _search(edges, seeds.distinct(), plain_steps)
     if frontier is None:
         return reached
     rest = edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
@@ -124,9 +130,9 @@ def _nearby_roots(edges: DataFrame, seed: int) -> tuple[DataFrame, list[int]]:
         hubs = key_hashes(hot_keys(nodes, ["source"], "degree"), ["source"])
     # Joined from the far end, no key has more rows than its node has edges.
     pointers = nodes.drop("degree")
-    onward = join_around(
-        pointers.toDF("first", "second"), pointers.toDF("second", "third"), ["second"], "inner", hubs
-    ).select("first", F.least(ranked("second"), ranked("third"))["node"].alias("root"))
+    near, far = pointers.toDF("first", "second"), pointers.toDF("second", "third")
+    root = F.least(ranked("second"), ranked("third"))["node"].alias("root")
+    onward = join_around(near, far, ["second"], "inner", hubs).select("first", root)
     roots = join_around(pointers.toDF("node", "first"), onward, ["first"], "inner", hubs)
     return materialise(roots.select("node", "root")), hubs
 
@@ -140,17 +146,24 @@ def _search(
     edges: DataFrame, seeds: DataFrame, max_steps: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Relax edges from the nodes that just improved; return all reached and any frontier left."""
-    found, frontier = [seeds], seeds
+    frontier, size = materialise_counted(seeds)
+    found = [frontier]
     for step in count(1):
         known = reduce(DataFrame.unionByName, found)
-        offers = edges.join(frontier.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "origin"
+        leaving = frontier.withColumnRenamed("node", "source")
+        if size <= MAX_BROADCAST_KEYS:
+            followed = edges.join(F.broadcast(leaving), "source")
+        else:
+            followed = enrich(edges, leaving, ["source"], "inner")
+        hops = (F.col("hops") + F.col("length")).alias("hops")
+        offers = _nearest(followed.select(F.col("target").alias("node"), hops, "origin"))
+        # Only the labels of the nodes that got an offer are compared, however many are known.
+        rivals = _nearest(known.join(offers, "node", "left_semi"))
+        label = F.struct("hops", "origin")
+        improved = offers.join(rivals.select("node", label.alias("rival")), "node", "left").where(
+            F.col("rival").isNull() | (label < F.col("rival"))
         )
-        # On a tie the known label sorts first, so only real improvements are new.
-        rivals = known.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True)))
-        best = rivals.groupBy("node").agg(F.min(F.struct("hops", "origin", "new")).alias("best"))
-        improved = best.where("best.new").select("node", "best.hops", "best.origin")
-        frontier, size = materialise_counted(improved)
+        frontier, size = materialise_counted(improved.drop("rival"))
         if not size:
             return _nearest(known), None
         if step == max_steps:

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
-from bankstrata.operators.keys import KeySpan, hot_keys
+from bankstrata.operators.keys import hot_keys
+
+MAX_BROADCAST_KEYS = 200_000
 
 # Parts are placed on tasks by hash, which only evens out if there are many of them.
 _ROWS_PER_PART = 1_000
 
 
-def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, span: KeySpan) -> DataFrame:
-    """The stored rows whose key occurs in `batch`.
+def keys_of(batch: DataFrame, on: Sequence[str], size: int) -> DataFrame:
+    """The keys of a batch of `size` rows, for a semi or anti join: broadcast if they are few."""
+    keys = batch.select(*map(column, on))
+    return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else splittable(keys.distinct())
 
-    The range of the batch's text or integer keys is pushed to the scan. Where ids grow with time,
-    that skips the old part of a large table unread.
-    """
-    if isinstance(span.lowest, (str, int)):
-        stored = stored.where(column(key).between(span.lowest, span.highest))
-    return stored.join(batch.select(column(key)).distinct(), key, "left_semi")
+
+def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, size: int) -> DataFrame:
+    """The stored rows whose key occurs in a batch of `size` rows."""
+    found = stored.join(keys_of(batch, [key], size), key, "left_semi")
+    return found.select(*map(column, stored.columns))
 
 
 def enrich(

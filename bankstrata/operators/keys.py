@@ -1,7 +1,7 @@
 """Measuring a table's keys, so that a job can choose a plan that suits them."""
 
 from collections.abc import Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +12,10 @@ from bankstrata.functions.columns import column, quoted
 HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
+# The layout of every table that is partitioned by `key_range`. A stored table depends on both.
+KEYS_PER_RANGE = 100_000
+KEY_RANGES = 4_096
+
 _MIN_BUCKETS = 32
 
 
@@ -20,8 +24,7 @@ class KeySpan(NamedTuple):
 
     rows: int
     null_keys: int
-    lowest: Any
-    highest: Any
+    ranges: list[str]
     is_even: bool
 
 
@@ -30,17 +33,25 @@ def is_even(rows: DataFrame, key: str) -> bool:
     return _is_fair(rows, [count for (count,) in _per_bucket(rows, key, F.count("*"))])
 
 
+def key_range(key: str) -> Column:
+    """The partition of a key: ids that end in nearby numbers share one, so new ids touch few.
+
+    Ranges wrap around, which bounds their number. Ids that end in no digit are all in the first.
+    """
+    number = F.regexp_extract(F.right(column(key).cast("string"), F.lit(15)), "[0-9]*+\\z", 0)
+    block = F.floor(F.concat(F.lit("0"), number).cast("long") / KEYS_PER_RANGE)
+    return F.coalesce(block % KEY_RANGES, F.lit(0)).cast("string")
+
+
 def key_span(rows: DataFrame, key: str) -> KeySpan:
-    """Count a batch's rows and null keys, find the range of its keys and whether it `is_even`."""
-    value = column(key)
-    buckets = _per_bucket(rows, key, F.count("*"), F.count(value), F.min(value), F.max(value))
-    counts = [count for count, *_ in buckets]
-    bounds = [bound for _, filled, *ends in buckets if filled for bound in ends]
+    """Count a batch's rows and null keys, find its key ranges and whether it `is_even`."""
+    measures = F.count("*"), F.count(column(key)), F.collect_set(key_range(key))
+    buckets = _per_bucket(rows, key, *measures)
+    counts = [count for count, _, _ in buckets]
     return KeySpan(
         rows=sum(counts),
-        null_keys=sum(count - filled for count, filled, *_ in buckets),
-        lowest=min(bounds, default=None),
-        highest=max(bounds, default=None),
+        null_keys=sum(count - filled for count, filled, _ in buckets),
+        ranges=sorted({name for _, _, ranges in buckets for name in ranges}),
         is_even=_is_fair(rows, counts),
     )
 

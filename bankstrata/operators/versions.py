@@ -1,16 +1,18 @@
-"""An append-only history of rows, kept by comparing row hashes.
+"""A history of rows, kept by comparing row hashes.
 
-A version is a source row with its hash, its time, its source's name and a position that orders
-versions of the same time. Nothing is updated in place: which version is current follows from
-that order when the history is read, so no failure can leave a key with two current rows or none.
+Every delivery of a key is recorded with its hash, its time, its source's name and a position that
+orders deliveries of the same time. One that differs from the delivery before it is a version, and
+keeps its values. Any other leaves just a receipt, which is what tells a replay from a late extract,
+and what shows that a value came back after a change that is reported late.
 
-Each write marks the last version that it holds of every key. Only those can be current, so rows
-from `one_write`, such as a first load or one day's changes, are resolved without a shuffle.
+Which version is current follows from the order when the history is read, so no failure can leave a
+key with two current rows or none.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
@@ -20,21 +22,27 @@ from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.timeline import Timeline
-from bankstrata.tables import BOOLEAN, EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
+from bankstrata.tables import EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
 INGESTED_AT = "_ingested_at"
 SOURCE_NAME = "_source_query"
 POSITION = "_position"
-LAST_IN_WRITE = "_last_in_write"
+KIND = "_kind"
 IS_CURRENT = "_is_current"
 
 VERSION_ORDER = (INGESTED_AT, POSITION)
 VERSION_FIELDS = schema_of(
-    _row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE, _last_in_write=BOOLEAN
+    _row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE, _kind=TEXT
 )
-# Stored to work out the current flag, but not shown to readers.
-HIDDEN_FIELDS = (POSITION, LAST_IN_WRITE)
+# Stored to work out the versions and the current flag, but not shown to readers.
+HIDDEN_FIELDS = (POSITION, KIND)
+
+# The kinds of stored deliveries. An expired one was a version until retention took its values.
+VERSION, RECEIPT, EXPIRED = "version", "receipt", "expired"
+# What else `classify` can find: a receipt that must become a version, a version that must become a
+# receipt, and an arrival that contradicts the stored delivery of the same moment.
+REVIVED, WITHDRAWN, CONFLICT = "revived", "withdrawn", "conflict"
 
 # An arrival may say in this optional column that its key was deleted.
 IS_DELETION = "_is_deletion"
@@ -60,16 +68,20 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
     return rows if ROW_HASH in rows.columns else rows.withColumn(ROW_HASH, row_hash(rows.schema))
 
 
-def last_versions(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
-    """Each key's last version, even if that is a deletion."""
-    candidates = history.where(LAST_IN_WRITE)
-    return candidates if one_write else latest_per_key(candidates, [key], VERSION_ORDER)
+def of_kind(deliveries: DataFrame, *kinds: str) -> DataFrame:
+    """The deliveries of these kinds."""
+    return deliveries.where(F.col(KIND).isin(*kinds))
+
 
+def last_versions(history: DataFrame, key: str) -> DataFrame:
+    """Each key's last version, which is current unless it is a deletion."""
+    latest = latest_per_key(history, [key], VERSION_ORDER).drop(*HIDDEN_FIELDS)
+    return latest.withColumn(IS_CURRENT, ~_is_deletion())
 
-def current_rows(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
+
+def current_rows(history: DataFrame, key: str) -> DataFrame:
     """The current version of every key that has not been deleted."""
-    live = last_versions(history, key, one_write).where(F.col(ROW_HASH) != DELETED)
-    return live.drop(*HIDDEN_FIELDS).withColumn(IS_CURRENT, F.lit(True))
+    return last_versions(history, key).where(IS_CURRENT)
 
 
 def current_hashes(history: DataFrame, key: str) -> DataFrame:
@@ -77,22 +89,30 @@ def current_hashes(history: DataFrame, key: str) -> DataFrame:
     return current_rows(history, key).select(column(key), ROW_HASH)
 
 
-def version_timeline(rows: DataFrame, key: str, even: bool | None = None) -> Timeline:
-    """The timeline of versions, or of arrivals that are to become versions."""
-    return Timeline(rows, key, VERSION_ORDER, even)
+def version_timeline(history: DataFrame, key: str, even: bool | None = None) -> Timeline:
+    """The timeline of versions."""
+    return Timeline(history, key, VERSION_ORDER, even)
 
 
-def mark_current(history: DataFrame, key: str, one_write: bool = False) -> DataFrame:
+def mark_current(history: DataFrame, key: str, even: bool | None = None) -> DataFrame:
     """All versions, flagged as current or retired."""
-    if one_write:
-        return _flagged(history)
-    return _flagged(_as_one_write(history, version_timeline(history, key)))
+    return _flagged(history, version_timeline(history, key, even))
 
 
-def is_current_sql(key: str) -> str:
-    """The flag of `mark_current` in SQL, for the catalog's views."""
-    window = f"PARTITION BY {quoted(key)} ORDER BY {', '.join(VERSION_ORDER)}"
-    return f"lead({INGESTED_AT}) OVER ({window}) IS NULL AND {ROW_HASH} != '{DELETED}'"
+def mark_current_sql(deliveries: str, key: str, columns: Sequence[str]) -> str:
+    """`mark_current` as a view of a table of deliveries.
+
+    The last moments are found on the map side and joined by key and moment, which is unique, so no
+    task has to hold all versions of a key.
+    """
+    shown = ", ".join(f"v.{quoted(name)}" for name in columns if name not in HIDDEN_FIELDS)
+    moment, name = f"struct({', '.join(VERSION_ORDER)})", quoted(key)
+    return f"""
+        WITH v AS (SELECT * FROM {deliveries} WHERE {KIND} = '{VERSION}'),
+             latest AS (SELECT {name}, max({moment}) AS _moment FROM v GROUP BY {name})
+        SELECT {shown}, _moment IS NOT NULL AND {ROW_HASH} != '{DELETED}' AS {IS_CURRENT}
+        FROM v LEFT JOIN latest ON v.{name} = latest.{name} AND {moment} = _moment
+    """
 
 
 def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFrame:
@@ -103,43 +123,67 @@ def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFram
     return changed.select(*map(quoted, rows.columns))
 
 
-def new_versions(
-    arrivals: DataFrame, history: DataFrame | None, key: str, even: bool | None = None
+def classify(
+    arrivals: DataFrame, stored: DataFrame | None, key: str, even: bool | None = None
 ) -> DataFrame:
-    """The stamped arrivals that differ from the version before them, stored or not, as versions.
+    """What stamped arrivals, of any age, change among the `stored` deliveries; see `_kind`.
 
-    Arrivals no later than their key's last stored version have been seen already, so offering a
-    batch again yields nothing. Of several for one key at one moment, the highest values count.
+    Both are sorted into one timeline, and each entry is compared with the one before it. Arrivals
+    that are stored already yield nothing. Of several for one key and moment, the highest values
+    count. Stored deliveries take part, and are returned, without their values.
     """
     values = [quoted(n) for n in arrivals.columns if n not in (*VERSION_FIELDS.names, IS_DELETION)]
-    timeline = version_timeline(arrivals, key, even)
-    fresh = timeline.without_copies(arrivals, prefer=values)
-    stored_hash = F.lit(None)
-    if history is not None:
-        order = F.struct(*VERSION_ORDER)
-        stored = last_versions(history, key).select(
-            column(key), order.alias("_stored_order"), F.col(ROW_HASH).alias("_stored_hash")
-        )
-        stored_hash = F.col("_stored_hash")
-        fresh = timeline.with_state(fresh, stored).where(
-            stored_hash.isNull() | (order > F.col("_stored_order"))
-        )
-    # Hashed only now: hashes would double the size of the shuffle, and seen rows need none.
+    entries = arrivals.withColumns({name: F.lit(None).cast("string") for name in (ROW_HASH, KIND)})
+    if stored is not None:
+        marks = stored.select(column(key), *VERSION_FIELDS.names)
+        entries = entries.unionByName(marks, allowMissingColumns=True)
+    entries = entries.withColumn("_arrives", F.col(KIND).isNull())
+    timeline = Timeline(entries, key, (*VERSION_ORDER, "_arrives"), even)
+    # Arrivals are hashed after the shuffle, whose size their hashes would double.
     digest = row_hash(arrivals.schema)
     if IS_DELETION in arrivals.columns:
         digest = F.when(F.col(IS_DELETION), DELETED).otherwise(digest)
-    hashed = fresh.withColumn(ROW_HASH, digest)
-    previous = F.coalesce("_previous_hash", stored_hash, F.lit(DELETED))
-    compared = timeline.with_previous(hashed, "_previous_hash", F.col(ROW_HASH))
-    changes = compared.where(F.col(ROW_HASH) != previous)
-    return _as_one_write(changes, timeline).select(*values, *VERSION_FIELDS.names)
+    hashed = timeline.without_copies(entries, values).withColumn(
+        ROW_HASH, F.coalesce(ROW_HASH, digest)
+    )
+    moment = F.struct(*VERSION_ORDER)
+    compared = timeline.with_previous(hashed, "_before", F.struct(ROW_HASH, moment.alias("moment")))
+    differs = F.col(ROW_HASH) != F.coalesce(f"_before.{ROW_HASH}", F.lit(DELETED))
+    kind = (
+        F.when(moment == F.col("_before.moment"), F.when(differs, CONFLICT))
+        .when(F.col("_arrives"), F.when(differs, VERSION).otherwise(RECEIPT))
+        .when((F.col(KIND) == RECEIPT) & differs, REVIVED)
+        .when((F.col(KIND) == VERSION) & ~differs, WITHDRAWN)
+    )
+    found = compared.withColumn(KIND, kind).dropna(subset=KIND)
+    return only_versions_with_values(found.select(*values, *VERSION_FIELDS.names), key)
+
+
+def amended(stored: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """The stored deliveries after the revivals and withdrawals that `classify` found."""
+    moment = [key, *VERSION_ORDER]
+    values = of_kind(stored, VERSION).drop(*VERSION_ORDER)
+    wanted = of_kind(findings, REVIVED).select(column(key), ROW_HASH, *VERSION_ORDER)
+    offered = values.join(wanted, [key, ROW_HASH], "left_semi").dropDuplicates([key, ROW_HASH])
+    revived = wanted.join(offered, [key, ROW_HASH], "left").withColumn(
+        KIND, F.coalesce(KIND, F.lit(EXPIRED))
+    )
+    withdrawn = of_kind(findings, WITHDRAWN).withColumn(KIND, F.lit(RECEIPT))
+    untouched = stored.join(of_kind(findings, REVIVED, WITHDRAWN), moment, "left_anti")
+    return withdrawn.unionByName(revived).unionByName(untouched)
+
+
+def only_versions_with_values(deliveries: DataFrame, key: str) -> DataFrame:
+    """Set the source values of all other kinds to null, which takes no room."""
+    names = set(deliveries.columns) - {key, *VERSION_FIELDS.names}
+    return deliveries.withColumns({n: F.when(F.col(KIND) == VERSION, column(n)) for n in names})
 
 
-def retained_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFrame:
-    """The versions needed to rebuild the state at any time from `keep_from` on."""
-    followed = _as_one_write(history, version_timeline(history, key))
-    until = F.col("_until")
-    return followed.where(until.isNull() | (until >= time_literal(keep_from))).drop("_until")
+def expire_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFrame:
+    """Expire the versions that are not needed to rebuild the state from `keep_from` on."""
+    followed = version_timeline(history, key).with_next(history, "_until", F.col(INGESTED_AT))
+    kind = F.when(F.col("_until") < time_literal(keep_from), EXPIRED).otherwise(VERSION)
+    return only_versions_with_values(followed.withColumn(KIND, kind).drop("_until"), key)
 
 
 def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
@@ -157,12 +201,9 @@ def as_operations(history: DataFrame, key: str) -> DataFrame:
     """`mark_current`, plus the `operation` that each version was: insert, update or delete."""
     timeline = version_timeline(history, key)
     was_absent = F.coalesce("_previous_hash", F.lit(DELETED)) == DELETED
-    operation = (
-        F.when(F.col(ROW_HASH) == DELETED, "delete").when(was_absent, "insert").otherwise("update")
-    )
+    operation = F.when(_is_deletion(), "delete").when(was_absent, "insert").otherwise("update")
     compared = timeline.with_previous(history, "_previous_hash", F.col(ROW_HASH))
-    typed = compared.withColumn("operation", operation).drop("_previous_hash")
-    return _flagged(_as_one_write(typed, timeline))
+    return _flagged(compared.withColumn("operation", operation).drop("_previous_hash"), timeline)
 
 
 def require_key(rows: DataFrame, key: str) -> None:
@@ -171,12 +212,11 @@ def require_key(rows: DataFrame, key: str) -> None:
         raise KeyError(f"The key {key!r} is not among the columns {rows.columns}")
 
 
-def _as_one_write(history: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add `_until`, when each version was superseded, and mark the versions that never were."""
-    followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))
-    return followed.withColumn(LAST_IN_WRITE, F.col("_until").isNull())
+def _is_deletion() -> Column:
+    return F.col(ROW_HASH) == DELETED
 
 
-def _flagged(one_write: DataFrame) -> DataFrame:
-    is_current = F.col(LAST_IN_WRITE) & (F.col(ROW_HASH) != DELETED)
-    return one_write.withColumn(IS_CURRENT, is_current).drop("_until", *HIDDEN_FIELDS)
+def _flagged(history: DataFrame, timeline: Timeline) -> DataFrame:
+    followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))
+    is_current = F.col("_until").isNull() & ~_is_deletion()
+    return followed.withColumn(IS_CURRENT, is_current).drop("_until", *HIDDEN_FIELDS)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +9,12 @@ from pyspark.sql import functions as F
 from bankstrata.features.risk import risk_features
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.timeline import known_on
-from bankstrata.scratch import materialise
-from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import Source
-from bankstrata.sources.store import Store
+from bankstrata.sources.store import GOLD, Store
 from bankstrata.tables import Book, TableSpec
 
-# A layer with one table per scoring date.
-FEATURE_HISTORY = "feature_history"
+# A table with one partition per scoring date.
+FEATURE_HISTORY = "risk_feature_history"
 
 
 def features_as_known(source: Source, scoring_dates: Sequence[date]) -> DataFrame:
@@ -33,18 +30,16 @@ def features_as_known(source: Source, scoring_dates: Sequence[date]) -> DataFram
 def backfill(source: Source, store: Store, scoring_dates: Sequence[date]) -> dict[date, int]:
     """Store the features of the given dates, leaving all others; return the rows per date."""
     days = sorted(set(scoring_dates))
-    features = materialise(features_as_known(source, days).sortWithinPartitions("scoring_date"))
-
-    def write(day: date) -> int:
-        rows = features.where(F.col("scoring_date") == day.isoformat())
-        return store.table(FEATURE_HISTORY, day.isoformat()).replace(rows)
-
-    return dict(zip(days, in_parallel(store.spark, write, days)))
+    labels, day_of = [day.isoformat() for day in days], F.col("scoring_date")
+    table = store.table(GOLD, FEATURE_HISTORY)
+    table.replace(features_as_known(source, days), day_of, labels)
+    written = dict(table.read(parts=labels).groupBy(day_of).count().collect())
+    return {day: written.get(day.isoformat(), 0) for day in days}
 
 
 def feature_history(store: Store) -> DataFrame:
     """The features of every scoring date that was backfilled."""
-    names = store.table_names(FEATURE_HISTORY)
-    if not names:
+    table = store.table(GOLD, FEATURE_HISTORY)
+    if not table.exists():
         raise LookupError("No scoring date has been backfilled in this store")
-    return reduce(DataFrame.unionByName, (store.table(FEATURE_HISTORY, n).read() for n in names))
+    return table.read()

@@ -1,4 +1,8 @@
-"""Bronze: every version of every source row, stored once and never changed."""
+"""Bronze: every version of every source row, whatever the order in which extracts arrive.
+
+The catalog shows a history as the view `bronze.<table>`. Behind it lies `<table>_deliveries`, which
+is partitioned by key range and only ever appended to, unless a late extract changes its past.
+"""
 
 import logging
 from datetime import datetime
@@ -9,18 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bankstrata.operators import versions
-from bankstrata.operators.joins import rows_for_keys
-from bankstrata.operators.keys import key_span
-from bankstrata.sources.store import BRONZE, Store
-from bankstrata.tables import EXTRACTED_AT, TableSpec, require_schema
+from bankstrata.operators.keys import key_range
+from bankstrata.operators.versions import CONFLICT, RECEIPT, REVIVED, VERSION, WITHDRAWN, of_kind
+from bankstrata.scratch import materialise_observed, observed
+from bankstrata.session import small_frame
+from bankstrata.sources.keyed import Touched
+from bankstrata.sources.store import BRONZE, STATE, Store, Table
+from bankstrata.tables import EXTRACTED_AT, TIME, TableSpec, require_schema, schema_of
 
 log = logging.getLogger(__name__)
 
+# The history is cut down to the keys of a batch of up to this many rows before the two are sorted.
+_SMALL_BATCH = 50_000
+
+
+class ConflictingDelivery(ValueError):
+    """Rows cannot be placed in the stored history, so none of their batch was written."""
+
 
 class IngestReport(NamedTuple):
     table: str
     source_rows: int
-    inserted_rows: int
+    inserted_rows: int = 0
+    withdrawn_rows: int = 0
 
 
 class RetentionReport(NamedTuple):
@@ -32,65 +47,84 @@ class RetentionReport(NamedTuple):
 def ingest(
     store: Store, spec: TableSpec, rows: DataFrame, taken_at: datetime | None = None
 ) -> IngestReport:
-    """Append the new and changed rows to the table's history, in a single write.
+    """Add the new and changed rows to the table's history, in a single write.
 
-    `rows` are any number of consecutive extracts, or else a snapshot that was `taken_at` one time.
-    Keys that are absent stay current, so a snapshot may also hold just the changed rows. A missing
-    key column, a null key or columns other than the stored ones raise before anything is written.
+    `rows` are any extracts, late or repeated ones too, or else a snapshot that was `taken_at` one
+    time. Keys that are absent stay current, so a snapshot may also hold just the changed rows.
+    Snapshots leave no receipts, so one that is older than an ingested one is refused. That, a
+    missing key column, a null key, other columns than the stored ones, or other values for a
+    stored key and moment raise before anything is written.
     """
     versions.require_key(rows, spec.key)
     arrivals = versions.stamp_arrivals(rows, spec.name, taken_at)
-    return append_arrivals(store, spec, arrivals, most_keys=taken_at is not None)
+    if taken_at is None:
+        return add_arrivals(store, spec, arrivals)
+    snapshots, schema = store.table(STATE, f"{spec.name}_snapshots"), schema_of(taken_at=TIME)
+    times = [time for (time,) in snapshots.read(schema).collect()]
+    if taken_at not in times and taken_at < max(times, default=taken_at):
+        raise ConflictingDelivery(f"{spec.name}: a later snapshot than {taken_at} is stored")
+    report = add_arrivals(store, spec, arrivals, receipts=False)
+    if taken_at not in times:
+        snapshots.append(small_frame(store.spark, [(taken_at,)], schema))
+    return report
 
 
-def append_arrivals(
-    store: Store, spec: TableSpec, arrivals: DataFrame, *, most_keys: bool = False
+def add_arrivals(
+    store: Store, spec: TableSpec, arrivals: DataFrame, *, receipts: bool = True
 ) -> IngestReport:
-    """Append those of the stamped arrivals that change something.
-
-    The history is first cut down to the keys that arrive, unless these are `most_keys` anyway.
-    """
-    table = store.table(BRONZE, spec.name)
-    known = table.read() if table.exists() else None
-    if known is not None:
-        expected = known.drop(versions.ROW_HASH, versions.LAST_IN_WRITE).schema
-        require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
-    span = key_span(arrivals, spec.key)
-    if span.null_keys:
-        raise ValueError(f"{spec.name}: {span.null_keys} rows have a null {spec.key}")
-    inserted = 0
-    if span.rows:
-        if known is not None and not most_keys:
-            known = rows_for_keys(known, arrivals, spec.key, span)
-        changes = versions.new_versions(arrivals, known, spec.key, span.is_even)
-        inserted = table.append(changes)
-    report = IngestReport(spec.name, span.rows, inserted)
+    """Record stamped arrivals. Only the key ranges that they fall in are read."""
+    table, stored = deliveries(store, spec), None
+    with store.exclusively(spec.name):
+        touched = Touched(arrivals, spec.key)
+        span = touched.span
+        if span.null_keys:
+            raise ValueError(f"{spec.name}: {span.null_keys} rows have a null {spec.key}")
+        if table.exists():
+            read = touched.rows_in if span.rows <= _SMALL_BATCH else touched.ranges_in
+            stored = read(table, arrivals)
+            expected = stored.drop(versions.ROW_HASH, versions.KIND).schema
+            require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
+        report = IngestReport(spec.name, span.rows)
+        if touched:
+            findings = versions.classify(arrivals, stored, spec.key, span.is_even)
+            if not receipts:
+                findings = findings.where(F.col(versions.KIND) != RECEIPT)
+            report = IngestReport(*report[:2], *_record(table, spec, findings, span.ranges))
+            register(store, spec)
     log.info("%s", report)
     return report
 
 
-def stored_versions(store: Store, spec: TableSpec) -> DataFrame:
-    """The history as it lies in the store; empty if nothing was ingested yet."""
-    return store.table(BRONZE, spec.name).read(_stored_schema(spec))
+def deliveries(store: Store, spec: TableSpec) -> Table:
+    """The table of versions and receipts."""
+    return store.table(BRONZE, f"{spec.name}_deliveries")
 
 
-def last_ingested_at(store: Store, spec: TableSpec) -> datetime | None:
-    """The time of the latest version in the table's last write, which alone is read."""
-    table = store.table(BRONZE, spec.name)
-    latest = table.live_writes()[-1:]
-    return table.scan(latest).agg(F.max(versions.INGESTED_AT)).first()[0] if latest else None
+def stored_versions(store: Store, spec: TableSpec, keys: Touched | None = None) -> DataFrame:
+    """The versions of all keys, or of the given ones; none if nothing was ingested yet."""
+    table = deliveries(store, spec)
+    everything = table.read(_stored_schema(spec))
+    return of_kind(everything if keys is None else keys.rows_in(table, everything), VERSION)
 
 
 def history(store: Store, spec: TableSpec) -> DataFrame:
     """All versions with their lineage and the `_is_current` flag."""
-    stored, one_write = _stored(store, spec)
-    return versions.mark_current(stored, spec.key, one_write)
+    return versions.mark_current(stored_versions(store, spec), spec.key)
 
 
-def current(store: Store, spec: TableSpec) -> DataFrame:
+def current(store: Store, spec: TableSpec, keys: Touched | None = None) -> DataFrame:
     """The current versions only, which is cheaper than filtering `history`."""
-    stored, one_write = _stored(store, spec)
-    return versions.current_rows(stored, spec.key, one_write)
+    return versions.current_rows(stored_versions(store, spec, keys), spec.key)
+
+
+def register(store: Store, spec: TableSpec, anew: bool = False) -> None:
+    """Put the view of a stored history in the catalog."""
+    table, view = deliveries(store, spec), store.identifier(BRONZE, spec.name)
+    if table.exists() and (anew or not store.spark.catalog.tableExists(view)):
+        table.register()
+        behind = store.identifier(BRONZE, f"{spec.name}_deliveries")
+        statement = versions.mark_current_sql(behind, spec.key, table.read().columns)
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement}")
 
 
 def migrate(store: Store, spec: TableSpec) -> None:
@@ -98,7 +132,9 @@ def migrate(store: Store, spec: TableSpec) -> None:
 
     Row hashes ignore nulls, so no version is rewritten and none appears to have changed.
     """
-    store.table(BRONZE, spec.name).widen(_stored_schema(spec))
+    with store.exclusively(spec.name):
+        deliveries(store, spec).widen(_stored_schema(spec))
+        register(store, spec, anew=True)
 
 
 def take_over(store: Store, spec: TableSpec, other_history: DataFrame) -> IngestReport:
@@ -110,21 +146,46 @@ def take_over(store: Store, spec: TableSpec, other_history: DataFrame) -> Ingest
 def apply_retention(store: Store, spec: TableSpec, keep_from: datetime) -> RetentionReport:
     """Compact the history, dropping versions that were superseded before `keep_from`.
 
-    The full history stays in force until the compacted one is complete.
+    Their hashes stay, so that reading old extracts again does not bring them back. The full history
+    is in force until the compacted one is complete.
     """
-    before = stored_versions(store, spec)
-    kept = store.table(BRONZE, spec.name).replace(
-        versions.retained_versions(before, spec.key, keep_from)
-    )
-    report = RetentionReport(spec.name, before.count() - kept, kept)
+    table, kind = deliveries(store, spec), F.col(versions.KIND)
+    with store.exclusively(spec.name):
+        before = stored_versions(store, spec)
+        count = before.count()
+        others = table.read(before.schema).where(kind != VERSION)
+        compacted = versions.expire_versions(before, spec.key, keep_from).unionByName(others)
+        table.replace(compacted, key_range(spec.key))
+        kept = stored_versions(store, spec).count()
+    report = RetentionReport(spec.name, count - kept, kept)
     log.info("%s", report)
     return report
 
 
-def _stored(store: Store, spec: TableSpec) -> tuple[DataFrame, bool]:
-    table = store.table(BRONZE, spec.name)
-    writes = table.live_writes()
-    return table.scan(writes, _stored_schema(spec)), len(writes) <= 1
+def _record(
+    table: Table, spec: TableSpec, findings: DataFrame, ranges: list[str]
+) -> tuple[int, int]:
+    """Write what `classify` found; return the versions added and withdrawn."""
+    kind, place = F.col(versions.KIND), key_range(spec.key)
+    counts = {name: F.count_if(kind == name) for name in (VERSION, RECEIPT, WITHDRAWN, CONFLICT)}
+    if not table.exists():
+        findings, seen = observed(findings, **counts)
+        table.append(findings, place, ranges)
+        return seen.get[VERSION], 0
+    amends = F.collect_set(F.when(kind.isin(REVIVED, WITHDRAWN), place))
+    findings, found = materialise_observed(findings, **counts, amends=amends)
+    if found[CONFLICT]:
+        raise ConflictingDelivery(
+            f"{spec.name}: {found[CONFLICT]} rows differ from those stored for their key and time"
+        )
+    fresh, revived = of_kind(findings, VERSION, RECEIPT), 0
+    if rewritten := list(found["amends"]):
+        past = versions.amended(table.read(parts=rewritten), findings, spec.key)
+        table.replace(past.unionByName(fresh.where(place.isin(rewritten))), place, rewritten)
+        fresh, revived = fresh.where(~place.isin(rewritten)), of_kind(findings, REVIVED).count()
+    if found[VERSION] or found[RECEIPT]:
+        table.append(fresh, place, ranges)
+    return found[VERSION] + revived, found[WITHDRAWN]
 
 
 def _stored_schema(spec: TableSpec) -> StructType:

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 
 from bankstrata.features.monthly import analytics_monthly
 from bankstrata.features.risk import risk_features
+from bankstrata.operators.keys import key_range
 from bankstrata.plans import silver
 from bankstrata.quality import checks
 from bankstrata.session import in_parallel
-from bankstrata.sources.store import GOLD, SILVER, Store
-from bankstrata.tables import BANK_TABLES
+from bankstrata.sources.store import GOLD, Store
 
 log = logging.getLogger(__name__)
 
 RISK_TABLE = "risk_features"
 MONTHLY_TABLE = "analytics_monthly"
 GOLD_TABLES = (RISK_TABLE, MONTHLY_TABLE)
+# Held by every run that writes several layers, so that no two of them overlap.
+LAYERS_LEASE = "layers"
 
 
 def rebuild(store: Store, name: str, scoring_date: date) -> int:
     """Replace one Gold table from the stored Silver tables and return the rows written."""
-    tag, book = _inputs_tag(store, scoring_date), silver.read_book(store)
-    builders = {
-        RISK_TABLE: lambda: risk_features(book, F.lit(scoring_date)),
-        MONTHLY_TABLE: lambda: analytics_monthly(book),
-    }
-    written = store.table(GOLD, name).replace(builders[name](), tag)
+    table, book = store.table(GOLD, name), silver.read_book(store)
+    if name == RISK_TABLE:
+        written = table.replace(risk_features(book, F.lit(scoring_date)), key_range("customer_id"))
+    else:
+        written = table.replace(analytics_monthly(book))
     log.info("Wrote %d rows to %s.%s", written, GOLD, name)
     return written
 
@@ -38,10 +39,18 @@ def rebuild_all(store: Store, scoring_date: date) -> list[int]:
     return in_parallel(store.spark, lambda name: rebuild(store, name, scoring_date), GOLD_TABLES)
 
 
-def is_up_to_date(store: Store, scoring_date: date) -> bool:
-    """Whether both Gold tables were built for this date from the Silver tables as they are now."""
-    tag = _inputs_tag(store, scoring_date)
-    return all(store.table(GOLD, name).present_tag() == tag for name in GOLD_TABLES)
+def scored_on(store: Store) -> date | None:
+    """The scoring date of the stored features, if there are any."""
+    table = store.table(GOLD, RISK_TABLE)
+    any_row = table.exists() and table.read().select("scoring_date").first()
+    return date.fromisoformat(any_row.scoring_date) if any_row else None
+
+
+def rescore(store: Store, scoring_date: date) -> None:
+    """Rebuild Gold if a table is missing, or if the features are of another date."""
+    missing = not all(store.table(GOLD, name).exists() for name in GOLD_TABLES)
+    if missing or scored_on(store) not in (None, scoring_date):
+        rebuild_all(store, scoring_date)
 
 
 def check_required(store: Store, now: datetime | None = None) -> DataFrame:
@@ -69,9 +78,3 @@ def check_ranges(store: Store, scoring_date: date, now: datetime | None = None)
         ],
     }
     return checks.run_suite(store, GOLD, suite, now)
-
-
-def _inputs_tag(store: Store, scoring_date: date) -> str:
-    tables = (store.table(SILVER, spec.name) for spec in BANK_TABLES)
-    numbers = (max((write.number for write in table.live_writes()), default=0) for table in tables)
-    return ".".join(map(str, (scoring_date, *numbers)))

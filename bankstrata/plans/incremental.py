@@ -1,76 +1,116 @@
-"""Updating the risk features for just the customers whom a new extract touches."""
+"""Updating Gold for just the customers and months that changed rows touch.
+
+Gold is worked out from Silver as it is about to be, and Silver is written last. A run that stops in
+between thus finds the same work again.
+"""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.features.monthly import active_accounts, analytics_monthly
 from bankstrata.features.risk import RISK_FEATURES, risk_features
-from bankstrata.operators.joins import enrich
-from bankstrata.plans import silver
-from bankstrata.plans.gold import RISK_TABLE
-from bankstrata.scratch import materialise_counted
+from bankstrata.functions.dates import month_label, month_of
+from bankstrata.operators.joins import MAX_BROADCAST_KEYS, enrich, rows_for_keys
+from bankstrata.plans import gold, silver
+from bankstrata.scratch import materialise, materialise_counted
 from bankstrata.session import in_parallel
-from bankstrata.sources.store import GOLD, Store, empty_frame
+from bankstrata.sources.keyed import Touched
+from bankstrata.sources.store import GOLD, Store
 from bankstrata.tables import BANK_TABLES, Book, TableSpec
 
 FEATURE_CHANGES = "risk_feature_changes"
 
 # Doubles count as equal if they differ by no more than this share of the larger one.
 _TOLERANCE = 1e-9
-_MAX_BROADCAST_IDS = 1_000_000
 
 
 def update_risk_features(
     store: Store, extracts: Mapping[str, DataFrame], scoring_date: date, delivery: str
 ) -> DataFrame:
-    """Apply one delivery of all four tables to Silver and the features; return what changed.
+    """Merge one delivery of all four tables into Silver and the features; return what changed.
 
-    The changes are first published to `gold.risk_feature_changes` under the name `delivery`, then
-    applied to the features, and Silver is merged last. A run that stops in between thus finds the
-    same work again, and publishes nothing twice. The stored features must be of `scoring_date`:
-    a new date moves every customer's recency and needs a rebuild.
+    The changes are published, once, as the partition `delivery` of `gold.risk_feature_changes`.
+    The stored features must be of `scoring_date`: a new date moves every customer's recency and
+    needs a rebuild.
     """
+    if gold.scored_on(store) not in (None, scoring_date):
+        raise ValueError(f"The stored features are of {gold.scored_on(store)}, not {scoring_date}")
 
-    def pending(spec: TableSpec) -> tuple[DataFrame, int]:
-        return materialise_counted(silver.pending_changes(store, spec, extracts[spec.name]))
+    def pending(spec: TableSpec) -> silver.Delta:
+        return silver.pending_merge(store, spec, extracts[spec.name])
 
-    deltas, sizes = zip(*in_parallel(store.spark, pending, BANK_TABLES))
-    applied = _apply(store, _feature_changes(store, Book(*deltas), scoring_date), delivery)
-    merges = [(spec, delta) for spec, delta, size in zip(BANK_TABLES, deltas, sizes) if size]
-    in_parallel(store.spark, lambda merge: silver.apply_changes(store, *merge), merges)
-    return applied
+    with store.exclusively(gold.LAYERS_LEASE):
+        deltas = in_parallel(store.spark, pending, BANK_TABLES)
+        changes = _feature_changes(store, *_books(deltas), scoring_date, _TOLERANCE)
+        feed = store.table(GOLD, FEATURE_CHANGES)
+        if delivery in feed.parts() and not changes.subtract(feed.read(parts=[delivery])).isEmpty():
+            raise ValueError(f"The delivery {delivery!r} was already applied, with other rows")
+        feed.append_once(changes, delivery)
+        _upsert_features(store, changes)
+        in_parallel(store.spark, silver.Delta.apply, deltas)
+    return changes
 
 
-def touched_customers(before: Book, deltas: Book) -> DataFrame:
-    """The customers to whom a changed row belongs, or belonged before it changed.
+def follow_history(store: Store, keys: Mapping[str, DataFrame], scoring_date: date) -> None:
+    """Carry the current Bronze versions of these keys, by table, through Silver and Gold.
 
-    A transaction or summary is traced through the accounts as they were; if its account changed
-    as well, the account's own change already names both holders.
+    Keys that were deleted leave Silver. Layers that were never built, or were built for another
+    scoring date, are built whole.
     """
-    accounts, transactions, flags, summaries = (
-        stored.join(delta, spec.key, "left_semi").unionByName(delta.drop(silver.CHANGE))
-        for spec, stored, delta in zip(BANK_TABLES, before, deltas)
+    spark = store.spark
+    if gold.scored_on(store) != scoring_date or not store.table(GOLD, gold.MONTHLY_TABLE).exists():
+        in_parallel(spark, lambda spec: silver.rebuild(store, spec), BANK_TABLES)
+        # The features come last, because their date is what shows that this was completed.
+        for name in (gold.MONTHLY_TABLE, gold.RISK_TABLE):
+            gold.rebuild(store, name, scoring_date)
+        return
+
+    def pending(spec: TableSpec) -> silver.Delta:
+        return silver.pending_versions(store, spec, keys[spec.name])
+
+    deltas = in_parallel(spark, pending, BANK_TABLES)
+    after, changed = _books(deltas)
+    updates = (
+        lambda: _upsert_features(store, _feature_changes(store, after, changed, scoring_date, 0)),
+        lambda: _update_months(store, after, changed),
     )
-    account_ids = transactions.select("account_id").union(summaries.select("account_id")).distinct()
-    holders = before.accounts.join(account_ids, "account_id", "left_semi")
-    owners = (rows.select("customer_id") for rows in (accounts, flags, holders))
+    in_parallel(spark, operator.call, updates)
+    in_parallel(spark, silver.Delta.apply, deltas)
+
+
+def touched_customers(accounts: DataFrame, changed: Book) -> DataFrame:
+    """The customers to whom a `changed` row belongs, in its old or its new form.
+
+    A transaction or summary is traced through the `accounts` as they will be; if its account
+    changed as well, the account's own change already names both holders.
+    """
+    ids = [rows.select("account_id") for rows in (changed.transactions, changed.summaries)]
+    holders = accounts.join(reduce(DataFrame.union, ids).distinct(), "account_id", "left_semi")
+    owners = (rows.select("customer_id") for rows in (changed.accounts, changed.flags, holders))
     return reduce(DataFrame.union, owners).distinct()
 
 
-def diff_features(before: DataFrame, after: DataFrame) -> DataFrame:
+def diff_features(before: DataFrame, after: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
     """One row per customer that differs: `change_type`, and the values after, null if deleted."""
-    old = before.select("customer_id", F.struct(*RISK_FEATURES).alias("_old"))
     kinds = dict(after.dtypes)
-    differs = reduce(operator.or_, (_differs(name, kinds[name]) for name in RISK_FEATURES))
+
+    def differs(name: str) -> Column:
+        new, old = F.col(name), F.col(f"_old.{name}")
+        if kinds[name] != "double" or not tolerance:
+            return new != old
+        return F.abs(new - old) > tolerance * F.greatest(F.abs(new), F.abs(old))
+
     change_type = (
         F.when(F.col("_old").isNull(), "insert")
         .when(F.col("scoring_date").isNull(), "delete")
-        .when(differs, "update")
+        .when(reduce(operator.or_, map(differs, RISK_FEATURES)), "update")
     )
+    old = before.select("customer_id", F.struct(*RISK_FEATURES).alias("_old"))
     return (
         after.join(old, "customer_id", "full")
         .select("customer_id", change_type.alias("change_type"), *RISK_FEATURES, "scoring_date")
@@ -78,26 +118,17 @@ def diff_features(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _apply(store: Store, changes: DataFrame, delivery: str) -> DataFrame:
-    """Publish the changes and upsert them, each at most once; return those applied now."""
-    feed, features = store.table(GOLD, FEATURE_CHANGES), store.table(GOLD, RISK_TABLE)
-    if features.has_write(delivery):
-        if not changes.isEmpty():
-            raise ValueError(f"The delivery {delivery!r} was already applied, with other rows")
-    elif feed.has_write(delivery) or feed.append(changes, delivery):
-        published = feed.read_write(delivery)
-        upserts = published.withColumnRenamed("change_type", "_change")
-        features.upsert(upserts, ["customer_id"], F.col("_change") == "delete", delivery)
-        return published
-    return empty_frame(store.spark, changes.schema)
-
-
-def _feature_changes(store: Store, deltas: Book, scoring_date: date) -> DataFrame:
-    before = silver.read_book(store)
-    after = Book(*map(_merged, BANK_TABLES, before, deltas))
-    customers, customer_count = materialise_counted(touched_customers(before, deltas))
+def _books(deltas: Sequence[silver.Delta]) -> tuple[Book, Book]:
+    """Silver as it is about to be, and the changed rows in their old and new forms."""
+    return Book(*(d.table_after() for d in deltas)), Book(*(d.both_forms() for d in deltas))
+
+
+def _feature_changes(
+    store: Store, after: Book, changed: Book, scoring_date: date, tolerance: float
+) -> DataFrame:
+    customers, customer_count = materialise_counted(touched_customers(after.accounts, changed))
     accounts, account_count = materialise_counted(
-        enrich(after.accounts, customers, ["customer_id"], "inner")
+        enrich(after.accounts, customers, ["customer_id"], "left_semi")
     )
     their_rows = Book(
         accounts,
@@ -106,30 +137,44 @@ def _feature_changes(store: Store, deltas: Book, scoring_date: date) -> DataFram
         _narrowed(after.summaries, accounts, "account_id", account_count),
     )
     fresh = risk_features(their_rows, F.lit(scoring_date))
-    stored = store.table(GOLD, RISK_TABLE).read(fresh.schema)
-    any_row = stored.select("scoring_date").first()
-    if any_row and any_row.scoring_date != scoring_date.isoformat():
-        raise ValueError(f"The stored features are of {any_row.scoring_date}, not {scoring_date}")
-    return diff_features(stored.join(customers, "customer_id", "left_semi"), fresh)
+    stored = store.table(GOLD, gold.RISK_TABLE).read(fresh.schema)
+    before = rows_for_keys(stored, customers, "customer_id", customer_count)
+    return materialise(diff_features(before, fresh, tolerance))
 
 
-def _narrowed(rows: DataFrame, wanted: DataFrame, link: str, count: int) -> DataFrame:
-    """Skip the rows of unwanted ids if the wanted are few enough to broadcast.
+def _upsert_features(store: Store, changes: DataFrame) -> None:
+    staying = changes.where("change_type != 'delete'").drop("change_type")
+    Touched(changes, "customer_id").replace_in(store.table(GOLD, gold.RISK_TABLE), staying)
 
-    Otherwise all rows are kept: summing them on the map side is cheaper than shuffling them.
-    """
-    if count > _MAX_BROADCAST_IDS:
-        return rows
-    return rows.join(F.broadcast(wanted.select(link)), link, "left_semi")
+
+def _update_months(store: Store, after: Book, changed: Book) -> None:
+    """A changed account also touches the months of its summaries, through its limit."""
+    limited = after.summaries.join(changed.accounts, "account_id", "left_semi")
+    mentioned = (rows.select("month_year") for rows in (*_with_months(changed), limited))
+    months, count = materialise_counted(reduce(DataFrame.union, mentioned).distinct())
+    if not count:
+        return
+    their_rows = Book(*(_narrowed(t, months, "month_year", count) for t in _with_months(after)))
+    fresh = analytics_monthly(their_rows._replace(accounts=after.accounts))
+    table = store.table(GOLD, gold.MONTHLY_TABLE)
+    others = table.read().join(months, "month_year", "left_anti")
+    others = others.withColumn("total_active_accounts", active_accounts(after.accounts).scalar())
+    updated = rows_for_keys(fresh, months, "month_year", count).unionByName(others)
+    table.replace(updated.orderBy("month_year"))
 
 
-def _merged(spec: TableSpec, stored: DataFrame, delta: DataFrame) -> DataFrame:
-    upserts = delta.where(F.col(silver.CHANGE) != "deleted").drop(silver.CHANGE)
-    return stored.join(delta, spec.key, "left_anti").unionByName(upserts)
+def _with_months(book: Book) -> Book:
+    def dated(rows: DataFrame, day: str) -> DataFrame:
+        bucketed = rows.withColumn("month_year", month_of(day))
+        return bucketed.withColumn("month_year", month_label("month_year"))
 
+    days = ("open_date", "transaction_date", "flag_date")
+    return Book(*map(dated, book, days), book.summaries)
 
-def _differs(name: str, kind: str) -> Column:
-    new, old = F.col(name), F.col(f"_old.{name}")
-    if kind != "double":
-        return new != old
-    return F.abs(new - old) > _TOLERANCE * F.greatest(F.abs(new), F.abs(old))
+
+def _narrowed(rows: DataFrame, wanted: DataFrame, link: str, count: int) -> DataFrame:
+    """Skip the rows of unwanted ids if the wanted are few enough to broadcast.
+
+    Otherwise all rows are kept: summing them on the map side is cheaper than shuffling them.
+    """
+    return rows if count > MAX_BROADCAST_KEYS else rows_for_keys(rows, wanted, link, count)

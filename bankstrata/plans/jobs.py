@@ -4,24 +4,29 @@ Each builds a new store in the shared checkpoint folder and returns a table of i
 one-off rebuilds and drills. To keep a store from day to day, use the modules beside this one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from functools import reduce
-from uuid import uuid4
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import just_before, time_literal
+from bankstrata.functions.money import nan_to_null, size, total
 from bankstrata.operators import versions
 from bankstrata.operators.timeline import extracted_by, split_by_time
 from bankstrata.plans import backfill, bronze, gate, gold, incremental, integrity, silver
 from bankstrata.plans.layers import Layers
+from bankstrata.plans.publication import publish_history
 from bankstrata.plans.refresh import RefreshStopped, refresh, report_frame
+from bankstrata.quality.control_totals import CONTROL_COLUMNS
 from bankstrata.reporting import QUARTERLY_SCORING_DATES, SCORING_DATE, YEAR_START
+from bankstrata.scratch import materialise, step_folder
 from bankstrata.session import in_parallel, small_frame
 from bankstrata.sources.connectors import FolderSource, Source
+from bankstrata.sources.serving import target_from_config
 from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store
 from bankstrata.tables import (
     ACCOUNTS,
@@ -38,16 +43,16 @@ BRANCH_SPEND = """
 WITH by_account AS (
     SELECT account_id,
            count(*) AS transaction_count,
-           sum(CAST(greatest(-amount, 0) AS DECIMAL(30, 10))) AS spend
-    FROM {silver}.account_transactions
+           sum(if(rint(cents) / 100 = -amount, rint(cents), cents)) AS spend
+    FROM (SELECT *, greatest(-amount, 0) * 100 AS cents FROM {transactions})
     WHERE status = :status AND transaction_date BETWEEN :from_date AND :to_date
     GROUP BY account_id
 )
 SELECT branch_code,
        sum(transaction_count) AS transaction_count,
        count(DISTINCT customer_id) AS customer_count,
-       CAST(sum(spend) AS DOUBLE) AS total_spend
-FROM by_account JOIN {silver}.customer_accounts USING (account_id)
+       sum(spend) / 100 AS total_spend
+FROM by_account JOIN {accounts} USING (account_id)
 WHERE currency = :currency
 GROUP BY branch_code
 """
@@ -95,6 +100,48 @@ def bronze_snapshot_ingest(
     return appended.select(*TRANSACTIONS.columns, "change_type")
 
 
+def bronze_late_extracts(
+    spark: SparkSession, data_dir: str, held_up_days: Sequence[int] = (10, 11, 12)
+) -> DataFrame:
+    """A backfill drill: ingest the extracts of some days of each month only after all others.
+
+    The history ends as if nothing had been late. `backfilled` marks the versions that it gained.
+    """
+    extracts = FolderSource(spark, data_dir).read_stable(TRANSACTIONS.name)
+    store, held_up = Store.scratch(spark), F.dayofmonth(EXTRACTED_AT).isin(*held_up_days)
+    version = [TRANSACTIONS.key, versions.INGESTED_AT]
+    bronze.ingest(store, TRANSACTIONS, extracts.where(~held_up))
+    on_time = materialise(bronze.stored_versions(store, TRANSACTIONS).select(*version))
+    bronze.ingest(store, TRANSACTIONS, extracts.where(held_up))
+    return (
+        bronze.history(store, TRANSACTIONS)
+        .join(on_time.withColumn("backfilled", F.lit(False)), version, "left")
+        .select(*TRANSACTIONS.columns, versions.INGESTED_AT, versions.IS_CURRENT, "backfilled")
+        .fillna({"backfilled": True})
+    )
+
+
+def publish_bronze_history(
+    spark: SparkSession,
+    data_dir: str,
+    second_from: datetime = datetime(2025, 6, 1),
+    target_config: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Publish the account history before and after the latest extracts; read both copies back.
+
+    The target is a new folder unless `target_config` names another, such as a database.
+    """
+    source, store = FolderSource(spark, data_dir), Store.scratch(spark)
+    config = target_config or {"kind": "folder", "folder": step_folder(spark)}
+    target, copies = target_from_config(spark, config, ACCOUNTS.name), []
+    spans = source.until(just_before(second_from)), source.since(second_from)
+    for number, span in enumerate(spans, start=1):
+        bronze.ingest(store, ACCOUNTS, span.read_stable(ACCOUNTS.name))
+        publish_history(store, ACCOUNTS, target)
+        copies.append(materialise(target.read().select(F.lit(number).alias("publication_no"), "*")))
+    return reduce(DataFrame.unionByName, copies)
+
+
 def history_retention(
     spark: SparkSession, data_dir: str, keep_from: datetime = YEAR_START
 ) -> DataFrame:
@@ -131,7 +178,7 @@ def silver_merge_with_deletes(
 ) -> DataFrame:
     """Load the transactions before `merge_from`, then merge in later rows and deletions."""
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
-    rows = source.read_checked(TRANSACTIONS.name)
+    rows = source.read_stable(TRANSACTIONS.name)
     notices = source.read_feed("source_deletions", SOURCE_DELETIONS)
     early_row = extracted_by(just_before(merge_from))
     early_notice = F.col("deleted_at") < time_literal(merge_from)
@@ -197,7 +244,7 @@ def refresh_after_stop(
     completed = {(BRONZE, ACCOUNTS.name), (BRONZE, FLAGS.name)}
     with suppress(RefreshStopped):
         refresh(source, store, scoring_date, stop_before=lambda *write: write not in completed)
-    reopened = Store(spark, store.root)
+    reopened = Store(spark, store.root, store.prefix)
     refresh(source, reopened, scoring_date)
 
     def recount(layer: str, name: str, rows_before: int) -> DataFrame:
@@ -220,7 +267,7 @@ def change_gated_refresh(
 ) -> DataFrame:
     """Poll the source as it was at each time, refreshing only when a fingerprint has moved."""
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
-    polls = [gate.poll(source.until(at), store, at, look_back=timedelta(0)) for at in poll_times]
+    polls = [gate.poll(source.until(at), store, at) for at in poll_times]
     rows = [
         (poll.polled_at, name, count, name in poll.changed_tables, poll.decision, poll.run_key)
         for poll in polls
@@ -238,7 +285,7 @@ def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)
 
     def load_and_verify(spec: TableSpec) -> DataFrame:
-        for extracts in split_by_time(source.read_checked(spec.name), 2):
+        for extracts in split_by_time(source.read_stable(spec.name), 2):
             bronze.ingest(store, spec, extracts)
             silver.rebuild(store, spec)
         return integrity.verify(store, spec)
@@ -268,6 +315,38 @@ def risk_features_backfill(
     return backfill.feature_history(store)
 
 
+def layer_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    second_from: datetime = datetime(2025, 6, 1),
+    scoring_date: date = SCORING_DATE,
+) -> DataFrame:
+    """Refresh twice, and each time count and total all ten tables by their catalog names."""
+    source, store = FolderSource(spark, data_dir), Store.scratch(spark)
+    totalled = {
+        **{(layer, n): c for layer in (BRONZE, SILVER) for n, (_, c) in CONTROL_COLUMNS.items()},
+        (GOLD, gold.RISK_TABLE): "total_spend_90d",
+        (GOLD, gold.MONTHLY_TABLE): "total_transaction_volume",
+    }
+
+    def figures(table: tuple[str, str]) -> tuple:
+        name = ".".join(table)
+        value = nan_to_null(F.col(totalled[table]).cast("double"))
+        rows = spark.table(store.prefix + name).withColumn("value", value)
+        current = F.count_if(versions.IS_CURRENT) if table[0] == BRONZE else F.lit(None)
+        return name, *rows.agg(F.count("*"), current, total(size("value"))).first()
+
+    report = []
+    for number, seen in enumerate((source.until(just_before(second_from)), source), start=1):
+        refresh(seen, store, scoring_date)
+        report += [(number, *row) for row in in_parallel(spark, figures, totalled)]
+    schema = (
+        "refresh_no int, qualified_name string, row_count long, current_rows long, "
+        "control_total double"
+    )
+    return small_frame(spark, report, schema)
+
+
 def layer_query(
     spark: SparkSession,
     data_dir: str,
@@ -278,9 +357,9 @@ def layer_query(
 ) -> DataFrame:
     """Spend per branch over a period, asked of the Silver tables in SQL with named parameters."""
     store = _with_silver(FolderSource(spark, data_dir, [ACCOUNTS, TRANSACTIONS]))
-    layers = Layers(store, prefix=f"scratch_{uuid4().hex}_")
-    return layers.sql(
-        BRANCH_SPEND.format(silver=layers.namespace(SILVER)),
+    accounts, transactions = (store.identifier(SILVER, s.name) for s in (ACCOUNTS, TRANSACTIONS))
+    return Layers(store).sql(
+        BRANCH_SPEND.format(accounts=accounts, transactions=transactions),
         {"from_date": from_date, "to_date": to_date, "currency": currency, "status": status},
     )
 
@@ -295,14 +374,14 @@ def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def _history(source: Source, spec: TableSpec, runs: int = 2) -> DataFrame:
     """Load a backlog of extracts in several runs, each of which shuffles only its own span."""
     store = Store.scratch(source.spark)
-    for extracts in split_by_time(source.read_checked(spec.name), runs):
+    for extracts in split_by_time(source.read_stable(spec.name), runs):
         bronze.ingest(store, spec, extracts)
     return bronze.history(store, spec)
 
 
 def _ingested(source: Source, spec: TableSpec) -> Store:
     store = Store.scratch(source.spark)
-    bronze.ingest(store, spec, source.read_checked(spec.name))
+    bronze.ingest(store, spec, source.read_stable(spec.name))
     return store
 
 

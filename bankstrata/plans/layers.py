@@ -6,29 +6,25 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 
 from bankstrata.functions.columns import quoted
-from bankstrata.operators.versions import HIDDEN_FIELDS, IS_CURRENT, is_current_sql
 from bankstrata.plans import bronze, silver
+from bankstrata.session import empty_frame
 from bankstrata.sources.statements import run_sql
-from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store, empty_frame
+from bankstrata.sources.store import BRONZE, LAYERS, SILVER, Store
 from bankstrata.tables import BANK_TABLES, TEXT, TableSpec, schema_of
 
 
 class Layers:
-    """The tables of a store under the names `bronze.x`, `silver.x` and `gold.x`.
+    """The tables of a store, which the catalog calls `bronze.x`, `silver.x` and `gold.x`."""
 
-    Stores that share a catalog each take a `prefix` for their three namespaces.
-    """
-
-    def __init__(
-        self, store: Store, tables: Sequence[TableSpec] = BANK_TABLES, prefix: str = ""
-    ) -> None:
+    def __init__(self, store: Store, tables: Sequence[TableSpec] = BANK_TABLES) -> None:
         self.store = store
         self.specs = {spec.name: spec for spec in tables}
-        self.prefix = prefix
 
-    def namespace(self, layer: str) -> str:
-        """The catalog's name for a layer."""
-        return quoted(self.prefix + layer)
+    def exists(self, layer: str, name: str) -> bool:
+        """Whether the table was ever written."""
+        if layer == BRONZE and name in self.specs:
+            return bronze.deliveries(self.store, self.specs[name]).exists()
+        return self.store.table(layer, name).exists()
 
     def scan(
         self,
@@ -41,8 +37,8 @@ class Layers:
         if name in self.specs and layer in (BRONZE, SILVER):
             read = bronze.history if layer == BRONZE else silver.read
             rows = read(self.store, self.specs[name])
-        elif (table := self.store.table(layer, name)).exists():
-            rows = table.read()
+        elif self.exists(layer, name):
+            rows = self.store.table(layer, name).read()
         else:
             return empty_frame(self.store.spark, schema_of(**dict.fromkeys(columns or (), TEXT)))
         if where is not None:
@@ -50,28 +46,13 @@ class Layers:
         return rows.select(*map(quoted, columns)) if columns else rows
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL over the tables as they are now, with `:name` bound to `parameters`."""
-        for layer in (BRONZE, SILVER, GOLD):
-            for name in self.store.table_names(layer):
-                if layer in statement.lower() and name.lower() in statement.lower():
-                    self.register(layer, name)
+        """Run SQL over the catalog's tables, with `:name` bound to `parameters`."""
         return run_sql(self.store.spark, statement, parameters)
 
-    def register(self, layer: str, name: str) -> None:
-        """Point the table's view in the catalog at the folders that make it up now."""
-        spark, namespace = self.store.spark, self.namespace(layer)
-        location, view = _text(self.store.folder(layer)), f"{namespace}.{quoted(name)}"
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._view_text(layer, name)}")
-
-    def _view_text(self, layer: str, name: str) -> str:
-        table = self.store.table(layer, name)
-        columns = [quoted(column) for column in table.read().columns if column not in HIDDEN_FIELDS]
-        if layer == BRONZE and name in self.specs:
-            columns.append(f"{is_current_sql(self.specs[name].key)} AS {IS_CURRENT}")
-        files = f"parquet.{quoted(table.live_pattern())} WITH ('mergeSchema' = 'true')"
-        return f"SELECT {', '.join(columns)} FROM {files}"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def register(self) -> None:
+        """Enter all tables in a catalog that has not seen them written, like an in-memory one."""
+        for layer in LAYERS:
+            for name in self.store.table_names(layer):
+                self.store.table(layer, name).register()
+        for spec in self.specs.values():
+            bronze.register(self.store, spec)

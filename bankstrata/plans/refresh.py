@@ -5,7 +5,7 @@ derived from it. So the way to recover from a run that stopped anywhere is to ru
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +40,13 @@ def refresh(
     scoring_date: date | None = None,
     *,
     now: datetime | None = None,
-    look_back: timedelta | None = None,
     stop_before: StopRule | None = None,
 ) -> list[TableReport]:
     """Bring all layers up to date with the source, whether or not it seems to have changed.
 
-    The scoring date is the day of `now` unless given. With a `look_back`, extracts that are more
-    than that much older than a table's last ingested version are not read again.
+    The scoring date is the day of `now` unless given. The whole source is read, so no row is too
+    late. Afterwards all ten tables can be read from the catalog by name. While another run is
+    writing the layers, this one raises `Busy` and writes nothing.
 
     `stop_before(layer, table)` is asked before each write. If it says yes, the run raises
     `RefreshStopped` once the writes under way are done.
@@ -60,10 +60,11 @@ def refresh(
 
     def load(spec: TableSpec) -> tuple[TableReport, TableReport]:
         proceed(BRONZE, spec.name)
-        reached = None if look_back is None else bronze.last_ingested_at(store, spec)
-        rows = (source.since(reached - look_back) if reached else source).read_checked(spec.name)
+        rows = source.read_stable(spec.name)
         ingested = bronze.ingest(store, spec, rows, now if source.snapshots else None)
         proceed(SILVER, spec.name)
+        if not ingested.source_rows:
+            _create_if_missing(store, spec)
         return (
             TableReport(BRONZE, spec.name, ingested.source_rows, ingested.inserted_rows),
             TableReport(SILVER, spec.name, None, silver.rebuild(store, spec, now)),
@@ -73,9 +74,10 @@ def refresh(
         proceed(GOLD, name)
         return TableReport(GOLD, name, None, gold.rebuild(store, name, scoring_date))
 
-    bronzes, silvers = zip(*in_parallel(store.spark, load, source.tables))
-    golds = in_parallel(store.spark, serve, gold.GOLD_TABLES)
-    passed = dict(gold.check_required(store, now).select("table_name", "passed").collect())
+    with store.exclusively(gold.LAYERS_LEASE):
+        bronzes, silvers = zip(*in_parallel(store.spark, load, source.tables))
+        golds = in_parallel(store.spark, serve, gold.GOLD_TABLES)
+        passed = dict(gold.check_required(store, now).select("table_name", "passed").collect())
     return [*bronzes, *silvers, *(g._replace(check_passed=passed[g.table_name]) for g in golds)]
 
 
@@ -85,3 +87,11 @@ def report_frame(spark: SparkSession, reports: Sequence[TableReport]) -> DataFra
         "layer string, table_name string, source_rows long, rows_written long, check_passed boolean"
     )
     return small_frame(spark, reports, schema)
+
+
+def _create_if_missing(store: Store, spec: TableSpec) -> None:
+    """A source table that has never had a row can be read by name all the same."""
+    if not bronze.deliveries(store, spec).exists():
+        bronze.migrate(store, spec)
+    if not store.table(SILVER, spec.name).exists():
+        store.table(SILVER, spec.name).replace(silver.read(store, spec))

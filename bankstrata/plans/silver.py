@@ -1,13 +1,12 @@
 """Silver: the clean, typed, current row of every key, with its lineage.
 
-A Silver table is either rebuilt from the Bronze history or kept up to date by merging extracts
-into it. Both give the same columns and source values. A rebuilt row's lineage names its Bronze
-version; a merged row has no such version, and its `ingested_at` is when it was last delivered.
+A Silver table is either derived from the Bronze history or kept up to date by merging extracts
+into it. Both give the same columns, source values and hashes. A derived row's `ingested_at` is when
+it last changed, and a merged row's when it was last delivered. Tables are partitioned by key range,
+and a change reads and rewrites only the ranges of its keys.
 """
 
-import hashlib
 import logging
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
@@ -17,13 +16,18 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, snake_case
 from bankstrata.functions.dates import time_literal, utc_now
+from bankstrata.functions.hashing import row_hash
 from bankstrata.operators import versions
 from bankstrata.operators.cleaning import clean, snake_case_columns
+from bankstrata.operators.joins import keys_of
+from bankstrata.operators.keys import key_range, key_span
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
-from bankstrata.sources.store import BRONZE, SILVER, STATE, FolderTable, Store, Write, empty_frame
-from bankstrata.tables import EXTRACTED_AT, UNKNOWN, Book, TableSpec
+from bankstrata.session import empty_frame
+from bankstrata.sources.keyed import Touched
+from bankstrata.sources.store import SILVER, STATE, Store, Table
+from bankstrata.tables import EXTRACTED_AT, Book, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,32 @@ class MergeReport(NamedTuple):
     deleted: int = 0
 
 
+class Delta:
+    """Rows that are about to be written to a Silver table, each with its `_change`."""
+
+    def __init__(self, table: Table, key: str, changes: DataFrame) -> None:
+        self.table = table
+        self.changes = materialise(changes)
+        self._touched = Touched(self.changes, key)
+        self._incoming = self.changes.where(F.col(CHANGE) != "deleted").drop(CHANGE)
+
+    def both_forms(self) -> DataFrame:
+        """The changed rows as they are stored and as they will be."""
+        return self._incoming.unionByName(self._touched.rows_in(self.table, self._incoming))
+
+    def table_after(self) -> DataFrame:
+        """The whole table as it will be."""
+        key, stored = self._touched.key, self.table.read(self._incoming.schema)
+        if not self._touched:
+            return stored
+        changed = keys_of(self.changes, [key], self._touched.span.rows)
+        return self._incoming.unionByName(stored.join(changed, key, "left_anti"))
+
+    def apply(self) -> None:
+        """Rewrite the touched key ranges. The old ones are readable until that is complete."""
+        self._touched.replace_in(self.table, self._incoming)
+
+
 def refine(current_versions: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
     """Current Bronze versions as Silver rows: renamed, typed, filled and stamped."""
     renamed = replace(
@@ -63,34 +93,21 @@ def stamp(rows: DataFrame, now: datetime | None = None) -> DataFrame:
 def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     """Replace the Silver table from Bronze and return the rows written.
 
-    The write is tagged with the cleaning rules and the Bronze write that it reflects. While those
-    rules hold and Bronze has only grown, just the keys with new versions are worked out again and
-    all other rows are copied, so a daily run neither reads nor shuffles the whole history.
-
-    A history without versions means that nothing was ever loaded, so the old table is left.
+    Keys that a kept deletion notice has ended stay out. A history without versions means that
+    nothing was ever loaded, so the old table is left.
     """
-    history, table = store.table(BRONZE, spec.name), store.table(SILVER, spec.name)
-    writes = history.live_writes()
-    stored = history.scan(writes)
-    if stored.isEmpty():
+    deliveries, table = bronze.deliveries(store, spec), store.table(SILVER, spec.name)
+    if bronze.stored_versions(store, spec).isEmpty():
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
-    tags, reflected = _tags(spec, stored, writes), table.present_tag()
-    if reflected not in tags:
-        return table.replace(refine(bronze.current(store, spec), spec, now), tags[-1])
-    later = writes[tags.index(reflected) + 1 :]
-    added, key = history.scan(later, stored.schema), snake_case(spec.key)
-    changed = refine(versions.current_rows(added, spec.key, one_write=len(later) <= 1), spec)
-    untouched = table.read().join(added.select(column(spec.key).alias(key)), key, "left_anti")
-    return table.replace(stamp(changed.unionByName(untouched), now), tags[-1])
-
-
-def is_up_to_date(store: Store, spec: TableSpec) -> bool:
-    """Whether `rebuild` would change nothing but the processing time."""
-    history = store.table(BRONZE, spec.name)
-    writes = history.live_writes()
-    tags = _tags(spec, history.scan(writes), writes)
-    return not tags or store.table(SILVER, spec.name).present_tag() == tags[-1]
+    key, notices = snake_case(spec.key), _notices(store, spec)
+    rows = refine(bronze.current(store, spec), spec, now)
+    if notices.exists():
+        delivered = deliveries.read().select(column(spec.key).alias(key), versions.INGESTED_AT)
+        events = notices.read().unionByName(delivered, allowMissingColumns=True).groupBy(key)
+        ended = events.agg((F.max("deleted_at") >= F.max(versions.INGESTED_AT)).alias("ended"))
+        rows = rows.join(ended.where("ended"), key, "left_anti")
+    return table.replace(rows, key_range(key), {*deliveries.parts(), *table.parts()})
 
 
 def read(store: Store, spec: TableSpec) -> DataFrame:
@@ -109,7 +126,7 @@ def read_book(store: Store) -> Book:
 def from_extracts(extracts: DataFrame, spec: TableSpec) -> DataFrame:
     """Each key's latest delivered row as a Silver row, without going through Bronze."""
     lineage = {
-        versions.ROW_HASH: F.lit(UNKNOWN),
+        versions.ROW_HASH: row_hash(extracts.schema, exclude=[EXTRACTED_AT]),
         versions.INGESTED_AT: F.col(EXTRACTED_AT),
         versions.SOURCE_NAME: F.lit(spec.name),
         versions.IS_CURRENT: F.lit(True),
@@ -125,69 +142,70 @@ def merge(
     A key is deleted by a notice at or after its last delivery, and comes back with a later one.
     The notices are kept, so batches may arrive in any order, or twice, with the same outcome.
     """
-    if deletions is not None:
-        _record_deletions(store, spec, deletions)
-    table = store.table(SILVER, spec.name)
-    changes = pending_changes(store, spec, extracts)
-    if table.exists():
-        changes = materialise(changes)
-        counts = dict(changes.groupBy(CHANGE).count().collect())
-        if counts:
-            apply_changes(store, spec, changes)
-    else:
-        counts = {"inserted": table.replace(changes.drop(CHANGE))}
+    key, table = snake_case(spec.key), store.table(SILVER, spec.name)
+    with store.exclusively(spec.name):
+        noticed = None if deletions is None else _record_deletions(store, spec, deletions)
+        if table.exists():
+            delta = pending_merge(store, spec, extracts, noticed)
+            counts = dict(delta.changes.groupBy(CHANGE).count().collect())
+            delta.apply()
+        else:
+            rows, notices = from_extracts(extracts, spec), _notices(store, spec)
+            if notices.exists():
+                ended = notices.read().withColumnRenamed(key, "_key")
+                ends_it = (F.col(key) == F.col("_key")) & F.expr("deleted_at >= ingested_at")
+                rows = rows.join(ended, ends_it, "left_anti")
+            ranges = key_span(extracts, spec.key).ranges
+            counts = {"inserted": table.replace(rows, key_range(key), ranges)}
     report = MergeReport(spec.name, **counts)
     log.info("%s", report)
     return report
 
 
-def pending_changes(store: Store, spec: TableSpec, extracts: DataFrame) -> DataFrame:
-    """The Silver rows that a merge would write, with `_change`: inserted, updated or deleted.
-
-    Of the stored table only keys and times are read.
-    """
-    key = snake_case(spec.key)
-    table, notices = store.table(SILVER, spec.name), _notices(store, spec)
-    rows = incoming = from_extracts(extracts, spec)
-    stored_at = deleted_at = F.lit(None)
-    if table.exists():
-        rows = rows.join(table.read().select(key, F.col("ingested_at").alias("_at")), key, "full")
-        stored_at = F.col("_at")
+def pending_merge(
+    store: Store, spec: TableSpec, extracts: DataFrame, noticed: DataFrame | None = None
+) -> Delta:
+    """What merging these extracts, and the kept notices of the `noticed` keys, would change."""
+    key, table = snake_case(spec.key), store.table(SILVER, spec.name)
+    rows, notices = from_extracts(extracts, spec), _notices(store, spec)
+    # The batch is its rows and its notices' keys. The stored table is only probed with those.
+    batch = materialise(rows if noticed is None else rows.join(noticed.select(key), key, "full"))
+    touched = Touched(batch, key)
+    stored = touched.rows_in(table, rows).select(key, F.col("ingested_at").alias("_stored_at"))
+    batch, stored_at, deleted_at = batch.join(stored, key, "left"), F.col("_stored_at"), F.lit(None)
     if notices.exists():
-        last_notices = notices.read().groupBy(key).agg(F.max("deleted_at").alias("_deleted_at"))
-        rows = rows.join(last_notices, key, "left")
+        batch = batch.join(touched.rows_in(notices, rows).toDF(key, "_deleted_at"), key, "left")
         deleted_at = F.col("_deleted_at")
     is_deleted = deleted_at >= F.greatest("ingested_at", stored_at)
     change = (
         F.when(is_deleted, F.when(stored_at.isNotNull(), "deleted"))
-        .when(stored_at.isNull(), "inserted")
+        .when(F.col("ingested_at").isNotNull() & stored_at.isNull(), "inserted")
         .when(F.col("ingested_at") > stored_at, "updated")
     )
-    return rows.select(*incoming.columns, change.alias(CHANGE)).where(F.col(CHANGE).isNotNull())
+    changes = batch.select(*rows.columns, change.alias(CHANGE)).dropna(subset=CHANGE)
+    return Delta(table, key, changes)
 
 
-def apply_changes(store: Store, spec: TableSpec, changes: DataFrame) -> int:
-    """Write materialised `pending_changes`; the old table is readable until that is complete."""
-    table = store.table(SILVER, spec.name)
-    return table.upsert(changes, [snake_case(spec.key)], remove=F.col(CHANGE) == "deleted")
-
+def pending_versions(store: Store, spec: TableSpec, keys: DataFrame) -> Delta:
+    """What bringing these keys of the table in line with the history would change."""
+    key, touched = snake_case(spec.key), Touched(keys, spec.key)
+    latest = versions.last_versions(bronze.stored_versions(store, spec, touched), spec.key)
+    change = F.when(F.col("is_current"), "updated").otherwise("deleted")
+    changes = refine(latest, spec).withColumn(CHANGE, change)
+    return Delta(store.table(SILVER, spec.name), key, changes)
 
-def _tags(spec: TableSpec, stored: DataFrame, writes: Sequence[Write]) -> list[str]:
-    """For each Bronze write, the tag of a Silver table that reflects it under the present rules."""
-    rules = hashlib.sha256(f"{PIPELINE_VERSION} {spec} {stored.dtypes}".encode()).hexdigest()[:12]
-    return [f"{rules}.{write.number}" for write in writes]
 
-
-def _notices(store: Store, spec: TableSpec) -> FolderTable:
+def _notices(store: Store, spec: TableSpec) -> Table:
     return store.table(STATE, f"{spec.name}_deletions")
 
 
-def _record_deletions(store: Store, spec: TableSpec, deletions: DataFrame) -> None:
-    key = F.col("record_key").try_cast(spec.schema[spec.key].dataType.simpleString())
-    own = (
-        deletions.where(F.col("source_name") == spec.name)
-        .select(key.alias(snake_case(spec.key)), "deleted_at")
-        .distinct()
-    )
-    notices = _notices(store, spec)
-    notices.append(own.subtract(notices.read(own.schema)))
+def _record_deletions(store: Store, spec: TableSpec, deletions: DataFrame) -> DataFrame:
+    """Keep the latest notice of each key; return those of the keys that `deletions` name."""
+    key, notices = snake_case(spec.key), _notices(store, spec)
+    named = F.col("record_key").try_cast(spec.schema[spec.key].dataType.simpleString())
+    own = deletions.where(F.col("source_name") == spec.name).select(named.alias(key), "deleted_at")
+    touched = Touched(own.dropna(), key)
+    both = touched.batch.unionByName(touched.rows_in(notices, own))
+    latest = materialise(both.groupBy(key).agg(F.max("deleted_at").alias("deleted_at")))
+    touched.replace_in(notices, latest)
+    return latest

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.functions import hashing
 from bankstrata.operators import cleaning, versions
-from bankstrata.operators.ordered import highest_keys
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import silver
 from bankstrata.quality.fingerprints import RECENT_KEYS
@@ -20,7 +19,7 @@ from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, FLAGS, SUMMARIES, TRANSACT
 
 def named_source(spark: SparkSession, data_dir: str, name: str = ACCOUNTS.name) -> DataFrame:
     """Every delivered row of the table registered as `name`, after checking its schema."""
-    return FolderSource(spark, data_dir).read_checked(name)
+    return FolderSource(spark, data_dir).read_stable(name)
 
 
 def dedupe_latest(spark: SparkSession, data_dir: str, spec: TableSpec = TRANSACTIONS) -> DataFrame:
@@ -30,7 +29,7 @@ def dedupe_latest(spark: SparkSession, data_dir: str, spec: TableSpec = TRANSACT
 
 def top_keys(spark: SparkSession, data_dir: str, spec: TableSpec = TRANSACTIONS) -> DataFrame:
     """The rows with the highest keys, which are the ones that a fingerprint covers."""
-    return highest_keys(FolderSource(spark, data_dir).latest(spec), spec.key, RECENT_KEYS)
+    return FolderSource(spark, data_dir).highest_rows(spec, RECENT_KEYS)
 
 
 def row_hash(spark: SparkSession, data_dir: str, spec: TableSpec = TRANSACTIONS) -> DataFrame:
@@ -57,13 +56,13 @@ def changed_rows(
 
 def retire_versions(spark: SparkSession, data_dir: str, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """Each version's key and time, and whether it is current or was retired by a later one."""
-    marked = versions.mark_current(_history(spark, data_dir, spec), spec.key, one_write=True)
+    marked = versions.mark_current(_history(spark, data_dir, spec), spec.key)
     return marked.select(spec.key, versions.INGESTED_AT, versions.IS_CURRENT)
 
 
 def current_rows(spark: SparkSession, data_dir: str, spec: TableSpec = ACCOUNTS) -> DataFrame:
     """The current version of each key, still raw."""
-    current = versions.current_rows(_history(spark, data_dir, spec), spec.key, one_write=True)
+    current = versions.current_rows(_history(spark, data_dir, spec), spec.key)
     return current.drop(versions.ROW_HASH)
 
 
@@ -113,4 +112,4 @@ def processing_stamps(
 
 def _history(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     delivered = versions.stamp_arrivals(FolderSource(spark, data_dir).read(spec.name), spec.name)
-    return versions.new_versions(delivered, None, spec.key)
+    return versions.of_kind(versions.classify(delivered, None, spec.key), versions.VERSION)

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +86,9 @@ def run_suite(
         ((F.col("row_count") > 0) & (F.col("failing_rows") == 0)).alias("passed"),
         time_literal(now or utc_now()).alias("checked_at"),
     )
-    results, run = store.table(QUALITY, CHECK_RESULTS), uuid4().hex
-    results.append(outcomes, run)
-    return results.read_write(run)
+    one_per_check = small_frame(store.spark, outcomes.collect(), outcomes.schema)
+    store.table(QUALITY, CHECK_RESULTS).append(one_per_check.coalesce(1))
+    return one_per_check
 
 
 def _check_table(store: Store, layer: str, name: str, checks: Sequence[Check]) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column
 from bankstrata.functions.hashing import row_hash, row_json
-from bankstrata.operators.ordered import highest_keys
-from bankstrata.operators.timeline import extracted_by, latest_rows
+from bankstrata.operators.timeline import extracted_by
 from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import Source
 from bankstrata.tables import EXTRACTED_AT, TableSpec
@@ -17,28 +16,20 @@ from bankstrata.tables import EXTRACTED_AT, TableSpec
 RECENT_KEYS = 100
 
 
-def table_fingerprint(rows: DataFrame, spec: TableSpec, recent: int = RECENT_KEYS) -> DataFrame:
+def table_fingerprint(source: Source, spec: TableSpec, recent: int = RECENT_KEYS) -> DataFrame:
     """One row: the number of keys, and a checksum of the rows of the `recent` highest keys.
 
-    `rows` are a snapshot or extracts. Of extracts, only the keys are shuffled; whole rows are
-    fetched for the highest keys alone. An edit to any other row goes unnoticed, which
-    `range_checksums` makes up for.
+    A database is asked for just that number and those rows. An edit to any other row goes
+    unnoticed, which `range_checksums` makes up for.
     """
-    key = column(spec.key)
-    keys = rows.select(key)
-    if EXTRACTED_AT in rows.columns:
-        keys = keys.distinct()
-        wanted = F.broadcast(highest_keys(keys, spec.key, recent))
-        recent_rows = latest_rows(rows.join(wanted, spec.key, "left_semi"), spec.key)
-    else:
-        recent_rows = highest_keys(rows, spec.key, recent)
+    key, recent_rows = column(spec.key), source.highest_rows(spec, recent)
     hashes = F.collect_list(F.struct(key, row_hash(spec.schema).alias("hash")))
     summary = recent_rows.agg(
         F.max(key).cast("string").alias("highest_key"),
         F.min(key).cast("string").alias("lowest_recent_key"),
         F.md5(F.array_join(F.sort_array(hashes, asc=False)["hash"], "")).alias("recent_checksum"),
     )
-    row_count = keys.agg(F.count("*")).scalar()
+    row_count = source.key_count(spec).scalar().cast("long")
     return summary.select(F.lit(spec.name).alias("table_name"), row_count.alias("row_count"), "*")
 
 
@@ -46,7 +37,7 @@ def source_fingerprints(source: Source, recent: int = RECENT_KEYS) -> DataFrame:
     """The `table_fingerprint` of every table of a source."""
 
     def fingerprint(spec: TableSpec) -> DataFrame:
-        return table_fingerprint(source.read(spec.name), spec, recent)
+        return table_fingerprint(source, spec, recent)
 
     return reduce(DataFrame.unionByName, in_parallel(source.spark, fingerprint, source.tables))
 

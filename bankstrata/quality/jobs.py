@@ -1,14 +1,17 @@
 """Ready-made data-quality reports over a folder of extracts."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import just_before
+from bankstrata.plans import bronze
 from bankstrata.plans.backfill import features_as_known
-from bankstrata.quality import fingerprints, reconciliation
+from bankstrata.quality import control_totals, fingerprints, reconciliation
 from bankstrata.quality.drift import population_stability
 from bankstrata.quality.profile import profile
 from bankstrata.quality.rules import BANK_RULES, TableRules, violations
@@ -16,7 +19,7 @@ from bankstrata.quality.volumes import thin_days
 from bankstrata.reporting import SCORING_DATE, YEAR_START
 from bankstrata.scratch import materialise
 from bankstrata.session import in_parallel
-from bankstrata.sources.connectors import FolderSource, current_tables
+from bankstrata.sources.connectors import FolderSource, current_tables, source_from_config
 from bankstrata.sources.store import QUALITY, Store
 from bankstrata.tables import EXTRACTED_AT, SUMMARIES, TRANSACTIONS, Book
 
@@ -29,6 +32,24 @@ def source_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.source_fingerprints(FolderSource(spark, data_dir))
 
 
+def source_control_totals(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_before: datetime = datetime(2025, 7, 1),
+    as_of: datetime = datetime(2025, 7, 1, 6),
+    source_config: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Per table and period, the source's own counts and totals beside those of a stored history.
+
+    The histories hold the rows extracted before `loaded_before`, and the source answers `as_of` a
+    later time. The source is `data_dir` unless `source_config` names another, such as a database.
+    """
+    source = source_from_config(spark, source_config or {"kind": "folder", "folder": data_dir})
+    store, loaded = Store.scratch(spark), source.until(just_before(loaded_before))
+    in_parallel(spark, lambda s: bronze.ingest(store, s, loaded.read_stable(s.name)), source.tables)
+    return control_totals.reconcile(source, store, as_of)
+
+
 def key_range_checksums(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:
@@ -42,7 +63,7 @@ def key_range_checksums(
 
 
 def thin_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a table delivered under a quarter of its usual rows, or none at all."""
+    """Days on which a table delivered under a quarter of its usual rows, beyond chance."""
     source = FolderSource(spark, data_dir)
     each = (
         source.read(spec.name).select(F.lit(spec.name).alias("table_name"), EXTRACTED_AT)
@@ -56,7 +77,6 @@ def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     source = FolderSource(spark, data_dir)
 
     def check(rules: TableRules) -> DataFrame:
-        source.check_schema(rules.spec.name)
         return violations(source.latest(rules.spec), rules)
 
     table = Store.scratch(spark).table(QUALITY, "rule_violations")

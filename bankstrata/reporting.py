@@ -7,6 +7,8 @@ SCORING_DATE = date(2025, 7, 1)
 FIRST_REPORT_DAY = date(2024, 1, 1)
 LAST_REPORT_DAY = date(2025, 6, 30)
 YEAR_START = datetime(2025, 1, 1)
+# The extract after which the source database's change log begins.
+LOG_START = datetime(2025, 3, 1, 6)
 
 QUARTERLY_SCORING_DATES = (
     date(2024, 4, 1),

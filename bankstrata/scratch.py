@@ -18,27 +18,30 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 16 << 20
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/bankstrata/{label}-{uuid4().hex}"
-
-
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy lasts until the application ends.
 
     A Parquet table is used rather than `checkpoint()` because later steps can prune its columns
-    and Spark knows its real size when it chooses how to join it.
+    and Spark knows its real size when it chooses how to join it. It can be read in another
+    `session`, such as the one that started the stream whose batch the rows are.
     """
     folder = f"{step_folder(rows.sparkSession)}/rows"
     rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def materialise_observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialise`, and also return these aggregates, which cost no second pass."""
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and these aggregates of them, which can be had once the rows are written."""
     seen = Observation()
-    stored = materialise(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
-    return stored, seen.get
+    return rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())), seen
+
+
+def materialise_observed(
+    rows: DataFrame, session: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialise`, and also return these aggregates, which cost no second pass."""
+    rows, seen = observed(rows, **measures)
+    return materialise(rows, session), seen.get
 
 
 def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -49,7 +52,7 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def step_folder(spark: SparkSession) -> str:
     """A shared folder that is made here, under a new name, and removed on exit."""
-    folder = scratch_folder(spark, "step")
+    folder = f"{_shared_root(spark).rstrip('/')}/bankstrata/step-{uuid4().hex}"
     file_system, own_folder = resolve(spark, folder)
     file_system.mkdirs(own_folder)
     file_system.deleteOnExit(own_folder)

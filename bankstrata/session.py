@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bankstrata.functions.columns import quoted
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -56,9 +58,10 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
 
 
-def in_few_tasks(rows: DataFrame, tasks: int = 8192) -> DataFrame:
-    """Bound the number of partial sketches that a whole-table aggregate must merge in one task."""
-    return rows.coalesce(tasks)
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows. The optimizer removes joins and unions with it."""
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    return spark.range(1).limit(0).selectExpr(*nulls)
 
 
 def small_frame(

@@ -4,22 +4,32 @@ import copy
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bankstrata.filesystem import matching_paths
-from bankstrata.functions.columns import column, snake_case
+from bankstrata.functions.columns import column, quoted, snake_case
 from bankstrata.functions.dates import just_before
 from bankstrata.operators.cleaning import clean
+from bankstrata.operators.ordered import highest_keys
 from bankstrata.operators.timeline import extracted_by, latest_rows
 from bankstrata.scratch import materialise
 from bankstrata.sources.database import jdbc_table_exists
-from bankstrata.sources.statements import run_sql
+from bankstrata.sources.statements import run_sql, with_literals
 from bankstrata.tables import BANK_TABLES, EXTRACTED_AT, TableSpec, require_schema
 
+_READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+
+
+class SqlNames(NamedTuple):
+    """How a statement for `Source.query` must spell a table, and each of its columns."""
+
+    table: str
+    columns: dict[str, str]
+
 
 class Source(ABC):
     """A set of registered tables.
@@ -34,7 +44,7 @@ class Source(ABC):
         self.spark = spark
         self.tables = tuple(tables)
         self.snapshots = snapshots
-        self._visible: tuple[Column, ...] = ()
+        self._bounds: tuple[tuple[str, datetime], ...] = ()
 
     def spec(self, name: str) -> TableSpec:
         """The table registered as `name`; `KeyError` lists the valid names."""
@@ -44,19 +54,32 @@ class Source(ABC):
         return specs[name]
 
     def read(self, name: str) -> DataFrame:
-        """Every delivered row of a table, under its declared schema."""
-        return reduce(DataFrame.where, self._visible, self._load(name, self._declared_schema(name)))
-
-    def check_schema(self, name: str) -> None:
-        """Raise `SchemaMismatch` if the source's own columns have drifted from the declared."""
+        """Every delivered row of a table. `SchemaMismatch` names columns that have drifted."""
         declared = self._declared_schema(name)
         require_schema(self._delivered_schema(name, declared), declared, name)
+        rows = self._load(name, declared)
+        for comparison, moment in self._bounds:
+            rows = rows.where(extracted_by(moment) if comparison == "<=" else ~extracted_by(moment))
+        return rows
 
-    def read_checked(self, name: str) -> DataFrame:
-        """`read` for loading a store: the schema is checked, and rereading gives the same rows."""
-        self.check_schema(name)
+    def read_stable(self, name: str) -> DataFrame:
+        """`read` for loading a store: reading the result again gives the same rows."""
         return self.read(name)
 
+    def key_count(self, spec: TableSpec) -> DataFrame:
+        """One row with one number: how many keys a table has."""
+        keys = self.read(spec.name).select(column(spec.key))
+        return (keys if self.snapshots else keys.distinct()).agg(F.count("*"))
+
+    def highest_rows(self, spec: TableSpec, count: int) -> DataFrame:
+        """The `latest` rows of the highest keys. Of all other rows, only keys are shuffled."""
+        rows = self.read(spec.name)
+        if self.snapshots:
+            return highest_keys(rows, spec.key, count)
+        wanted = highest_keys(rows.select(column(spec.key)).distinct(), spec.key, count)
+        delivered = rows.join(F.broadcast(wanted), spec.key, "left_semi")
+        return latest_rows(delivered, spec.key).drop(EXTRACTED_AT)
+
     def latest(self, spec: TableSpec) -> DataFrame:
         """The raw present state of a table: one row per key."""
         rows = self.read(spec.name)
@@ -68,11 +91,11 @@ class Source(ABC):
 
     def until(self, moment: datetime) -> Self:
         """This source as it was at `moment`: later extracts are hidden."""
-        return self._showing(extracted_by(moment))
+        return self._showing("<=", moment)
 
     def since(self, moment: datetime) -> Self:
         """This source without the extracts before `moment`."""
-        return self._showing(~extracted_by(just_before(moment)))
+        return self._showing(">", just_before(moment))
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL in which `{name}` is a registered table and `:name` a parameter.
@@ -82,6 +105,15 @@ class Source(ABC):
         used = [spec.name for spec in self.tables if f"{{{spec.name}}}" in statement]
         return run_sql(self.spark, statement, parameters, {n: self.read(n) for n in used})
 
+    def sql_names(self, spec: TableSpec) -> SqlNames:
+        """The names to build a statement for `query` from. The table needs an alias."""
+        names = self._declared_schema(spec.name).names
+        return SqlNames(f"{{{spec.name}}}", {name: quoted(name) for name in names})
+
+    def query(self, spec: TableSpec, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
+        """Run standard SQL over one table where it lies: a database hands over only the result."""
+        return self.sql(statement, parameters)
+
     @abstractmethod
     def exists(self, name: str) -> bool:
         """Whether the source has the table at present."""
@@ -94,11 +126,11 @@ class Source(ABC):
     def _delivered_schema(self, name: str, declared: StructType) -> StructType:
         """The columns that the source really has."""
 
-    def _showing(self, condition: Column) -> Self:
+    def _showing(self, comparison: str, moment: datetime) -> Self:
         if self.snapshots:
             raise ValueError("A source of snapshots has no extract times to choose by")
         narrowed = copy.copy(self)
-        narrowed._visible = (*self._visible, condition)
+        narrowed._bounds = (*self._bounds, (comparison, moment))
         return narrowed
 
     def _declared_schema(self, name: str) -> StructType:
@@ -124,6 +156,7 @@ class FolderSource(Source):
 
     def read_feed(self, name: str, schema: StructType) -> DataFrame:
         """A side feed that lies beside the tables, such as the deletion notices."""
+        require_schema(self._delivered_schema(name, schema), schema, name)
         return self._load(name, schema)
 
     def exists(self, name: str) -> bool:
@@ -160,16 +193,52 @@ class JdbcSource(Source):
         self.options = options
         self.table_options = table_options or {}
 
-    def read_checked(self, name: str) -> DataFrame:
+    def read_stable(self, name: str) -> DataFrame:
         """Copy the rows out once, because a live database may answer differently each time."""
-        return materialise(super().read_checked(name))
+        return materialise(super().read_stable(name))
+
+    def key_count(self, spec: TableSpec) -> DataFrame:
+        table, columns = self.sql_names(spec)
+        statement = f"SELECT COUNT(DISTINCT {columns[spec.key]}) AS n FROM {table} t"
+        return self.query(spec, statement, {})
+
+    def highest_rows(self, spec: TableSpec, count: int) -> DataFrame:
+        table, columns = self.sql_names(spec)
+        key, listed = columns[spec.key], ", ".join(columns[name] for name in spec.columns)
+        highest = f"ORDER BY {key} DESC FETCH FIRST {count:d} ROWS ONLY"
+        if self.snapshots:
+            statement = f"SELECT {listed} FROM {table} t {highest}"
+        else:
+            time = columns[EXTRACTED_AT]
+            statement = f"""
+                SELECT {listed} FROM {table} t JOIN (
+                    SELECT {key} AS row_key, MAX({time}) AS row_time FROM {table} u
+                    GROUP BY {key} {highest}
+                ) latest ON {key} = latest.row_key AND {time} = latest.row_time
+            """
+        rows = _cast(self.query(spec, statement, {}).toDF(*spec.columns), spec.schema)
+        return rows.dropDuplicates([spec.key])
+
+    def sql_names(self, spec: TableSpec) -> SqlNames:
+        options, declared = self.table_options.get(spec.name, {}), self._declared_schema(spec.name)
+        found = self._reader(spec.name).load().columns
+        spelt = ('"' + name.replace('"', '""') + '"' for name in found)
+        columns = dict(zip(self._with_declared_names(spec.name, declared).columns, spelt))
+        table = f"({options['query']})" if "query" in options else options.get("dbtable", spec.name)
+        for comparison, moment in self._bounds:
+            bound = with_literals(f"{columns[EXTRACTED_AT]} {comparison} :at", {"at": moment})
+            table = f"(SELECT * FROM {table} visible WHERE {bound})"
+        return SqlNames(table, columns)
+
+    def query(self, spec: TableSpec, statement: str, parameters: Mapping[str, Any]) -> DataFrame:
+        options = {**_READ_OPTIONS, **self.options, "query": with_literals(statement, parameters)}
+        return self.spark.read.format("jdbc").options(**options).load()
 
     def exists(self, name: str) -> bool:
         return jdbc_table_exists(self.spark, self._reader(name))
 
     def _load(self, name: str, declared: StructType) -> DataFrame:
-        rows = self._with_declared_names(name, declared)
-        return rows.select(*(column(f.name).cast(f.dataType.simpleString()) for f in declared))
+        return _cast(self._with_declared_names(name, declared), declared)
 
     def _delivered_schema(self, name: str, declared: StructType) -> StructType:
         """Database types are cast on reading, so only the names can drift."""
@@ -184,7 +253,7 @@ class JdbcSource(Source):
         return rows.toDF(*(spelling.get(snake_case(found), found) for found in rows.columns))
 
     def _reader(self, name: str) -> DataFrameReader:
-        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+        options = {**_READ_OPTIONS, **self.options}
         options.update(self.table_options.get(name, {}))
         if "query" not in options:
             options.setdefault("dbtable", name)
@@ -205,3 +274,7 @@ def source_from_config(spark: SparkSession, config: Mapping[str, Any]) -> Source
     if kind not in kinds:
         raise ValueError(f"The source's kind must be one of {sorted(kinds)}, not {kind!r}")
     return kinds[kind](spark, **arguments)
+
+
+def _cast(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(column(f.name).cast(f.dataType.simpleString()) for f in schema))

@@ -43,12 +43,12 @@ class CursorExtract:
         """
         cursor, last_pull = self.position()
         pull_no = last_pull + 1
-        if self._landing.has_write(_tag(pull_no)):
+        if _label(pull_no) in self._landing.parts():
             self._finish(cursor, pull_no)
             return self.pull(until)
         parameters = {"after": cursor, "until": until, "pull_no": pull_no}
         rows = self.source.sql(_PULL.format(table=self.spec.name), parameters)
-        count = self._landing.append(rows, _tag(pull_no))
+        count = self._landing.append_once(rows, _label(pull_no))
         self._finish(cursor, pull_no)
         return count
 
@@ -57,15 +57,13 @@ class CursorExtract:
         return self._landing.read(self.spec.extract_schema.add("pull_no", IntegerType()))
 
     def _finish(self, cursor: datetime, pull_no: int) -> None:
-        stored = self._landing.read_write(_tag(pull_no))
-        if stored is not None:
-            cursor = stored.agg(F.max(EXTRACTED_AT)).first()[0]
-        self._save(cursor, pull_no)
+        stored = self._landing.read(self.spec.extract_schema, [_label(pull_no)])
+        self._save(stored.agg(F.max(EXTRACTED_AT)).first()[0] or cursor, pull_no)
 
     def _save(self, cursor: datetime, pull_no: int) -> None:
         schema = "cursor timestamp_ntz, pull_no int"
         self._cursor.replace(small_frame(self.source.spark, [(cursor, pull_no)], schema))
 
 
-def _tag(pull_no: int) -> str:
+def _label(pull_no: int) -> str:
     return f"pull{pull_no}"

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.scratch import materialise, scratch_folder
+from bankstrata.scratch import materialise, step_folder
 from bankstrata.sources import landed
 from bankstrata.sources.connectors import FolderSource, source_from_config
 from bankstrata.sources.cursor import CursorExtract
@@ -53,7 +53,7 @@ def publish_serving_table(
     This is the acceptance run for a new serving store: a first load, a reload of the closed
     months, the open months on top, and a last write that must be refused.
     """
-    config = target_config or {"kind": "folder", "folder": scratch_folder(spark, "serving")}
+    config = target_config or {"kind": "folder", "folder": step_folder(spark)}
     table = target_from_config(spark, config, SUMMARIES.name)
     summaries = materialise(FolderSource(spark, data_dir).current(SUMMARIES))
     closed = F.col("month_year") < first_open_month

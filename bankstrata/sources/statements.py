@@ -1,13 +1,18 @@
 """Running SQL with named parameters."""
 
+import math
+import re
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bankstrata.functions.dates import time_literal
 
+_PARAMETER = re.compile(r"""(?s)'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:([A-Za-z_]\w*)""")
+
 
 def run_sql(
     spark: SparkSession,
@@ -24,3 +29,25 @@ def run_sql(
         for name, value in (parameters or {}).items()
     }
     return spark.sql(statement, args=values, **(tables or {}))
+
+
+def with_literals(statement: str, parameters: Mapping[str, Any]) -> str:
+    """`statement` with each `:name` outside quotes and comments spelt as a standard SQL literal.
+
+    Spark's JDBC reader cannot bind parameters. So only types whose spelling is beyond doubt are
+    taken, and text with a backslash is refused, because databases disagree on what that means.
+    """
+    return _PARAMETER.sub(lambda m: _literal(parameters[m[1]]) if m[1] else m[0], statement)
+
+
+def _literal(value: Any) -> str:
+    match value:
+        case datetime():
+            return f"{{ts '{value.isoformat(' ', 'microseconds')}'}}"
+        case date():
+            return f"{{d '{value.isoformat()}'}}"
+        case int() | float() | Decimal() if math.isfinite(value):
+            return f"({value})"
+        case str() if "\\" not in value and "\0" not in value:
+            return "'" + value.replace("'", "''") + "'"
+    raise ValueError(f"{value!r} cannot be passed to a database as a literal")

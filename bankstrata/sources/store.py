@@ -1,199 +1,179 @@
-"""Parquet tables under one root folder, grouped in layers.
+"""Partitioned Parquet tables under one root folder, of which the layers are in Spark's catalog.
 
-Spark's overwrite mode deletes a table before it writes the new one, so a job that stops loses
-both. Here every write goes to a folder of its own, `<root>/<layer>/<table>/<number>-<mode>-...`,
-and a table is its last completed replace plus the completed appends after it. Readers never see
-half a write, and a table can be rebuilt from itself. Each table must have one writer at a time.
+There is no metadata besides Spark's own. Rows are replaced by dynamic partition overwrite, in which
+Spark writes aside and switches each partition only after every task has succeeded. So a write that
+stops leaves the old table, and a table can be rebuilt from itself. A DataFrame that was read before
+such a write must not be used after it.
 """
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Collection
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from bankstrata.filesystem import commit_folder, committed_folders, matching_paths
+from bankstrata.filesystem import lease, matching_paths, qualified
 from bankstrata.functions.columns import quoted
 from bankstrata.functions.dates import utc_now
-from bankstrata.scratch import scratch_folder
+from bankstrata.scratch import step_folder
+from bankstrata.session import empty_frame
 from bankstrata.tables import require_schema
 
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+BRONZE, SILVER, GOLD = LAYERS = "bronze", "silver", "gold"
 # Rows on their way in, findings about the data, and what jobs remember between runs.
 LANDING, QUALITY, STATE = "landing", "quality", "state"
 
+# The partition column, and its value in a table that is not divided.
+PART, UNDIVIDED = "_part", "all"
 
-class Write(NamedTuple):
-    """One completed write of a table."""
+# Rows for more partitions than this are gathered first, or every task would write a file to each.
+_FEW_PARTS = 8
 
-    folder: str
-    number: int
-    mode: str
-    tag: str
-
-    @classmethod
-    def from_folder(cls, folder: str) -> "Write":
-        number, mode, tag = folder.rpartition("-")[0].split("-", 2)
-        return cls(folder, int(number), mode, tag)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows. The optimizer removes joins and unions with it."""
-    nulls = [F.lit(None).cast(field.dataType.simpleString()).alias(field.name) for field in schema]
-    return spark.range(1).limit(0).select(*nulls)
 
+class Table:
+    """One table of a store. Each write names its rows' partition by a label or an expression."""
 
-class FolderTable:
-    """One table of a store.
+    def __init__(self, store: "Store", layer: str, name: str) -> None:
+        self.spark = store.spark
+        self.path = store.folder(layer, name)
+        self._namespace = store.namespace(layer) if layer in LAYERS else None
+        self._identifier = store.identifier(layer, name)
+        self._schema: StructType | None = None
+        self._announced: set[tuple] = set()
 
-    A write may carry a `tag`, such as the number of a stream's batch. A job that is repeated asks
-    for its tag to learn whether the write already happened.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._schemas: dict[str, StructType] = {}
+    def parts(self) -> list[str]:
+        folders = matching_paths(self.spark, f"{self.path}/{PART}=*")
+        return [unquote(folder.rpartition(f"/{PART}=")[2]) for folder in folders]
 
     def exists(self) -> bool:
-        return bool(self._writes())
-
-    def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The table as it is now. A missing one reads as empty, with the schema `if_missing`."""
-        return self.scan(self.live_writes(), if_missing)
-
-    def has_write(self, tag: str) -> bool:
-        """Whether a write with this tag was ever completed."""
-        return any(write.tag == tag for write in self._writes())
-
-    def present_tag(self) -> str | None:
-        """The tag of the last write, which tells a derived table what it was made from."""
-        writes = self._writes()
-        return writes[-1].tag if writes else None
-
-    def read_write(self, tag: str) -> DataFrame | None:
-        """The rows of the write with this tag, if there is one."""
-        tagged = [write for write in self._writes() if write.tag == tag]
-        return self.scan(tagged[-1:]) if tagged else None
-
-    def live_writes(self) -> list[Write]:
-        """The writes that make up the table now, oldest first."""
-        writes = self._writes()
-        replaces = [index for index, write in enumerate(writes) if write.mode == "replace"]
-        return writes[replaces[-1] :] if replaces else writes
-
-    def scan(self, writes: Sequence[Write], if_none: StructType | None = None) -> DataFrame:
-        """The rows of the given writes, under the schema of the last."""
-        if not writes:
-            return empty_frame(self.spark, if_none or StructType())
-        folders = [f"{self.path}/{write.folder}" for write in writes]
-        return self.spark.read.schema(self._schema(writes[-1])).parquet(*folders)
-
-    def append(self, rows: DataFrame, tag: str = "") -> int:
-        """Add rows, creating the table if needed, and return their number.
-
-        Nothing is stored for no rows. Other columns than the table's raise `SchemaMismatch`.
-        """
-        writes = self._writes()
-        if writes:
-            stored = self._schema(writes[-1])
+        return self._schema is not None or bool(self.parts())
+
+    def read(
+        self, if_missing: StructType | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """All or some partitions. A missing table reads as empty, with the schema `if_missing`."""
+        if not self.exists():
+            return empty_frame(self.spark, if_missing or StructType())
+        rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop(PART)
+
+    def append(
+        self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] = ()
+    ) -> int:
+        """Add rows, expected in `parts`, and return their number. Other columns are refused."""
+        if self.exists():
+            stored = StructType(self._stored_schema().fields[:-1])
             require_schema(rows.schema, stored, self.path)
             rows = rows.select(*map(quoted, stored.names))
-        return self._commit(rows, writes, "append", tag, keep_empty=False)
+        return self._write(rows, part, parts, "append")
 
-    def replace(self, rows: DataFrame, tag: str = "") -> int:
-        """Replace the table's rows and schema, even with no rows, and return their number."""
-        return self._commit(rows, self._writes(), "replace", tag, keep_empty=True)
+    def append_once(self, rows: DataFrame, label: str) -> int:
+        """Add rows as a partition of their own, unless an earlier attempt has done so."""
+        return 0 if label in self.parts() else self._write(rows, label, (), "overwrite")
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], remove: Column, tag: str = "") -> int:
-        """Put each changed row in the place of its key's stored row; return the new table size.
-
-        Keys whose change satisfies `remove` leave the table. `changes` holds each key once and is
-        read twice, so it should be materialised. Its columns that start with `_change` are not
-        stored. Spark broadcasts a small set of changes, so the table is copied without a shuffle.
-        """
-        helpers = [name for name in changes.columns if name.startswith("_change")]
-        incoming = changes.where(~remove).drop(*helpers)
-        untouched = self.read(incoming.schema).join(changes.select(*key), list(key), "left_anti")
-        return self.replace(incoming.unionByName(untouched), tag)
+    def replace(
+        self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] | None = None
+    ) -> int:
+        """Put rows, even none, in the place of `parts` or the whole table; return their number."""
+        if parts is None:
+            parts = self.parts() or ([part] if isinstance(part, str) else [])
+        count = self._write(rows, part, parts, "overwrite")
+        return count if self.exists() else self.replace(empty_frame(self.spark, rows.schema))
 
     def widen(self, schema: StructType) -> None:
         """Adopt a schema with further columns, null in all stored rows. No data is rewritten."""
-        writes = self._writes()
-        if writes:
-            stored = self._schema(writes[-1])
-            kept = StructType([field for field in schema if field.name in stored.names])
-            require_schema(kept, stored, self.path)
-        self._commit(empty_frame(self.spark, schema), writes, "append", "", keep_empty=True)
-
-    def live_pattern(self) -> str:
-        """One path or glob pattern for the folders that make up the table now."""
-        folders = ",".join(write.folder for write in self.live_writes())
-        return f"{self.path}/{{{folders}}}" if "," in folders else f"{self.path}/{folders}"
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of replaced or failed writes. Expiring them is left to the operator."""
-        live = self.live_writes()
-        if not live:
-            return []
-        paths = matching_paths(self.spark, f"{self.path}/[0-9]*-*-*")
-        attempts = (Write.from_folder(path.rpartition("/")[2]) for path in paths)
-        # A write that is still under way has a higher number than any completed one.
-        ended = (write for write in attempts if write.number <= live[-1].number)
-        return [f"{self.path}/{write.folder}" for write in ended if write not in live]
-
-    def _writes(self) -> list[Write]:
-        return [Write.from_folder(name) for name in committed_folders(self.spark, self.path)]
-
-    def _schema(self, write: Write) -> StructType:
-        if write.folder not in self._schemas:
-            folder = f"{self.path}/{write.folder}"
-            self._schemas[write.folder] = self.spark.read.parquet(folder).schema
-        return self._schemas[write.folder]
-
-    def _commit(
-        self, rows: DataFrame, writes: Sequence[Write], mode: str, tag: str, *, keep_empty: bool
-    ) -> int:
-        if not re.fullmatch(r"[\w.-]*", tag):
-            raise ValueError(f"A tag becomes part of a folder's name, which {tag!r} cannot be")
-        number = writes[-1].number + 1 if writes else 1
-        stem = f"{number:010d}-{mode}-{tag}"
-        folder, count = commit_folder(rows, self.path, stem, keep_empty=keep_empty)
-        self._schemas[folder] = rows.schema
-        return count
+        stored = self.read(schema).schema
+        require_schema(StructType([f for f in schema if f.name in stored.names]), stored, self.path)
+        self._write_schema(schema, UNDIVIDED, "append")
+        self._schema = schema
+        self.register()
+
+    def register(self) -> None:
+        """Bring a layer table's entry in the catalog up to date with its folder."""
+        if not self._namespace:
+            return
+        spark, name, schema = self.spark, self._identifier, self._stored_schema()
+        if known := spark.catalog.tableExists(name):
+            entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+            if qualified(spark, entry["location"]) != qualified(spark, self.path):
+                raise ValueError(f"{name} belongs to another store; give this one a prefix")
+        if not known or spark.table(name).dtypes != empty_frame(spark, schema).dtypes:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
+            if known:
+                # The table is external, so this takes away its entry and leaves its files.
+                spark.sql(f"DROP TABLE {name}")
+            layout = f"USING parquet PARTITIONED BY ({PART}) LOCATION {_text(self.path)}"
+            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {layout}")
+        spark.sql(f"REPAIR TABLE {name}")
+
+    def _stored_schema(self) -> StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(self.path, mergeSchema=True).drop(PART).schema
+        return StructType([*self._schema, StructField(PART, StringType())])
+
+    def _write(self, rows: DataFrame, part: Column | str, parts: Collection[str], mode: str) -> int:
+        placed, seen = rows.withColumn(PART, F.lit(part)), Observation()
+        if not isinstance(part, str) and not 0 < len(parts) <= _FEW_PARTS:
+            placed = placed.hint("rebalance", PART)
+        placed = placed.observe(seen, F.count("*").alias("rows"), F.collect_set(PART).alias(PART))
+        writer = placed.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode)
+        emptied = set(parts) - set(seen.get[PART]) if mode == "overwrite" else ()
+        for label in emptied:
+            self._write_schema(rows.schema, label, "overwrite")
+        if seen.get["rows"] or emptied:
+            self._schema = rows.schema
+            self._announce({(label, *rows.dtypes) for label in (*seen.get[PART], *emptied)})
+        return seen.get["rows"]
+
+    def _announce(self, written: set[tuple]) -> None:
+        """Only a new partition or schema changes the catalog; new files just need listing."""
+        if not written <= self._announced:
+            self.register()
+            self._announced = written
+        elif self._namespace:
+            self.spark.catalog.refreshTable(self._identifier)
+
+    def _write_schema(self, schema: StructType, label: str, mode: str) -> None:
+        empty_frame(self.spark, schema).write.parquet(f"{self.path}/{PART}={label}", mode)
 
 
 class Store:
-    """All tables under `root`. Layers and tables come into being with their first write."""
+    """All tables under `root`. Stores that share a catalog each give their layers a `prefix`."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._tables: dict[str, FolderTable] = {}
+        self.root = qualified(spark, str(root))
+        self.prefix = prefix
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "store"))
+        """A new store in the cluster's shared checkpoint folder, for this application only."""
+        return cls(spark, step_folder(spark), f"scratch_{uuid4().hex}_")
 
-    def table(self, layer: str, name: str) -> FolderTable:
-        path = self.folder(layer, name)
-        return self._tables.setdefault(path, FolderTable(self.spark, path))
+    def table(self, layer: str, name: str) -> Table:
+        return self._tables.setdefault((layer, name), Table(self, layer, name))
 
     def table_names(self, layer: str) -> list[str]:
-        """The tables that a layer holds."""
-        return [name for name in self._children(layer) if self.table(layer, name).exists()]
-
-    def superseded_folders(self) -> list[str]:
-        """The superseded folders of all tables."""
-        return [
-            folder
-            for layer in self._children()
-            for name in self._children(layer)
-            for folder in self.table(layer, name).superseded_folders()
-        ]
+        folders = matching_paths(self.spark, self.folder(layer, "*", f"{PART}=*"))
+        return sorted({folder.split("/")[-2] for folder in folders})
+
+    def identifier(self, layer: str, name: str) -> str:
+        """The catalog's name for a table of a layer."""
+        return f"{quoted(self.prefix + layer)}.{quoted(name)}"
+
+    def namespace(self, layer: str) -> str:
+        """A layer's name and place, as `CREATE NAMESPACE` takes them."""
+        return f"{quoted(self.prefix + layer)} LOCATION {_text(self.folder(layer))}"
+
+    def exclusively(self, work: str) -> AbstractContextManager[None]:
+        """Keep other runs from this kind of `work` meanwhile: they raise `Busy`."""
+        return lease(self.spark, self.folder("leases", work))
 
     def folder(self, *parts: str) -> str:
         """A path in the store, also for things that are not tables: models, stream progress."""
@@ -203,6 +183,6 @@ class Store:
         """An unused path under `folder(*parts)`. Later ones sort after earlier ones."""
         return self.folder(*parts, f"{utc_now():%Y%m%dT%H%M%S%f}")
 
-    def _children(self, *parts: str) -> list[str]:
-        paths = matching_paths(self.spark, self.folder(*parts, "*"))
-        return [path.rpartition("/")[2] for path in paths]
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

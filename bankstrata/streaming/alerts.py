@@ -1,17 +1,19 @@
 """Alerts on accounts, from extracts that land in the order in which they were taken.
 
-What a job remembers about each account is a table in the store, and a batch is matched with it
-by ordinary groupings and windows. Every write is tagged with its batch, so alerts come once.
+What a job remembers is one row per account, in a table that is read and rewritten by the batch's
+key ranges. Alerts are written before that state, so a batch that is repeated finds them again.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankstrata.functions.dates import time_literal
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.timeline import Timeline, extract_day, latest_rows
+from bankstrata.scratch import materialise
+from bankstrata.sources.keyed import Touched
 from bankstrata.sources.store import GOLD, STATE, Store
 from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import ACCOUNTS, EXTRACTED_AT, MONEY, TEXT, TIME, TRANSACTIONS, schema_of
@@ -26,35 +28,35 @@ class LimitBreaches:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        # Only crossings of the limit, in either direction, are remembered: most accounts have none.
+        # Each account's last crossing of its limit, in either direction. Most accounts have none.
         self.crossings = store.table(STATE, "limit_crossings")
         self.alerts = store.table(GOLD, "limit_breaches")
 
     def catch_up(self, inbox: Inbox) -> None:
         """Take in what has landed since the last call."""
-        rows = clean(inbox.stream(ACCOUNTS), ACCOUNTS)
+        rows = clean(inbox.stream(ACCOUNTS, in_order=True), ACCOUNTS)
         needed = rows.select("account_id", EXTRACTED_AT, "customer_id", "balance", "credit_limit")
         catch_up(needed, self.store, "limit_breaches", self.apply)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        """Record a batch's crossings, and alert on the upward ones."""
-        if not self.crossings.has_write(tag):
-            self.crossings.append(self._new_crossings(batch), tag)
-        crossings = self.crossings.read_write(tag)
-        if crossings is not None and not self.alerts.has_write(tag):
-            breaches = crossings.where("is_over").drop("is_over")
-            self.alerts.append(breaches.withColumnRenamed(EXTRACTED_AT, "breached_at"), tag)
+        """Alert on a batch's upward crossings, and remember each account's last one."""
+        crossings = materialise(self._new_crossings(materialise(batch, self.store.spark)))
+        breaches = crossings.where("is_over").drop("is_over")
+        self.alerts.append_once(breaches.withColumnRenamed(EXTRACTED_AT, "breached_at"), tag)
+        last = latest_rows(crossings, "account_id")
+        Touched(crossings, "account_id").replace_in(self.crossings, last)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read(self._SCHEMA)
 
     def _new_crossings(self, batch: DataFrame) -> DataFrame:
-        timeline = Timeline(batch, "account_id")
+        accounts = Touched(batch, "account_id")
+        timeline = Timeline(batch, "account_id", even=accounts.span.is_even)
         rows = timeline.without_copies(batch).withColumn(
             "is_over", F.expr("credit_limit > 0 AND balance > credit_limit")
         )
-        last = latest_rows(self.crossings.read(rows.schema), "account_id").select(
+        last = accounts.rows_in(self.crossings, rows).select(
             "account_id",
             F.col(EXTRACTED_AT).alias("crossed_at"),
             F.col("is_over").alias("was_over"),
@@ -80,44 +82,54 @@ class Dormancy:
     def __init__(self, store: Store, silent_days: int = 90) -> None:
         self.store = store
         self.silence = timedelta(days=silent_days)
-        # Each account's last activity, and the long silences that the last batch ended.
-        self.silences = store.table(STATE, "account_silences")
+        # Rows without an account are kept as one more account, because they move time on too.
+        self.last_activity = store.table(STATE, "account_activity")
         self.alerts = store.table(GOLD, "dormancy_alerts")
 
     def catch_up(self, inbox: Inbox) -> None:
         """Take in what has landed since the last call."""
-        activity = inbox.stream(TRANSACTIONS).select("account_id", EXTRACTED_AT)
+        activity = inbox.stream(TRANSACTIONS, in_order=True).select("account_id", EXTRACTED_AT)
         catch_up(activity, self.store, "dormancy_alerts", self.apply)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Extend each account's activity by a batch, then raise and complete alerts."""
-        if not self.silences.has_write(tag):
-            self.silences.replace(self._silences_after(batch), tag)
-        silences = self.silences.read()
-        now = silences.agg(F.max("last_activity_at")).first()[0]
-        if now is not None and not self.alerts.has_write(tag):
-            length = F.coalesce("resumed_at", time_literal(now)) - F.col("last_activity_at")
-            due = silences.where(F.col("account_id").isNotNull() & (length > F.lit(self.silence)))
-            self.alerts.upsert(due, ["account_id", "last_activity_at"], F.lit(False), tag)
+    def apply(self, batch: DataFrame, _: str) -> None:
+        """Alert on the silences that a batch ends or makes too long. An old row changes nothing."""
+        # No long silence fits inside a day, so a day's first and last activity stand for all of it.
+        by_day = batch.groupBy(_stored_id().alias("id"), extract_day().alias("day"))
+        extent = F.min(EXTRACTED_AT).alias("first"), F.max(EXTRACTED_AT).alias("last")
+        days = materialise(by_day.agg(*extent).drop("day"), self.store.spark)
+        accounts, state = Touched(days, "id"), days.select("id", "last")
+        if not accounts:
+            return
+        known = accounts.rows_in(self.last_activity, state)
+        dated = days.join(known.toDF("id", "seen"), "id", "left")
+        unseen = dated.where("seen IS NULL OR last > seen").drop("seen")
+        activity = unseen.unionByName(known, allowMissingColumns=True)
+        resumed = F.lead("first").over(Window.partitionBy("id").orderBy("last"))
+        silences = materialise(activity.select("id", "last", resumed.alias("resumed_at")))
+
+        everyone = self.last_activity.read(state.schema)
+        then, latest = (rows.agg(F.max("last")).first()[0] for rows in (everyone, days))
+        then, now = (time_literal(time) for time in (then or latest, max(then or latest, latest)))
+        falling_due = everyone.where(self._is_long(now) & ~self._is_long(then))
+        due = materialise(
+            silences.where(self._is_long(F.coalesce("resumed_at", now)))
+            .unionByName(falling_due.join(days, "id", "left_anti"), allowMissingColumns=True)
+            .where(F.col("id") != "")
+            .select(F.substr("id", F.lit(2)), "last", "resumed_at")
+            .toDF(*self._SCHEMA.names)
+        )
+        Touched(due, "account_id").replace_in(self.alerts, due, self._SCHEMA.names[:2])
+        ongoing = silences.where("resumed_at IS NULL").drop("resumed_at")
+        accounts.replace_in(self.last_activity, ongoing)
 
     def read(self) -> DataFrame:
         """All alerts so far; `resumed_at` is null while the account is still silent."""
         return self.alerts.read(self._SCHEMA)
 
-    def _silences_after(self, batch: DataFrame) -> DataFrame:
-        """Rows without an account are kept as one more account, because they move time on too."""
-        known = self.silences.read(self._SCHEMA).where(F.col("resumed_at").isNull())
-        length = F.col("resumed_at") - F.col("last_activity_at")
-        by_day = Window.partitionBy("account_id").orderBy("day")
-        # No long silence fits inside a day, so a day's first and last activity stand for all of it.
-        return (
-            batch.union(known.select("account_id", "last_activity_at"))
-            .groupBy("account_id", extract_day().alias("day"))
-            .agg(
-                F.min(EXTRACTED_AT).alias(EXTRACTED_AT),
-                F.max(EXTRACTED_AT).alias("last_activity_at"),
-            )
-            .withColumn("resumed_at", F.lead(EXTRACTED_AT).over(by_day))
-            .where(length.isNull() | (length > F.lit(self.silence)))
-            .select(*self._SCHEMA.names)
-        )
+    def _is_long(self, until: Column) -> Column:
+        return F.col("last") < until - self.silence
+
+
+def _stored_id() -> Column:
+    """An account's id behind a mark, so that the empty text can stand for no account."""
+    return F.coalesce(F.concat(F.lit("#"), "account_id"), F.lit(""))

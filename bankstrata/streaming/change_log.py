@@ -1,76 +1,123 @@
-"""Feeding the history from the source database's change log instead of from result sets.
+"""Feeding the layers from the source database's change log instead of from result sets.
 
-The log has one entry per changed row. `log_position` rises in commit order, `operation` is
-`insert`, `update` or `delete`, and `row_image` is the row as a JSON object: whole after an insert
-or update, and at least its key for a delete. Unlike extracts, a log shows deletions, and it shows
-every committed state, however short-lived.
+The log lists the changes of each unit of work, and then its commit or rollback. Units overlap, so a
+change waits in a state table until its unit ends, and takes effect in the order of the commits.
+Unlike extracts, a log shows deletions, and every committed state, however short-lived. It must land
+in the order of `log_position`: whatever lies before the position reached is taken to be a repeat.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bankstrata.operators import versions
 from bankstrata.operators.cleaning import nans_to_nulls
+from bankstrata.operators.joins import enrich
+from bankstrata.operators.keys import hot_keys
 from bankstrata.operators.ordered import latest_per_key
-from bankstrata.plans import bronze
-from bankstrata.scratch import materialise
-from bankstrata.session import in_parallel
-from bankstrata.sources.store import Store
+from bankstrata.plans import bronze, gold, incremental
+from bankstrata.scratch import materialise, materialise_observed
+from bankstrata.session import in_parallel, small_frame
+from bankstrata.sources.store import STATE, Store
 from bankstrata.streaming.runner import catch_up
-from bankstrata.tables import BANK_TABLES, TEXT, TIME, WHOLE, TableSpec, schema_of
+from bankstrata.tables import (
+    ACCOUNTS,
+    BANK_TABLES,
+    FLAGS,
+    SUMMARIES,
+    TEXT,
+    TIME,
+    TRANSACTIONS,
+    WHOLE,
+    TableSpec,
+    schema_of,
+)
 
+# The column that holds each table's whole row, without its key, after an insert or update.
+IMAGES = {
+    ACCOUNTS.name: "account_image",
+    TRANSACTIONS.name: "transaction_image",
+    FLAGS.name: "flag_image",
+    SUMMARIES.name: "summary_image",
+}
 CHANGE_LOG = schema_of(
-    log_position=WHOLE, committed_at=TIME, source_name=TEXT, operation=TEXT, row_image=TEXT
+    log_position=WHOLE,
+    unit_id=WHOLE,
+    operation=TEXT,
+    logged_at=TIME,
+    table_name=TEXT,
+    record_key=TEXT,
+    **{IMAGES[spec.name]: StructType(spec.schema.fields[1:]) for spec in BANK_TABLES},
 )
 
-
-def log_arrivals(entries: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's log entries as stamped rows. Of a commit's changes to a key, the last counts.
-
-    An unknown operation or a row image that does not fit the table fails the job, since skipping
-    an entry would leave the history wrong for good.
-    """
-    operation = F.col("operation")
-    is_deletion = (
-        F.when(operation.isin("insert", "update"), False)
-        .when(operation == "delete", True)
-        .otherwise(F.raise_error(F.concat_ws(" ", F.lit("Unknown log operation"), operation)))
-    )
-    rows = (
-        entries.where(F.col("source_name") == spec.name)
-        .withColumn("row", F.from_json("row_image", spec.schema, {"mode": "FAILFAST"}))
-        .select(
-            "row.*",
-            F.col("committed_at").alias(versions.INGESTED_AT),
-            F.col("source_name").alias(versions.SOURCE_NAME),
-            F.col("log_position").alias(versions.POSITION),
-            is_deletion.alias(versions.IS_DELETION),
-        )
-    )
-    per_commit = latest_per_key(rows, [spec.key, versions.INGESTED_AT], [versions.POSITION])
-    return nans_to_nulls(per_commit)
+_CHANGES = ("insert", "update", "delete")
+_ENDS = ("commit", "rollback")
+# One row among the waiting changes holds the position and time reached, so both are saved at once.
+_PROGRESS = "progress"
+_STRETCHES = 1_024
+_EPOCH = datetime(1970, 1, 1)
 
 
-def apply_log(
-    entries: DataFrame, store: Store, tables: Sequence[TableSpec] = BANK_TABLES
-) -> list[bronze.IngestReport]:
-    """Append a stretch of the log to the tables' histories. Entries seen before change nothing.
+def follow_log(folder: str, store: Store, scoring_date: date | None = None) -> None:
+    """Apply the deliveries, each a subfolder, that have landed in `folder` since the last call.
 
-    Commit order matters only within a key, so the log is never sorted as a whole.
+    With a `scoring_date`, Silver and Gold follow Bronze in each batch, and Gold is checked.
     """
+    stream = store.spark.readStream.schema(CHANGE_LOG).parquet(f"{folder}/*")
+    with store.exclusively(gold.LAYERS_LEASE):
+        catch_up(stream, store, "change_log", lambda rows, _: apply_log(rows, store, scoring_date))
+        if scoring_date:
+            gold.rescore(store, scoring_date)
 
-    def load(spec: TableSpec) -> bronze.IngestReport:
-        return bronze.append_arrivals(store, spec, materialise(log_arrivals(entries, spec)))
 
-    return in_parallel(store.spark, load, tables)
+def apply_log(entries: DataFrame, store: Store, scoring_date: date | None = None) -> None:
+    """Apply the next stretch of the log. Progress is saved last, so a repeat finishes the work.
 
+    Entries of other tables, and changes without a key, are passed over. An unknown operation
+    raises, since skipping it could leave the history wrong for good.
+    """
+    state, operation = store.table(STATE, "open_units"), F.col("operation")
+    saved = state.read(CHANGE_LOG)
+    reached = saved.where(operation == _PROGRESS).select("log_position", "logged_at").first()
+    if reached:
+        entries = entries.where(F.col("log_position") > reached.log_position)
+    entries, seen = materialise_observed(
+        entries.unionByName(saved.where(operation != _PROGRESS)),
+        store.spark,
+        first=F.min("log_position"),
+        last=F.max("log_position"),
+        unknown=F.max(F.when(~operation.isin(*_CHANGES, *_ENDS), operation)),
+    )
+    if seen["unknown"]:
+        raise ValueError(f"Unknown log operation {seen['unknown']}")
+    if seen["last"] is None or (reached and seen["last"] <= reached.log_position):
+        return
+
+    end = F.when(operation.isin(*_ENDS), F.struct("log_position", "operation", "logged_at"))
+    units = materialise(
+        entries.groupBy("unit_id").agg(F.min(end).alias("end"), F.count("*").alias("entries"))
+    )
+    changes = entries.where(operation.isin(*_CHANGES) & F.col("table_name").isin(*IMAGES))
+    changes, large = changes.dropna(subset="record_key"), hot_keys(units, ["unit_id"], "entries")
+    commits, clock = _timed_commits(
+        units, seen["first"], seen["last"], reached.logged_at if reached else _history_clock(store)
+    )
+    committed = enrich(changes, commits, ["unit_id"], "inner", large)
+    per_commit = ["table_name", "record_key", "unit_id"]
+    arrivals = _by_table(materialise(latest_per_key(committed, per_commit, ["log_position"])))
+    in_parallel(store.spark, lambda s: bronze.add_arrivals(store, s, arrivals[s.name]), BANK_TABLES)
+    if scoring_date:
+        incremental.follow_history(store, arrivals, scoring_date)
+        gold.check_required(store)
 
-def follow_log(folder: str, store: Store, tables: Sequence[TableSpec] = BANK_TABLES) -> None:
-    """Apply the log files that have landed in `folder` since the last call."""
-    stream = store.spark.readStream.schema(CHANGE_LOG).parquet(folder)
-    catch_up(stream, store, "change_log", lambda entries, _: apply_log(entries, store, tables))
+    waiting = enrich(changes, units.where("end IS NULL"), ["unit_id"], "left_semi", large)
+    progress = small_frame(store.spark, [(seen["last"], None, _PROGRESS, clock)], CHANGE_LOG[:4])
+    state.replace(waiting.unionByName(progress, allowMissingColumns=True))
 
 
 def change_trail(store: Store, spec: TableSpec) -> DataFrame:
@@ -82,3 +129,49 @@ def change_trail(store: Store, spec: TableSpec) -> DataFrame:
         "operation",
         F.col(versions.IS_CURRENT).alias("is_current"),
     )
+
+
+def _history_clock(store: Store) -> datetime:
+    """The time of the last delivery that the store had before the log began."""
+    schema = schema_of(**{versions.INGESTED_AT: TIME})
+    tables = (bronze.deliveries(store, spec) for spec in BANK_TABLES)
+    times = (table.read(schema).select(*schema.names) for table in tables)
+    return reduce(DataFrame.union, times).agg(F.max(versions.INGESTED_AT)).first()[0] or _EPOCH
+
+
+def _timed_commits(
+    units: DataFrame, first: int, last: int, clock: datetime
+) -> tuple[DataFrame, datetime]:
+    """Each committed unit's position and time, and the last such time.
+
+    Only positions give the order, so a commit is timed no earlier than any before it. That running
+    maximum is taken within stretches of positions, and carried from each stretch to the next.
+    """
+    stretch = F.expr(f"(log_position - {first}) div {(last - first) // _STRETCHES + 1}")
+    commits = units.select("unit_id", "end.*").where("operation = 'commit'")
+    commits = commits.withColumn("stretch", stretch)
+    latest = dict(sorted(commits.groupBy("stretch").agg(F.max("logged_at")).collect()))
+    clocks = list(accumulate(latest.values(), max, initial=clock))
+    schema = schema_of(stretch=WHOLE, clock=TIME)
+    carried = small_frame(units.sparkSession, zip(latest, clocks), schema)
+    so_far = F.max("logged_at").over(Window.partitionBy("stretch").orderBy("log_position"))
+    timed = commits.join(F.broadcast(carried), "stretch").select(
+        "unit_id",
+        F.greatest("clock", so_far).alias(versions.INGESTED_AT),
+        F.col("log_position").alias(versions.POSITION),
+    )
+    return timed, clocks[-1]
+
+
+def _by_table(committed: DataFrame) -> Mapping[str, DataFrame]:
+    def arrivals(spec: TableSpec) -> DataFrame:
+        return committed.where(F.col("table_name") == spec.name).select(
+            F.col("record_key").alias(spec.key),
+            f"{IMAGES[spec.name]}.*",
+            versions.INGESTED_AT,
+            F.col("table_name").alias(versions.SOURCE_NAME),
+            versions.POSITION,
+            (F.col("operation") == "delete").alias(versions.IS_DELETION),
+        )
+
+    return {spec.name: nans_to_nulls(arrivals(spec)) for spec in BANK_TABLES}

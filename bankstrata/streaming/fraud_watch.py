@@ -5,15 +5,15 @@ warnings, in one task. Here the warnings are boiled down to one row per customer
 every spend looks up once, so a customer with millions of both costs no more than their rows.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.functions.dates import time_literal
+from bankstrata.functions.dates import month_label, time_literal
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.timeline import extract_day, without_copies
-from bankstrata.scratch import materialise
+from bankstrata.scratch import materialise, materialise_observed
 from bankstrata.sources.store import GOLD, STATE, Store
 from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import EXTRACTED_AT, FLAGS, MONEY, TEXT, TIME, TRANSACTIONS, schema_of
@@ -34,60 +34,70 @@ class SpendAfterFlag:
         self.store = store
         self.holders = holders
         self.watch = timedelta(days=watch_days)
-        # Other flag rows are kept without a customer, to show how far their stream has come.
+        # The warnings that a spend can still match. The last other flag row is kept too, without a
+        # customer, to show how far its stream has come.
         self.warnings = store.table(STATE, "fraud_warnings")
-        # The spends that are still waiting, and those that the last batch matched.
+        # The spends that are still waiting.
         self.spends = store.table(STATE, "watched_spends")
         self.alerts = store.table(GOLD, "spend_after_flag")
 
     def catch_up(self, inbox: Inbox) -> None:
         """Take in what has landed on either stream since the last call."""
         spends = (
-            inbox.stream(TRANSACTIONS)
+            inbox.stream(TRANSACTIONS, in_order=True)
             .where("amount < 0 AND account_id IS NOT NULL")
             .select("transaction_id", EXTRACTED_AT, "account_id", "amount")
         )
         warns = (F.col("flag_type") == "fraud_watch") & (F.zeroifnull("resolved") == 0)
-        flags = inbox.stream(FLAGS).select(
+        flags = inbox.stream(FLAGS, in_order=True).select(
             F.when(warns, F.col("customer_id")).alias("customer_id"), EXTRACTED_AT
         )
         both = spends.unionByName(flags, allowMissingColumns=True)
         catch_up(both, self.store, "spend_after_flag", self.apply)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Record a batch's warnings, judge its spends and the waiting ones, and raise alerts."""
+    def apply(self, batch: DataFrame, _: str) -> None:
+        """Judge a batch's spends and the waiting ones, and forget warnings that have run out."""
+        batch, at = materialise(batch, self.store.spark), F.col(EXTRACTED_AT)
         is_spend = F.col("transaction_id").isNotNull()
-        if not self.warnings.has_write(tag):
-            flags = batch.where(~is_spend).select("customer_id", EXTRACTED_AT)
-            self.warnings.append(flags.distinct(), tag)
-        if not self.spends.has_write(tag):
-            self.spends.replace(self._judge(batch.where(is_spend).drop("customer_id")), tag)
-        if not self.alerts.has_write(tag):
-            matches = without_copies(self.spends.read().where("matched"), "transaction_id")
-            earliest = matches.agg(F.min(EXTRACTED_AT)).scalar()
-            recent = self.read().where(F.col(EXTRACTED_AT) >= earliest)
-            unseen = matches.join(recent, ["transaction_id", EXTRACTED_AT], "left_anti")
-            self.alerts.append(unseen.select(*self._SCHEMA.names), tag)
+        flags = batch.where(~is_spend).select("customer_id", EXTRACTED_AT)
+        flags = flags.unionByName(self.warnings.read(flags.schema)).distinct()
+        warnings, flag_times = materialise_observed(flags, last=F.max(at).cast("string"))
+        arrivals = batch.where(is_spend).drop("customer_id")
+        spends = enrich(arrivals, self.holders.dropna(), ["account_id"], "inner")
+        spends = materialise(spends.unionByName(self.spends.read(self._SCHEMA)))
+        reached = F.lit(flag_times["last"]).cast("timestamp_ntz")
+        judged = materialise(self._judge(spends, warnings, reached))
+        self._alert(judged.where("matched").drop("matched"))
+        self.spends.replace(judged.where("NOT matched").drop("matched"))
+
+        # Spends land in order, so none to come is earlier than the last one seen.
+        last_spend = arrivals.agg(F.max(at)).first()[0]
+        useful = F.col("customer_id").isNotNull()
+        if last_spend:
+            useful &= at >= F.least(time_literal(last_spend), reached) - self.watch
+        self.warnings.replace(warnings.where(useful | (at == reached)))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read(self._SCHEMA)
 
-    def _judge(self, arrivals: DataFrame) -> DataFrame:
-        spends = enrich(arrivals, self.holders.dropna(), ["account_id"], "inner")
-        if self.spends.exists():
-            spends = spends.unionByName(self.spends.read().where("NOT matched").drop("matched"))
-        spends = materialise(spends.withColumn("day", extract_day()))
-        warnings = self.warnings.read(schema_of(customer_id=TEXT, extracted_at=TIME))
-        at = F.col(EXTRACTED_AT)
-        first_spend = spends.agg(F.min(at)).first()[0] or datetime.max
-        recent = warnings.where(at >= time_literal(first_spend) - self.watch)
-        watched = enrich(spends, self._watched_days(recent), ["customer_id", "day"])
+    def _judge(self, spends: DataFrame, warnings: DataFrame, reached: Column) -> DataFrame:
+        """The spends that are `matched`, and those that the flag stream has yet to pass."""
+        at, by_day = F.col(EXTRACTED_AT), spends.withColumn("day", extract_day())
+        watched = enrich(by_day, self._watched_days(warnings), ["customer_id", "day"])
         matched = (at <= F.col("watched_until")) | (at >= F.col("watched_from"))
-        overtaken = at < warnings.agg(F.max(at)).scalar()
         return watched.select(
             *self._SCHEMA.names, F.coalesce(matched, F.lit(False)).alias("matched")
-        ).where(F.col("matched") | ~F.coalesce(overtaken, F.lit(False)))
+        ).where(F.col("matched") | reached.isNull() | (at >= reached))
+
+    def _alert(self, matches: DataFrame) -> None:
+        """Append the matches that are new. Only the alerts of their own months are read."""
+        month = month_label(extract_day())
+        months = [label for (label,) in matches.select(month).distinct().collect()]
+        if months:
+            raised = self.alerts.read(self._SCHEMA, months)
+            unseen = matches.join(raised, ["transaction_id", EXTRACTED_AT], "left_anti")
+            self.alerts.append(without_copies(unseen, "transaction_id"), month, months)
 
     def _watched_days(self, warnings: DataFrame) -> DataFrame:
         """Per customer and day: until when earlier warnings reach, and from when its own do."""

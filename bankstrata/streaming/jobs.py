@@ -5,19 +5,24 @@ order, and after each the job is started from its saved progress, catches up and
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
+from datetime import date, datetime
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bankstrata.filesystem import stage_folder
 from bankstrata.operators.timeline import split_by_time
 from bankstrata.plans import bronze, gold
-from bankstrata.reporting import SCORING_DATE
-from bankstrata.scratch import materialise, scratch_folder
+from bankstrata.plans.refresh import refresh
+from bankstrata.reporting import LOG_START, SCORING_DATE
+from bankstrata.scratch import materialise, step_folder
 from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import FolderSource, Source
 from bankstrata.sources.store import GOLD, Store
 from bankstrata.streaming.alerts import Dormancy, LimitBreaches
+from bankstrata.streaming.change_log import CHANGE_LOG, change_trail, follow_log
 from bankstrata.streaming.fraud_watch import SpendAfterFlag
 from bankstrata.streaming.layers import ingest_landed, refresh_landed
 from bankstrata.streaming.live_tables import DailyVolume, Watchlist
@@ -33,7 +38,7 @@ def replay(
 ) -> Inbox:
     """Land the tables' extracts in a new inbox, calling `catch_up` after every delivery."""
     spark = source.spark
-    inbox = Inbox(spark, scratch_folder(spark, "inbox"))
+    inbox = Inbox(spark, step_folder(spark))
 
     def stage(spec: TableSpec) -> list[Callable[[], None]]:
         spans = split_by_time(source.read(spec.name), deliveries)
@@ -46,6 +51,42 @@ def replay(
     return inbox
 
 
+def replay_log(source: FolderSource, follow: Callable[[str], object], deliveries: int = 3) -> None:
+    """Land the change log in a new folder, in order, and `follow` it after each delivery."""
+    log, position = source.read_feed("source_change_log", CHANGE_LOG), F.col("log_position")
+    first, last = (bound or 0 for bound in log.agg(F.min(position), F.max(position)).first())
+    cuts = [first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)]
+    folder = step_folder(source.spark)
+
+    def stage(span: tuple[int, int]) -> Callable[[], None]:
+        stretch = log.where(position.between(span[0], span[1] - 1))
+        return stage_folder(stretch, f"{folder}/staging", f"{folder}/log")
+
+    for land in in_parallel(source.spark, stage, pairwise(cuts)):
+        land()
+        follow(f"{folder}/log")
+
+
+def source_log_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every committed change of the source's log that altered a row, captured in commit order."""
+    store = Store.scratch(spark)
+    replay_log(FolderSource(spark, data_dir), lambda folder: follow_log(folder, store), 2)
+    return reduce(DataFrame.union, (change_trail(store, spec) for spec in BANK_TABLES))
+
+
+def stream_log_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    log_start: datetime = LOG_START,
+    scoring_date: date = SCORING_DATE,
+) -> DataFrame:
+    """The monthly table, after a refresh from the extracts up to `log_start` and then the log."""
+    source, store = FolderSource(spark, data_dir), Store.scratch(spark)
+    refresh(source.until(log_start), store, scoring_date)
+    replay_log(source, lambda folder: follow_log(folder, store, scoring_date))
+    return store.table(GOLD, gold.MONTHLY_TABLE).read().orderBy("month_year")
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction history, built by ingesting extracts as they land."""
     source, store = FolderSource(spark, data_dir), Store.scratch(spark)

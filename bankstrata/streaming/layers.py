@@ -1,11 +1,13 @@
 """Carrying extracts through Bronze, Silver and Gold as they land."""
 
-from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bankstrata.plans import bronze, gold, silver
+from bankstrata.plans import bronze, gold, incremental
+from bankstrata.scratch import materialise
 from bankstrata.session import in_parallel
 from bankstrata.sources.store import Store
 from bankstrata.streaming.runner import Inbox, catch_up
@@ -13,30 +15,38 @@ from bankstrata.tables import BANK_TABLES, TableSpec
 
 
 def ingest_landed(inbox: Inbox, store: Store, spec: TableSpec) -> None:
-    """Append to a table's history whatever has landed since the last call.
+    """Add to a table's history whatever has landed since the last call.
 
-    The history is the only state. It ignores rows that it has seen, so a batch may be repeated.
+    The history is the only state. It takes rows in any order and ignores those that it has seen,
+    so a backlog may be split anywhere and a batch may be repeated.
     """
     stream = inbox.stream(spec)
     catch_up(stream, store, f"bronze_{spec.name}", lambda rows, _: bronze.ingest(store, spec, rows))
 
 
-def refresh_landed(
-    inbox: Inbox, store: Store, scoring_date: date, tables: Sequence[TableSpec] = BANK_TABLES
-) -> DataFrame:
+def refresh_landed(inbox: Inbox, store: Store, scoring_date: date) -> DataFrame:
     """Bring all layers up to date with the inbox, and return the outcomes of the Gold checks.
 
-    The streams need not be in step: Gold is derived from the current rows of all of them, so a
-    transaction that lands before its account counts as soon as the account is there. Tables whose
-    inputs have not changed are left alone, so calling this often is cheap.
+    Each batch rewrites the key ranges, customers and months that it touches. The four streams need
+    not be in step: a transaction that lands before its account counts once the account is there.
     """
 
-    def load(spec: TableSpec) -> None:
-        ingest_landed(inbox, store, spec)
-        if not silver.is_up_to_date(store, spec):
-            silver.rebuild(store, spec)
-
-    in_parallel(store.spark, load, tables)
-    if not gold.is_up_to_date(store, scoring_date):
-        gold.rebuild_all(store, scoring_date)
-    return gold.check_required(store)
+    def tagged(spec: TableSpec) -> DataFrame:
+        row = F.struct("*").alias(spec.name)
+        return inbox.stream(spec).select(F.lit(spec.name).alias("table"), row)
+
+    def apply(batch: DataFrame, _: str) -> None:
+        landed = materialise(batch, store.spark)
+        rows = {
+            spec.name: landed.where(F.col("table") == spec.name).select(f"{spec.name}.*")
+            for spec in BANK_TABLES
+        }
+        in_parallel(store.spark, lambda s: bronze.ingest(store, s, rows[s.name]), BANK_TABLES)
+        incremental.follow_history(store, rows, scoring_date)
+
+    streams = map(tagged, BANK_TABLES)
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    with store.exclusively(gold.LAYERS_LEASE):
+        catch_up(together, store, "layers", apply)
+        gold.rescore(store, scoring_date)
+        return gold.check_required(store)

@@ -1,20 +1,25 @@
-"""Tables kept live from a stream whose rows may come late, twice or out of order."""
+"""Tables kept live from a stream whose rows may come late, twice or out of order.
+
+The state is each key's latest row, in a table that is read and rewritten by the batch's key ranges.
+Totals are worked out anew rather than moved, so a repeated batch does no harm, and a wildly wrong
+amount leaves no trace once it is corrected. No watermark is involved, so no row is too late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankstrata.functions.money import size, spend, to_rounded_amount
 from bankstrata.functions.scales import severity_score
 from bankstrata.operators.cleaning import clean
+from bankstrata.operators.keys import key_range
+from bankstrata.operators.timeline import latest_rows
 from bankstrata.scratch import materialise
+from bankstrata.sources.keyed import Touched
 from bankstrata.sources.store import GOLD, STATE, Store
-from bankstrata.streaming.ledger import WEIGHT, book_batch
 from bankstrata.streaming.runner import Inbox, catch_up
 from bankstrata.tables import EXTRACTED_AT, FLAGS, TRANSACTIONS
 
-# Live totals are decimals: withdrawing a wildly wrong amount must leave no trace of it behind.
-_EXACT = "decimal(27,8)"
-
 
 class DailyVolume:
     """Transaction count, volume and spend per day and merchant category."""
@@ -22,12 +27,13 @@ class DailyVolume:
     _GROUP = ("transaction_date", "merchant_category")
     _SCHEMA = (
         "transaction_date date, merchant_category string, transaction_count long, "
-        "volume decimal(38,8), spend decimal(38,8)"
+        "volume double, spend double"
     )
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self.ledger = store.table(STATE, "daily_volume_ledger")
+        self.transactions = store.table(STATE, "daily_volume_transactions")
+        self.subtotals = store.table(STATE, "daily_volume_subtotals")
         self.totals = store.table(GOLD, "daily_volume")
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -36,34 +42,31 @@ class DailyVolume:
         needed = rows.select(TRANSACTIONS.key, EXTRACTED_AT, *self._GROUP, "amount")
         catch_up(needed, self.store, "daily_volume", self.apply)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Move the totals by what a batch adds and withdraws."""
-        entries = book_batch(self.ledger, batch, TRANSACTIONS.key, tag)
-        if entries is None or self.totals.has_write(tag):
+    def apply(self, batch: DataFrame, _: str) -> None:
+        """Sum the key ranges that a batch touches anew, and add up the sums of all ranges."""
+        key, batch = TRANSACTIONS.key, materialise(batch, self.store.spark)
+        touched = Touched(batch, key)
+        if not touched:
             return
-        amount = F.col("amount").cast(_EXACT)
-        moves = (
-            entries.dropna(subset="transaction_date")
-            .groupBy(*self._GROUP)
+        known = touched.rows_in(self.transactions, batch)
+        touched.replace_in(self.transactions, latest_rows(batch.unionByName(known), key))
+        subtotals = (
+            touched.ranges_in(self.transactions, batch)
+            .dropna(subset="transaction_date")
+            .groupBy(key_range(key).alias("keys"), *self._GROUP)
             .agg(
-                F.sum(WEIGHT).alias("transaction_count"),
-                F.sum(F.col(WEIGHT) * F.abs(amount)).alias("volume"),
-                F.sum(F.when(amount < 0, -F.col(WEIGHT) * amount).otherwise(0)).alias("spend"),
+                F.count("*").alias("count"),
+                F.sum(size()).alias("volume"),
+                F.sum(spend()).alias("spend"),
             )
         )
-        totals = (
-            moves.unionByName(self._stored())
-            .groupBy(*self._GROUP)
-            .agg(*(F.sum(name).alias(name) for name in ("transaction_count", "volume", "spend")))
-        )
-        self.totals.replace(totals.where("transaction_count > 0"), tag)
+        self.subtotals.replace(subtotals, F.col("keys"), touched.span.ranges)
+        amounts = (to_rounded_amount(F.sum(name)).alias(name) for name in ("volume", "spend"))
+        by_group = self.subtotals.read().groupBy(*self._GROUP)
+        self.totals.replace(by_group.agg(F.sum("count").alias("transaction_count"), *amounts))
 
     def read(self) -> DataFrame:
         """The present totals, rounded to cents."""
-        rounded = {name: F.round(name, 2).cast("double") for name in ("volume", "spend")}
-        return self._stored().withColumns(rounded)
-
-    def _stored(self) -> DataFrame:
         return self.totals.read(StructType.fromDDL(self._SCHEMA))
 
 
@@ -74,7 +77,9 @@ class Watchlist:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self.ledger = store.table(STATE, "watchlist_ledger")
+        self.flags = store.table(STATE, "watchlist_flags")
+        # The open flags once more, in the ranges of their customers.
+        self.open_flags = store.table(STATE, "watchlist_open_flags")
         self.customers = store.table(GOLD, "watchlist")
 
     def catch_up(self, inbox: Inbox) -> None:
@@ -83,27 +88,22 @@ class Watchlist:
         needed = flags.drop("flag_type", "severity", "resolved_date", "notes")
         catch_up(needed, self.store, "watchlist", self.apply)
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
-        """Work out anew the customers whose open flags a batch touches, and only those."""
-        entries = book_batch(self.ledger, batch, FLAGS.key, tag)
-        if entries is None or self.customers.has_write(tag):
-            return
-        touched = entries.where("NOT resolved").select("customer_id").distinct()
-        standing = (
-            self.ledger.read()
-            .where("NOT resolved")
-            .groupBy("customer_id", "flag_date", "score")
-            .agg(F.sum(WEIGHT).alias("open"))
-            .join(touched, "customer_id", "left_semi")
-        )
-        is_open = F.col("open") > 0
-        changes = standing.groupBy("customer_id").agg(
-            F.sum("open").alias("open_flags"),
-            F.max(F.when(is_open, F.col("score"))).alias("max_open_severity"),
-            F.min(F.when(is_open, F.col("flag_date"))).alias("oldest_open_date"),
+    def apply(self, batch: DataFrame, _: str) -> None:
+        """Work out anew the customers whom a batch's flags belong to, or belonged to before."""
+        batch = materialise(batch, self.store.spark)
+        flags = Touched(batch, FLAGS.key)
+        old_and_new = materialise(batch.unionByName(flags.rows_in(self.flags, batch)))
+        latest, customers = latest_rows(old_and_new, FLAGS.key), Touched(old_and_new, "customer_id")
+        customers.replace_in(self.open_flags, latest.where("NOT resolved"), match=[FLAGS.key])
+        standing = customers.rows_in(self.open_flags, batch).groupBy("customer_id")
+        listed = standing.agg(
+            F.count("*").alias("open_flags"),
+            F.max("score").alias("max_open_severity"),
+            F.min("flag_date").alias("oldest_open_date"),
         )
-        cleared = F.col("open_flags") == 0
-        self.customers.upsert(materialise(changes), ["customer_id"], cleared, tag)
+        customers.replace_in(self.customers, listed)
+        # Written last: until then, a repeat of the batch still finds the former customers.
+        flags.replace_in(self.flags, latest)
 
     def read(self) -> DataFrame:
         """The present watchlist."""

@@ -19,13 +19,20 @@ class Inbox:
     A delivery of several files should be moved in as one folder, so that no batch sees half of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, batch_bytes: int = 64 << 30) -> None:
         self.spark = spark
+        self.batch_bytes = batch_bytes
         self.folder = str(folder).rstrip("/")
 
-    def stream(self, spec: TableSpec) -> DataFrame:
-        """The table's extracts as they land, under the declared schema."""
+    def stream(self, spec: TableSpec, in_order: bool = False) -> DataFrame:
+        """The table's extracts as they land, under the declared schema.
+
+        A backlog is split into batches of `batch_bytes`. That cuts between files, whatever their
+        times, so a job that needs its rows `in_order` gets whole deliveries instead.
+        """
         reader = self.spark.readStream.schema(spec.extract_schema)
+        if not in_order:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         return reader.parquet(f"{self.folder}/{spec.name}/*")
 
     def stage(self, spec: TableSpec, extracts: DataFrame) -> Callable[[], None]:
@@ -43,7 +50,7 @@ def catch_up(
     """Pass everything that is new since the last call to `handle(batch, tag)`, then stop.
 
     Progress is saved in the store under `name`. After a failure the last batch comes again, with
-    the same rows and the same tag, so a handler that tags its writes takes effect exactly once.
+    the same rows and the same tag, so a handler must be able to repeat its work without harm.
     """
     with _CALLBACK_SETUP:
         writer = stream.writeStream.foreachBatch(lambda batch, n: handle(batch, f"batch{n}"))

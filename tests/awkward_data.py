@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from bankstrata.streaming.change_log import IMAGES
 from bankstrata.tables import (
     ACCOUNTS,
     BANK_TABLES,
@@ -132,11 +133,13 @@ LANDED_TEXT = {
 
 
 def write_awkward_tables(folder: Path, base: Path, seed: int = 7) -> None:
-    """Write the six tables of `base` to `folder`, each with awkward rows added."""
+    """Write the tables of `base` to `folder`, each with awkward rows added."""
     chance = random.Random(seed)
     added = {spec.name: _extracts(spec, chance) for spec in BANK_TABLES}
+    added[FLAGS.name] += _feed_that_breaks_off()
     added["source_deletions"] = _deletions(added[TRANSACTIONS.name], chance)
     added["landed_records"] = _landed_records(chance)
+    added["source_change_log"] = _change_log(chance)
     for name, rows in added.items():
         table = pq.read_table(base / f"{name}.parquet")
         both = pa.concat_tables([pa.Table.from_pylist(rows, table.schema), table])
@@ -156,6 +159,11 @@ def _extracts(spec: TableSpec, chance: random.Random) -> list[dict]:
     return rows
 
 
+def _feed_that_breaks_off() -> list[dict]:
+    days = (datetime(2024, 8, day, 6) for day in range(1, 17))
+    return 20 * [{"flag_id": "steady", "extracted_at": day} for day in days]
+
+
 def _deletions(transactions: list[dict], chance: random.Random) -> list[dict]:
     return [
         {
@@ -167,6 +175,32 @@ def _deletions(transactions: list[dict], chance: random.Random) -> list[dict]:
     ]
 
 
+def _change_log(chance: random.Random) -> list[dict]:
+    """Units that overlap for long, some rolled back or left open, under an erratic clock."""
+    entries = []
+    for unit in range(-200, 0):
+        places = sorted(chance.random() for _ in range(chance.randint(1, 6)))
+        ending = chance.choice(5 * ["commit"] + ["rollback", "update"])
+        entries.append((places.pop(), {"unit_id": unit, "operation": ending}))
+        for place in places:
+            spec = chance.choice(BANK_TABLES)
+            pools = POOLS[spec.name]
+            change = {
+                "unit_id": unit,
+                "operation": chance.choice(["insert", "update", "delete"]),
+                "table_name": chance.choice(9 * [spec.name] + ["audit_notes"]),
+                "record_key": chance.choice([None, *pools[spec.key][:30]]),
+                IMAGES[spec.name]: {name: chance.choice(pools[name]) for name in spec.columns[1:]},
+            }
+            entries.append((place, change))
+    entries.sort(key=lambda entry: entry[0])
+    rows = [
+        entry | {"log_position": number * 10**6, "logged_at": chance.choice(TIMES)}
+        for number, (_, entry) in enumerate(entries, -len(entries))
+    ]
+    return rows + chance.sample(rows, 50)
+
+
 def _landed_records(chance: random.Random) -> list[dict]:
     lines = [(TRANSACTIONS.name, payload) for payload in BROKEN_PAYLOADS]
     lines += [("Risk_Flags", '{"flag_id": "L1"}'), ("", None)]

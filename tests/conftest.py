@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ from tests.awkward_data import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
         "spark.buffer.pageSize": "1m",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.ui.showConsoleProgress": "false",
@@ -47,7 +51,7 @@ def data_dir(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, tmp_path / "store")
+    return Store(spark, tmp_path / "store", prefix=f"t{uuid4().hex}_")
 
 
 @pytest.fixture

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bankstrata.session import small_frame
 from bankstrata.tables import BANK_TABLES, EXTRACTED_AT, TableSpec
 
-TABLE_NAMES = (*(spec.name for spec in BANK_TABLES), "landed_records", "source_deletions")
+FEEDS = ("landed_records", "source_deletions", "source_change_log")
+TABLE_NAMES = (*(spec.name for spec in BANK_TABLES), *FEEDS)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -58,6 +59,11 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(expected)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files anywhere under a folder of a store."""
+    return set(Path(folder.removeprefix("file:")).rglob("*.parquet"))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action, the one that adaptive execution ended with."""
     plan = result._jdf.queryExecution().executedPlan().toString()

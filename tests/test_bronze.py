@@ -1,7 +1,6 @@
 """The versioned history."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bankstrata.plans import bronze
+from bankstrata.plans.publication import publish_history
 from bankstrata.session import small_frame
+from bankstrata.sources.serving import target_from_config
 from bankstrata.sources.store import BRONZE
 from bankstrata.tables import ACCOUNTS, TEXT, WHOLE, SchemaMismatch, TableSpec, schema_of
-from tests.support import assert_rows, day, extracts, plan_of
+from tests.support import assert_rows, data_files, day, extracts
 
 NOTES = TableSpec("notes", "Note No.", schema_of(**{"Note No.": WHOLE, "text": TEXT}))
 
@@ -27,13 +28,13 @@ def history(store):
     return bronze.history(store, ACCOUNTS).select(*columns)
 
 
-def files(store) -> set[Path]:
-    return {path for path in Path(store.root).rglob("*") if path.is_file()}
+def files(store) -> set:
+    return data_files(store.folder(BRONZE))
 
 
 def test_snapshots_append_only_what_changed(spark, store):
     def ingest(time, *rows):
-        return bronze.ingest(store, NOTES, small_frame(spark, rows, NOTES.schema), day(time))[1:]
+        return bronze.ingest(store, NOTES, small_frame(spark, rows, NOTES.schema), day(time))[1:3]
 
     assert ingest(0, (1, "a"), (2, "b")) == (2, 2)
     assert ingest(1, (1, "a"), (2, "b")) == (2, 0)
@@ -57,18 +58,61 @@ def test_the_grouping_of_extracts_into_runs_does_not_matter(store, balances, cut
     assert_rows(history(store), [*expected, ("gone", 5.0, day(0), True)])
 
 
-def test_empty_repeated_and_unchanged_sources_write_nothing(store, balances):
-    assert bronze.ingest(store, ACCOUNTS, balances()) == (ACCOUNTS.name, 0, 0)
+def test_empty_repeated_and_unchanged_sources_add_no_version(store, balances):
+    assert bronze.ingest(store, ACCOUNTS, balances()) == (ACCOUNTS.name, 0, 0, 0)
     assert not files(store) and history(store).isEmpty()
     rows = balances((0, "A", 1.0), (1, "A", 2.0))
     bronze.ingest(store, ACCOUNTS, rows)
     before = files(store)
+    assert bronze.ingest(store, ACCOUNTS, rows).inserted_rows == 0
+    assert files(store) == before
     reordered = balances((2, "A", 2.0)).select(*reversed(rows.columns))
-    for again in (rows, reordered):
-        assert bronze.ingest(store, ACCOUNTS, again).inserted_rows == 0
+    assert bronze.ingest(store, ACCOUNTS, reordered).inserted_rows == 0
+    assert history(store).count() == 2
+
+
+def test_late_extracts_take_their_place_in_the_past(store, balances):
+    on_time = [(0, "between", 1.0), (2, "between", 3.0), (0, "back", 1.0), (2, "back", 1.0)]
+    on_time += [(0, "earlier", 1.0), (2, "earlier", 2.0), (0, "far 900000", 1.0)]
+    late = [(1, "between", 2.0), (1, "back", 2.0), (1, "earlier", 2.0), (1, "far 900000", 2.0)]
+    bronze.ingest(store, ACCOUNTS, balances(*on_time))
+    assert bronze.ingest(store, ACCOUNTS, balances(*late))[1:] == (4, 5, 1)
+    values = {"between": [1, 2, 3], "back": [1, 2, 1], "earlier": [1, 2], "far 900000": [1, 2]}
+    expected = [
+        (key, value, day(time), time == len(own) - 1)
+        for key, own in values.items()
+        for time, value in enumerate(own)
+    ]
+    assert_rows(history(store), expected)
+    before = files(store)
+    assert bronze.ingest(store, ACCOUNTS, balances(*late, *on_time))[2:] == (0, 0)
     assert files(store) == before
 
 
+def test_what_cannot_be_placed_is_refused_before_writing(store, balances):
+    bronze.ingest(store, ACCOUNTS, balances((0, "A", 1.0)))
+    bronze.ingest(store, ACCOUNTS, balances((0, "A", 1.0)), taken_at=day(2))
+    before = files(store)
+    with pytest.raises(bronze.ConflictingDelivery, match="1 rows differ"):
+        bronze.ingest(store, ACCOUNTS, balances((0, "A", 2.0), (0, "B", 1.0)))
+    with pytest.raises(bronze.ConflictingDelivery, match="later snapshot"):
+        bronze.ingest(store, ACCOUNTS, balances((0, "A", 2.0)), taken_at=day(1))
+    assert files(store) == before
+
+
+@pytest.mark.parametrize("kind", ["folder", "catalog"])
+def test_a_published_history_follows_the_stored_one(spark, store, balances, tmp_path, kind):
+    config = {"kind": kind, "folder": tmp_path / "served", "namespace": f"{store.prefix}served"}
+    target, reports = target_from_config(spark, config, "accounts"), []
+    for rows in ([(0, "A", 1.0), (2, "B", 1.0)], [(1, "A", 2.0), (1, "B", 1.0)], []):
+        bronze.ingest(store, ACCOUNTS, balances(*rows))
+        reports.append(publish_history(store, ACCOUNTS, target))
+    assert reports == [(2, 0, 0), (2, 1, 1), (0, 0, 0)]
+    lineage = ["_row_hash", "_ingested_at", "_source_query", "_is_current"]
+    assert target.read().columns == ACCOUNTS.columns + lineage
+    assert_rows(target.read(), spark.table(store.identifier(BRONZE, ACCOUNTS.name)).collect())
+
+
 def test_bad_keys_and_times_fail_before_anything_is_written(store, balances):
     with pytest.raises(ValueError, match="1 rows have a null account_id"):
         bronze.ingest(store, ACCOUNTS, balances((0, "A", 1.0), (0, None, 1.0)))
@@ -91,7 +135,8 @@ def test_a_new_column_needs_a_migration_which_invents_no_changes(spark, store, b
     assert bronze.ingest(store, wider, later).inserted_rows == 1
     found = bronze.history(store, wider).select("account_id", "tier", "_is_current")
     assert_rows(found, [("A", None, True), ("B", None, False), ("B", "gold", True)])
-    assert not store.table(BRONZE, ACCOUNTS.name).superseded_folders()
+    assert before < files(store)
+    assert "tier" in spark.table(store.identifier(BRONZE, ACCOUNTS.name)).columns
 
 
 def test_retention_keeps_what_later_states_need(store, balances):
@@ -104,14 +149,6 @@ def test_retention_keeps_what_later_states_need(store, balances):
     assert_rows(history(store), kept)
 
 
-def test_a_compacted_history_is_read_without_a_shuffle(store, balances):
-    for time in (0, 1):
-        bronze.ingest(store, ACCOUNTS, balances((time, "A", float(time))))
-    bronze.apply_retention(store, ACCOUNTS, day(0))
-    assert "Exchange" not in plan_of(history(store)) + plan_of(bronze.current(store, ACCOUNTS))
-    assert_rows(history(store), [("A", 0, day(0), False), ("A", 1, day(1), True)])
-
-
 def test_a_history_that_was_taken_over_shows_no_false_changes(store, balances):
     rows = balances((0, "A", 1.0), (1, "A", 25e6)).withColumn("_row_hash", F.lit("theirs"))
     theirs = rows.withColumnRenamed("extracted_at", "_ingested_at")

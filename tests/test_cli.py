@@ -2,6 +2,7 @@
 
 import signal
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -19,6 +20,7 @@ from tests.support import assert_matches_sql, day, extracts
 
 CONFIG = """
 store = "${HOME_FOLDER}/store"
+prefix = "${PREFIX}"
 inbox = "${HOME_FOLDER}/inbox"
 source = { kind = "folder", folder = "${EXTRACTS}" }
 serving = { kind = "folder", folder = "${HOME_FOLDER}/served" }
@@ -28,6 +30,7 @@ serving = { kind = "folder", folder = "${HOME_FOLDER}/served" }
 @pytest.fixture
 def run(spark, data_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("HOME_FOLDER", str(tmp_path))
+    monkeypatch.setenv("PREFIX", f"t{uuid4().hex}_")
     monkeypatch.setenv("EXTRACTS", data_dir)
     (tmp_path / "bank.toml").write_text(CONFIG)
 
@@ -38,16 +41,24 @@ def run(spark, data_dir, tmp_path, monkeypatch, capsys):
     return command
 
 
-def test_a_day_in_the_life_of_a_store(spark, run, data_dir, tmp_path):
+def test_a_day_in_the_life_of_a_store(spark, run, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv("PREFIX", "")
     assert run("poll").startswith("run")
     assert "analytics_monthly" in run("refresh", "--scoring-date", "2025-07-01")
     assert "month_real" in run("check")
+    # A new application with an in-memory catalog starts without the table.
+    spark.sql("DROP TABLE gold.risk_features")
     statement = "SELECT upper(customer_id) FROM gold.risk_features WHERE customer_id = :id"
     assert "UNKNOWN" in run("sql", statement, "id=unknown")
     run("publish", "gold", "risk_features")
     served = Store(spark, tmp_path / "served").table("serving", "risk_features").read()
     assert_matches_sql(served, definition("gold_risk_features"), data_dir)
-    assert len(run("superseded").splitlines()) == 6
+    assert len(run("sql", "TABLE gold.risk_features").splitlines()) == 1 + served.count() > 21
+    run("publish", "bronze", "risk_flags")
+    assert "added=0" not in run("mirror", "risk_flags")
+    for name in ("risk_flags", "risk_flags_history"):
+        columns = Store(spark, tmp_path / "served").table("serving", name).read().columns
+        assert columns == spark.table("bronze.risk_flags").columns and "_is_current" in columns
     assert "dropped_rows=0" in run("retain", "risk_flags", "2020-01-01")
 
 
@@ -59,8 +70,9 @@ def test_pulls_and_streams(spark, run, tmp_path):
 
 
 def test_a_captured_account_is_the_lookup_of_the_fraud_watch(spark, run, tmp_path):
-    entry = (1, day(0), ACCOUNTS.name, "insert", '{"account_id": "A", "customer_id": "C"}')
-    small_frame(spark, [entry], CHANGE_LOG).write.parquet(str(tmp_path / "log"))
+    insert = (1, 1, "insert", day(0), ACCOUNTS.name, "A", {"customer_id": "C"}, None, None, None)
+    commit = (2, 1, "commit", day(0), *6 * [None])
+    small_frame(spark, [insert, commit], CHANGE_LOG).write.parquet(str(tmp_path / "log" / "first"))
     run("capture", str(tmp_path / "log"))
     run("migrate", ACCOUNTS.name)
     inbox = Inbox(spark, tmp_path / "inbox")

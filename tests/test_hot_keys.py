@@ -6,12 +6,13 @@ import pytest
 
 from bankstrata.cli import ready_made_jobs
 from bankstrata.definitions import definition
-from bankstrata.operators import joins, keys
+from bankstrata.operators import graph, joins, keys
 from bankstrata.plans import incremental
 from tests.support import assert_rows, run_duckdb
 
 JOBS_WITH_A_HOT_ROUTE = (
     "risk_features_incremental",
+    "transfer_groups",
     "stream_spend_after_flag",
     "stream_limit_breaches",
     "history_retention",
@@ -38,7 +39,9 @@ def results(spark, data_dir):
         patch.setattr(keys, "MAX_HOT_KEYS", 500)
         patch.setattr(keys, "_is_fair", lambda *_: False)
         patch.setattr(joins, "_ROWS_PER_PART", 5)
-        patch.setattr(incremental, "_MAX_BROADCAST_IDS", 0)
+        patch.setattr(graph, "HOT_ROWS", 1)
+        for module in (graph, incremental, joins):
+            patch.setattr(module, "MAX_BROADCAST_KEYS", 0)
         return {name: pool.submit(run, name) for name in JOBS_WITH_A_HOT_ROUTE}
 
 

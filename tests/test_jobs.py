@@ -13,9 +13,14 @@ from pyspark.sql import Row
 
 from bankstrata.cli import ready_made_jobs
 from bankstrata.definitions import definition, expand
+from bankstrata.functions.hashing import row_hash
+from bankstrata.session import small_frame
+from bankstrata.sources.store import Table
+from bankstrata.tables import ACCOUNTS
 from tests.support import assert_rows, plan_of, run_duckdb
 
 JOBS = ready_made_jobs()
+SLOW_NODES = "Python|Pandas|InArrow|Cartesian|NestedLoop"
 
 # Jobs with columns that SQL cannot state, and the definition of all their other columns.
 PARTLY_DEFINED = {
@@ -24,6 +29,7 @@ PARTLY_DEFINED = {
     "bronze_risk_flags": "flag_versions",
     "bronze_monthly_summaries": "summary_versions",
     "stream_bronze_ingest": "transaction_versions",
+    "publish_bronze_history": "published_account_versions",
     "layer_scan": "unresolved_flag_versions",
     "change_gated_refresh": "gate_decisions",
     "source_fingerprints": "fingerprint_bounds",
@@ -62,7 +68,21 @@ class Result(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def running_jobs(request, spark, data_dir):
+def checked_writes():
+    """Make a job fail if the plan of a table that it writes leaves the JVM or pairs all rows."""
+    write = Table._write
+
+    def checked(table, rows, *arguments):
+        assert not re.search(SLOW_NODES, plan_of(rows)), table.path
+        return write(table, rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, data_dir, checked_writes):
     """The jobs of the selected tests, started side by side, since each mostly waits on Spark."""
 
     def run(name: str) -> Result:
@@ -121,12 +141,13 @@ def test_job_matches_its_definition(job, result, data_dir):
 
 @for_jobs(*RUN_HERE)
 def test_plan_stays_in_the_jvm_and_joins_on_keys(result):
-    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", result.plan)
+    assert not re.search(SLOW_NODES, result.plan)
 
 
 @for_jobs(*(name for name in PARTLY_DEFINED if "bronze" in name))
 def test_history_hashes_are_equal_exactly_when_the_values_are(result):
-    assert_one_to_one((row[:-4], row["_row_hash"]) for row in result.rows)
+    first = int(result.dtypes[0][0] == "publication_no")
+    assert_one_to_one((row[first:-4], row["_row_hash"]) for row in result.rows)
 
 
 @for_jobs("row_hash")
@@ -137,11 +158,11 @@ def test_delivered_rows_hash_alike_exactly_when_their_values_are(result, ask):
 
 
 @for_jobs("current_hashes")
-def test_every_key_has_one_current_hash(result, ask):
-    assert_one_to_one(result.rows)
-    assert sorted(row.account_id for row in result.rows) == sorted(
-        row["account_id"] for row in ask("FROM $accounts")
-    )
+def test_the_current_hash_is_that_of_each_keys_last_row(spark, result, ask):
+    last = "extracted_at = max(extracted_at) OVER (PARTITION BY account_id)"
+    rows = ask(f"SELECT * EXCLUDE (extracted_at) FROM $account_rows QUALIFY {last}")
+    latest = small_frame(spark, [row.values() for row in rows], ACCOUNTS.schema)
+    assert_rows(result.rows, latest.select(ACCOUNTS.key, row_hash(ACCOUNTS.schema)).collect())
 
 
 @for_jobs("key_range_checksums")

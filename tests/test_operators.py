@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from bankstrata.analytics.sketches import heavy_hitters
 from bankstrata.functions.dates import time_literal
 from bankstrata.operators import cleaning, versions
-from bankstrata.operators.joins import as_of_join, enrich, rows_for_keys, splittable
-from bankstrata.operators.keys import key_span
+from bankstrata.operators.joins import as_of_join, enrich, splittable
+from bankstrata.operators.keys import key_range, key_span
 from bankstrata.operators.ordered import latest_per_key, quantile_edges, running_totals
 from bankstrata.operators.timeline import Timeline, known_on, split_by_time
+from bankstrata.quality.volumes import thin_days
 from bankstrata.scratch import materialise
 from bankstrata.session import small_frame
 from bankstrata.tables import FLAGS, TableSpec, schema_of
@@ -105,15 +106,27 @@ def test_spark_can_split_a_join_to_a_splittable_grouping(spark, spark_settings):
 
 
 def test_key_span_notices_a_hot_key(spark):
-    assert key_span(skewed(spark), "id") == (60_000, 0, 0, 59_999, True)
-    assert key_span(skewed(spark), "key") == (60_000, 0, 0, 59_999, False)
+    assert key_span(skewed(spark), "id") == (60_000, 0, ["0"], True)
+    assert key_span(skewed(spark), "key") == (60_000, 0, ["0"], False)
 
 
-def test_rows_for_keys_pushes_the_key_range_to_the_scan(spark):
-    batch = small_frame(spark, [(5,), (9,), (9,)], "id long")
-    found = rows_for_keys(materialise(spark.range(100)), batch, "id", key_span(batch, "id"))
-    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,9)" in plan_of(found)
-    assert_rows(found, [(5,), (9,)])
+def test_ids_with_nearby_numbers_share_a_key_range(spark):
+    ranges = {"TXN0000099999": "0", "TXN0000100000": "1", "7x": "0", "": "0", None: "0"}
+    ranges |= {"A409600000": "0", "9" * 40: "1023"}
+    found = small_frame(spark, zip(ranges), "id string").select("id", key_range("id"))
+    assert_rows(found, ranges.items())
+
+
+def test_null_keys_take_the_hot_route_too(spark, plain_shuffles):
+    rows = skewed(spark).withColumn("key", F.nullif("key", F.lit(0)))
+    assert len(collect_evenly(enrich(rows, spark.range(9).toDF("key"), ["key"]))) == 60_000
+
+
+def test_an_outage_alarms_but_a_first_load_and_small_counts_do_not(spark):
+    counts = {"busy": [5_000, *19 * [80], 0, 5, *5 * [80]], "quiet": 9 * [13, 14, 2]}
+    rows = [(t, day(n)) for t in counts for n, size in enumerate(counts[t]) for _ in range(size)]
+    found = thin_days(small_frame(spark, rows, "table_name string, extracted_at timestamp_ntz"))
+    assert_rows(found, [("busy", day(20).date(), 0, 80), ("busy", day(21).date(), 5, 80)])
 
 
 def test_heavy_hitters_among_far_more_keys_than_counters(spark):
@@ -180,7 +193,7 @@ def test_new_versions_are_the_same_by_either_route(spark, even):
     notes = [(0, "a"), (0, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "a")]
     rows = materialise(extracts(spark, FLAGS, "notes", *((n, "F", note) for n, note in notes)))
     arrivals = versions.stamp_arrivals(rows, FLAGS.name)
-    found = versions.new_versions(arrivals, None, FLAGS.key, even)
+    found = versions.of_kind(versions.classify(arrivals, None, FLAGS.key, even), versions.VERSION)
     assert (plan_of(found).count("Exchange") == 1) == even
     expected = [(day(0), "a"), (day(2), "c"), (day(3), "a")]
     assert_rows(found.select("_ingested_at", "notes"), expected)

@@ -1,23 +1,31 @@
 """Whole runs: the gate, recovery, incremental features, backfills and SQL over the layers."""
 
-from datetime import date, datetime, timedelta
-from pathlib import Path
+from datetime import date, datetime
 from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import StructField, StructType
 
 from bankstrata.definitions import definition
+from bankstrata.filesystem import Busy
 from bankstrata.operators.timeline import extracted_by
-from bankstrata.plans import backfill, bronze, gate, gold, incremental, silver
+from bankstrata.plans import backfill, bronze, gate, gold, incremental, jobs, silver
 from bankstrata.plans.layers import Layers
 from bankstrata.plans.refresh import RefreshStopped, refresh
 from bankstrata.quality.fingerprints import table_fingerprint
 from bankstrata.session import in_parallel
 from bankstrata.sources.connectors import FolderSource
 from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store
-from bankstrata.tables import ACCOUNTS, BANK_TABLES, FLAGS, TEXT, TRANSACTIONS, TableSpec
-from tests.support import assert_matches_sql, assert_rows, day, extracts
+from bankstrata.tables import (
+    ACCOUNTS,
+    BANK_TABLES,
+    FLAGS,
+    TEXT,
+    TRANSACTIONS,
+    SchemaMismatch,
+    TableSpec,
+)
+from tests.support import assert_matches_sql, assert_rows, data_files, day, extracts
 
 SCORING_DATE = date(2025, 7, 1)
 
@@ -41,31 +49,57 @@ def test_a_snapshot_run_that_stopped_between_layers_is_completed(spark, source,
     with pytest.raises(RefreshStopped, match="silver.account_transactions"):
         refresh(snapshots, store, stop_before=lambda *write: write == (SILVER, TRANSACTIONS.name))
     assert len(store.table_names(SILVER)) == 3 and not store.table_names(GOLD)
-    reports = refresh(snapshots, Store(spark, store.root), SCORING_DATE)
+    reports = refresh(snapshots, Store(spark, store.root, store.prefix), SCORING_DATE)
     assert [report.rows_written for report in reports if report.layer == BRONZE] == [0, 0, 0, 0]
     assert_final_features(store, source.folder)
 
 
-def test_a_look_back_skips_old_extracts_but_misses_nothing(source, store):
-    first, second = (
-        refresh(view, store, SCORING_DATE, look_back=timedelta(days=1))
-        for view in (source.until(datetime(2025, 6, 1)), source)
-    )
-    assert all(0 < b.source_rows < a.source_rows / 2 for a, b in zip(first[:4], second))
-    assert_final_features(store, source.folder)
+def test_a_poll_carries_a_late_stamped_row_through_to_the_catalog(spark, store, tmp_path):
+    source, path = FolderSource(spark, tmp_path, [ACCOUNTS]), f"{tmp_path}/{ACCOUNTS.name}.parquet"
+    for time, key, expected in ((5, "A1", 1), (4, "A2", 2)):
+        extracts(spark, ACCOUNTS, "customer_id", (time, key, "C")).write.parquet(path, "append")
+        assert gate.poll(source, store).decision == "run"
+        assert spark.table(f"{store.prefix}silver.customer_accounts").count() == expected
+        assert spark.table(f"{store.prefix}gold.risk_features").first().num_accounts == expected
+
+
+def test_a_refresh_that_overlaps_another_writes_nothing(spark, source, store):
+    def start_another(*_) -> bool:
+        with pytest.raises(Busy):
+            refresh(source, Store(spark, store.root, store.prefix))
+        return True
+
+    with pytest.raises(RefreshStopped):
+        refresh(source, store, stop_before=start_another)
+    assert not data_files(store.root)
 
 
-def test_a_fingerprint_covers_the_count_and_the_highest_keys_only(spark):
-    def fingerprint(*rows):
-        return table_fingerprint(extracts(spark, FLAGS, "notes", *rows), FLAGS, recent=2).first()
+def test_a_renamed_column_stops_gold_and_a_huge_amount_does_not_stop_sql(spark, tmp_path):
+    account = extracts(spark, ACCOUNTS, "currency branch_code", (0, "A", "GBP", "B"))
+    columns = "account_id transaction_date amount status"
+    spend = extracts(spark, TRANSACTIONS, columns, (0, "T", "A", "2025-02-02", -1e21, "posted"))
+    account.write.parquet(f"{tmp_path}/sound/{ACCOUNTS.name}.parquet")
+    spend.write.parquet(f"{tmp_path}/sound/{TRANSACTIONS.name}.parquet")
+    assert_rows(jobs.layer_query(spark, f"{tmp_path}/sound"), [("B", 1, 1, 1e21)])
+    renamed = account.withColumnRenamed("balance", "saldo")
+    renamed.write.parquet(f"{tmp_path}/drifted/{ACCOUNTS.name}.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column balance"):
+        jobs.gold_risk_features(spark, f"{tmp_path}/drifted")
+
+
+def test_a_fingerprint_covers_the_count_and_the_highest_keys_only(spark, tmp_path):
+    def fingerprint(*rows, snapshots=False):
+        folder, table = tmp_path / uuid4().hex, extracts(spark, FLAGS, "notes", *rows)
+        table.drop(*["extracted_at"] * snapshots).write.parquet(f"{folder}/{FLAGS.name}.parquet")
+        source = FolderSource(spark, folder, snapshots=snapshots)
+        return table_fingerprint(source, FLAGS, recent=2).first()
 
     base = [(0, "F1", "a"), (0, "F10", "a"), (0, "F2", "a")]
     first = fingerprint(*base)
     assert first[:4] == (FLAGS.name, 3, "F2", "F10")
     assert fingerprint(*reversed(base), (1, "F2", "a"), (1, "F1", "unseen")) == first
     assert fingerprint(*base, (1, "F10", "A")).recent_checksum != first.recent_checksum
-    snapshot = extracts(spark, FLAGS, "notes", *base).drop("extracted_at")
-    assert table_fingerprint(snapshot, FLAGS, recent=2).first() == first
+    assert fingerprint(*base, snapshots=True) == first
     assert fingerprint()[1:4] == (0, None, None)
 
 
@@ -77,11 +111,11 @@ def test_the_gate_retries_a_failed_refresh_and_then_skips(spark, store, tmp_path
     with pytest.raises(ZeroDivisionError):
         gate.poll(source, store)
     runs = []
-    monkeypatch.setattr(gate, "refresh", lambda *_, now, look_back: runs.append(now))
+    monkeypatch.setattr(gate, "refresh", lambda *_, now: runs.append(now))
     assert gate.poll(source, store, day(1)).changed_tables == (FLAGS.name,)
-    files = set(Path(store.root).rglob("*"))
-    assert gate.poll(source, Store(spark, store.root), day(2)).decision == "skip"
-    assert runs == [day(1)] and set(Path(store.root).rglob("*")) == files
+    files = data_files(store.root)
+    assert gate.poll(source, Store(spark, store.root, store.prefix), day(2)).decision == "skip"
+    assert runs == [day(1)] and data_files(store.root) == files
 
 
 def test_incremental_features_survive_a_stop_and_a_repeat(spark, source, store, monkeypatch):
@@ -91,13 +125,12 @@ def test_incremental_features_survive_a_stop_and_a_repeat(spark, source, store,
     gold.rebuild(store, gold.RISK_TABLE, SCORING_DATE)
     later = {spec.name: source.read(spec.name).where(~extracted_by(cut)) for spec in BANK_TABLES}
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(silver, "apply_changes", lambda *_: 1 / 0)
+        patch.setattr(silver.Delta, "apply", lambda *_: 1 / 0)
         incremental.update_risk_features(store, later, SCORING_DATE, "spring")
-    tables = [store.table(GOLD, name) for name in (gold.RISK_TABLE, incremental.FEATURE_CHANGES)]
-    writes = [table.live_writes() for table in tables]
+    files = data_files(store.folder(GOLD))
     for delivery in ("spring", "spring-again"):
         assert incremental.update_risk_features(store, later, SCORING_DATE, delivery).isEmpty()
-    assert [table.live_writes() for table in tables] == writes
+    assert data_files(store.folder(GOLD)) == files
     assert_final_features(store, source.folder)
     new_flag = extracts(spark, FLAGS, "customer_id", (999, "new flag", "unknown"))
     with pytest.raises(ValueError, match="already applied"):
@@ -116,8 +149,8 @@ def test_backfilling_one_date_again_leaves_the_others(source, store):
 
 
 def test_sql_sees_the_layers_as_they_are_now(spark, store):
-    layers = Layers(store, prefix=f"t{uuid4().hex}_")
-    statement = f"SELECT * FROM {layers.namespace(BRONZE)}.risk_flags WHERE notes != :note"
+    layers = Layers(store)
+    statement = f"SELECT * FROM {store.prefix}bronze.risk_flags WHERE notes != :note"
     bronze.ingest(store, FLAGS, extracts(spark, FLAGS, "notes", (0, "F", "a")))
     assert layers.sql(statement, {"note": "a"}).isEmpty()
     wider = TableSpec(FLAGS.name, FLAGS.key, StructType([*FLAGS.schema, StructField("desk", TEXT)]))

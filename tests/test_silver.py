@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from bankstrata.plans import bronze, integrity, silver
 from bankstrata.session import small_frame
-from bankstrata.sources.store import BRONZE, SILVER
+from bankstrata.sources.store import SILVER
 from bankstrata.tables import ACCOUNTS, SOURCE_DELETIONS, TEXT, TRANSACTIONS, TableSpec, schema_of
-from tests.support import assert_rows, day, extracts
+from tests.support import assert_rows, data_files, day, extracts
 
 
 def test_the_current_version_is_taken_whole_cleaned_and_stamped(spark, store):
@@ -41,26 +41,24 @@ def test_without_a_history_the_old_table_stays(spark, store):
     assert silver.read(store, ACCOUNTS).count() == 2
 
 
-def test_a_later_rebuild_reads_only_new_versions_with_the_same_result(spark, store, monkeypatch):
-    def ingest(*rows):
-        bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "balance", *rows))
-
-    ingest((0, "A", 1.0), (0, "B", 1.0))
-    silver.rebuild(store, ACCOUNTS, day(0))
-    ingest((1, "A", 2.0))
-    ingest((2, "A", 3.0), (2, "C", 1.0))
-    expected = silver.refine(bronze.current(store, ACCOUNTS), ACCOUNTS, day(9)).collect()
-    monkeypatch.delattr(bronze, "current")
-    for _ in range(2):
-        assert silver.rebuild(store, ACCOUNTS, day(9)) == 3
-        assert_rows(silver.read(store, ACCOUNTS), expected)
+def test_following_changed_keys_gives_what_a_rebuild_would(spark, store):
+    first, later = (
+        extracts(spark, ACCOUNTS, "balance", *rows)
+        for rows in ([(0, "A", 1.0), (0, "B", 1.0)], [(1, "A", 2.0), (2, "A", 3.0), (2, "C", 1.0)])
+    )
+    bronze.ingest(store, ACCOUNTS, first)
+    silver.rebuild(store, ACCOUNTS)
+    bronze.ingest(store, ACCOUNTS, later)
+    silver.pending_versions(store, ACCOUNTS, later).apply()
+    expected = silver.refine(bronze.current(store, ACCOUNTS), ACCOUNTS).drop("_processed_at")
+    assert_rows(silver.read(store, ACCOUNTS).drop("_processed_at"), expected.collect())
 
 
 def test_verification_finds_altered_repeated_and_stale_rows(spark, store):
     rows = [(0, "A", 1.0), (1, "A", 2.0), (0, "B", 1.0), (0, "C", 1.0)]
     bronze.ingest(store, ACCOUNTS, extracts(spark, ACCOUNTS, "balance", *rows))
     silver.rebuild(store, ACCOUNTS)
-    history, table = (store.table(layer, ACCOUNTS.name) for layer in (BRONZE, SILVER))
+    history, table = bronze.deliveries(store, ACCOUNTS), store.table(SILVER, ACCOUNTS.name)
     forged = {"balance": F.lit(9.0), "_position": F.lit(1).cast("long")}
     history.append(history.read().where("account_id = 'B'").withColumns(forged))
     table.replace(table.read().where("account_id != 'C'"))
@@ -100,9 +98,9 @@ SECOND = [(1, "edited", 2.0), (1, "back", 1.0), (1, "brief", 1.0)], [(2, "droppe
 def test_merging_reports_its_changes_and_ignores_repeats(store, merge):
     assert merge(*FIRST) == (2, 0, 0)
     assert merge(*SECOND) == (1, 1, 1)
-    writes = store.table(SILVER, TRANSACTIONS.name).live_writes()
+    writes = data_files(store.folder(SILVER))
     assert merge(*SECOND) == merge(*FIRST) == (0, 0, 0)
-    assert store.table(SILVER, TRANSACTIONS.name).live_writes() == writes
+    assert data_files(store.folder(SILVER)) == writes
 
 
 @pytest.mark.parametrize("batches", [(FIRST, SECOND), (SECOND, FIRST)])
@@ -111,3 +109,21 @@ def test_batches_can_be_merged_in_any_order(store, merge, batches):
         merge(*batch)
     found = silver.read(store, TRANSACTIONS).select("transaction_id", "amount", "ingested_at")
     assert_rows(found, [("edited", 2.0, day(1)), ("back", 1.0, day(1))])
+
+
+def test_a_merge_leaves_the_files_of_untouched_key_ranges(store, merge):
+    merge([(0, "T1", 1.0), (0, "T100001", 1.0), (0, "T200001", 1.0)], [])
+    before = data_files(store.folder(SILVER))
+    assert merge([(1, "T100001", 2.0)], [(1, "T200001")]) == (0, 1, 1)
+    assert {path.parent.name for path in before & data_files(store.folder(SILVER))} == {"_part=0"}
+
+
+def test_merged_and_rebuilt_rows_agree_in_hashes_and_deletions(spark, store, merge):
+    rows = [(0, "kept", 1.0), (0, "dropped", 1.0), (0, "back", 1.0), (2, "back", 1.0)]
+    merge(rows, [(1, "dropped"), (1, "back")])
+    merged = dict(silver.read(store, TRANSACTIONS).select("transaction_id", "row_hash").collect())
+    bronze.ingest(store, TRANSACTIONS, extracts(spark, TRANSACTIONS, "amount", *rows))
+    silver.rebuild(store, TRANSACTIONS)
+    assert set(merged) == {"kept", "back"}
+    rebuilt = silver.read(store, TRANSACTIONS).select("transaction_id", "row_hash")
+    assert_rows(rebuilt, merged.items())

@@ -9,11 +9,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from bankstrata.quality.control_totals import source_totals
+from bankstrata.quality.fingerprints import table_fingerprint
 from bankstrata.session import small_frame
 from bankstrata.sources.connectors import FolderSource, JdbcSource, source_from_config
 from bankstrata.sources.cursor import CursorExtract
 from bankstrata.sources.serving import TableExists, VerificationFailed, publish, target_from_config
-from bankstrata.sources.store import FolderTable
+from bankstrata.sources.statements import with_literals
+from bankstrata.sources.store import Table
 from bankstrata.tables import FLAGS, TRANSACTIONS, SchemaMismatch
 from tests.support import assert_rows, day, extracts, plan_of
 
@@ -47,8 +50,8 @@ def target(request, spark, tmp_path, database):
 
 
 def test_a_table_is_read_by_its_registered_name(source, delivered):
-    assert source.read_checked(NAME).dtypes == delivered.dtypes
-    assert_rows(source.read_checked(NAME), delivered.collect())
+    assert source.read_stable(NAME).dtypes == delivered.dtypes
+    assert_rows(source.read_stable(NAME), delivered.collect())
     assert source.exists(NAME) and not source.exists(FLAGS.name)
     with pytest.raises(KeyError, match="account_transactions.*risk_flags"):
         source.read("ledger")
@@ -71,13 +74,13 @@ def test_a_drifted_schema_is_reported(spark, tmp_path, delivered):
     drifted = delivered.withColumnRenamed("status", "state").withColumn("amount", F.lit("1"))
     drifted.write.parquet(str(tmp_path / f"{NAME}.parquet"))
     with pytest.raises(SchemaMismatch, match="new column state; missing column status; .* amount"):
-        FolderSource(spark, tmp_path).read_checked(NAME)
+        FolderSource(spark, tmp_path).read_stable(NAME)
 
 
 def test_a_database_result_set_can_be_a_query_or_be_read_in_parallel(spark, database, delivered):
     delivered.toDF(*map(str.upper, delivered.columns)).write.jdbc(database["url"], "bookings")
     query = {"query": "SELECT * FROM bookings WHERE amount > 0"}
-    assert JdbcSource(spark, database, table_options={NAME: query}).read_checked(NAME).count() == 1
+    assert JdbcSource(spark, database, table_options={NAME: query}).read_stable(NAME).count() == 1
     split = {"dbtable": "bookings", "partitionColumn": "AMOUNT", "numPartitions": "3"}
     bounds = {"lowerBound": "-3", "upperBound": "3"}
     rows = JdbcSource(spark, database, table_options={NAME: split | bounds}).read(NAME)
@@ -85,6 +88,33 @@ def test_a_database_result_set_can_be_a_query_or_be_read_in_parallel(spark, data
     assert_rows(rows, delivered.collect())
 
 
+def test_a_database_computes_its_fingerprint_and_totals(spark, database, tmp_path, monkeypatch):
+    rows = [(0, f"T{n:03d}", "2024-01-05", -1.5) for n in range(300)]
+    rows += 2 * [(1, "T299", None, 2.0)]
+    rows += [(1, "T000", "no date", None), (9, "T300", "2024-01-05", 7.0)]
+    table = extracts(spark, TRANSACTIONS, "transaction_date amount", *rows)
+    table.write.parquet(str(tmp_path / f"{NAME}.parquet"))
+    comparable = {"createTableColumnTypes": "transaction_id VARCHAR(20)"}
+    table.write.options(**comparable).jdbc(database["url"], NAME)
+    files, remote = FolderSource(spark, tmp_path), JdbcSource(spark, database)
+    monkeypatch.setattr(JdbcSource, "_load", lambda *_: pytest.fail("The table was pulled"))
+    prints = [table_fingerprint(s.until(day(5)), TRANSACTIONS).first() for s in (files, remote)]
+    assert prints[0] == prints[1] and prints[0][1:4] == (300, "T299", "T200")
+    for source in (files, remote):
+        expected = [("2024-01", 298, 447.0), ("unknown", 1, 2.0), ("no date", 1, 0.0)]
+        assert_rows(source_totals(source, TRANSACTIONS, day(5)), expected)
+
+
+def test_a_parameter_for_a_database_is_only_ever_a_value():
+    statement = "SELECT ':a', x::int FROM t WHERE y = :a AND z > 1 -:b -- :c"
+    assert with_literals(statement, {"a": "' OR :b --", "b": -2}) == (
+        "SELECT ':a', x::int FROM t WHERE y = ''' OR :b --' AND z > 1 -(-2) -- :c"
+    )
+    for value in ("back\\slash", float("nan"), ["a list"]):
+        with pytest.raises(ValueError, match="literal"):
+            with_literals(":a", {"a": value})
+
+
 def test_an_unreachable_database_is_an_error_rather_than_a_missing_table(spark):
     with pytest.raises(Py4JJavaError):
         JdbcSource(spark, {"url": "jdbc:derby:memory:absent"}).exists(NAME)
@@ -101,7 +131,7 @@ def test_pulls_take_each_row_once_and_an_empty_one_keeps_the_cursor(source, stor
 
 def test_a_pull_that_stops_before_saving_its_cursor_lands_nothing_twice(source, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(FolderTable, "replace", lambda *_: 1 / 0)
+        patch.setattr(Table, "replace", lambda *_: 1 / 0)
         CursorExtract(source, store, TRANSACTIONS).pull(day(2))
     extract = CursorExtract(source, store, TRANSACTIONS)
     assert extract.pull(day(9)) == 1
@@ -121,13 +151,13 @@ def test_publishing_in_every_mode(spark, target):
     assert (target.read().columns, target.read().count()) == (["n"], 0)
 
 
-def test_publishing_notices_rows_that_were_written_twice(spark, tmp_path):
-    class Doubling(FolderTable):
+def test_publishing_notices_rows_that_were_written_twice(spark, store):
+    class Doubling(Table):
         def append(self, rows):
             return super().append(rows.union(rows))
 
     with pytest.raises(VerificationFailed, match="4 rows instead of 2"):
-        publish(spark.range(2), Doubling(spark, str(tmp_path)))
+        publish(spark.range(2), Doubling(store, "serving", "example"))
 
 
 def test_unknown_kinds_and_modes_are_refused(spark, store):

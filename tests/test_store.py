@@ -1,5 +1,6 @@
-"""Folder tables, and where intermediate results are put."""
+"""The store's tables, and where intermediate results are put."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,14 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bankstrata.filesystem import Busy
+from bankstrata.operators.keys import KEYS_PER_RANGE, key_range
 from bankstrata.scratch import CHECKPOINT_SETTING, materialise
 from bankstrata.session import small_frame
-from bankstrata.sources.store import Store
+from bankstrata.sources.keyed import Touched
+from bankstrata.sources.store import PART, Store
 from bankstrata.tables import TEXT, WHOLE, SchemaMismatch, schema_of
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files
 
 
 @pytest.fixture
@@ -19,6 +23,11 @@ def table(store):
     return store.table("silver", "example")
 
 
+@pytest.fixture
+def by_name(spark, store):
+    return lambda: spark.table(f"{store.prefix}silver.example").drop(PART)
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: small_frame(spark, values, "k long, v string")
@@ -26,19 +35,20 @@ def rows(spark):
 
 def test_a_missing_table_reads_as_empty_and_an_empty_append_leaves_it_missing(table, rows):
     assert table.append(rows()) == 0
-    assert not table.exists()
+    assert not table.exists() and not data_files(table.path)
     assert table.read(rows().schema).dtypes == rows().dtypes
     assert table.read().isEmpty()
-    assert not list(Path(table.path).glob("*"))
 
 
-def test_appends_add_up_by_column_name_and_survive_a_new_store(spark, store, table, rows):
+def test_appends_add_up_by_column_name_and_survive_a_new_store(spark, store, table, rows, by_name):
     assert table.append(rows((1, "a"), (2, "b"))) == 2
-    assert table.append(rows((3, "c")).select("v", "k"), tag="the-second") == 1
-    reopened = Store(spark, store.root).table("silver", "example")
-    assert_rows(reopened.read(), [(1, "a"), (2, "b"), (3, "c")])
-    assert_rows(reopened.read_write("the-second"), [(3, "c")])
-    assert_rows(reopened.scan(reopened.live_writes()[1:]), [(3, "c")])
+    assert by_name().count() == 2
+    assert table.append(rows((3, "c")).select("v", "k"), "2025/07") == 1
+    assert table.append_once(rows((3, "c")), "2025/07") == 0
+    reopened = Store(spark, store.root, store.prefix).table("silver", "example")
+    for found in (reopened.read(), by_name(), spark.read.parquet(table.path).drop(PART)):
+        assert_rows(found, [(1, "a"), (2, "b"), (3, "c")])
+    assert_rows(reopened.read(parts=["2025/07"]), [(3, "c")])
 
 
 def test_an_append_with_other_columns_is_refused(table, rows):
@@ -47,39 +57,27 @@ def test_an_append_with_other_columns_is_refused(table, rows):
         table.append(rows((2, "b")).select(F.col("k").cast("int"), F.col("v").alias("w")))
 
 
-def test_a_table_can_be_replaced_from_itself_or_by_nothing(store, table, rows):
-    table.append(rows((1, "a"), (2, "b")))
-    before = table.read()
-    assert table.replace(before.where("k = 2").select("v")) == 1
-    assert_rows(table.read(), [("b",)])
+def test_a_table_can_be_replaced_from_itself_or_by_nothing(table, rows, by_name):
+    table.append(rows((1, "a"), (2, "b")), F.col("v"))
+    assert table.replace(table.read().where("k = 2").select("v")) == 1
+    assert_rows(by_name(), [("b",)])
     assert table.replace(rows()) == 0
-    assert (table.read().columns, table.read().count()) == (["k", "v"], 0)
-    assert before.count() == 2
-    assert [write.number for write in table.live_writes()] == [3]
-    assert len(store.superseded_folders()) == 2
+    for found in (table.read(), by_name()):
+        assert (found.columns, found.count()) == (["k", "v"], 0)
 
 
 @pytest.mark.parametrize("mode", ["append", "replace"])
-def test_a_write_that_fails_halfway_is_never_seen(spark, table, rows, mode):
+def test_a_write_that_fails_halfway_is_never_seen(spark, table, rows, by_name, mode):
     table.append(rows((1, "a")))
     fails_at_the_end = "if(id < 99, 'x', raise_error('lost')) AS v"
     failing = spark.range(0, 100, 1, 4).selectExpr("id AS k", fails_at_the_end)
     with pytest.raises(PySparkException, match="lost"):
         getattr(table, mode)(failing)
-    assert_rows(table.read(), [(1, "a")])
+    assert_rows(by_name(), [(1, "a")])
     table.append(rows((2, "b")))
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_files_without_a_commit_marker_are_ignored(table, rows):
-    table.append(rows((1, "a")))
-    rows((2, "b")).write.parquet(f"{table.path}/0000000002-replace--unfinished")
-    assert_rows(table.read(), [(1, "a")])
-    assert table.superseded_folders() == []
-    table.append(rows((3, "c")))
-    assert table.superseded_folders() == [f"{table.path}/0000000002-replace--unfinished"]
-
-
 def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, table):
     def die_after_the_last_row(batches):
         yield from batches
@@ -91,23 +89,39 @@ def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, table):
     assert_rows(table.read(), zip(range(100)))
 
 
-def test_a_tag_must_fit_in_a_folder_name(table, rows):
-    with pytest.raises(ValueError, match="2025/07"):
-        table.append(rows((1, "a")), tag="2025/07")
+def test_a_change_rewrites_only_the_key_ranges_that_it_touches(table, rows, by_name):
+    far, lonely = KEYS_PER_RANGE, 2 * KEYS_PER_RANGE
+    table.replace(rows((1, "kept"), (2, "old"), (far, "far"), (lonely, "old")), key_range("k"))
+    untouched = data_files(f"{table.path}/{PART}=1")
+    changes = rows((2, "new"), (3, "new"), (lonely, None))
+    Touched(changes, "k").replace_in(table, changes.dropna())
+    assert_rows(by_name(), [(1, "kept"), (2, "new"), (3, "new"), (far, "far")])
+    assert data_files(f"{table.path}/{PART}=1") == untouched != set()
 
 
-def test_upsert_inserts_updates_and_removes(table, rows):
-    table.replace(rows((1, "kept"), (2, "old"), (3, "old")))
-    table.upsert(rows((2, "new"), (3, None), (4, "new")), ["k"], remove=F.col("v").isNull())
-    assert_rows(table.read(), [(1, "kept"), (2, "new"), (4, "new")])
+def test_widening_adds_null_columns_and_cannot_drop_any(spark, store, table, rows, by_name):
+    table.append(rows((1, "a")), key_range("k"))
+    table.widen(schema_of(k=WHOLE, v=TEXT, extra=TEXT))
+    for found in (by_name(), Store(spark, store.root).table("silver", "example").read()):
+        assert_rows(found, [(1, "a", None)])
+    with pytest.raises(SchemaMismatch, match="missing column v"):
+        table.widen(schema_of(k=WHOLE, extra=TEXT))
 
 
-def test_widening_adds_null_columns_and_cannot_drop_any(table, rows):
+def test_a_store_does_not_take_over_the_names_of_another(spark, store, table, rows, tmp_path):
     table.append(rows((1, "a")))
-    table.widen(schema_of(k=WHOLE, extra=TEXT, v=TEXT))
-    assert_rows(table.read(), [(1, None, "a")])
-    with pytest.raises(SchemaMismatch, match="missing column v"):
-        table.widen(schema_of(k=WHOLE, extra=TEXT))
+    with pytest.raises(ValueError, match="another store"):
+        Store(spark, tmp_path / "other", store.prefix).table("silver", "example").replace(rows())
+
+
+def test_a_lease_keeps_other_runs_out_unless_its_holder_died(store, tmp_path):
+    with store.exclusively("work"), pytest.raises(Busy), store.exclusively("work"):
+        pass
+    abandoned = Path(tmp_path, "store", "leases", "work", "abandoned")
+    abandoned.touch()
+    os.utime(abandoned, (0, 0))
+    with store.exclusively("work"):
+        assert abandoned.exists()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -1,15 +1,13 @@
 """Streams under disorder, restarts and repeated batches."""
 
-import json
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from bankstrata.plans import bronze, silver
 from bankstrata.session import small_frame
-from bankstrata.sources.store import BRONZE, GOLD, FolderTable
+from bankstrata.sources.store import BRONZE, GOLD, SILVER, STATE, Table
 from bankstrata.streaming.alerts import Dormancy, LimitBreaches
 from bankstrata.streaming.change_log import CHANGE_LOG, apply_log, change_trail, follow_log
 from bankstrata.streaming.fraud_watch import SpendAfterFlag
@@ -17,7 +15,7 @@ from bankstrata.streaming.layers import ingest_landed, refresh_landed
 from bankstrata.streaming.live_tables import DailyVolume, Watchlist
 from bankstrata.streaming.runner import Inbox
 from bankstrata.tables import ACCOUNTS, FLAGS, TRANSACTIONS
-from tests.support import assert_rows, day, extracts
+from tests.support import assert_rows, data_files, day, extracts
 
 TICK = timedelta(microseconds=1)
 
@@ -35,7 +33,7 @@ def land(spark, inbox):
 @pytest.fixture
 def crash_after_write(monkeypatch, inbox):
     """Run a job so that it dies right after its first write, before its progress is saved."""
-    commit = FolderTable._commit
+    commit = Table._write
 
     def dying_commit(*arguments, **options):
         commit(*arguments, **options)
@@ -43,7 +41,7 @@ def crash_after_write(monkeypatch, inbox):
 
     def run(catch_up):
         with monkeypatch.context() as patch:
-            patch.setattr(FolderTable, "_commit", dying_commit)
+            patch.setattr(Table, "_write", dying_commit)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 catch_up(inbox)
 
@@ -56,10 +54,10 @@ def test_ingest_survives_a_crash_and_an_idle_restart_adds_nothing(
     ingest_landed(inbox, store, FLAGS)
     land(FLAGS, "notes", (0, "F", "a"), (1, "F", "b"), (2, "F", "a"))
     crash_after_write(lambda inbox: ingest_landed(inbox, store, FLAGS))
-    files = set(Path(store.folder(BRONZE)).rglob("*"))
+    files = data_files(store.folder(BRONZE))
     for _ in range(2):
         ingest_landed(inbox, store, FLAGS)
-    assert set(Path(store.folder(BRONZE)).rglob("*")) == files
+    assert data_files(store.folder(BRONZE)) == files
     found = bronze.history(store, FLAGS).select("notes", "_is_current")
     assert_rows(found, [("a", False), ("b", False), ("a", True)])
 
@@ -71,18 +69,19 @@ def test_gold_follows_streams_that_are_out_of_step_and_rests_when_idle(store, in
 
     land(TRANSACTIONS, "account_id transaction_date amount", (0, "T", "A", "2024-01-01", -5.0))
     assert_rows(spend_per_customer(), [])
+    transactions = data_files(store.folder(SILVER, TRANSACTIONS.name))
     for time, holder in enumerate(["first holder", "second holder"]):
         land(ACCOUNTS, "customer_id", (time, "A", holder))
         assert_rows(spend_per_customer(), [(holder, 5.0)])
-    superseded = store.superseded_folders()
-    assert not any(TRANSACTIONS.name in folder for folder in superseded)
+    assert data_files(store.folder(SILVER, TRANSACTIONS.name)) == transactions
+    files = data_files(store.folder(GOLD))
     assert_rows(spend_per_customer(), [("second holder", 5.0)])
-    assert store.superseded_folders() == superseded
+    assert data_files(store.folder(GOLD)) == files
 
 
 def test_corrections_move_daily_totals_and_stale_rows_do_not(store, inbox, land, crash_after_write):
     columns, job = "transaction_date amount", DailyVolume(store)
-    land(TRANSACTIONS, columns, (5, "moved", "2024-01-01", -1e15), (5, "stays", "2024-01-01", 0.01))
+    land(TRANSACTIONS, columns, (5, "moved", "2024-01-01", -1e21), (5, "stays", "2024-01-01", 0.01))
     land(TRANSACTIONS, columns, (5, "undated", "2024-01-03", 1.0))
     job.catch_up(inbox)
     land(TRANSACTIONS, columns, (6, "moved", "2024-01-02", -2.0), (4, "stays", "2024-01-09", 9.0))
@@ -130,6 +129,45 @@ def test_dormancy_is_alerted_at_once_and_completed_later(store, inbox, land, cra
     assert_rows(job.read(), [("A", day(0), day(95))])
 
 
+def test_a_replayed_file_raises_no_dormancy_alert(store, inbox, land):
+    job = Dormancy(store)
+    for days in ((0, 40, 80, 120), (0,)):
+        land(TRANSACTIONS, "account_id", *((time, "T", "A") for time in days))
+        job.catch_up(inbox)
+    assert job.read().isEmpty() and job.last_activity.read().count() == 1
+
+
+def test_a_backlog_is_split_without_losing_a_version(spark, store, inbox, land, tmp_path):
+    for time, notes in ((2, "a"), (0, "a"), (1, "b")):
+        land(FLAGS, "notes", (time, "F", notes))
+    ingest_landed(Inbox(spark, inbox.folder, batch_bytes=1), store, FLAGS)
+    assert len(list(tmp_path.glob("store/streams/*/commits/[0-9]"))) >= 3
+    found = bronze.history(store, FLAGS).select("_ingested_at", "notes", "_is_current")
+    assert_rows(found, [(day(0), "a", False), (day(1), "b", False), (day(2), "a", True)])
+
+
+@pytest.mark.parametrize(
+    "live_table, spec, columns, values",
+    [
+        (DailyVolume, TRANSACTIONS, "merchant_category transaction_date", ["2024-01-01"]),
+        (Watchlist, FLAGS, "customer_id", []),
+        (LimitBreaches, ACCOUNTS, "customer_id credit_limit balance", [1, 2]),
+    ],
+)
+def test_a_batch_reads_no_state_of_earlier_key_ranges(
+    store, inbox, land, live_table, spec, columns, values
+):
+    job = live_table(store)
+    for key in ("K1", "K500000"):
+        land(spec, columns, (0, key, key, *values))
+        job.catch_up(inbox)
+        # The rows of the first range are deliberately corrupted, so reading them would fail.
+        for path in data_files(store.folder(STATE)):
+            if "subtotals" not in str(path):
+                path.write_bytes(b"not a table")
+    assert job.read().count() == 2
+
+
 @pytest.mark.parametrize("ahead", [TRANSACTIONS, FLAGS], ids=lambda spec: spec.name)
 def test_spends_meet_warnings_whichever_stream_runs_ahead(
     spark, store, inbox, land, crash_after_write, ahead
@@ -153,31 +191,41 @@ def test_spends_meet_warnings_whichever_stream_runs_ahead(
             crash_after_write(job.catch_up)
         job.catch_up(inbox)
     assert_rows(job.read().select("transaction_id"), [("first",), ("last",)])
+    land(TRANSACTIONS, "account_id amount", (301, "later", "B", -1.0))
+    job.catch_up(inbox)
+    assert_rows(job.warnings.read(), [("C", day(300))])
 
 
 def log_entries(spark, first_position: int, *entries):
-    rows = [
-        (position, day(time), FLAGS.name, operation, json.dumps({"flag_id": key, "notes": notes}))
-        for position, (time, operation, key, notes) in enumerate(entries, first_position)
-    ]
+    """Log rows of flags from (day, unit, operation) and, for a change, its key and notes."""
+    rows = []
+    for position, (time, unit, operation, *change) in enumerate(entries, first_position):
+        key, image = (change[0], {"notes": change[1]}) if change else (None, None)
+        head = position, unit, operation, day(time), key and FLAGS.name, key
+        rows.append((*head, None, None, image, None))
     return small_frame(spark, reversed(rows), CHANGE_LOG)
 
 
-def test_the_change_log_is_applied_in_commit_order(spark, store, tmp_path):
-    folder = str(tmp_path / "log")
-    first = [(0, "insert", "F", "z"), (0, "update", "F", "b"), (0, "insert", "G", "a")]
-    second = [(0, "update", "F", "a"), (1, "delete", "G", None), (1, "delete", "never seen", None)]
-    for position, entries in ((0, first), (3, second), (0, first)):
-        log_entries(spark, position, *entries).write.parquet(folder, mode="append")
-        follow_log(folder, store, [FLAGS])
-        silver.rebuild(store, FLAGS)
+def test_only_committed_units_count_and_in_commit_order(spark, store, tmp_path, crash_after_write):
+    first = [(1, 1, "insert", "F", "z"), (1, 1, "update", "F", "slow"), (1, 2, "insert", "F", "b")]
+    first += [(1, 2, "insert", "G", "a"), (1, 2, "commit"), (1, 3, "update", "F", "undone")]
+    # The source's clock is set back before unit 1 commits.
+    second = [(0, 1, "commit"), (2, 3, "rollback"), (2, 4, "delete", "G", None)]
+    second += [(2, 4, "delete", "never seen", None), (2, 5, "delete", "F", None), (2, 4, "commit")]
+    for number, (position, entries) in enumerate([(0, first), (10, second), (0, first)]):
+        log_entries(spark, position, *entries).write.parquet(f"{tmp_path}/log/{number}")
+        if number == 1:
+            crash_after_write(lambda _: follow_log(f"{tmp_path}/log", store))
+        follow_log(f"{tmp_path}/log", store)
     trail = change_trail(store, FLAGS).select("record_key", "operation", "is_current")
     inserts = [("F", "insert", False), ("G", "insert", False)]
     assert_rows(trail, [*inserts, ("F", "update", True), ("G", "delete", False)])
-    assert_rows(silver.read(store, FLAGS).select("flag_id", "notes"), [("F", "a")])
+    silver.rebuild(store, FLAGS)
+    assert_rows(silver.read(store, FLAGS).select("flag_id", "notes"), [("F", "slow")])
+    assert_rows(store.table(STATE, "open_units").read().select("unit_id"), [(5,), (None,)])
 
 
 def test_an_unknown_log_operation_stops_the_capture(spark, store):
-    with pytest.raises(PySparkException, match="Unknown log operation truncate"):
-        apply_log(log_entries(spark, 0, (0, "truncate", "F", None)), store, [FLAGS])
+    with pytest.raises(ValueError, match="Unknown log operation truncate"):
+        apply_log(log_entries(spark, 0, (0, 1, "truncate", "F", None)), store)
     assert not store.table_names(BRONZE)
