@@ -2,8 +2,8 @@
 
 Two ids are linked if they meet in one place under matching names, and chance is unlikely to explain
 it. A place is a branch, a branch on the day an account was opened, or an account. How many
-namesakes chance would bring there follows from the place's size and from how often the name occurs
-anywhere else. So a rare name is linked by a branch, while a common one needs a narrower place:
+namesakes chance would bring there follows from how many others are there and how often the name
+occurs elsewhere. So a rare name is linked by a branch, while a common one needs a narrower place:
 merging two people does more harm than missing one.
 
 Names match if they agree apart from case, accents, punctuation, word order and a second surname
@@ -85,8 +85,8 @@ def _links(registered: DataFrame, customers: int) -> DataFrame:
         names = enrich(materialise(names), materialise(totals), [key])
     elsewhere = F.col("name_ids") - F.col("ids")
     frequency = elsewhere / (customers - F.col("place_ids") + _PRIOR_CUSTOMERS)
-    shared = names.where("place_ids > 1")
-    telling = materialise(shared.where(frequency * (F.col("place_ids") - 1) < _MAX_NAMESAKES))
+    namesakes = frequency * (F.col("place_ids") - F.col("ids"))
+    telling = materialise(names.where("place_ids > 1").where(namesakes < _MAX_NAMESAKES))
     same = enrich(met, telling.where("ids > 1"), group, "inner", hot_keys(telling, group, "ids"))
     return same.select(F.col("customer_id").alias("source"), "target").union(_slips(telling))
 
