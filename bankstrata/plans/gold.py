@@ -46,10 +46,15 @@ def scored_on(store: Store) -> date | None:
     return date.fromisoformat(any_row.scoring_date) if any_row else None
 
 
-def rescore(store: Store, scoring_date: date) -> None:
-    """Rebuild Gold if a table is missing, or if the features are of another date."""
+def needs_rebuild(store: Store, scoring_date: date) -> bool:
+    """Whether a Gold table is missing, or the features are of another date."""
     missing = not all(store.table(GOLD, name).exists() for name in GOLD_TABLES)
-    if missing or scored_on(store) not in (None, scoring_date):
+    return missing or scored_on(store) not in (None, scoring_date)
+
+
+def rescore(store: Store, scoring_date: date) -> None:
+    """Rebuild Gold if it `needs_rebuild`."""
+    if needs_rebuild(store, scoring_date):
         rebuild_all(store, scoring_date)
 
 

@@ -63,7 +63,7 @@ def follow_history(store: Store, keys: Mapping[str, DataFrame], scoring_date: da
     scoring date, are built whole.
     """
     spark = store.spark
-    if gold.scored_on(store) != scoring_date or not store.table(GOLD, gold.MONTHLY_TABLE).exists():
+    if gold.needs_rebuild(store, scoring_date):
         in_parallel(spark, lambda spec: silver.rebuild(store, spec), BANK_TABLES)
         # The features come last, because their date is what shows that this was completed.
         for name in (gold.MONTHLY_TABLE, gold.RISK_TABLE):
