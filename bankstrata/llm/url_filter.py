@@ -114,13 +114,14 @@ def _sweep(points: DataFrame, intervals: DataFrame, longest: int) -> DataFrame:
     # A stretch begins by reopening the intervals that hold its first key.
     lengths = F.sequence(F.lit(0), F.least(F.length("first"), F.lit(longest)))
     prefixes = F.transform(lengths, lambda length: F.left("first", length))
-    reopened = (
-        stretches.agg(F.min("key").alias("first"))
-        .select("stretch", F.explode(prefixes).alias("key"))
-        .join(intervals.unionByName(points.limit(0), allowMissingColumns=True), "key")
-        .groupBy("stretch")
-        .agg(in_order.alias("reopened"))
+    firsts = stretches.agg(F.min("key").alias("first"))
+    holding = enrich(
+        firsts.select("stretch", F.explode(prefixes).alias("key")),
+        intervals.unionByName(points.limit(0), allowMissingColumns=True),
+        ["key"],
+        "inner",
     )
+    reopened = holding.groupBy("stretch").agg(in_order.alias("reopened"))
     nothing = F.slice("events", 1, 0)
     from_before = F.coalesce(F.array_except("reopened", "events"), nothing)
 
