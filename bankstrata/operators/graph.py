@@ -16,6 +16,7 @@ from bankstrata.operators.joins import (
     enrich,
     join_around,
     key_hashes,
+    rows_for_keys,
     splittable,
 )
 from bankstrata.operators.keys import HOT_ROWS, hot_keys
@@ -147,7 +148,7 @@ def _search(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Relax edges from the nodes that just improved; return all reached and any frontier left."""
     frontier, size = materialise_counted(seeds)
-    found = [frontier]
+    found, reached = [frontier], size
     for step in count(1):
         known = reduce(DataFrame.unionByName, found)
         leaving = frontier.withColumnRenamed("node", "source")
@@ -156,14 +157,18 @@ def _search(
         else:
             followed = enrich(edges, leaving, ["source"], "inner")
         hops = (F.col("hops") + F.col("length")).alias("hops")
-        offers = _nearest(followed.select(F.col("target").alias("node"), hops, "origin"))
-        # Only the labels of the nodes that got an offer are compared, however many are known.
-        rivals = _nearest(known.join(offers, "node", "left_semi"))
-        label = F.struct("hops", "origin")
-        improved = offers.join(rivals.select("node", label.alias("rival")), "node", "left").where(
-            F.col("rival").isNull() | (label < F.col("rival"))
-        )
-        frontier, size = materialise_counted(improved.drop("rival"))
+        offers = followed.select(F.col("target").alias("node"), hops, "origin")
+        rivals = known
+        if reached > MAX_BROADCAST_KEYS:
+            # Of many known labels, only those of the nodes that got an offer are compared.
+            offers, offered = materialise_counted(_nearest(offers))
+            rivals = rows_for_keys(known, offers, "node", offered)
+        # On a tie the known label sorts first, so only real improvements are new.
+        labels = rivals.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True)))
+        best = labels.groupBy("node").agg(F.min(F.struct("hops", "origin", "new")).alias("best"))
+        improved = best.where("best.new").select("node", "best.hops", "best.origin")
+        frontier, size = materialise_counted(improved)
+        reached += size
         if not size:
             return _nearest(known), None
         if step == max_steps:
