@@ -25,7 +25,7 @@ class KeySpan(NamedTuple):
     rows: int
     null_keys: int
     ranges: list[str]
-    is_even: bool
+    is_even: bool | None
 
 
 def is_even(rows: DataFrame, key: str) -> bool:

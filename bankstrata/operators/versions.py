@@ -162,11 +162,11 @@ def classify(
 def amended(stored: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     """The stored deliveries after the revivals and withdrawals that `classify` found."""
     moment = [key, *VERSION_ORDER]
-    values = of_kind(stored, VERSION).drop(*VERSION_ORDER)
-    wanted = of_kind(findings, REVIVED).select(column(key), ROW_HASH, *VERSION_ORDER)
+    values = of_kind(stored, VERSION).drop(SOURCE_NAME, *VERSION_ORDER)
+    wanted = of_kind(findings, REVIVED).select(column(key), ROW_HASH, SOURCE_NAME, *VERSION_ORDER)
     offered = values.join(wanted, [key, ROW_HASH], "left_semi").dropDuplicates([key, ROW_HASH])
     revived = wanted.join(offered, [key, ROW_HASH], "left").withColumn(
-        KIND, F.coalesce(KIND, F.lit(EXPIRED))
+        KIND, F.coalesce(KIND, F.when(_is_deletion(), VERSION).otherwise(EXPIRED))
     )
     withdrawn = of_kind(findings, WITHDRAWN).withColumn(KIND, F.lit(RECEIPT))
     untouched = stored.join(of_kind(findings, REVIVED, WITHDRAWN), moment, "left_anti")

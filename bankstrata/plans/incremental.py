@@ -17,7 +17,7 @@ from bankstrata.features.risk import RISK_FEATURES, risk_features
 from bankstrata.functions.dates import month_label, month_of
 from bankstrata.operators.joins import MAX_BROADCAST_KEYS, enrich, rows_for_keys
 from bankstrata.plans import gold, silver
-from bankstrata.scratch import materialise, materialise_counted
+from bankstrata.scratch import materialise_counted
 from bankstrata.session import in_parallel
 from bankstrata.sources.keyed import Touched
 from bankstrata.sources.store import GOLD, Store
@@ -46,12 +46,12 @@ def update_risk_features(
 
     with store.exclusively(gold.LAYERS_LEASE):
         deltas = in_parallel(store.spark, pending, BANK_TABLES)
-        changes = _feature_changes(store, *_books(deltas), scoring_date, _TOLERANCE)
-        feed = store.table(GOLD, FEATURE_CHANGES)
+        customers = _feature_changes(store, *_books(deltas), scoring_date, _TOLERANCE)
+        changes, feed = customers.batch, store.table(GOLD, FEATURE_CHANGES)
         if delivery in feed.parts() and not changes.subtract(feed.read(parts=[delivery])).isEmpty():
             raise ValueError(f"The delivery {delivery!r} was already applied, with other rows")
         feed.append_once(changes, delivery)
-        _upsert_features(store, changes)
+        _upsert_features(store, customers)
         in_parallel(store.spark, silver.Delta.apply, deltas)
     return changes
 
@@ -125,7 +125,7 @@ def _books(deltas: Sequence[silver.Delta]) -> tuple[Book, Book]:
 
 def _feature_changes(
     store: Store, after: Book, changed: Book, scoring_date: date, tolerance: float
-) -> DataFrame:
+) -> Touched:
     customers, customer_count = materialise_counted(touched_customers(after.accounts, changed))
     accounts, account_count = materialise_counted(
         enrich(after.accounts, customers, ["customer_id"], "left_semi")
@@ -139,12 +139,12 @@ def _feature_changes(
     fresh = risk_features(their_rows, F.lit(scoring_date))
     stored = store.table(GOLD, gold.RISK_TABLE).read(fresh.schema)
     before = rows_for_keys(stored, customers, "customer_id", customer_count)
-    return materialise(diff_features(before, fresh, tolerance))
+    return Touched.storing(diff_features(before, fresh, tolerance), "customer_id")
 
 
-def _upsert_features(store: Store, changes: DataFrame) -> None:
-    staying = changes.where("change_type != 'delete'").drop("change_type")
-    Touched(changes, "customer_id").replace_in(store.table(GOLD, gold.RISK_TABLE), staying)
+def _upsert_features(store: Store, changes: Touched) -> None:
+    staying = changes.batch.where("change_type != 'delete'").drop("change_type")
+    changes.replace_in(store.table(GOLD, gold.RISK_TABLE), staying)
 
 
 def _update_months(store: Store, after: Book, changed: Book) -> None:

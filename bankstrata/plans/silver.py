@@ -47,8 +47,8 @@ class Delta:
 
     def __init__(self, table: Table, key: str, changes: DataFrame) -> None:
         self.table = table
-        self.changes = materialise(changes)
-        self._touched = Touched(self.changes, key)
+        self._touched = Touched.storing(changes, key)
+        self.changes = self._touched.batch
         self._incoming = self.changes.where(F.col(CHANGE) != "deleted").drop(CHANGE)
 
     def both_forms(self) -> DataFrame:
@@ -169,10 +169,11 @@ def pending_merge(
     key, table = snake_case(spec.key), store.table(SILVER, spec.name)
     rows, notices = from_extracts(extracts, spec), _notices(store, spec)
     # The batch is its rows and its notices' keys. The stored table is only probed with those.
-    batch = materialise(rows if noticed is None else rows.join(noticed.select(key), key, "full"))
-    touched = Touched(batch, key)
+    batch = rows if noticed is None else rows.join(noticed.select(key), key, "full")
+    touched = Touched.storing(batch, key)
     stored = touched.rows_in(table, rows).select(key, F.col("ingested_at").alias("_stored_at"))
-    batch, stored_at, deleted_at = batch.join(stored, key, "left"), F.col("_stored_at"), F.lit(None)
+    batch = touched.batch.join(stored, key, "left")
+    stored_at, deleted_at = F.col("_stored_at"), F.lit(None)
     if notices.exists():
         batch = batch.join(touched.rows_in(notices, rows).toDF(key, "_deleted_at"), key, "left")
         deleted_at = F.col("_deleted_at")

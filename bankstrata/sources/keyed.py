@@ -1,21 +1,37 @@
 """Tables partitioned by ranges of a key, so that a change costs only the ranges it is in."""
 
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bankstrata.functions.columns import column
 from bankstrata.operators.joins import keys_of, rows_for_keys
 from bankstrata.operators.keys import KeySpan, key_range, key_span
+from bankstrata.scratch import materialise_observed
 from bankstrata.sources.store import Table
 
 
 class Touched:
     """The keys that a batch touches. The batch is read again, so it should be stored."""
 
-    def __init__(self, batch: DataFrame, key: str) -> None:
+    def __init__(self, batch: DataFrame, key: str, span: KeySpan | None = None) -> None:
         self.batch = batch
         self.key = key
-        self.span: KeySpan = key_span(batch, key)
+        self.span = span or key_span(batch, key)
+
+    @classmethod
+    def storing(cls, rows: DataFrame, key: str, session: SparkSession | None = None) -> Self:
+        """Materialise `rows` as the batch, and measure its keys in the same pass."""
+        batch, seen = materialise_observed(
+            rows,
+            session,
+            count=F.count("*"),
+            nulls=F.count_if(column(key).isNull()),
+            ranges=F.collect_set(key_range(key)),
+        )
+        return cls(batch, key, KeySpan(seen["count"], seen["nulls"], sorted(seen["ranges"]), None))
 
     def __bool__(self) -> bool:
         return self.span.rows > 0

@@ -43,11 +43,10 @@ class Table:
         self._namespace = store.namespace(layer) if layer in LAYERS else None
         self._identifier = store.identifier(layer, name)
         self._schema: StructType | None = None
-        self._announced: set[tuple] = set()
+        self._registered: tuple | None = None
 
     def parts(self) -> list[str]:
-        folders = matching_paths(self.spark, f"{self.path}/{PART}=*")
-        return [unquote(folder.rpartition(f"/{PART}=")[2]) for folder in folders]
+        return list(self._folders())
 
     def exists(self) -> bool:
         return self._schema is not None or bool(self.parts())
@@ -58,8 +57,8 @@ class Table:
         """All or some partitions. A missing table reads as empty, with the schema `if_missing`."""
         if not self.exists():
             return empty_frame(self.spark, if_missing or StructType())
-        rows = self.spark.read.schema(self._stored_schema()).parquet(self.path)
-        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop(PART)
+        folders = [self.path] if parts is None else self._folders(parts).values()
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders).drop(PART)
 
     def append(
         self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] = ()
@@ -79,16 +78,16 @@ class Table:
         self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] | None = None
     ) -> int:
         """Put rows, even none, in the place of `parts` or the whole table; return their number."""
-        if parts is None:
-            parts = self.parts() or ([part] if isinstance(part, str) else [])
-        count = self._write(rows, part, parts, "overwrite")
-        return count if self.exists() else self.replace(empty_frame(self.spark, rows.schema))
+        count = self._write(rows, part, self.parts() if parts is None else parts, "overwrite")
+        if not self.exists():
+            self.widen(rows.schema)
+        return count
 
     def widen(self, schema: StructType) -> None:
         """Adopt a schema with further columns, null in all stored rows. No data is rewritten."""
         stored = self.read(schema).schema
         require_schema(StructType([f for f in schema if f.name in stored.names]), stored, self.path)
-        self._write_schema(schema, UNDIVIDED, "append")
+        empty_frame(self.spark, schema).write.parquet(f"{self.path}/{PART}={UNDIVIDED}", "append")
         self._schema = schema
         self.register()
 
@@ -97,6 +96,11 @@ class Table:
         if not self._namespace:
             return
         spark, name, schema = self.spark, self._identifier, self._stored_schema()
+        # New files only need listing. The entry changes with the partitions and the schema.
+        layout = self.parts(), schema.toNullable().toDDL()
+        if layout == self._registered and spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+            return
         if known := spark.catalog.tableExists(name):
             entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
             if qualified(spark, entry["location"]) != qualified(spark, self.path):
@@ -106,9 +110,15 @@ class Table:
             if known:
                 # The table is external, so this takes away its entry and leaves its files.
                 spark.sql(f"DROP TABLE {name}")
-            layout = f"USING parquet PARTITIONED BY ({PART}) LOCATION {_text(self.path)}"
-            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {layout}")
+            storage = f"USING parquet PARTITIONED BY ({PART}) LOCATION {_text(self.path)}"
+            spark.sql(f"CREATE TABLE {name} ({layout[1]}) {storage}")
         spark.sql(f"REPAIR TABLE {name}")
+        self._registered = layout
+
+    def _folders(self, parts: Collection[str] | None = None) -> dict[str, str]:
+        found = matching_paths(self.spark, f"{self.path}/{PART}=*")
+        labelled = ((unquote(folder.rpartition(f"/{PART}=")[2]), folder) for folder in found)
+        return {label: folder for label, folder in labelled if parts is None or label in parts}
 
     def _stored_schema(self) -> StructType:
         if self._schema is None:
@@ -122,24 +132,15 @@ class Table:
         placed = placed.observe(seen, F.count("*").alias("rows"), F.collect_set(PART).alias(PART))
         writer = placed.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode)
-        emptied = set(parts) - set(seen.get[PART]) if mode == "overwrite" else ()
-        for label in emptied:
-            self._write_schema(rows.schema, label, "overwrite")
+        unwritten = set(parts) - set(seen.get[PART]) if mode == "overwrite" else ()
+        # Spark passes over a partition that gets no rows, so it is written as empty here.
+        emptied = self._folders(unwritten).values() if unwritten else ()
+        for folder in emptied:
+            empty_frame(self.spark, rows.schema).write.parquet(folder, mode)
         if seen.get["rows"] or emptied:
             self._schema = rows.schema
-            self._announce({(label, *rows.dtypes) for label in (*seen.get[PART], *emptied)})
-        return seen.get["rows"]
-
-    def _announce(self, written: set[tuple]) -> None:
-        """Only a new partition or schema changes the catalog; new files just need listing."""
-        if not written <= self._announced:
             self.register()
-            self._announced = written
-        elif self._namespace:
-            self.spark.catalog.refreshTable(self._identifier)
-
-    def _write_schema(self, schema: StructType, label: str, mode: str) -> None:
-        empty_frame(self.spark, schema).write.parquet(f"{self.path}/{PART}={label}", mode)
+        return seen.get["rows"]
 
 
 class Store:

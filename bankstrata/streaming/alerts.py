@@ -40,20 +40,19 @@ class LimitBreaches:
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Alert on a batch's upward crossings, and remember each account's last one."""
-        crossings = materialise(self._new_crossings(materialise(batch, self.store.spark)))
-        breaches = crossings.where("is_over").drop("is_over")
+        accounts = Touched.storing(batch, "account_id", self.store.spark)
+        crossings = Touched.storing(self._new_crossings(accounts), "account_id")
+        breaches = crossings.batch.where("is_over").drop("is_over")
         self.alerts.append_once(breaches.withColumnRenamed(EXTRACTED_AT, "breached_at"), tag)
-        last = latest_rows(crossings, "account_id")
-        Touched(crossings, "account_id").replace_in(self.crossings, last)
+        crossings.replace_in(self.crossings, latest_rows(crossings.batch, "account_id"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read(self._SCHEMA)
 
-    def _new_crossings(self, batch: DataFrame) -> DataFrame:
-        accounts = Touched(batch, "account_id")
-        timeline = Timeline(batch, "account_id", even=accounts.span.is_even)
-        rows = timeline.without_copies(batch).withColumn(
+    def _new_crossings(self, accounts: Touched) -> DataFrame:
+        timeline = Timeline(accounts.batch, "account_id")
+        rows = timeline.without_copies(accounts.batch).withColumn(
             "is_over", F.expr("credit_limit > 0 AND balance > credit_limit")
         )
         last = accounts.rows_in(self.crossings, rows).select(
@@ -111,14 +110,15 @@ class Dormancy:
         then, latest = (rows.agg(F.max("last")).first()[0] for rows in (everyone, days))
         then, now = (time_literal(time) for time in (then or latest, max(then or latest, latest)))
         falling_due = everyone.where(self._is_long(now) & ~self._is_long(then))
-        due = materialise(
+        due = (
             silences.where(self._is_long(F.coalesce("resumed_at", now)))
             .unionByName(falling_due.join(days, "id", "left_anti"), allowMissingColumns=True)
             .where(F.col("id") != "")
             .select(F.substr("id", F.lit(2)), "last", "resumed_at")
             .toDF(*self._SCHEMA.names)
         )
-        Touched(due, "account_id").replace_in(self.alerts, due, self._SCHEMA.names[:2])
+        alerted = Touched.storing(due, "account_id")
+        alerted.replace_in(self.alerts, alerted.batch, match=["account_id", "last_activity_at"])
         ongoing = silences.where("resumed_at IS NULL").drop("resumed_at")
         accounts.replace_in(self.last_activity, ongoing)
 

@@ -14,7 +14,6 @@ from bankstrata.functions.scales import severity_score
 from bankstrata.operators.cleaning import clean
 from bankstrata.operators.keys import key_range
 from bankstrata.operators.timeline import latest_rows
-from bankstrata.scratch import materialise
 from bankstrata.sources.keyed import Touched
 from bankstrata.sources.store import GOLD, STATE, Store
 from bankstrata.streaming.runner import Inbox, catch_up
@@ -44,8 +43,8 @@ class DailyVolume:
 
     def apply(self, batch: DataFrame, _: str) -> None:
         """Sum the key ranges that a batch touches anew, and add up the sums of all ranges."""
-        key, batch = TRANSACTIONS.key, materialise(batch, self.store.spark)
-        touched = Touched(batch, key)
+        touched = Touched.storing(batch, TRANSACTIONS.key, self.store.spark)
+        key, batch = touched.key, touched.batch
         if not touched:
             return
         known = touched.rows_in(self.transactions, batch)
@@ -90,10 +89,10 @@ class Watchlist:
 
     def apply(self, batch: DataFrame, _: str) -> None:
         """Work out anew the customers whom a batch's flags belong to, or belonged to before."""
-        batch = materialise(batch, self.store.spark)
-        flags = Touched(batch, FLAGS.key)
-        old_and_new = materialise(batch.unionByName(flags.rows_in(self.flags, batch)))
-        latest, customers = latest_rows(old_and_new, FLAGS.key), Touched(old_and_new, "customer_id")
+        flags = Touched.storing(batch, FLAGS.key, self.store.spark)
+        old_and_new = flags.batch.unionByName(flags.rows_in(self.flags, batch))
+        customers = Touched.storing(old_and_new, "customer_id")
+        latest = latest_rows(customers.batch, FLAGS.key)
         customers.replace_in(self.open_flags, latest.where("NOT resolved"), match=[FLAGS.key])
         standing = customers.rows_in(self.open_flags, batch).groupBy("customer_id")
         listed = standing.agg(
