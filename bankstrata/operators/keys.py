@@ -1,6 +1,7 @@
 """Measuring a table's keys, so that a job can choose a plan that suits them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +14,7 @@ HOT_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 # The layout of every table that is partitioned by `key_range`. A stored table depends on both.
-KEYS_PER_RANGE = 100_000
+RANGE_CHARACTERS = 5
 KEY_RANGES = 4_096
 
 _MIN_BUCKETS = 32
@@ -25,7 +26,8 @@ class KeySpan(NamedTuple):
     rows: int
     null_keys: int
     ranges: list[str]
-    is_even: bool | None
+    is_even: bool | None = None
+    earliest: datetime | None = None
 
 
 def is_even(rows: DataFrame, key: str) -> bool:
@@ -34,25 +36,27 @@ def is_even(rows: DataFrame, key: str) -> bool:
 
 
 def key_range(key: str) -> Column:
-    """The partition of a key: ids that end in nearby numbers share one, so new ids touch few.
+    """The partition of a key. Ids that differ only in their last characters share one.
 
-    Ranges wrap around, which bounds their number. Ids that end in no digit are all in the first.
+    So 100,000 consecutive numbers lie together, and new ids touch few partitions. The rest of the
+    id is hashed, which bounds their number.
     """
-    number = F.regexp_extract(F.right(column(key).cast("string"), F.lit(15)), "[0-9]*+\\z", 0)
-    block = F.floor(F.concat(F.lit("0"), number).cast("long") / KEYS_PER_RANGE)
-    return F.coalesce(block % KEY_RANGES, F.lit(0)).cast("string")
+    text = column(key).cast("string")
+    stem = F.substring(text, 1, F.length(text) - RANGE_CHARACTERS)
+    return F.pmod(F.xxhash64(stem), F.lit(KEY_RANGES)).cast("string")
 
 
-def key_span(rows: DataFrame, key: str) -> KeySpan:
-    """Count a batch's rows and null keys, find its key ranges and whether it `is_even`."""
-    measures = F.count("*"), F.count(column(key)), F.collect_set(key_range(key))
-    buckets = _per_bucket(rows, key, *measures)
-    counts = [count for count, _, _ in buckets]
+def key_span(rows: DataFrame, key: str, time: str | None = None) -> KeySpan:
+    """Count a batch's rows and null keys; find its key ranges, evenness and earliest `time`."""
+    earliest = F.min(time or F.lit(None))
+    measures = F.count("*"), F.count(column(key)), F.collect_set(key_range(key)), earliest
+    counts, filled, ranges, times = list(zip(*_per_bucket(rows, key, *measures))) or 4 * [()]
     return KeySpan(
         rows=sum(counts),
-        null_keys=sum(count - filled for count, filled, _ in buckets),
-        ranges=sorted({name for _, _, ranges in buckets for name in ranges}),
+        null_keys=sum(counts) - sum(filled),
+        ranges=sorted(set().union(*ranges)),
         is_even=_is_fair(rows, counts),
+        earliest=min(filter(None, times), default=None),
     )
 
 

@@ -22,21 +22,28 @@ from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.timeline import Timeline
-from bankstrata.tables import EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
+from bankstrata.tables import BOOLEAN, EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
 INGESTED_AT = "_ingested_at"
 SOURCE_NAME = "_source_query"
 POSITION = "_position"
 KIND = "_kind"
+# Whether the key had no earlier delivery when this one was recorded.
+WAS_NEW = "_was_new"
 IS_CURRENT = "_is_current"
 
 VERSION_ORDER = (INGESTED_AT, POSITION)
 VERSION_FIELDS = schema_of(
-    _row_hash=TEXT, _ingested_at=TIME, _source_query=TEXT, _position=WHOLE, _kind=TEXT
+    _row_hash=TEXT,
+    _ingested_at=TIME,
+    _source_query=TEXT,
+    _position=WHOLE,
+    _kind=TEXT,
+    _was_new=BOOLEAN,
 )
 # Stored to work out the versions and the current flag, but not shown to readers.
-HIDDEN_FIELDS = (POSITION, KIND)
+HIDDEN_FIELDS = (POSITION, KIND, WAS_NEW)
 
 # The kinds of stored deliveries. An expired one was a version until retention took its values.
 VERSION, RECEIPT, EXPIRED = "version", "receipt", "expired"
@@ -135,7 +142,7 @@ def classify(
     values = [quoted(n) for n in arrivals.columns if n not in (*VERSION_FIELDS.names, IS_DELETION)]
     entries = arrivals.withColumns({name: F.lit(None).cast("string") for name in (ROW_HASH, KIND)})
     if stored is not None:
-        marks = stored.select(column(key), *VERSION_FIELDS.names)
+        marks = stored.select(column(key), *VERSION_FIELDS.names).drop(WAS_NEW)
         entries = entries.unionByName(marks, allowMissingColumns=True)
     entries = entries.withColumn("_arrives", F.col(KIND).isNull())
     timeline = Timeline(entries, key, (*VERSION_ORDER, "_arrives"), even)
@@ -155,15 +162,15 @@ def classify(
         .when((F.col(KIND) == RECEIPT) & differs, REVIVED)
         .when((F.col(KIND) == VERSION) & ~differs, WITHDRAWN)
     )
-    found = compared.withColumn(KIND, kind).dropna(subset=KIND)
+    found = compared.withColumns({KIND: kind, WAS_NEW: F.isnull("_before")}).dropna(subset=KIND)
     return only_versions_with_values(found.select(*values, *VERSION_FIELDS.names), key)
 
 
 def amended(stored: DataFrame, findings: DataFrame, key: str) -> DataFrame:
     """The stored deliveries after the revivals and withdrawals that `classify` found."""
-    moment = [key, *VERSION_ORDER]
-    values = of_kind(stored, VERSION).drop(SOURCE_NAME, *VERSION_ORDER)
-    wanted = of_kind(findings, REVIVED).select(column(key), ROW_HASH, SOURCE_NAME, *VERSION_ORDER)
+    moment, lineage = [key, *VERSION_ORDER], [*VERSION_ORDER, SOURCE_NAME, WAS_NEW]
+    values = of_kind(stored, VERSION).drop(*lineage)
+    wanted = of_kind(findings, REVIVED).select(column(key), ROW_HASH, *lineage)
     offered = values.join(wanted, [key, ROW_HASH], "left_semi").dropDuplicates([key, ROW_HASH])
     revived = wanted.join(offered, [key, ROW_HASH], "left").withColumn(
         KIND, F.coalesce(KIND, F.when(_is_deletion(), VERSION).otherwise(EXPIRED))
@@ -186,15 +193,10 @@ def expire_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFr
     return only_versions_with_values(followed.withColumn(KIND, kind).drop("_until"), key)
 
 
-def versions_at(history: DataFrame, key: str, moment: datetime) -> DataFrame:
-    """The versions of one moment, with a `change_type` that tells `new` keys from `changed`."""
-    time = F.col(INGESTED_AT)
-    earlier = history.where(time < time_literal(moment)).select(column(key)).distinct()
-    return (
-        history.where(time == time_literal(moment))
-        .join(earlier.withColumn("change_type", F.lit("changed")), key, "left")
-        .fillna({"change_type": "new"})
-    )
+def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions of one moment, with the `change_type` that their ingest found."""
+    chosen = history.where(F.col(INGESTED_AT) == time_literal(moment))
+    return chosen.withColumn("change_type", F.when(F.col(WAS_NEW), "new").otherwise("changed"))
 
 
 def as_operations(history: DataFrame, key: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bankstrata.functions.dates import time_literal
 from bankstrata.operators import versions
-from bankstrata.operators.keys import key_range
+from bankstrata.operators.keys import KeySpan, key_range, key_span
 from bankstrata.operators.versions import CONFLICT, RECEIPT, REVIVED, VERSION, WITHDRAWN, of_kind
 from bankstrata.scratch import materialise_observed, observed
 from bankstrata.session import small_frame
@@ -75,21 +76,22 @@ def add_arrivals(
     """Record stamped arrivals. Only the key ranges that they fall in are read."""
     table, stored = deliveries(store, spec), None
     with store.exclusively(spec.name):
-        touched = Touched(arrivals, spec.key)
-        span = touched.span
+        span = key_span(arrivals, spec.key, versions.INGESTED_AT)
+        touched = Touched(arrivals, spec.key, span)
         if span.null_keys:
             raise ValueError(f"{spec.name}: {span.null_keys} rows have a null {spec.key}")
         if table.exists():
             read = touched.rows_in if span.rows <= _SMALL_BATCH else touched.ranges_in
             stored = read(table, arrivals)
-            expected = stored.drop(versions.ROW_HASH, versions.KIND).schema
+            expected = stored.drop(versions.ROW_HASH, versions.KIND, versions.WAS_NEW).schema
             require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
         report = IngestReport(spec.name, span.rows)
         if touched:
             findings = versions.classify(arrivals, stored, spec.key, span.is_even)
             if not receipts:
                 findings = findings.where(F.col(versions.KIND) != RECEIPT)
-            report = IngestReport(*report[:2], *_record(table, spec, findings, span.ranges))
+            record = _append if _ends_before(table, span) else _amend
+            report = IngestReport(*report[:2], *record(table, spec, findings, span.ranges))
             register(store, spec)
     log.info("%s", report)
     return report
@@ -162,16 +164,27 @@ def apply_retention(store: Store, spec: TableSpec, keep_from: datetime) -> Reten
     return report
 
 
-def _record(
+def _ends_before(table: Table, span: KeySpan) -> bool:
+    """Whether a batch is later than everything in its key ranges, of which only times are read."""
+    is_recent = F.col(versions.INGESTED_AT) >= time_literal(span.earliest)
+    return not table.exists() or not table.read(parts=span.ranges).where(is_recent).count()
+
+
+def _append(
+    table: Table, spec: TableSpec, findings: DataFrame, ranges: list[str]
+) -> tuple[int, int]:
+    """`_amend` for a batch that cannot touch the past, and so needs no look before the write."""
+    findings, seen = observed(findings, added=F.count_if(F.col(versions.KIND) == VERSION))
+    table.append(findings, key_range(spec.key), ranges)
+    return seen.get["added"], 0
+
+
+def _amend(
     table: Table, spec: TableSpec, findings: DataFrame, ranges: list[str]
 ) -> tuple[int, int]:
     """Write what `classify` found; return the versions added and withdrawn."""
     kind, place = F.col(versions.KIND), key_range(spec.key)
     counts = {name: F.count_if(kind == name) for name in (VERSION, RECEIPT, WITHDRAWN, CONFLICT)}
-    if not table.exists():
-        findings, seen = observed(findings, **counts)
-        table.append(findings, place, ranges)
-        return seen.get[VERSION], 0
     amends = F.collect_set(F.when(kind.isin(REVIVED, WITHDRAWN), place))
     findings, found = materialise_observed(findings, **counts, amends=amends)
     if found[CONFLICT]:

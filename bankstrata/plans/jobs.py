@@ -96,7 +96,7 @@ def bronze_snapshot_ingest(
     for taken_at in (first, second):
         bronze.ingest(store, TRANSACTIONS, source.until(taken_at).latest(TRANSACTIONS), taken_at)
     stored = bronze.stored_versions(store, TRANSACTIONS)
-    appended = versions.versions_at(stored, TRANSACTIONS.key, second)
+    appended = versions.versions_at(stored, second)
     return appended.select(*TRANSACTIONS.columns, "change_type")
 
 

@@ -20,7 +20,7 @@ from bankstrata.functions.hashing import row_hash
 from bankstrata.operators import versions
 from bankstrata.operators.cleaning import clean, snake_case_columns
 from bankstrata.operators.joins import keys_of
-from bankstrata.operators.keys import key_range, key_span
+from bankstrata.operators.keys import key_range
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
@@ -155,8 +155,7 @@ def merge(
                 ended = notices.read().withColumnRenamed(key, "_key")
                 ends_it = (F.col(key) == F.col("_key")) & F.expr("deleted_at >= ingested_at")
                 rows = rows.join(ended, ends_it, "left_anti")
-            ranges = key_span(extracts, spec.key).ranges
-            counts = {"inserted": table.replace(rows, key_range(key), ranges)}
+            counts = {"inserted": table.replace(rows, key_range(key))}
     report = MergeReport(spec.name, **counts)
     log.info("%s", report)
     return report

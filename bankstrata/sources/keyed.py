@@ -31,7 +31,7 @@ class Touched:
             nulls=F.count_if(column(key).isNull()),
             ranges=F.collect_set(key_range(key)),
         )
-        return cls(batch, key, KeySpan(seen["count"], seen["nulls"], sorted(seen["ranges"]), None))
+        return cls(batch, key, KeySpan(seen["count"], seen["nulls"], sorted(seen["ranges"])))
 
     def __bool__(self) -> bool:
         return self.span.rows > 0

@@ -12,14 +12,14 @@ from contextlib import AbstractContextManager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bankstrata.filesystem import lease, matching_paths, qualified
 from bankstrata.functions.columns import quoted
 from bankstrata.functions.dates import utc_now
-from bankstrata.scratch import step_folder
+from bankstrata.scratch import observed, step_folder
 from bankstrata.session import empty_frame
 from bankstrata.tables import require_schema
 
@@ -30,8 +30,8 @@ LANDING, QUALITY, STATE = "landing", "quality", "state"
 # The partition column, and its value in a table that is not divided.
 PART, UNDIVIDED = "_part", "all"
 
-# Rows for more partitions than this are gathered first, or every task would write a file to each.
-_FEW_PARTS = 8
+# Every task writes a file to each partition. If both are more than this, rows are gathered first.
+_FEW = 16
 
 
 class Table:
@@ -126,21 +126,24 @@ class Table:
         return StructType([*self._schema, StructField(PART, StringType())])
 
     def _write(self, rows: DataFrame, part: Column | str, parts: Collection[str], mode: str) -> int:
-        placed, seen = rows.withColumn(PART, F.lit(part)), Observation()
-        if not isinstance(part, str) and not 0 < len(parts) <= _FEW_PARTS:
+        placed = rows.withColumn(PART, F.lit(part))
+        many_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW
+        if many_tasks and not isinstance(part, str) and not 0 < len(parts) <= _FEW:
             placed = placed.hint("rebalance", PART)
-        placed = placed.observe(seen, F.count("*").alias("rows"), F.collect_set(PART).alias(PART))
+        old = self._folders(parts) if parts and mode == "overwrite" else {}
+        labels = {"parts": F.collect_set(PART)} if old else {}
+        placed, seen = observed(placed, count=F.count("*"), **labels)
         writer = placed.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode)
-        unwritten = set(parts) - set(seen.get[PART]) if mode == "overwrite" else ()
+        written = seen.get
         # Spark passes over a partition that gets no rows, so it is written as empty here.
-        emptied = self._folders(unwritten).values() if unwritten else ()
+        emptied = [folder for label, folder in old.items() if label not in written["parts"]]
         for folder in emptied:
             empty_frame(self.spark, rows.schema).write.parquet(folder, mode)
-        if seen.get["rows"] or emptied:
+        if written["count"] or emptied:
             self._schema = rows.schema
             self.register()
-        return seen.get["rows"]
+        return written["count"]
 
 
 class Store:

@@ -12,7 +12,10 @@ from tests.awkward_data import write_awkward_tables
 pytest.register_assert_rewrite("tests.support")
 
 # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

@@ -106,15 +106,16 @@ def test_spark_can_split_a_join_to_a_splittable_grouping(spark, spark_settings):
 
 
 def test_key_span_notices_a_hot_key(spark):
-    assert key_span(skewed(spark), "id") == (60_000, 0, ["0"], True)
-    assert key_span(skewed(spark), "key") == (60_000, 0, ["0"], False)
+    for key, even in (("id", True), ("key", False)):
+        span = key_span(skewed(spark), key)
+        assert (span.rows, span.null_keys, len(span.ranges), span.is_even) == (60_000, 0, 1, even)
 
 
 def test_ids_with_nearby_numbers_share_a_key_range(spark):
-    ranges = {"TXN0000099999": "0", "TXN0000100000": "1", "7x": "0", "": "0", None: "0"}
-    ranges |= {"A409600000": "0", "9" * 40: "1023"}
-    found = small_frame(spark, zip(ranges), "id string").select("id", key_range("id"))
-    assert_rows(found, ranges.items())
+    together = [["TXN0000000000", "TXN0000099999"], ["TXN0000100000"], ["", "7x"]]
+    ids = small_frame(spark, [(key,) for keys in together for key in keys], "id string")
+    found = ids.groupBy(key_range("id")).agg(F.sort_array(F.collect_list("id"))).collect()
+    assert sorted(keys for _, keys in found) == sorted(together)
 
 
 def test_null_keys_take_the_hot_route_too(spark, plain_shuffles):

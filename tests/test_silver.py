@@ -115,7 +115,8 @@ def test_a_merge_leaves_the_files_of_untouched_key_ranges(store, merge):
     merge([(0, "T1", 1.0), (0, "T100001", 1.0), (0, "T200001", 1.0)], [])
     before = data_files(store.folder(SILVER))
     assert merge([(1, "T100001", 2.0)], [(1, "T200001")]) == (0, 1, 1)
-    assert {path.parent.name for path in before & data_files(store.folder(SILVER))} == {"_part=0"}
+    untouched = map(str, before & data_files(store.folder(SILVER)))
+    assert_rows(store.spark.read.parquet(*untouched).select("transaction_id"), [("T1",)])
 
 
 def test_merged_and_rebuilt_rows_agree_in_hashes_and_deletions(spark, store, merge):

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bankstrata.filesystem import Busy
-from bankstrata.operators.keys import KEYS_PER_RANGE, key_range
+from bankstrata.operators.keys import key_range
 from bankstrata.scratch import CHECKPOINT_SETTING, materialise
 from bankstrata.session import small_frame
 from bankstrata.sources.keyed import Touched
@@ -90,13 +90,14 @@ def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, table):
 
 
 def test_a_change_rewrites_only_the_key_ranges_that_it_touches(table, rows, by_name):
-    far, lonely = KEYS_PER_RANGE, 2 * KEYS_PER_RANGE
+    far, lonely = 100_000, 200_000
     table.replace(rows((1, "kept"), (2, "old"), (far, "far"), (lonely, "old")), key_range("k"))
-    untouched = data_files(f"{table.path}/{PART}=1")
+    before = data_files(table.path)
     changes = rows((2, "new"), (3, "new"), (lonely, None))
     Touched(changes, "k").replace_in(table, changes.dropna())
     assert_rows(by_name(), [(1, "kept"), (2, "new"), (3, "new"), (far, "far")])
-    assert data_files(f"{table.path}/{PART}=1") == untouched != set()
+    untouched = map(str, before & data_files(table.path))
+    assert_rows(table.spark.read.parquet(*untouched), [(far, "far")])
 
 
 def test_widening_adds_null_columns_and_cannot_drop_any(spark, store, table, rows, by_name):
