@@ -134,6 +134,8 @@ class Table:
         labels = {"parts": F.collect_set(PART)} if old else {}
         placed, seen = observed(placed, count=F.count("*"), **labels)
         writer = placed.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt id, Hadoop would also commit what a killed run has left behind.
+        writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.parquet(self.path, mode)
         written = seen.get
         # Spark passes over a partition that gets no rows, so it is written as empty here.

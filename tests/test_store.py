@@ -78,6 +78,12 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, table, rows, by_name, m
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
+def test_the_finished_tasks_of_a_killed_run_are_not_committed_by_the_next(table, rows):
+    rows((1, "left behind")).write.parquet(f"{table.path}/_temporary/0/task_1/{PART}=all")
+    table.append(rows((1, "a")))
+    assert_rows(table.read(), [(1, "a")])
+
+
 def test_rows_of_a_retried_task_are_stored_and_counted_once(spark, table):
     def die_after_the_last_row(batches):
         yield from batches
