@@ -5,21 +5,24 @@ Each text's counts are transformed into a point. The points of every language an
 what chance explains is rejected. So symbols that are normal in one source can be junk in another.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bankstrata.functions.columns import column
 from bankstrata.llm.batches import map_slices
-from bankstrata.llm.documents import document_key, spare_name, text_or_empty
+from bankstrata.llm.documents import text_or_empty
 from bankstrata.llm.robust_covariance import (
+    Estimates,
     chi_squared_quantile,
     fit_estimates,
     on_grid,
     squared_distance,
 )
 from bankstrata.llm.text_statistics import STATISTICS, statistics_of
-from bankstrata.scratch import materialise
+from bankstrata.scratch import materialise, materialise_counted
 
 # The coordinates of a point, each with the spread that is harmless even in a group without any.
 # Logarithms and square roots make sizes and shares about normal.
@@ -31,7 +34,10 @@ _COORDINATES = {
     "sqrt(n_repeat_words / n_words)": 0.15,
     "sqrt(n_capitals / word_chars)": 0.08,
     "sqrt(n_punctuation / word_chars)": 0.05,
+    "sqrt(n_stutters / n_words)": 0.08,
 }
+# Small slices keep the tables that number their words in the processor's cache.
+_SLICE_BYTES = 512 << 10
 
 
 @dataclass(frozen=True)
@@ -60,50 +66,60 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     peers with equal counts are fitted once, so a flood of copies does not become the norm. A
     distance exactly at the limit is kept. No rows give none, and other columns are ignored.
     """
-    return _judged(docs, rules).select("key.doc_id", *STATISTICS, "base_failed", "kept", "distance")
+    measured = materialise(_measured(docs, ["doc_id"], rules))
+    judged = _judged(measured, _peer_estimates(measured, rules), rules)
+    return judged.select("row.*", *STATISTICS, "base_failed", "kept", "distance")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    key = spare_name(docs, "key")
-    rejected = materialise(_judged(docs, rules).where("NOT kept").select(F.col("key").alias(key)))
-    return docs.join(rejected, document_key(*rules.peers) == F.col(key), "left_anti")
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Texts are measured a second time where they lie, rather than shuffled to their verdicts.
+    """
+    estimates = _peer_estimates(_measured(docs, ["doc_id"], rules), rules)
+    judged = _judged(_measured(docs, docs.columns, rules), estimates, rules)
+    return judged.where("kept").select("row.*")
 
 
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _measured(docs: DataFrame, carried: Sequence[str], rules: QualityRules) -> DataFrame:
+    """The `carried` columns as `row`, the counts, the `point` and its `groups`, narrowest first."""
     returns = ", ".join(f"{name} long" for name in STATISTICS)
-    counts = map_slices(docs.sparkSession, statistics_of, text_or_empty(), returns, 512 << 10)
-    levels = range(len(rules.peers), -1, -1)
-    measured = materialise(
-        docs.select(
-            document_key(*rules.peers).alias("key"),
-            F.array(*(_group(rules.peers[:level]) for level in levels)).alias("groups"),
-            counts.alias("counts"),
-        ).select("key", "groups", "counts.*")
-    )
+    counts = map_slices(docs.sparkSession, statistics_of, text_or_empty(), returns, _SLICE_BYTES)
+    groups = (_group(rules.peers[:level]) for level in range(len(rules.peers), -1, -1))
     failed = (F.col("n_words") < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     point = F.when(~failed, F.array(*(on_grid(F.expr(formula)) for formula in _COORDINATES)))
-    judged = measured.withColumns({"base_failed": failed, "point": point})
+    row = F.struct(*map(column, carried))
+    return (
+        docs.select(row.alias("row"), F.array(*groups).alias("groups"), counts.alias("counts"))
+        .select("row", "groups", "counts.*")
+        .withColumns({"base_failed": failed, "point": point})
+    )
 
-    peers = materialise(judged.where(~failed).select("groups", "point").distinct())
-    estimates = fit_estimates(
+
+def _peer_estimates(measured: DataFrame, rules: QualityRules) -> Estimates:
+    """For each narrowest group, its own estimate or that of the next group with enough peers."""
+    peers = materialise(measured.where("NOT base_failed").select("groups", "point").distinct())
+    fitted = fit_estimates(
         peers.select(F.explode("groups").alias("group"), "point"),
         list(_COORDINATES.values()),
         rules.support,
         F.when(F.col("group") == _group(()), 1).otherwise(rules.min_peers),
     )
-    distance = F.sqrt(squared_distance(len(_COORDINATES)))
-    judged = judged.withColumn("distance", F.lit(None).cast("double"))
-    for place in range(len(levels)):
-        judged = (
-            estimates.attach(judged.withColumn("group", F.col("groups")[place]), "left")
-            .withColumn("distance", F.coalesce("distance", distance))
-            .drop("estimate")
-        )
+    choices = F.col("groups")[0].alias("own"), F.posexplode("groups").alias("width", "group")
+    offered = fitted.attach(peers.select("groups").distinct().select(*choices), "inner")
+    chosen = offered.groupBy("own").agg(F.min_by("estimate", "width"))
+    return Estimates(*materialise_counted(chosen.toDF("group", "estimate")))
+
+
+def _judged(measured: DataFrame, estimates: Estimates, rules: QualityRules) -> DataFrame:
     limit = chi_squared_quantile(1 - rules.false_alarms, len(_COORDINATES)) ** 0.5
-    return judged.withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
+    return (
+        estimates.attach(measured.withColumn("group", F.col("groups")[0]), "left")
+        .withColumn("distance", F.sqrt(squared_distance(len(_COORDINATES))))
+        .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
+    )
 
 
 def _group(columns: tuple[str, ...]) -> Column:

@@ -19,6 +19,7 @@ STATISTICS = (
     "n_lines",
     "n_capitals",
     "n_punctuation",
+    "n_stutters",
 )
 
 
@@ -27,12 +28,13 @@ def statistics_of(texts: pa.Array) -> pa.StructArray:
 
     Words are split at ASCII white space, and `word_chars` counts their code points. Only lines with
     a word count; a duplicate line equals an earlier one. A repeated word lies in a window of
-    `WINDOW_WORDS` that the text has more than once. Capitals and punctuation are those of ASCII.
+    `WINDOW_WORDS` that the text has more than once, and a stutter equals the word before it.
+    Capitals and punctuation are those of ASCII.
     """
     words, word_bounds = words_of(texts)
     lines, line_bounds = lines_of(texts)
     data, byte_bounds = bytes_of(texts)
-    raw = data.tobytes()
+    raw, codes = data.tobytes(), _codes_within_texts(words, word_bounds)
 
     def count_of(characters: str) -> np.ndarray:
         marks = raw.translate(bytes(chr(byte) in characters for byte in range(256)))
@@ -46,10 +48,11 @@ def statistics_of(texts: pa.Array) -> pa.StructArray:
         run_sums(pc.utf8_length(words).to_numpy(), word_bounds),
         count_of(SYMBOLS),
         run_sums(again, line_bounds),
-        run_sums(_in_repeated_window(_codes_within_texts(words, word_bounds)), word_bounds),
+        run_sums(_in_repeated_window(codes), word_bounds),
         run_sums(worded, line_bounds),
         count_of(string.ascii_uppercase),
         count_of(string.punctuation),
+        run_sums(np.diff(codes, prepend=-1) == 0, word_bounds),
     ]
     return pa.StructArray.from_arrays(columns, STATISTICS)
 

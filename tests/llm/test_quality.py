@@ -14,7 +14,7 @@ from bankstrata.llm.text_statistics import statistics_of
 from bankstrata.session import small_frame
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 TEXTS = st.lists(st.sampled_from(["a ", "a ", "b ", "é#\n", "\n", " \r", "\xa0|"])).map("".join)
 
@@ -52,6 +52,7 @@ def test_documents_are_judged_among_their_own_peers(spark):
     good += [(2, table_like(seed), "en", "tables") for seed in range(60)]
     good += [(3, prose(7, 20_000), "en", "web"), (None, prose(8, 100), None, None), good[0]]
     junk = 200 * [(4, table_like(99), "en", "web")] + [(5, prose(9, 200).upper(), "en", "web")]
+    junk.append((5, " ".join(3 * f"{word} " for word in prose(3, 10).split()), "en", "web"))
     failing = [(6, text, "en", "web") for text in [*ODD_TEXTS[:6], "a b c d e " * 9]]
     judged = judge_quality(with_clashes(documents(spark, good + junk + failing), "kept", "point"))
     expected = [(row[0], False, True) for row in good] + [(row[0], False, False) for row in junk]
@@ -62,5 +63,5 @@ def test_dropping_keeps_whole_rows_even_in_a_tiny_corpus(spark):
     kept = [*2 * [(1, prose(1, 100))], (None, prose(2, 100))]
     docs = with_clashes(documents(spark, [*kept, (1, "too short"), (None, None)]))
     found = drop_low_quality(docs)
-    assert found.columns == docs.columns
+    assert found.columns == docs.columns and "hashpartitioning" not in plan_of(found)
     assert_rows(found.select("doc_id", "text"), kept)
