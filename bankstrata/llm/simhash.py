@@ -20,10 +20,10 @@ from bankstrata.llm.batches import bounds_of, bytes_of, map_slices, owners_of, w
 from bankstrata.llm.documents import document_key, spare_name, text_or_empty
 from bankstrata.llm.popcount_join import spanning_links
 from bankstrata.operators.graph import component_roots
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.joins import enrich, keys_of, rows_for_keys
 from bankstrata.operators.keys import hot_keys
 from bankstrata.operators.ordered import top_per_group
-from bankstrata.scratch import materialise
+from bankstrata.scratch import materialise, materialise_observed
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -43,10 +43,7 @@ def near_duplicate_groups(
     the fingerprint 0, and link like any other. Repeated rows stay. A row without an id is grouped
     too, and a group without any id has a null `component_id`. Other columns are ignored.
     """
-    printed = _fingerprinted(docs, shingle_words)
-    groups = _groups(printed, max_distance)
-    hot = hot_keys(groups, ["fingerprint"], "copies")
-    return enrich(printed, groups, ["fingerprint"], hot=hot).select(
+    return _with_groups(_fingerprinted(docs, shingle_words), max_distance).select(
         "key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id")
     )
 
@@ -57,14 +54,23 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest id, and a null id comes last. Among rows with one id, a hash of
-    the text decides, and then the other columns. No rows give none.
+    the text decides, and then the other columns. No rows give none. The keys of the rows that go
+    are broadcast if they are few, and otherwise the documents are shuffled once.
     """
-    groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
+    printed = _fingerprinted(docs, shingle_words)
+    by_key = _with_groups(printed, max_distance).groupBy("key")
+    fates = by_key.agg(F.expr("bool_or(key != first.key) AS goes"), F.count("*").alias("rows"))
+    listed, found = materialise_observed(
+        fates.where("goes OR rows > 1"), count=F.count("*"), repeated=F.count_if(~F.col("goes"))
+    )
     key, rank = spare_name(docs, "key"), spare_name(docs, "rank")
-    firsts = groups.where("own = first").select(F.col("first.key").alias(key))
-    chosen = docs.withColumn(key, document_key()).join(firsts, key, "left_semi")
-    others = [column(name).cast("string") for name in docs.columns if name != "text"]
-    return top_per_group(chosen, [key], others, 1, rank).drop(key, rank)
+    keyed, listed = docs.withColumn(key, document_key()), listed.withColumnRenamed("key", key)
+    staying = keyed.join(keys_of(listed, [key], found["count"]), key, "left_anti")
+    if found["repeated"]:
+        repeats = rows_for_keys(keyed, listed.where("NOT goes"), key, found["repeated"])
+        others = [column(name).cast("string") for name in docs.columns if name != "text"]
+        staying = staying.unionByName(top_per_group(repeats, [key], others, 1, rank).drop(rank))
+    return staying.drop(key)
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -100,8 +106,8 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialise(docs.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
 
 
-def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
-    """Per `fingerprint`: its `copies`, its `own` first document, and the `first` of its group."""
+def _with_groups(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Add to each fingerprinted row the `first` document of its group."""
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = materialise(
         printed.groupBy("fingerprint").agg(
@@ -110,6 +116,12 @@ def _groups(printed: DataFrame, max_distance: int) -> DataFrame:
     )
     roots = component_roots(spanning_links(distinct, max_distance)).toDF("fingerprint", "root")
     firsts = roots.join(distinct, "fingerprint").groupBy("root").agg(F.min("own").alias("first"))
-    linked = enrich(roots, firsts, ["root"]).drop("root")
-    groups = distinct.join(linked, "fingerprint", "left")
-    return materialise(groups.withColumn("first", F.coalesce("first", "own")))
+    linked = enrich(roots, materialise(firsts), ["root"])
+    shared = materialise(
+        distinct.join(linked, "fingerprint", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("fingerprint", "copies", F.coalesce("first", "own").alias("first"))
+    )
+    floods = hot_keys(shared, ["fingerprint"], "copies")
+    joined = enrich(printed, shared, ["fingerprint"], hot=floods)
+    return joined.withColumn("first", F.coalesce("first", precedence))
