@@ -5,6 +5,12 @@ then finds its place from its rank among the pieces of its length. Unlike packin
 itself, this leaves no half-empty sequences per partition and does not depend on the partitioning.
 """
 
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +20,8 @@ from bankstrata.llm.tokens import token_pieces
 from bankstrata.scratch import materialise
 from bankstrata.session import small_frame
 
-# Pieces are ranked in about this many even lanes, of which a common length gets many.
+# Pieces are ranked in about this many even lanes, of which a common length gets many. There are at
+# most this many plus one per length, which bounds the plan whatever the size of the corpus.
 _LANES = 32_768
 
 
@@ -34,8 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     pieces = materialise(pieces.drop("sequence_id", "offset"))
     counts = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
-    run_columns = ", ".join(f"{name} long" for name in Run._fields)
-    runs = small_frame(spark, plan_runs(counts, capacity), run_columns)
+    runs = list(plan_runs(counts, capacity))
 
     total = sum(counts.values())
     widths = [(length, -(-count * _LANES // total)) for length, count in counts.items()]
@@ -45,10 +51,13 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         .join(F.broadcast(small_frame(spark, widths, "length long, lanes long")), "length")
         .select("length", lane.alias("lane"), "row")
     )
+    sizes = laned.groupBy("length", "lane").count().collect()
+    plan_columns = ", ".join(f"{name} long" for name in ("lane", "before", *Run._fields))
+    plan = small_frame(spark, _runs_by_lane(sizes, runs), plan_columns)
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     return (
         laned.withColumn("place", F.row_number().over(in_lane) - 1)
-        .join(F.broadcast(_runs_by_lane(laned, runs)), ["length", "lane"])
+        .join(F.broadcast(plan), ["length", "lane"])
         .withColumn("item", F.col("before") + F.col("place") - F.col("first"))
         .where("item >= 0 AND item < count")
         .selectExpr(
@@ -75,16 +84,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _runs_by_lane(laned: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each lane, the pieces of its length `before` it, and the runs that it overlaps.
+def _runs_by_lane(sizes: Iterable[tuple[int, int, int]], runs: Iterable[Run]) -> Iterator[tuple]:
+    """From (length, lane, size): the lane, the pieces of its length before it, and each run in it.
 
     Lanes and runs cut the same ranks into intervals, so there are fewer rows than both together.
     """
-    through = F.sum("size").over(Window.partitionBy("length").orderBy("lane"))
-    return (
-        laned.groupBy("length", "lane")
-        .agg(F.count("*").alias("size"))
-        .withColumn("before", through - F.col("size"))
-        .join(F.broadcast(runs), "length")
-        .where("first < before + size AND before < first + count")
-    )
+    by_length = {length: list(own) for length, own in groupby(runs, attrgetter("length"))}
+    before, first = Counter(), attrgetter("first")
+    for length, lane, size in sorted(sizes):
+        own, start = by_length[length], before[length]
+        before[length] += size
+        low, high = (bisect_right(own, rank, key=first) for rank in (start, start + size - 1))
+        yield from ((lane, start, *run) for run in own[low - 1 : high])
