@@ -17,7 +17,7 @@ from bankstrata.llm.documents import text_or_empty
 from bankstrata.operators.joins import enrich
 from bankstrata.operators.keys import hot_keys
 from bankstrata.operators.ordered import running_totals
-from bankstrata.scratch import materialise_counted
+from bankstrata.scratch import materialise, materialise_counted
 
 TRAINED_ROLE = "assistant"
 
@@ -72,14 +72,24 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPL
     `loss_sha256` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
     parallel, so the parts of a long conversation stream through one task, one at a time.
     """
+    digests, rendering = (StructType.fromDDL(ddl).names for ddl in (_DIGESTS, _RENDERING))
 
-    def audit(rows: Iterator[dict]) -> Iterator[tuple]:
+    def audit_or_keep(rows: Iterator[dict]) -> Iterator[tuple]:
+        for row in rows:
+            if row["whole"]:
+                yield row["conv_id"], *_digests([row], template), *len(rendering) * [None]
+            else:
+                yield row["conv_id"], *len(digests) * [None], *map(row.get, rendering)
+
+    def audit_parts(rows: Iterator[dict]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
             yield conv_id, *_digests(parts, template)
 
-    cut = formatted.where("NOT whole").repartition("conv_id")
-    audited = _map_rows(cut.sortWithinPartitions("conv_id", "part"), audit, _DIGESTS)
-    return _map_rows(formatted.where("whole"), audit, _DIGESTS).unionByName(audited)
+    # The output is read once. Only the parts of long conversations are kept for a second step.
+    read = materialise(_map_rows(formatted, audit_or_keep, f"{_DIGESTS}, {_RENDERING}"))
+    cut = read.where("part IS NOT NULL").repartition("conv_id")
+    audited = _map_rows(cut.sortWithinPartitions("conv_id", "part"), audit_parts, _DIGESTS)
+    return read.where("part IS NULL").drop(*rendering).unionByName(audited)
 
 
 def _map_rows(
