@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to only a few partitions of a table need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A run has hundreds of stages, and later runs of the same application repeat them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans much slower to build.
