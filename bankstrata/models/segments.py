@@ -1,6 +1,8 @@
 """Behaviour segments of customers, by k-means on recency, frequency, spend and utilisation."""
 
+import sys
 from collections.abc import Sequence
+from math import log1p
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +16,8 @@ from bankstrata.sources.store import Table
 
 MEASURES = ("recency", "frequency", "monetary", "utilisation")
 
+_LARGEST_MEASURE = log1p(sys.float_info.max)
+
 
 class Segmentation(NamedTuple):
     """What each measure is multiplied by, and the segments' centres in that scaled space."""
@@ -72,11 +76,17 @@ def _use_every_segment(points: DataFrame, found: Segmentation, segments: int) ->
 
 
 def _spread(name: str) -> Column:
-    return F.when(F.min(name) < F.max(name), F.stddev_pop(name))
+    value = _finite(name)
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
+def _finite(name: str) -> Column:
+    """In distances, a spend that overflowed counts as the largest finite one."""
+    return F.least(F.col(name), F.lit(_LARGEST_MEASURE))
 
 
 def _scaled(scales: Sequence[float]) -> list[Column]:
-    return [F.col(name) * scale for name, scale in zip(MEASURES, scales)]
+    return [_finite(name) * scale for name, scale in zip(MEASURES, scales)]
 
 
 def _nearest(scales: Sequence[float], centres: Sequence[Sequence[float]]) -> Column:

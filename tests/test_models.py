@@ -98,6 +98,14 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, disti
     assert sorted(row.segment_id for row in assigned) == list(range(distinct))
 
 
+def test_a_spend_that_overflowed_is_the_farthest_point(spark):
+    spends = [0.0, 1.0, 2.0, math.log1p(1e21), math.inf, math.inf]
+    points = small_frame(spark, [(1, 1, spend, 0) for spend in spends], POINTS)
+    assigned = segments.fit(points).assign(points).distinct().collect()
+    assert sorted(row.segment_id for row in assigned) == list(range(5))
+    assert {row.monetary for row in assigned} == set(spends)
+
+
 def test_categories_are_predicted_well_without_reading_held_out_labels(
     spark, store, data_root, tmp_path
 ):
