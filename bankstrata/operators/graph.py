@@ -5,6 +5,7 @@ in which a hub's edges stay where they are and its row is broadcast. Steps are w
 checkpoint folder, and all loops run until nothing is left to do: there is no cap on depth.
 """
 
+from collections.abc import Collection
 from functools import reduce
 from itertools import count
 
@@ -25,6 +26,44 @@ from bankstrata.scratch import materialise, materialise_counted, materialise_obs
 # A search that is still going after this many steps is following long chains.
 _PLAIN_STEPS = 16
 _STEPS_PER_CHECKPOINT = 5
+# Up to this many edges are read faster than they could be sorted.
+FEW_EDGES = 1_000_000
+_SOURCE_BUCKETS = 16_384
+
+
+class EdgesBySource:
+    """Edges that are stored for a search, in the order of their sources' buckets.
+
+    Parquet's statistics then let a step skip the buckets that its frontier does not touch. The
+    order goes on to the target, so a hub's edges are spread over many files.
+    """
+
+    def __init__(self, edges: DataFrame) -> None:
+        self.all, size = materialise_counted(edges)
+        self._bucketed, self._hubs = None, []
+        if size > FEW_EDGES:
+            placed = self.all.withColumn("bucket", node_bucket("source"))
+            self._bucketed = materialise(placed.sort("bucket", "source", "target"))
+            self._hubs = key_hashes(hot_keys(self.all, ["source"]), ["source"])
+
+    def in_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """At least the edges whose sources lie in these buckets."""
+        if self._bucketed is None or 2 * len(buckets) > _SOURCE_BUCKETS:
+            return self.all
+        listed = ", ".join(map(str, buckets)) or "NULL"
+        return self._bucketed.where(f"bucket IN ({listed})").drop("bucket")
+
+    def leaving(self, frontier: DataFrame, size: int, buckets: Collection[int]) -> DataFrame:
+        """Join `size` rows, whose `node`s lie in `buckets`, to the edges that leave those nodes."""
+        edges, sources = self.in_buckets(buckets), frontier.withColumnRenamed("node", "source")
+        if size <= MAX_BROADCAST_KEYS:
+            return edges.join(F.broadcast(sources), "source")
+        return join_around(edges, sources, ["source"], "inner", self._hubs)
+
+
+def node_bucket(node: str) -> Column:
+    """A node's bucket. It is hashed as text, so that ids of different widths agree."""
+    return F.pmod(F.hash(F.col(node).cast("string")), F.lit(_SOURCE_BUCKETS))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,13 +110,13 @@ def shortest_hops(
     The search advances one edge per step. If it outlasts `plain_steps`, the chains in the rest of
     the graph are first shortened to single edges, so each then takes one step whatever its length.
     """
-    edges = materialise(edges.select("source", "target", F.lit(1).alias("length")).distinct())
+    stored = EdgesBySource(edges.select("source", "target", F.lit(1).alias("length")).distinct())
     seeds = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    reached, frontier = _search(edges, seeds.distinct(), plain_steps)
+    reached, frontier = _search(stored, seeds.distinct(), plain_steps)
     if frontier is None:
         return reached
-    rest = edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
-    beyond, _ = _search(_skip_chains(materialise(rest)), frontier)
+    rest = stored.all.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
+    beyond, _ = _search(EdgesBySource(_skip_chains(materialise(rest))), frontier)
     return _nearest(reached.unionByName(beyond))
 
 
@@ -144,18 +183,15 @@ def _nearest(offers: DataFrame) -> DataFrame:
 
 
 def _search(
-    edges: DataFrame, seeds: DataFrame, max_steps: int | None = None
+    edges: EdgesBySource, seeds: DataFrame, max_steps: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Relax edges from the nodes that just improved; return all reached and any frontier left."""
-    frontier, size = materialise_counted(seeds)
-    found, reached = [frontier], size
+    measures = {"size": F.count("*"), "buckets": F.collect_set(node_bucket("node"))}
+    frontier, extent = materialise_observed(seeds, **measures)
+    found, reached = [frontier], extent["size"]
     for step in count(1):
         known = reduce(DataFrame.unionByName, found)
-        leaving = frontier.withColumnRenamed("node", "source")
-        if size <= MAX_BROADCAST_KEYS:
-            followed = edges.join(F.broadcast(leaving), "source")
-        else:
-            followed = enrich(edges, leaving, ["source"], "inner")
+        followed = edges.leaving(frontier, **extent)
         hops = (F.col("hops") + F.col("length")).alias("hops")
         offers = followed.select(F.col("target").alias("node"), hops, "origin")
         rivals = known
@@ -167,9 +203,9 @@ def _search(
         labels = rivals.withColumn("new", F.lit(False)).union(offers.withColumn("new", F.lit(True)))
         best = labels.groupBy("node").agg(F.min(F.struct("hops", "origin", "new")).alias("best"))
         improved = best.where("best.new").select("node", "best.hops", "best.origin")
-        frontier, size = materialise_counted(improved)
-        reached += size
-        if not size:
+        frontier, extent = materialise_observed(improved, **measures)
+        reached += extent["size"]
+        if not extent["size"]:
             return _nearest(known), None
         if step == max_steps:
             return materialise(_nearest(known.unionByName(frontier))), frontier

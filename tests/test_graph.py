@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from bankstrata.operators import graph
 from bankstrata.operators.graph import connected_components, propagate, shortest_hops
 from bankstrata.session import small_frame
 from tests.support import assert_rows
@@ -65,6 +66,27 @@ def test_hops_in_a_random_graph(spark, plain_steps):
     assert_rows(found, [(node, *label) for node, label in search(edges, origins).items()])
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1_000])
+def test_hops_over_bucketed_edges(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(graph, "FEW_EDGES", 0)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_KEYS", broadcast_keys)
+    edges = [(0, leaf) for leaf in range(10, 12_000)] + chain([1, 10, 2, 3]) + [(4, 5), (3, 0)]
+    seeds = small_frame(spark, [(0,), (1,)], "node int")
+    found = shortest_hops(small_frame(spark, edges, EDGES), seeds)
+    assert_rows(found, [(node, *label) for node, label in search(edges, [0, 1]).items()])
+
+
+def test_a_step_asks_the_scan_for_only_its_frontiers_buckets(spark, monkeypatch, capsys):
+    monkeypatch.setattr(graph, "FEW_EDGES", 0)
+    stored = graph.EdgesBySource(small_frame(spark, chain(range(5_000)), EDGES))
+    buckets = [bucket for (bucket,) in spark.range(7, 9).select(graph.node_bucket("id")).collect()]
+    read = stored.in_buckets(buckets)
+    assert {(7, 8), (8, 9)} <= set(map(tuple, read.collect())) and read.count() < 10
+    read.explain("formatted")
+    assert "PushedFilters: [In(bucket" in capsys.readouterr().out
+    assert_rows(stored.in_buckets([]), [])
+
+
 def test_propagation_mixes_own_values_with_weighted_means(spark):
     edges = small_frame(spark, [(1, 3, 1.0), (2, 3, 3.0), (3, 1, 5.0)], f"{EDGES}, weight double")
     nodes = small_frame(spark, [(1, 4), (2, 0), (3, 2)], "node long, own int")
