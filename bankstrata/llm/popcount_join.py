@@ -8,9 +8,13 @@ The points are laid on several grids. The axes are split into bands, and each gr
 are unbounded along `max_distance` of the bands and one unit wide along the others. Points within
 that Manhattan distance differ in at most so many bands, so they share a cell in some grid. Cell
 mates that pass the Manhattan bound are then verified bit by bit. No link is ever missed.
+
+A flood of near copies crowds its cells. There, neighbours in sorted order are linked first, which
+connects most of the flood at a linear cost. Pairs inside that core can connect nothing new, so only
+the strays are then compared with all their cell mates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, count
 from math import comb
@@ -21,14 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.llm.batches import ship_code
-from bankstrata.operators.joins import enrich
+from bankstrata.operators.graph import component_roots
+from bankstrata.operators.joins import join_around, key_hashes
 from bankstrata.operators.keys import hot_keys
-from bankstrata.scratch import materialise_counted
+from bankstrata.scratch import materialise, materialise_counted
 
 BITS = 64
 
 # Shuffling a row takes about as long as this many comparisons.
 _SHUFFLE_COST = 100
+# Neighbours in sorted order are compared in stretches of 2 ** 7.
+_STRETCH_BITS = 7
 
 
 def spanning_links(
@@ -37,24 +44,73 @@ def spanning_links(
     """Edges (`source`, `target`) that connect what links of at most `max_distance` bits connect.
 
     `fingerprints` holds each `fingerprint` once. Tasks return spanning forests, never all pairs.
-    A cell with more than `tile_rows` points is dealt into parts that meet two at a time.
+    A cell with more than `tile_rows` points is crowded, and is searched in `stray_tiles`.
     """
     if segments not in (2, 4, 8, 16, 32) or not 0 <= max_distance < segments:
         raise ValueError("segments must be a power of two from 2 to 32, and exceed max_distance")
-    ship_code(fingerprints.sparkSession)
     point = embed(F.col("fingerprint"), segments).alias("point")
     points, size = materialise_counted(fingerprints.select("fingerprint", point))
     masks = np.array(grid_masks(size, max_distance, segments), np.uint64).view(np.int64)
     cells = points.withColumn("mask", F.explode(F.lit(masks))).select(
         F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask"))).alias("cell"), *points.columns
     )
+    sizes = cells.groupBy("cell").count()
+    crowded, any_crowded = materialise_counted(sizes.where(F.col("count") > tile_rows))
+    if not any_crowded:
+        return _links(_by_cell(_as_strays(cells)), max_distance)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
-            yield pa.record_batch(_forest(*rows, max_distance), ["source", "target"])
+    hot = key_hashes(hot_keys(crowded, ["cell"], "count"), ["cell"])
+    roomy, members = (join_around(cells, crowded, ["cell"], how, hot) for how in ("anti", "semi"))
+    members = materialise(members)
+    roots = neighbour_roots(members, max_distance)
+    tiles = stray_tiles(members, roots, tile_rows, hot)
+    return _links(_by_cell(_as_strays(roomy).unionByName(tiles)), max_distance).union(roots)
+
+
+def neighbour_roots(members: DataFrame, max_distance: int) -> DataFrame:
+    """Per `node`, a fingerprint: the `root` that links between sorted neighbours connect it with.
 
-    ordered = _tiled(cells, tile_rows).repartition("cell").sortWithinPartitions("cell")
-    return ordered.mapInArrow(link, "source long, target long")
+    Each cell sorts from another bit on, so a fingerprint meets other neighbours in every grid.
+    """
+    turned = F.expr(
+        "shiftleft(fingerprint, int(cell & 63)) | shiftrightunsigned(fingerprint, -int(cell & 63))"
+    )
+    ordered = _as_strays(members.sort("cell", turned))
+    stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
+    return component_roots(_links(ordered.withColumn("cell", stretch), max_distance))
+
+
+def stray_tiles(
+    members: DataFrame, roots: DataFrame, tile_rows: int, hot: Sequence[int] = ()
+) -> DataFrame:
+    """Cells of about `tile_rows` in which any two cell mates meet, unless both are of the core.
+
+    A cell's core is its largest set of members with one root, and the others are strays. Both are
+    dealt into parts, and each part of the strays forms a tile with every other part.
+    """
+    rooted = members.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    core, everyone = F.max("count"), F.sum("count")
+    shares = rooted.groupBy("cell", "root").count()
+    plans = shares.groupBy("cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        F.ceil(2 * core / tile_rows).alias("core_parts"),
+        F.ceil(2 * (everyone - core) / tile_rows).alias("stray_parts"),
+    )
+    with_strays = materialise(plans.where("stray_parts > 0"))
+    planned = join_around(rooted, with_strays, ["cell"], "inner", hot)
+
+    # The strays' parts are numbered from 0 up, and the core's from -1 down.
+    in_core, dealt = F.col("root") == F.col("core"), F.xxhash64("fingerprint")
+    own = F.when(in_core, -1 - F.pmod(dealt, "core_parts")).otherwise(F.pmod(dealt, "stray_parts"))
+    lowest = F.when(in_core, 0).otherwise(-F.col("core_parts"))
+    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        planned.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(lowest, F.col("stray_parts") - 1)))
+        .where("other != own")
+        .select(tile.alias("cell"), "fingerprint", "point", in_core.alias("in_core"))
+    )
 
 
 def embed(fingerprint: Column, segments: int) -> Column:
@@ -92,26 +148,29 @@ def grid_masks(points: int, max_distance: int, segments: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(band_masks, bands - max_distance)]
 
 
-def _tiled(cells: DataFrame, tile_rows: int) -> DataFrame:
-    """Replace each crowded cell by one cell for every two of its parts."""
-    sizes = cells.groupBy("cell").count()
-    crowded, any_crowded = materialise_counted(sizes.where(F.col("count") > tile_rows))
-    if not any_crowded:
-        return cells
-    parts = F.coalesce(F.ceil(2 * F.col("count") / tile_rows), F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    other = (own + F.col("step")) % parts
-    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
-    return (
-        enrich(cells, crowded, ["cell"], hot=hot_keys(crowded, ["cell"], "count"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), parts - 1)))
-        .select(tile.alias("cell"), "fingerprint", "point")
-    )
+def _as_strays(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("in_core", F.lit(False))
+
+
+def _by_cell(cells: DataFrame) -> DataFrame:
+    return cells.repartition("cell").sortWithinPartitions("cell", "in_core")
+
+
+def _links(ordered: DataFrame, max_distance: int) -> DataFrame:
+    """Spanning forests of the strays' links, in partitions sorted by cell with the core last."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_cells(batches):
+            yield pa.record_batch(_forest(rows, max_distance), ["source", "target"])
+
+    ship_code(ordered.sparkSession)
+    rows = ordered.select("cell", "fingerprint", "point", F.col("in_core").cast("long"))
+    return rows.mapInArrow(link, "source long, target long")
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The sorted rows as arrays of columns that never end inside a cell."""
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((4, 0), np.int64)
     for batch in batches:
         rows = np.hstack([held, [column.to_numpy() for column in batch.columns]])
         last_cell = np.searchsorted(rows[0], rows[0, -1])
@@ -120,19 +179,18 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _forest(
-    cells: np.ndarray, fingerprints: np.ndarray, points: np.ndarray, max_distance: int
-) -> list[np.ndarray]:
+def _forest(columns: np.ndarray, max_distance: int) -> list[np.ndarray]:
     """Each linked fingerprint, and the smallest that these cells connect it with."""
 
     def within(words: np.ndarray, rows: np.ndarray, gap: int) -> np.ndarray:
         differing = (words[rows] ^ words[rows + gap]).view(np.uint64)
         return rows[np.bitwise_count(differing) <= max_distance]
 
+    cells, fingerprints, points, in_core = columns
     distinct, nodes = np.unique(fingerprints, return_inverse=True)
     roots = np.arange(len(distinct))
-    rows = np.arange(len(cells))
-    later_mates = np.searchsorted(cells, cells, "right") - rows - 1
+    later_mates = np.searchsorted(cells, cells, "right") - np.arange(len(cells)) - 1
+    rows = np.flatnonzero(in_core == 0)
     for gap in count(1):
         rows = rows[later_mates[rows] >= gap]
         if not len(rows):

@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bankstrata.llm.popcount_join import embed, grid_masks, spanning_links
+from bankstrata.llm import popcount_join
+from bankstrata.llm.popcount_join import (
+    embed,
+    grid_masks,
+    neighbour_roots,
+    spanning_links,
+    stray_tiles,
+)
 from bankstrata.llm.simhash import drop_near_duplicates, fingerprints_of, near_duplicate_groups
 from bankstrata.session import small_frame
 from tests.llm import plain
@@ -57,6 +64,41 @@ def test_links_connect_exactly_what_all_pairs_would(spark, segments, tile_rows):
     assert connected == plain.components({value: value for value in prints})
 
 
+def test_links_that_sorted_neighbours_miss_are_found_in_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(popcount_join, "_STRETCH_BITS", 1)
+    chance = random.Random(10)
+    prints = {chance.getrandbits(9) for _ in range(150)}
+    for _ in range(250):
+        flips = sum(1 << bit for bit in chance.sample(range(9, 64), chance.choice([3, 4, 5])))
+        prints.add(chance.getrandbits(9) | flips)
+    links = spanning_links(as_table(spark, prints), 4, tile_rows=32).distinct().collect()
+    connected = plain.smallest_connected(prints, [(a % WHOLE, b % WHOLE) for a, b in links])
+    assert connected == plain.components({value: value for value in prints})
+
+
+def in_cells(spark, prints, *cells):
+    cell = F.explode(F.lit(list(cells)).cast("array<long>")).alias("cell")
+    point = embed(F.col("fingerprint"), 32).alias("point")
+    return as_table(spark, prints).select(cell, "fingerprint", point)
+
+
+def test_every_stray_meets_every_cell_mate(spark):
+    roots = [(node, 0) for node in range(60)] + [(node, 60) for node in range(60, 70)]
+    known = small_frame(spark, roots, "node long, root long")
+    tiles = stray_tiles(in_cells(spark, range(100), 7), known, 16).groupBy("cell")
+    met = set()
+    for _, mates in tiles.agg(F.collect_set("fingerprint")).collect():
+        met.update(combinations(sorted(mates), 2))
+    assert met >= {(a, b) for a, b in combinations(range(100), 2) if b >= 60}
+
+
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
+    chance = random.Random(9)
+    flood = chance.sample(range(2**17), 20_000)
+    members = in_cells(spark, flood + [chance.getrandbits(64) for _ in range(10)], 0, 53, 58)
+    assert stray_tiles(members, neighbour_roots(members, 4), 64).count() < 2 * members.count()
+
+
 def test_copies_near_copies_and_blank_texts_are_grouped(spark):
     long = prose(1, 5_000)
     texts = [*ODD_TEXTS, long + " and more", long.upper(), long, *30 * [prose(2, 50)]]
