@@ -6,7 +6,7 @@ pieces. Texts are not normalised, so decoding restores them exactly. The model i
 size being that of the vocabulary, and rows are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from bankstrata.llm.batches import as_binary, as_lists, bounds_of, bytes_of, flattened, map_slices
 from bankstrata.llm.documents import spare_name, text_or_empty
 from bankstrata.llm.trie import DoubleArrayTrie
+from bankstrata.llm.viterbi import Edges, best_path
 from bankstrata.llm.word_cache import TEXT_SLICE_BYTES, WordCache
 
 # SentencePiece's stand-in for a space, its text for an unknown id, and how much worse than the
@@ -29,6 +30,8 @@ UNKNOWN_TEXT = " ⁇ "
 _FALLBACK_PENALTY = 10.0
 
 _FALLBACK = -1
+# Bounds the lattice in memory: in a run of spaces, every character starts a dozen pieces or more.
+_WINDOW_CHARACTERS = 1 << 15
 
 
 def encode_texts(rows: DataFrame, model: "UnigramModel", verify: bool = False) -> DataFrame:
@@ -142,59 +145,30 @@ class UnigramModel:
 
     def _segment(self, words: pa.BinaryArray) -> pa.ListArray:
         data, bounds = bytes_of(words)
-        starts, ends, ids = self._lattice(data, bounds)
-        path = _best_path(starts, ends, self.scores[ids], len(data))
+        path = best_path(self._lattice(data, bounds), self.scores, len(data))
         # A piece yields an id at its first byte, and a fallback one at every byte.
-        by_byte = np.repeat(ids[path], ends[path] - starts[path])
+        by_byte = np.repeat(path.ids, path.ends - path.starts)
         yields = by_byte == _FALLBACK
         by_byte[yields] = self._byte_ids[data[yields]]
-        yields[starts[path]] = True
+        yields[path.starts] = True
         return as_lists(by_byte[yields], bounds_of(yields)[bounds])
 
-    def _lattice(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """Start, end and id of every piece in the words, and of each character that is no piece."""
-        characters = np.flatnonzero(_starts_character(data))
-        following = np.zeros(len(data), np.int64)
-        following[characters] = np.append(characters[1:], len(data))
-        limits = np.repeat(bounds[1:], np.diff(bounds))[characters]
-        edges = list(self._trie.matches(data, characters, limits))
-        for starts, ends, _ in edges:
-            following[starts[following[starts] == ends]] = 0
-        lacking = np.flatnonzero(following)
-        edges.append((lacking, following[lacking], np.full(len(lacking), _FALLBACK, np.int32)))
-        return [np.concatenate(part) for part in zip(*edges)]
+    def _lattice(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[Edges]:
+        """Every piece in the words, and each character that is no piece, window by window."""
+        characters = np.append(np.flatnonzero(_starts_character(data)), len(data))
+        following = np.zeros(len(data), np.int32)
+        for low in range(0, len(characters) - 1, _WINDOW_CHARACTERS):
+            window = characters[low : low + _WINDOW_CHARACTERS + 1]
+            firsts = window[:-1]
+            following[firsts] = window[1:]
+            limits = bounds[np.searchsorted(bounds, firsts, "right")]
+            edges = list(self._trie.matches(data, firsts, limits))
+            for starts, ends, _ in edges:
+                following[starts[following[starts] == ends]] = 0
+            lacking = firsts[following[firsts] > 0]
+            edges.append((lacking, following[lacking], np.full(len(lacking), _FALLBACK, np.int32)))
+            yield Edges(*map(np.concatenate, zip(*edges)))
 
 
 def _starts_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
-
-
-def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """The Viterbi algorithm: the edges, in order, of the best path from position 0 to `size`.
-
-    Every path passes through the positions that no edge spans. The stretches between them are
-    independent, so each step below advances by one byte in all of them at once.
-    """
-    positions = np.arange(size + 1)
-    reach = np.zeros(size + 1, np.int64)
-    np.maximum.at(reach, starts + 1, ends)
-    is_joint = np.maximum.accumulate(reach) <= positions
-    depths = (positions - np.maximum.accumulate(positions * is_joint))[starts]
-    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
-
-    best = np.full(size + 1, -np.inf)
-    last_edge = np.zeros(size + 1, np.int64)
-    for depth, (low, high) in enumerate(pairwise(bounds_of(np.bincount(depths)).tolist())):
-        edges = by_depth[low:high]
-        totals = scores[edges] + (best[starts[edges]] if depth else 0)
-        better = totals > best[ends[edges]]
-        reached = ends[edges[better]]
-        best[reached], last_edge[reached] = totals[better], edges[better]
-
-    on_path = np.zeros(size + 1, bool)
-    at = np.flatnonzero(is_joint)[1:]
-    while len(at):
-        on_path[at] = True
-        at = starts[last_edge[at]]
-        at = at[~is_joint[at]]
-    return last_edge[on_path]

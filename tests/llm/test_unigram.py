@@ -1,6 +1,7 @@
 """SentencePiece encoding against a plain search, and exact round trips."""
 
 import struct
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from bankstrata.llm import unigram
 from bankstrata.llm.jobs import PIECE_MODEL, tokenizer_file
 from bankstrata.llm.trie import DoubleArrayTrie
 from bankstrata.llm.unigram import UNKNOWN_TEXT, UnigramModel, decode_tokens, encode_texts
@@ -54,6 +56,28 @@ def test_no_segmentation_scores_higher(model, library):
         assert library.decode(ids) == text
 
 
+@pytest.mark.parametrize("window", [1, 7, 100])
+def test_the_ids_do_not_depend_on_where_windows_end(model, window, monkeypatch):
+    runs = [" " * 500 + "x", "a" * 301, "=" * 200 + "王é" * 90, "ha" * 150]
+    texts = pa.array([*ODD_TEXTS[1:], prose(3, 100), *runs])
+    expected = model.encode(texts)
+    monkeypatch.setattr(unigram, "_WINDOW_CHARACTERS", window)
+    assert UnigramModel.from_file(tokenizer_file(PIECE_MODEL)).encode(texts) == expected
+
+
+def test_the_lattice_of_an_unbroken_run_is_never_held_whole(model, monkeypatch):
+    monkeypatch.setattr(unigram, "_WINDOW_CHARACTERS", 500)
+    text = " " * 30_000 + "x"
+    tracemalloc.start()
+    try:
+        ids = model.encode(pa.array([text]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.decode(ids).to_pylist() == [text.encode()]
+    assert peak < 100 * len(text)
+
+
 def unigram_file(library, scores) -> bytes:
     """The library's pieces as a unigram model with these scores, in Protocol Buffers' format."""
 
@@ -76,6 +100,7 @@ def test_a_unigram_file_gives_the_ids_that_sentencepiece_gives(model, library, t
     # In sixty-fourths, scores add up exactly in the library's single precision too.
     path.write_bytes(unigram_file(library, np.round(64 * model.scores) / 64))
     texts = [*ODD_TEXTS[1:-1], *(prose(seed, 100) for seed in range(50))]
+    texts += [" " * 1_001 + "x", "a" * 999, "=" * 700, "ha" * 400]
     found = UnigramModel.from_file(path).encode(pa.array(texts)).to_pylist()
     assert found == SentencePieceProcessor(model_file=str(path)).encode(texts, num_threads=1)
 
