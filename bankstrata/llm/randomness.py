@@ -36,6 +36,8 @@ _POOLS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", di
 _RANDOM_DEPARTURE = 6.0
 _TEXT_DEPARTURE = 0.7
 _MAX_DEPARTURE = 45.0
+# Stretches of a token that overlap by one symbol, so that each pair of neighbours lies in just one.
+_STRETCH = "(?=(.{2,4097}+)).{1,4096}+"
 
 
 def examine(token: Column) -> Column:
@@ -73,9 +75,7 @@ def discoveries(examined: Column, rate: float) -> Column:
 
 def departure(token: Column, alphabet: Column) -> Column:
     """The sum of the battery's statistics."""
-    size = F.length(alphabet)
-    values = F.transform(F.split(token, ""), lambda s: F.position(s, alphabet) - (size + 1) / 2)
-    order = let(values, lambda v: F.pow(runs_score(v), 2) + F.pow(serial_score(v, size), 2))
+    order = total(order_scores(token, alphabet), lambda score: F.pow(score, 2))
     repeats = F.greatest(uniformity_score(token, alphabet), F.lit(0.0))
     return pooled_chi_squared(token, alphabet) + F.pow(repeats, 2) + order
 
@@ -101,6 +101,24 @@ def pooled_chi_squared(token: Column, alphabet: Column) -> Column:
     return sum(map(term, _POOLS)) * size / n - n
 
 
+def order_scores(token: Column, alphabet: Column) -> Column:
+    """The `runs_score` and `serial_score` of a whole token of at least two symbols.
+
+    Both are sums over neighbours, divided by the root of their number. So they are added up stretch
+    by stretch, and a blob of many megabytes never becomes one array of symbols.
+    """
+    size, steps = F.length(alphabet), F.octet_length(token) - 1
+
+    def add_stretch(sums: Column, stretch: Column) -> Column:
+        places = F.transform(F.split(stretch, ""), lambda symbol: F.position(symbol, alphabet))
+        values = let((size + 1) / 2, lambda middle: F.transform(places, lambda at: at - middle))
+        scores = let(values, lambda v: F.array(runs_score(v), serial_score(v, size)))
+        weight = F.sqrt((F.octet_length(stretch) - 1) / steps)
+        return F.zip_with(sums, scores, lambda so_far, score: so_far + weight * score)
+
+    return F.reduce(F.regexp_extract_all(token, F.lit(_STRETCH), 1), F.lit([0.0, 0.0]), add_stretch)
+
+
 def runs_score(values: Column) -> Column:
     """How far the number of runs above and below the alphabet's middle is from chance."""
     steps = F.size(values) - 1
