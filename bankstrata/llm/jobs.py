@@ -18,8 +18,7 @@ from bankstrata.llm.text_statistics import STATISTICS
 from bankstrata.llm.tokens import token_pieces
 from bankstrata.llm.top_k import top_k_products
 from bankstrata.llm.unigram import UnigramModel, encode_texts
-from bankstrata.llm.url_filter import ALLOW, BLOCK, judge_urls
-from bankstrata.session import small_frame
+from bankstrata.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -85,8 +84,7 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's verdict under `URL_RULES`. What no rule fits is allowed."""
-    rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), listed_rules(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -6,9 +6,10 @@ Rules and URLs are therefore sorted together and swept with a stack of the inter
 once for hosts, and once for the paths under each ruled host. Neither side has to fit in memory.
 """
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.operators.joins import enrich
@@ -64,6 +65,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
+def listed_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A short list of (`verdict`, `host`, `path`) as the table that `judge_urls` takes."""
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    named = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

@@ -3,7 +3,7 @@
 import random
 
 from bankstrata.llm.jobs import URL_RULES
-from bankstrata.llm.url_filter import ALLOW, BLOCK, judge_urls
+from bankstrata.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules
 from bankstrata.session import small_frame
 from tests.llm import plain
 from tests.llm.corpus import CLASHING, with_clashes
@@ -50,6 +50,11 @@ def test_the_longest_of_many_nested_rules_decides(spark):
     assert all(found[0][name] == name for name in (*CLASHING, "point"))
 
 
+def test_listed_rules_become_a_table(spark):
+    for rules in ([], [*URL_RULES, (BLOCK, "net", None)]):
+        assert_rows(listed_rules(spark, rules).select("verdict", "host", "path"), rules)
+
+
 def test_incomplete_rules_and_empty_tables(spark):
     pages = small_frame(spark, [("x://a.net",), ("x://b.net/",)], "url string")
     rows = [(ALLOW, "A.net", None), (None, "b.net", "/"), (ALLOW, None, "/"), ("maybe", "net", "")]
