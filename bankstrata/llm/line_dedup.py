@@ -98,15 +98,21 @@ def _probe_at_shards(
         return _outcome(lines, bounds, dropped)
 
     key, lost = spare_name(docs, "key"), spare_name(docs, "lost")
-    losses = _lost_lines(docs, index, min_documents, probes_per_task).toDF(key, lost)
+    lines = hashed_lines(docs, index.min_chars).alias("lines")
+    held = docs.select(document_key().alias("key"), holder().alias("holder"), lines)
+    # Repeated rows are merged on the map side, or all their probes would meet in the same tasks.
+    merged = F.first("lines").alias("lines"), F.count("*").alias("rows")
+    hashed = materialise(held.groupBy("key", "holder").agg(*merged))
+    losses = _lost_lines(hashed, index, min_documents, probes_per_task).toDF(key, lost)
+    floods = hot_keys(hashed.withColumnRenamed("key", key), [key], "rows")
     document = F.struct(lost, text_or_empty().alias("text"))
     outcome = map_slices(docs.sparkSession, clean, document, _OUTCOME).alias(name)
-    joined = docs.withColumn(key, document_key()).join(materialise(losses), key, "left")
+    joined = enrich(docs.withColumn(key, document_key()), materialise(losses), [key], hot=floods)
     return joined.select(*map(column, docs.columns), outcome)
 
 
 def _lost_lines(
-    docs: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int
+    hashed: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int
 ) -> DataFrame:
     """Per document key, the numbers of the lines to drop. A busy shard is copied to many tasks."""
 
@@ -116,12 +122,8 @@ def _lost_lines(
             drops = Shard(row).drops(hashes_in(asked), asked["holder"].to_numpy(), min_documents)
         return asked.select(["key", "number"]).filter(drops)
 
-    lines = hashed_lines(docs, index.min_chars).alias("lines")
-    probes = materialise(
-        docs.select(document_key().alias("key"), holder().alias("holder"), lines)
-        .select("key", "holder", F.inline("lines"))
-        .withColumn("shard", F.pmod("high", F.lit(index.shards)))
-    )
+    home = F.pmod("high", F.lit(index.shards))
+    probes = hashed.select("key", "holder", F.inline("lines")).withColumn("shard", home)
     loads = materialise(probes.groupBy("shard").count())
     copies = F.ceil(F.col("count") / probes_per_task)
     asked = enrich(probes, loads, ["shard"], hot=hot_keys(loads, ["shard"], "count")).withColumn(

@@ -7,6 +7,7 @@ import pytest
 
 from bankstrata.llm.line_dedup import dedupe_lines
 from bankstrata.llm.perfect_hash import PerfectHash
+from bankstrata.operators import keys
 from tests.llm import plain
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, plan_of
@@ -52,6 +53,16 @@ def test_shared_lines_stay_only_in_the_largest_id(spark, route):
     assert ("Join" in plan_of(cleaned)) == (route == "sharded")
 
 
+def test_a_flood_of_repeated_rows_gets_its_losses_by_broadcast(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keys, "HOT_ROWS", 50)
+    footer = "\nA line on every single page"
+    rows = 200 * [(None, "flood" + footer)] + [(n, prose(n, 10) + footer) for n in range(20)]
+    cleaned = dedupe_lines(documents(spark, rows), with_counts=True, **ROUTES["sharded"])
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_dropped"), plain.deduped_lines(rows))
+    assert "BroadcastHashJoin" in plan_of(cleaned)
+
+
 @pytest.mark.parametrize("route", ROUTES)
 def test_no_documents_give_none_with_the_same_columns(spark, route):
     cleaned = dedupe_lines(documents(spark, []), **ROUTES[route])
