@@ -25,6 +25,7 @@ KINDS = (*PATTERNS, RANDOM)
 DISCOVERY_RATE = 0.05
 
 _MIN_ASSIGNED = 6
+_ASSIGNED_VALUE = f"""[:=] *["']?[A-Za-z0-9+/_.=-]{{{_MIN_ASSIGNED}}}"""
 _TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
 # Plain words, alone or joined, and plain numbers are in no encoding.
 _PLAIN = "^([A-Z]?[a-z+/_-]*|[A-Z+/_-]*|[0-9+/_-]*)=*$"
@@ -68,10 +69,16 @@ def secret_spans(text: Column, discovery_rate: float = DISCOVERY_RATE) -> Column
         return match.withField("p_value", verdict.p_value)
 
     def scan(whole: Column) -> Column:
-        found = {kind: _matches(whole, pattern) for kind, pattern in PATTERNS.items()}
+        return let(_matches(whole, _TOKEN), lambda tokens: gather(whole, tokens))
+
+    def gather(whole: Column, tokens: Column) -> Column:
+        found = {
+            kind: _matches(F.when(_may_hold(kind, whole, tokens), whole).otherwise(""), pattern)
+            for kind, pattern in PATTERNS.items()
+        }
         found["assign"] = F.filter(found["assign"], is_assigned)
-        tokens = F.filter(_matches(whole, _TOKEN), lambda match: ~match.text.rlike(_PLAIN))
-        found[RANDOM] = discoveries(F.transform(tokens, examined), discovery_rate)
+        encoded = F.filter(tokens, lambda match: ~match.text.rlike(_PLAIN))
+        found[RANDOM] = discoveries(F.transform(encoded, examined), discovery_rate)
         return F.sort_array(F.concat(*(_sortable(found[kind], kind) for kind in KINDS)))
 
     def named(span: Column) -> Column:
@@ -81,6 +88,16 @@ def secret_spans(text: Column, discovery_rate: float = DISCOVERY_RATE) -> Column
     return F.transform(let(let(text, scan), _without_covered_tokens), named)
 
 
+def _may_hold(kind: str, text: Column, tokens: Column) -> Column:
+    """A cheap test that every text with a finding of this kind passes, and most others fail.
+
+    An assignment needs a value of full length. The other findings lie within one of the `tokens`.
+    """
+    if kind == "assign":
+        return text.rlike(_ASSIGNED_VALUE)
+    return F.exists(tokens, lambda token: token.text.rlike(PATTERNS[kind]))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """The `text`, `start` and `end` of each match, from the lengths of the matches and the gaps."""
 
