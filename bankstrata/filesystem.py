@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 # A claim that has not been renewed for this long belongs to a run that died.
 LEASE_SECONDS = 120
 
+# Snappy, Spark's default, cannot shrink the row hashes, which are most of a stored row.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 class Busy(RuntimeError):
     """Another run is doing the same work, so this one has not started it."""
@@ -73,7 +76,7 @@ def lease(spark: SparkSession, folder: str) -> Iterator[None]:
 def stage_folder(rows: DataFrame, staging: str, parent: str) -> Callable[[], None]:
     """Write `rows` to a new folder under `staging`; the returned call moves it under `parent`."""
     spark, name = rows.sparkSession, uuid4().hex
-    rows.write.parquet(f"{staging}/{name}")
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{staging}/{name}")
 
     def move() -> None:
         file_system, own_folder = resolve(spark, f"{staging}/{name}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column, quoted
 from bankstrata.operators.keys import hot_keys
+from bankstrata.operators.sieve import Sieve
 
 MAX_BROADCAST_KEYS = 200_000
 
@@ -20,6 +21,11 @@ def keys_of(batch: DataFrame, on: Sequence[str], size: int) -> DataFrame:
     return F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else splittable(keys.distinct())
 
 
+def sieve_for(batch: DataFrame, key: str, size: int) -> Sieve | None:
+    """A sieve of the keys of a batch of `size` rows, unless they are few enough to broadcast."""
+    return None if size <= MAX_BROADCAST_KEYS else Sieve(batch, key, size)
+
+
 def rows_for_keys(stored: DataFrame, batch: DataFrame, key: str, size: int) -> DataFrame:
     """The stored rows whose key occurs in a batch of `size` rows."""
     found = stored.join(keys_of(batch, [key], size), key, "left_semi")

@@ -1,6 +1,6 @@
 """Measuring a table's keys, so that a job can choose a plan that suits them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,6 +19,10 @@ KEY_RANGES = 4_096
 
 _MIN_BUCKETS = 32
 
+# The column that `in_lanes` adds, and the rows of a lane, which a task sorts in memory.
+LANE = "_lane"
+_MIN_LANE_ROWS, _MAX_LANE_ROWS = 10_000, 250_000
+
 
 class KeySpan(NamedTuple):
     """What one pass over its key column tells about a batch."""
@@ -28,6 +32,7 @@ class KeySpan(NamedTuple):
     ranges: list[str]
     is_even: bool | None = None
     earliest: datetime | None = None
+    range_rows: Mapping[int, int] | None = None
 
 
 def is_even(rows: DataFrame, key: str) -> bool:
@@ -41,25 +46,52 @@ def key_range(key: str) -> Column:
     So 100,000 consecutive numbers lie together, and new ids touch few partitions. The rest of the
     id is hashed, which bounds their number.
     """
-    text = column(key).cast("string")
-    stem = F.substring(text, 1, F.length(text) - RANGE_CHARACTERS)
-    return F.pmod(F.xxhash64(stem), F.lit(KEY_RANGES)).cast("string")
+    return _range_number(key).cast("string")
 
 
 def key_span(rows: DataFrame, key: str, time: str | None = None) -> KeySpan:
     """Count a batch's rows and null keys; find its key ranges, evenness and earliest `time`."""
-    earliest = F.min(time or F.lit(None))
-    measures = F.count("*"), F.count(column(key)), F.collect_set(key_range(key)), earliest
-    counts, filled, ranges, times = list(zip(*_per_bucket(rows, key, *measures))) or 4 * [()]
+    placed = rows.select(_bucket(rows, key), _range_number(key), column(key), time or F.lit(None))
+    groups = (
+        placed.toDF("bucket", "range", "key", "time")
+        .groupingSets([["bucket"], ["range"]], "bucket", "range")
+        .agg(F.count("*").alias("rows"), F.count("key").alias("keys"), F.min("time").alias("time"))
+        .collect()
+    )
+    ranges = [group for group in groups if group.range is not None]
     return KeySpan(
-        rows=sum(counts),
-        null_keys=sum(counts) - sum(filled),
-        ranges=sorted(set().union(*ranges)),
-        is_even=_is_fair(rows, counts),
-        earliest=min(filter(None, times), default=None),
+        rows=sum(group.rows for group in ranges),
+        null_keys=sum(group.rows - group.keys for group in ranges),
+        ranges=sorted(str(group.range) for group in ranges),
+        is_even=_is_fair(rows, [group.rows for group in groups if group.range is None]),
+        earliest=min((group.time for group in ranges if group.time), default=None),
+        range_rows={group.range: group.rows for group in ranges},
     )
 
 
+def in_lanes(rows: DataFrame, key: str, span: KeySpan) -> DataFrame:
+    """Shuffle rows once, both for the windows `per_key` and for a write by key range.
+
+    A lane is a key range, or a share of the keys of a large one. The number of tasks follows the
+    rows that `span` counted, so what each has to sort does not grow with the table. Rows with
+    uneven keys are returned as they are, because their hot keys need a route of their own.
+    """
+    if not span.is_even:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lane_rows = min(max(span.rows // (2 * cores), _MIN_LANE_ROWS), _MAX_LANE_ROWS)
+    shares = ",".join(str(span.range_rows.get(n, 0) // lane_rows + 1) for n in range(KEY_RANGES))
+    number = _range_number(key)
+    share_count = F.get(F.split(F.lit(shares), ",").cast("array<int>"), number)
+    lane = number + KEY_RANGES * F.pmod(F.xxhash64(column(key)), share_count)
+    return rows.withColumn(LANE, lane).repartition(span.rows // lane_rows + 1, LANE)
+
+
+def per_key(rows: DataFrame, key: str) -> list[str]:
+    """The columns that group rows by key; for rows `in_lanes`, without another shuffle."""
+    return [LANE, key] if LANE in rows.columns else [key]
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], size: str | None = None) -> DataFrame:
     """The keys with very many rows, and their number as `_rows`. Safe to broadcast.
 
@@ -80,13 +112,23 @@ def hottest(counted: DataFrame) -> DataFrame:
     return large.orderBy(F.desc("_rows"), *map(quoted, counted.columns)).limit(MAX_HOT_KEYS)
 
 
+def _range_number(key: str) -> Column:
+    text = column(key).cast("string")
+    stem = F.substring(text, 1, F.length(text) - RANGE_CHARACTERS)
+    return F.pmod(F.xxhash64(stem), F.lit(KEY_RANGES)).cast("int")
+
+
+def _bucket(rows: DataFrame, key: str) -> Column:
+    return F.pmod(F.hash(column(key)), F.lit(_buckets(rows)))
+
+
 def _buckets(rows: DataFrame) -> int:
     return max(_MIN_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _per_bucket(rows: DataFrame, key: str, *measures: Column) -> list[Row]:
     """The measures of each partition that a shuffle on the key would fill: one small row each."""
-    bucket = F.pmod(F.hash(column(key)), F.lit(_buckets(rows))).alias("_bucket")
+    bucket = _bucket(rows, key).alias("_bucket")
     return rows.groupBy(bucket).agg(*measures).drop("_bucket").collect()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bankstrata.functions.columns import column, quoted
 from bankstrata.functions.dates import end_of_day, time_literal
 from bankstrata.operators.joins import enrich
-from bankstrata.operators.keys import hottest, is_even
+from bankstrata.operators.keys import LANE, hottest, is_even, per_key
 from bankstrata.operators.ordered import latest_per_key, running_totals
 from bankstrata.scratch import materialise_counted
 from bankstrata.tables import EXTRACTED_AT
@@ -38,15 +38,15 @@ class Timeline:
 
     def without_copies(self, rows: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
         """One row per key and moment: of several, the highest by the `prefer` columns."""
-        if self._even:
+        if self._even and LANE not in rows.columns:
             rows = rows.repartition(column(self.key))
-        return latest_per_key(rows, [self.key, *self.order], prefer or self.order)
+        return latest_per_key(rows, [*per_key(rows, self.key), *self.order], prefer or self.order)
 
-    def with_state(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+    def with_state(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """Add the columns of a table with at most one row per key; null for keys it lacks."""
         if self._hot is None:
-            return rows.join(per_key, self.key, "left")
-        return enrich(rows, per_key, [self.key], hot=self._hot)
+            return rows.join(state, self.key, "left")
+        return enrich(rows, state, [self.key], hot=self._hot)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the previous row's `value`, which must not be null itself, as the column `name`."""
@@ -83,8 +83,8 @@ class Timeline:
     def _with_adjacent(self, rows: DataFrame, name: str, value: Column, step: int) -> DataFrame:
         key = column(self.key)
         if self._hot is None:
-            in_order = Window.partitionBy(key).orderBy(*self.order)
-            return rows.withColumn(name, F.lead(value, step).over(in_order))
+            of_key = Window.partitionBy(*map(column, per_key(rows, self.key)))
+            return rows.withColumn(name, F.lead(value, step).over(of_key.orderBy(*self.order)))
         spanned = rows.join(self._hot, self.key, "left").withColumn("_span", self._span())
         edge = (F.min_by if step > 0 else F.max_by)(value, F.struct(*self.order))
         by_span = Window.partitionBy(key).orderBy("_span")
@@ -118,7 +118,7 @@ def extract_day() -> Column:
 
 def latest_rows(extracts: DataFrame, key: str) -> DataFrame:
     """Each key's row from the last extract that delivered it."""
-    return latest_per_key(extracts, [key], [EXTRACTED_AT])
+    return latest_per_key(extracts, per_key(extracts, key), [EXTRACTED_AT])
 
 
 def without_copies(extracts: DataFrame, key: str) -> DataFrame:

@@ -20,8 +20,11 @@ from bankstrata.functions.dates import time_literal
 from bankstrata.functions.hashing import row_hash
 from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
+from bankstrata.operators.keys import LANE, KeySpan, in_lanes, key_span, per_key
 from bankstrata.operators.ordered import latest_per_key
+from bankstrata.operators.sieve import Sieve
 from bankstrata.operators.timeline import Timeline
+from bankstrata.scratch import materialise_counted
 from bankstrata.tables import BOOLEAN, EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
@@ -56,6 +59,9 @@ IS_DELETION = "_is_deletion"
 # Stands in for the hash in the version that records such a deletion.
 DELETED = "deleted"
 
+# Up to this many versions, shuffling them all is quicker than finding those that need it.
+_SMALL_HISTORY = 500_000
+
 
 def stamp_arrivals(
     rows: DataFrame, source_name: str, taken_at: datetime | None = None
@@ -80,15 +86,39 @@ def of_kind(deliveries: DataFrame, *kinds: str) -> DataFrame:
     return deliveries.where(F.col(KIND).isin(*kinds))
 
 
-def last_versions(history: DataFrame, key: str) -> DataFrame:
-    """Each key's last version, which is current unless it is a deletion."""
-    latest = latest_per_key(history, [key], VERSION_ORDER).drop(*HIDDEN_FIELDS)
-    return latest.withColumn(IS_CURRENT, ~_is_deletion())
-
+def last_versions(history: DataFrame, key: str, span: KeySpan | None = None) -> DataFrame:
+    """Each key's last version, which is current unless it is a deletion.
 
-def current_rows(history: DataFrame, key: str) -> DataFrame:
+    Given the `span` of a stored history with even keys, the result stays together by key range.
+    """
+    if span and span.is_even:
+        several, sole = by_version_count(history, key, span)
+        # A version's hash follows from its values, so it is left out of the shuffle.
+        several = in_lanes(several.withColumn(ROW_HASH, F.when(_is_deletion(), DELETED)), key, span)
+        latest = latest_per_key(several, per_key(several, key), VERSION_ORDER).drop(LANE)
+        hashed = latest.withColumn(ROW_HASH, F.coalesce(ROW_HASH, row_hash(history.schema)))
+        latest = hashed.unionByName(sole)
+    else:
+        latest = latest_per_key(history, [key], VERSION_ORDER)
+    return latest.drop(*HIDDEN_FIELDS).withColumn(IS_CURRENT, ~_is_deletion())
+
+
+def current_rows(history: DataFrame, key: str, span: KeySpan | None = None) -> DataFrame:
     """The current version of every key that has not been deleted."""
-    return last_versions(history, key).where(IS_CURRENT)
+    return last_versions(history, key, span).where(IS_CURRENT)
+
+
+def by_version_count(history: DataFrame, key: str, span: KeySpan) -> tuple[DataFrame, DataFrame]:
+    """The versions that may share their key with another, and those that are its only one.
+
+    The latter have nothing to be compared with, so no more than their keys is shuffled.
+    """
+    if span.rows <= _SMALL_HISTORY:
+        return history, history.limit(0)
+    keys = in_lanes(history.select(column(key)), key, span)
+    counts = keys.groupBy(*map(column, per_key(keys, key))).agg(F.count("*").alias("_versions"))
+    repeated, count = materialise_counted(counts.where("_versions > 1").select(column(key)))
+    return Sieve(repeated, key, count).split(history)
 
 
 def current_hashes(history: DataFrame, key: str) -> DataFrame:
@@ -131,13 +161,18 @@ def changed_rows(rows: DataFrame, known_hashes: DataFrame, key: str) -> DataFram
 
 
 def classify(
-    arrivals: DataFrame, stored: DataFrame | None, key: str, even: bool | None = None
+    arrivals: DataFrame,
+    stored: DataFrame | None,
+    key: str,
+    even: bool | None = None,
+    span: KeySpan | None = None,
 ) -> DataFrame:
     """What stamped arrivals, of any age, change among the `stored` deliveries; see `_kind`.
 
     Both are sorted into one timeline, and each entry is compared with the one before it. Arrivals
     that are stored already yield nothing. Of several for one key and moment, the highest values
-    count. Stored deliveries take part, and are returned, without their values.
+    count. Stored deliveries take part, and are returned, without their values. Given the `span` of
+    both, the work is done `in_lanes`.
     """
     values = [quoted(n) for n in arrivals.columns if n not in (*VERSION_FIELDS.names, IS_DELETION)]
     entries = arrivals.withColumns({name: F.lit(None).cast("string") for name in (ROW_HASH, KIND)})
@@ -145,6 +180,8 @@ def classify(
         marks = stored.select(column(key), *VERSION_FIELDS.names).drop(WAS_NEW)
         entries = entries.unionByName(marks, allowMissingColumns=True)
     entries = entries.withColumn("_arrives", F.col(KIND).isNull())
+    if span:
+        entries, even = in_lanes(entries, key, span), span.is_even
     timeline = Timeline(entries, key, (*VERSION_ORDER, "_arrives"), even)
     # Arrivals are hashed after the shuffle, whose size their hashes would double.
     digest = row_hash(arrivals.schema)

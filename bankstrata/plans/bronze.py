@@ -19,14 +19,11 @@ from bankstrata.operators.versions import CONFLICT, RECEIPT, REVIVED, VERSION, W
 from bankstrata.scratch import materialise_observed, observed
 from bankstrata.session import small_frame
 from bankstrata.sources.keyed import Touched
-from bankstrata.sources.store import BRONZE, STATE, Store, Table
-from bankstrata.tables import EXTRACTED_AT, TIME, TableSpec, require_schema, schema_of
+from bankstrata.sources.store import BRONZE, STATE, Store, Table, is_compact
+from bankstrata.tables import EXTRACTED_AT, TIME, WHOLE, TableSpec, require_schema, schema_of
 
 log = logging.getLogger(__name__)
 
-# The history is cut down to the keys of a batch of up to this many rows before the two are sorted.
-_SMALL_BATCH = 50_000
-
 
 class ConflictingDelivery(ValueError):
     """Rows cannot be placed in the stored history, so none of their batch was written."""
@@ -81,17 +78,22 @@ def add_arrivals(
         if span.null_keys:
             raise ValueError(f"{spec.name}: {span.null_keys} rows have a null {spec.key}")
         if table.exists():
-            read = touched.rows_in if span.rows <= _SMALL_BATCH else touched.ranges_in
-            stored = read(table, arrivals)
+            stored = touched.candidates_in(table, arrivals)
             expected = stored.drop(versions.ROW_HASH, versions.KIND, versions.WAS_NEW).schema
             require_schema(arrivals.drop(versions.IS_DELETION).schema, expected, spec.name)
         report = IngestReport(spec.name, span.rows)
         if touched:
-            findings = versions.classify(arrivals, stored, spec.key, span.is_even)
+            both = span
+            if stored is not None:
+                both = key_span(arrivals.unionByName(stored, allowMissingColumns=True), spec.key)
+            findings = versions.classify(arrivals, stored, spec.key, span=both)
             if not receipts:
                 findings = findings.where(F.col(versions.KIND) != RECEIPT)
-            record = _append if _ends_before(table, span) else _amend
-            report = IngestReport(*report[:2], *record(table, spec, findings, span.ranges))
+            if _ends_before(table, span):
+                counts = _append(table, spec, findings, span.ranges, gathered=both.is_even)
+            else:
+                counts = _amend(table, spec, findings, span.ranges)
+            report = IngestReport(*report[:2], *counts)
             register(store, spec)
     log.info("%s", report)
     return report
@@ -171,11 +173,11 @@ def _ends_before(table: Table, span: KeySpan) -> bool:
 
 
 def _append(
-    table: Table, spec: TableSpec, findings: DataFrame, ranges: list[str]
+    table: Table, spec: TableSpec, findings: DataFrame, ranges: list[str], gathered: bool
 ) -> tuple[int, int]:
     """`_amend` for a batch that cannot touch the past, and so needs no look before the write."""
     findings, seen = observed(findings, added=F.count_if(F.col(versions.KIND) == VERSION))
-    table.append(findings, key_range(spec.key), ranges)
+    table.append(findings, key_range(spec.key), ranges, gathered)
     return seen.get["added"], 0
 
 

@@ -16,7 +16,7 @@ from bankstrata.features.monthly import active_accounts, analytics_monthly
 from bankstrata.features.risk import RISK_FEATURES, risk_features
 from bankstrata.functions.dates import month_label, month_of
 from bankstrata.operators.joins import MAX_BROADCAST_KEYS, enrich, rows_for_keys
-from bankstrata.plans import gold, silver
+from bankstrata.plans import bronze, gold, silver
 from bankstrata.scratch import materialise_counted
 from bankstrata.session import in_parallel
 from bankstrata.sources.keyed import Touched
@@ -28,6 +28,9 @@ FEATURE_CHANGES = "risk_feature_changes"
 # Doubles count as equal if they differ by no more than this share of the larger one.
 _TOLERANCE = 1e-9
 
+# From this share of the history on, following a large batch moves more data than a rebuild does.
+_REBUILD_SHARE = 0.25
+
 
 def update_risk_features(
     store: Store, extracts: Mapping[str, DataFrame], scoring_date: date, delivery: str
@@ -60,10 +63,10 @@ def follow_history(store: Store, keys: Mapping[str, DataFrame], scoring_date: da
     """Carry the current Bronze versions of these keys, by table, through Silver and Gold.
 
     Keys that were deleted leave Silver. Layers that were never built, or were built for another
-    scoring date, are built whole.
+    scoring date, are built whole, and so they are after a batch that is much of the history.
     """
     spark = store.spark
-    if gold.needs_rebuild(store, scoring_date):
+    if gold.needs_rebuild(store, scoring_date) or _is_much_of_history(store, keys):
         in_parallel(spark, lambda spec: silver.rebuild(store, spec), BANK_TABLES)
         # The features come last, because their date is what shows that this was completed.
         for name in (gold.MONTHLY_TABLE, gold.RISK_TABLE):
@@ -118,6 +121,13 @@ def diff_features(before: DataFrame, after: DataFrame, tolerance: float = _TOLER
     )
 
 
+def _is_much_of_history(store: Store, keys: Mapping[str, DataFrame]) -> bool:
+    """Bronze holds the batch already, so the answer is the same when the batch is repeated."""
+    arrived = reduce(DataFrame.union, (rows.select() for rows in keys.values())).count()
+    stored = (bronze.deliveries(store, spec).read(spec.schema).count() for spec in BANK_TABLES)
+    return arrived > MAX_BROADCAST_KEYS and arrived >= _REBUILD_SHARE * sum(stored)
+
+
 def _books(deltas: Sequence[silver.Delta]) -> tuple[Book, Book]:
     """Silver as it is about to be, and the changed rows in their old and new forms."""
     return Book(*(d.table_after() for d in deltas)), Book(*(d.both_forms() for d in deltas))

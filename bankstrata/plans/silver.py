@@ -9,6 +9,7 @@ and a change reads and rewrites only the ranges of its keys.
 import logging
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,14 @@ from bankstrata.functions.dates import time_literal, utc_now
 from bankstrata.functions.hashing import row_hash
 from bankstrata.operators import versions
 from bankstrata.operators.cleaning import clean, snake_case_columns
-from bankstrata.operators.joins import keys_of
-from bankstrata.operators.keys import key_range
+from bankstrata.operators.keys import LANE, in_lanes, key_range, key_span
+from bankstrata.operators.sieve import Sieve
 from bankstrata.operators.timeline import latest_rows
 from bankstrata.plans import bronze
 from bankstrata.scratch import materialise
 from bankstrata.session import empty_frame
 from bankstrata.sources.keyed import Touched
-from bankstrata.sources.store import SILVER, STATE, Store, Table
+from bankstrata.sources.store import SILVER, STATE, Store, Table, gather, is_compact
 from bankstrata.tables import EXTRACTED_AT, Book, TableSpec
 
 log = logging.getLogger(__name__)
@@ -97,18 +98,21 @@ def rebuild(store: Store, spec: TableSpec, now: datetime | None = None) -> int:
     nothing was ever loaded, so the old table is left.
     """
     deliveries, table = bronze.deliveries(store, spec), store.table(SILVER, spec.name)
-    if bronze.stored_versions(store, spec).isEmpty():
+    history = bronze.stored_versions(store, spec)
+    span = key_span(history, spec.key)
+    if not span.rows:
         log.warning("%s has no history; its Silver table is left as it is", spec.name)
         return 0
     key, notices = snake_case(spec.key), _notices(store, spec)
-    rows = refine(bronze.current(store, spec), spec, now)
+    rows = refine(versions.current_rows(history, spec.key, span), spec, now)
     if notices.exists():
         delivered = deliveries.read().select(column(spec.key).alias(key), versions.INGESTED_AT)
         events = notices.read().unionByName(delivered, allowMissingColumns=True).groupBy(key)
         ended = events.agg((F.max("deleted_at") >= F.max(versions.INGESTED_AT)).alias("ended"))
         rows = rows.join(ended.where("ended"), key, "left_anti")
+    gathered = span.is_even and is_compact(history, span.ranges) and not notices.exists()
     with store.exclusively(spec.name):
-        return table.replace(rows, key_range(key), {*deliveries.parts(), *table.parts()})
+        return table.replace(rows, key_range(key), {*deliveries.parts(), *table.parts()}, gathered)
 
 
 def read(store: Store, spec: TableSpec) -> DataFrame:
@@ -132,7 +136,8 @@ def from_extracts(extracts: DataFrame, spec: TableSpec) -> DataFrame:
         versions.SOURCE_NAME: F.lit(spec.name),
         versions.IS_CURRENT: F.lit(True),
     }
-    return refine(latest_rows(extracts, spec.key).withColumns(lineage).drop(EXTRACTED_AT), spec)
+    latest = latest_rows(extracts, spec.key)
+    return refine(latest.withColumns(lineage).drop(EXTRACTED_AT, LANE), spec)
 
 
 def merge(

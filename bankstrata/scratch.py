@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bankstrata.filesystem import resolve
+from bankstrata.filesystem import PARQUET_OPTIONS, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,8 @@ def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     `session`, such as the one that started the stream whose batch the rows are.
     """
     folder = f"{step_folder(rows.sparkSession)}/rows"
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.options(**PARQUET_OPTIONS).parquet(folder)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 

@@ -1,14 +1,16 @@
 """Tables partitioned by ranges of a key, so that a change costs only the ranges it is in."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankstrata.functions.columns import column
-from bankstrata.operators.joins import keys_of, rows_for_keys
+from bankstrata.operators.joins import keys_of, rows_for_keys, sieve_for
 from bankstrata.operators.keys import KeySpan, key_range, key_span
+from bankstrata.operators.sieve import Sieve
 from bankstrata.scratch import materialise_observed
 from bankstrata.sources.store import Table
 
@@ -42,7 +44,17 @@ class Touched:
 
     def rows_in(self, table: Table, like: DataFrame) -> DataFrame:
         """The stored rows of these keys."""
-        return rows_for_keys(self.ranges_in(table, like), self.batch, self.key, self.span.rows)
+        candidates = self.candidates_in(table, like)
+        if self._sieve is None:
+            return candidates
+        return rows_for_keys(candidates, self.batch, self.key, self.span.rows)
+
+    def candidates_in(self, table: Table, like: DataFrame) -> DataFrame:
+        """All stored rows of these keys, and perhaps of a few others. Nothing is shuffled."""
+        stored = self.ranges_in(table, like)
+        if self._sieve is None:
+            return rows_for_keys(stored, self.batch, self.key, self.span.rows)
+        return self._sieve.split(stored)[0]
 
     def replace_in(self, table: Table, rows: DataFrame, match: Sequence[str] = ()) -> None:
         """Put `rows` in the place of the stored rows of these keys, rewriting only their ranges.
@@ -54,3 +66,7 @@ class Touched:
             leaving = keys_of(self.batch, on, self.span.rows)
             staying = self.ranges_in(table, rows).join(leaving, on, "left_anti")
             table.replace(rows.unionByName(staying), key_range(self.key), self.span.ranges)
+
+    @cached_property
+    def _sieve(self) -> Sieve | None:
+        return sieve_for(self.batch, self.key, self.span.rows)

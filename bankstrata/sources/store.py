@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bankstrata.filesystem import lease, matching_paths, qualified
+from bankstrata.filesystem import PARQUET_OPTIONS, lease, matching_paths, qualified
 from bankstrata.functions.columns import quoted
 from bankstrata.functions.dates import utc_now
 from bankstrata.scratch import observed, step_folder
@@ -32,10 +32,14 @@ PART, UNDIVIDED = "_part", "all"
 
 # Every task writes a file to each partition. If both are more than this, rows are gathered first.
 _FEW = 16
+_MAX_FILES_PER_PART = 4
 
 
 class Table:
-    """One table of a store. Each write names its rows' partition by a label or an expression."""
+    """One table of a store. Each write names its rows' partition by a label or an expression.
+
+    Rows that are `gathered`, so that each task holds only a few partitions, are not shuffled again.
+    """
 
     def __init__(self, store: "Store", layer: str, name: str) -> None:
         self.spark = store.spark
@@ -61,24 +65,33 @@ class Table:
         return self.spark.read.schema(self._stored_schema()).parquet(*folders).drop(PART)
 
     def append(
-        self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        part: Column | str = UNDIVIDED,
+        parts: Collection[str] = (),
+        gathered: bool = False,
     ) -> int:
         """Add rows, expected in `parts`, and return their number. Other columns are refused."""
         if self.exists():
             stored = StructType(self._stored_schema().fields[:-1])
             require_schema(rows.schema, stored, self.path)
             rows = rows.select(*map(quoted, stored.names))
-        return self._write(rows, part, parts, "append")
+        return self._write(rows, part, parts, "append", gathered)
 
     def append_once(self, rows: DataFrame, label: str) -> int:
         """Add rows as a partition of their own, unless an earlier attempt has done so."""
         return 0 if label in self.parts() else self._write(rows, label, (), "overwrite")
 
     def replace(
-        self, rows: DataFrame, part: Column | str = UNDIVIDED, parts: Collection[str] | None = None
+        self,
+        rows: DataFrame,
+        part: Column | str = UNDIVIDED,
+        parts: Collection[str] | None = None,
+        gathered: bool = False,
     ) -> int:
         """Put rows, even none, in the place of `parts` or the whole table; return their number."""
-        count = self._write(rows, part, self.parts() if parts is None else parts, "overwrite")
+        parts = self.parts() if parts is None else parts
+        count = self._write(rows, part, parts, "overwrite", gathered)
         if not self.exists():
             self.widen(rows.schema)
         return count
@@ -125,18 +138,22 @@ class Table:
             self._schema = self.spark.read.parquet(self.path, mergeSchema=True).drop(PART).schema
         return StructType([*self._schema, StructField(PART, StringType())])
 
-    def _write(self, rows: DataFrame, part: Column | str, parts: Collection[str], mode: str) -> int:
-        placed = rows.withColumn(PART, F.lit(part))
-        many_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions")) > _FEW
-        if many_tasks and not isinstance(part, str) and not 0 < len(parts) <= _FEW:
-            placed = placed.hint("rebalance", PART)
+    def _write(
+        self,
+        rows: DataFrame,
+        part: Column | str,
+        parts: Collection[str],
+        mode: str,
+        gathered: bool = False,
+    ) -> int:
+        placed = (rows if gathered else gather(rows, part, parts)).withColumn(PART, F.lit(part))
         old = self._folders(parts) if parts and mode == "overwrite" else {}
         labels = {"parts": F.collect_set(PART)} if old else {}
         placed, seen = observed(placed, count=F.count("*"), **labels)
         writer = placed.write.partitionBy(PART).option("partitionOverwriteMode", "dynamic")
         # Under the usual attempt id, Hadoop would also commit what a killed run has left behind.
         writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
-        writer.parquet(self.path, mode)
+        writer.options(**PARQUET_OPTIONS).parquet(self.path, mode)
         written = seen.get
         # Spark passes over a partition that gets no rows, so it is written as empty here.
         emptied = [folder for label, folder in old.items() if label not in written["parts"]]
@@ -190,5 +207,18 @@ class Store:
         return self.folder(*parts, f"{utc_now():%Y%m%dT%H%M%S%f}")
 
 
+def gather(rows: DataFrame, part: Column | str, parts: Collection[str]) -> DataFrame:
+    """Bring the rows of each partition together, if they would otherwise make very many files."""
+    many_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _FEW
+    if not many_tasks or isinstance(part, str) or 0 < len(parts) <= _FEW:
+        return rows
+    return rows.withColumn(PART, part).hint("rebalance", PART).drop(PART)
+
+
+def is_compact(stored: DataFrame, parts: Collection[str]) -> bool:
+    """Whether stored rows lie in so few files that they can be rewritten without gathering them."""
+    return len(stored.inputFiles()) <= _MAX_FILES_PER_PART * len(parts)
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
