@@ -58,11 +58,10 @@ class Delta:
 
     def table_after(self) -> DataFrame:
         """The whole table as it will be."""
-        key, stored = self._touched.key, self.table.read(self._incoming.schema)
+        stored = self.table.read(self._incoming.schema)
         if not self._touched:
             return stored
-        changed = keys_of(self.changes, [key], self._touched.span.rows)
-        return self._incoming.unionByName(stored.join(changed, key, "left_anti"))
+        return self._incoming.unionByName(self._touched.others_among(stored))
 
     def apply(self) -> None:
         """Rewrite the touched key ranges. The old ones are readable until that is complete."""

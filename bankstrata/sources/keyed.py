@@ -12,7 +12,7 @@ from bankstrata.operators.joins import keys_of, rows_for_keys, sieve_for
 from bankstrata.operators.keys import KeySpan, key_range, key_span
 from bankstrata.operators.sieve import Sieve
 from bankstrata.scratch import materialise_observed
-from bankstrata.sources.store import Table
+from bankstrata.sources.store import Table, gather, is_compact
 
 
 class Touched:
@@ -56,17 +56,33 @@ class Touched:
             return rows_for_keys(stored, self.batch, self.key, self.span.rows)
         return self._sieve.split(stored)[0]
 
+    def others_among(self, stored: DataFrame) -> DataFrame:
+        """The rows that have none of these keys."""
+        unmoved, moved = self._staying(stored, [self.key])
+        return unmoved.unionByName(moved)
+
     def replace_in(self, table: Table, rows: DataFrame, match: Sequence[str] = ()) -> None:
         """Put `rows` in the place of the stored rows of these keys, rewriting only their ranges.
 
         With `match`, a stored row gives way if it equals a row of the batch in those columns.
         """
         if self:
-            on = list(match or [self.key])
-            leaving = keys_of(self.batch, on, self.span.rows)
-            staying = self.ranges_in(table, rows).join(leaving, on, "left_anti")
-            table.replace(rows.unionByName(staying), key_range(self.key), self.span.ranges)
+            place, ranges = key_range(self.key), self.span.ranges
+            stored = self.ranges_in(table, rows)
+            unmoved, moved = self._staying(stored, list(match or [self.key]))
+            rows = rows.unionByName(moved)
+            if compact := is_compact(stored, ranges):
+                rows = gather(rows, place, ranges)
+            table.replace(rows.unionByName(unmoved), place, ranges, gathered=compact)
 
     @cached_property
     def _sieve(self) -> Sieve | None:
         return sieve_for(self.batch, self.key, self.span.rows)
+
+    def _staying(self, stored: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that match none of the batch: those found without a shuffle, and the rest."""
+        leaving = keys_of(self.batch, on, self.span.rows)
+        if self._sieve is None:
+            return stored.join(leaving, on, "left_anti"), stored.limit(0)
+        doubtful, clear = self._sieve.split(stored) if self.key in on else (stored, stored.limit(0))
+        return clear, doubtful.join(leaving, on, "left_anti")

@@ -104,6 +104,15 @@ def test_an_ingest_shuffles_its_rows_once_into_one_file_per_range(store, account
     assert len(data_files(store.folder(BRONZE))) == 20
 
 
+def test_scattered_changes_leave_the_other_rows_unshuffled(store, accounts, shuffled_by):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0))
+    silver.rebuild(store, ACCOUNTS)
+    later = accounts(1, 2.0, every=50)
+    assert shuffled_by(BRONZE, lambda: bronze.ingest(store, ACCOUNTS, later)) < KEYS / 4
+    assert shuffled_by(SILVER, silver.pending_versions(store, ACCOUNTS, later).apply) < KEYS / 4
+    assert balances(silver.read(store, ACCOUNTS)) == {1.0: KEYS - 40, 2.0: 40}
+
+
 def test_a_rebuild_shuffles_only_keys_with_several_versions(store, accounts, shuffled_by):
     bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(1, 2.0, every=50)))
     assert shuffled_by(SILVER, lambda: silver.rebuild(store, ACCOUNTS)) < KEYS / 4
