@@ -145,9 +145,10 @@ def mark_current_sql(deliveries: str, key: str, columns: Sequence[str]) -> str:
     shown = ", ".join(f"v.{quoted(name)}" for name in columns if name not in HIDDEN_FIELDS)
     moment, name = f"struct({', '.join(VERSION_ORDER)})", quoted(key)
     return f"""
-        WITH v AS (SELECT * FROM {deliveries} WHERE {KIND} = '{VERSION}'),
+        WITH v AS (SELECT *, {ROW_HASH} != '{DELETED}' AS _exists
+                   FROM {deliveries} WHERE {KIND} = '{VERSION}'),
              latest AS (SELECT {name}, max({moment}) AS _moment FROM v GROUP BY {name})
-        SELECT {shown}, _moment IS NOT NULL AND {ROW_HASH} != '{DELETED}' AS {IS_CURRENT}
+        SELECT {shown}, _moment IS NOT NULL AND _exists AS {IS_CURRENT}
         FROM v LEFT JOIN latest ON v.{name} = latest.{name} AND {moment} = _moment
     """
 

@@ -132,3 +132,10 @@ def test_a_batch_that_is_much_of_the_history_rebuilds_the_layers(
         incremental.follow_history(store, nothing | {ACCOUNTS.name: batch}, date(2024, 2, 1))
     features = store.table(GOLD, gold.RISK_TABLE).read()
     assert_rows(features.select("total_balance"), [(1.0,), (1.0,), (2.0,), (2.0,)])
+
+
+def test_the_view_flags_current_versions_without_shuffling_hashes(spark, store, accounts):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0, 500).union(accounts(1, 2.0, 1_000)))
+    flags = spark.table(store.identifier(BRONZE, ACCOUNTS.name)).select("_is_current")
+    assert_rows(flags, 2 * [(False,)] + 4 * [(True,)])
+    assert "_row_hash" not in plan_of(flags).partition("Exchange")[0]
