@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from bankstrata.functions.dates import time_literal
 from bankstrata.operators import versions
-from bankstrata.operators.keys import KeySpan, key_range, key_span
+from bankstrata.operators.checksums import DAY_CHECKSUMS, day_checksums, without_days
+from bankstrata.operators.keys import LANE, KeySpan, in_lanes, key_range, key_span
 from bankstrata.operators.versions import CONFLICT, RECEIPT, REVIVED, VERSION, WITHDRAWN, of_kind
 from bankstrata.scratch import materialise_observed, observed
 from bankstrata.session import small_frame
@@ -67,6 +68,27 @@ def ingest(
     return report
 
 
+def ingest_all(store: Store, spec: TableSpec, extracts: DataFrame) -> IngestReport:
+    """`ingest` for a source that hands over all its extracts in every run.
+
+    Every row is read into a checksum of its day. A day whose rows are exactly those of an earlier
+    run can add nothing, so only the other days are sorted into the history. The checksums are saved
+    last, so a run that stops before that compares those days again. They are not believed if the
+    history has shrunk since, as it does when an older copy of it is restored.
+    """
+    table, saved = deliveries(store, spec), store.table(STATE, f"{spec.name}_days")
+    found, known = day_checksums(extracts), set()
+    if saved.exists():
+        valid = saved.read().where(F.col("deliveries") <= table.read().count())
+        known = found & set(valid.drop("deliveries").collect())
+    report = ingest(store, spec, without_days(extracts, [checksum.day for checksum in known]))
+    if found != known:
+        with store.exclusively(spec.name):
+            days = small_frame(store.spark, found, DAY_CHECKSUMS).coalesce(1)
+            saved.replace(days.withColumn("deliveries", F.lit(table.read().count()).cast(WHOLE)))
+    return report._replace(source_rows=sum(checksum.rows for checksum in found))
+
+
 def add_arrivals(
     store: Store, spec: TableSpec, arrivals: DataFrame, *, receipts: bool = True
 ) -> IngestReport:

@@ -61,7 +61,10 @@ def refresh(
     def load(spec: TableSpec) -> tuple[TableReport, TableReport]:
         proceed(BRONZE, spec.name)
         rows = source.read_stable(spec.name)
-        ingested = bronze.ingest(store, spec, rows, now if source.snapshots else None)
+        if source.snapshots:
+            ingested = bronze.ingest(store, spec, rows, now)
+        else:
+            ingested = bronze.ingest_all(store, spec, rows)
         proceed(SILVER, spec.name)
         if not ingested.source_rows:
             _create_if_missing(store, spec)

@@ -134,6 +134,25 @@ def test_a_batch_that_is_much_of_the_history_rebuilds_the_layers(
     assert_rows(features.select("total_balance"), [(1.0,), (1.0,), (2.0,), (2.0,)])
 
 
+def test_a_refresh_compares_only_days_that_changed(spark, store, accounts, tmp_path, monkeypatch):
+    source, path = FolderSource(spark, tmp_path, [ACCOUNTS]), f"{tmp_path}/{ACCOUNTS.name}.parquet"
+    compared, classify = [], versions.classify
+
+    def counting(arrivals, *arguments, **options):
+        compared.append(arrivals.count())
+        return classify(arrivals, *arguments, **options)
+
+    monkeypatch.setattr(versions, "classify", counting)
+    first = accounts(0, 1.0).union(accounts(1, 2.0, every=1_000))
+    for delivery in (first, accounts(1, 2.0, every=500), first.limit(0)):
+        delivery.write.parquet(path, "append")
+        with pytest.raises(RefreshStopped):
+            reopened = Store(spark, store.root, store.prefix)
+            refresh(source, reopened, stop_before=lambda layer, _: layer == SILVER)
+    assert compared == [KEYS + 2, 6]
+    assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS, 2.0: 4}
+
+
 def test_the_view_flags_current_versions_without_shuffling_hashes(spark, store, accounts):
     bronze.ingest(store, ACCOUNTS, accounts(0, 1.0, 500).union(accounts(1, 2.0, 1_000)))
     flags = spark.table(store.identifier(BRONZE, ACCOUNTS.name)).select("_is_current")
