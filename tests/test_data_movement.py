@@ -153,6 +153,17 @@ def test_a_refresh_compares_only_days_that_changed(spark, store, accounts, tmp_p
     assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS, 2.0: 4}
 
 
+def test_known_days_hide_neither_an_edit_nor_a_lost_history(store, accounts):
+    rows, table = accounts(0, 1.0, every=500), bronze.deliveries(store, ACCOUNTS)
+    assert bronze.ingest_all(store, ACCOUNTS, rows)[1:3] == (4, 4)
+    assert bronze.ingest_all(store, ACCOUNTS, rows)[1:3] == (4, 0)
+    moved = {"customer_id": F.col("customer_name"), "customer_name": F.col("customer_id")}
+    with pytest.raises(bronze.ConflictingDelivery):
+        bronze.ingest_all(store, ACCOUNTS, rows.withColumns(moved))
+    table.replace(table.read().where("account_id = 'A0000000'"), key_range(ACCOUNTS.key))
+    assert bronze.ingest_all(store, ACCOUNTS, rows)[1:3] == (4, 3)
+
+
 def test_the_view_flags_current_versions_without_shuffling_hashes(spark, store, accounts):
     bronze.ingest(store, ACCOUNTS, accounts(0, 1.0, 500).union(accounts(1, 2.0, 1_000)))
     flags = spark.table(store.identifier(BRONZE, ACCOUNTS.name)).select("_is_current")
