@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bankstrata.functions.columns import snake_case
 from bankstrata.functions.hashing import row_hash
 from bankstrata.operators import versions
+from bankstrata.operators.checksums import checksums
+from bankstrata.operators.keys import LANE, in_lanes, key_range, key_span
 from bankstrata.plans import bronze, silver
 from bankstrata.quality.checks import Check, count_failures
 from bankstrata.sources.store import Store
@@ -24,10 +26,14 @@ def verify(store: Store, spec: TableSpec) -> DataFrame:
 
 def _check_history(store: Store, spec: TableSpec) -> DataFrame:
     stored, digest = bronze.stored_versions(store, spec), F.col(versions.ROW_HASH)
-    timeline = versions.version_timeline(stored, spec.key)
+    span = key_span(stored, spec.key)
     is_altered = (digest != versions.DELETED) & (digest != row_hash(stored.schema))
+    parts = versions.by_version_count(stored, spec.key, span)
+    several, sole = (rows.withColumn("_altered", is_altered) for rows in parts)
+    timeline = versions.version_timeline(several, spec.key, span.is_even)
+    compared = timeline.with_previous(in_lanes(several, spec.key, span), "_previous", digest)
     return count_failures(
-        timeline.with_previous(stored.withColumn("_altered", is_altered), "_previous", digest),
+        compared.drop(LANE).unionByName(sole, allowMissingColumns=True),
         [
             Check("hash_matches_values", F.col("_altered")),
             Check("version_changes_something", F.col("_previous") == digest),
@@ -36,10 +42,16 @@ def _check_history(store: Store, spec: TableSpec) -> DataFrame:
 
 
 def _check_silver(store: Store, spec: TableSpec) -> DataFrame:
-    """Silver is compared with a rebuild from scratch, by hash so that little is shuffled."""
+    """Silver is compared with a rebuild from scratch: row by row in the ranges that differ."""
     key = snake_case(spec.key)
     rebuilt, stored = silver.refine(bronze.current(store, spec), spec), silver.read(store, spec)
     wanted = rebuilt.select(key, row_hash(rebuilt.schema).alias("wanted"))
     found = stored.select(key, row_hash(stored.schema).alias("found"))
+    place = key_range(key)
+    sums = (checksums(rows.toDF(key, "_hash"), "range", place) for rows in (wanted, found))
+    equal = set.intersection(*sums)
+    is_open = ~place.isin([checksum.range for checksum in equal])
     differs = Check("silver_matches_history", ~F.equal_null("wanted", "found"))
-    return count_failures(wanted.join(found, key, "full"), [differs])
+    pairs = wanted.where(is_open).join(found.where(is_open), key, "full")
+    checked = F.col("row_count") + sum(checksum.rows for checksum in equal)
+    return count_failures(pairs, [differs]).withColumn("row_count", checked)

@@ -169,3 +169,13 @@ def test_the_view_flags_current_versions_without_shuffling_hashes(spark, store,
     flags = spark.table(store.identifier(BRONZE, ACCOUNTS.name)).select("_is_current")
     assert_rows(flags, 2 * [(False,)] + 4 * [(True,)])
     assert "_row_hash" not in plan_of(flags).partition("Exchange")[0]
+
+
+def test_verification_pairs_rows_only_in_ranges_that_differ(store, accounts):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(1, 2.0, every=50)))
+    silver.rebuild(store, ACCOUNTS)
+    table, altered = store.table(SILVER, ACCOUNTS.name), "if(account_id = 'A0001000', 9, balance)"
+    table.replace(table.read().withColumn("balance", F.expr(altered)))
+    outcomes = integrity.verify(store, ACCOUNTS).select("row_count", "failing_rows")
+    assert shuffled_rows(outcomes) < KEYS / 4
+    assert_rows(outcomes, [(KEYS + 40, 0), (KEYS + 40, 0), (KEYS, 1)])
