@@ -217,8 +217,9 @@ def _amend(
         )
     fresh, revived = of_kind(findings, VERSION, RECEIPT), 0
     if rewritten := list(found["amends"]):
-        past = versions.amended(table.read(parts=rewritten), findings, spec.key)
-        table.replace(past.unionByName(fresh.where(place.isin(rewritten))), place, rewritten)
+        altered = Touched(of_kind(findings, REVIVED, WITHDRAWN), spec.key)
+        past = versions.amended(altered.rows_in(table, findings), findings, spec.key)
+        altered.replace_in(table, past.unionByName(fresh.where(place.isin(rewritten))))
         fresh, revived = fresh.where(~place.isin(rewritten)), of_kind(findings, REVIVED).count()
     if found[VERSION] or found[RECEIPT]:
         table.append(fresh, place, ranges)

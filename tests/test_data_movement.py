@@ -179,3 +179,10 @@ def test_verification_pairs_rows_only_in_ranges_that_differ(store, accounts):
     outcomes = integrity.verify(store, ACCOUNTS).select("row_count", "failing_rows")
     assert shuffled_rows(outcomes) < KEYS / 4
     assert_rows(outcomes, [(KEYS + 40, 0), (KEYS + 40, 0), (KEYS, 1)])
+
+
+def test_a_backfill_shuffles_only_the_keys_whose_past_it_changes(store, accounts, shuffled_by):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(2, 1.0)))
+    late = accounts(1, 2.0, every=50)
+    assert shuffled_by(BRONZE, lambda: bronze.ingest(store, ACCOUNTS, late)) < KEYS
+    assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS + 40, 2.0: 40}
