@@ -224,9 +224,11 @@ def only_versions_with_values(deliveries: DataFrame, key: str) -> DataFrame:
     return deliveries.withColumns({n: F.when(F.col(KIND) == VERSION, column(n)) for n in names})
 
 
-def expire_versions(history: DataFrame, key: str, keep_from: datetime) -> DataFrame:
+def expire_versions(
+    history: DataFrame, key: str, keep_from: datetime, even: bool | None = None
+) -> DataFrame:
     """Expire the versions that are not needed to rebuild the state from `keep_from` on."""
-    followed = version_timeline(history, key).with_next(history, "_until", F.col(INGESTED_AT))
+    followed = version_timeline(history, key, even).with_next(history, "_until", F.col(INGESTED_AT))
     kind = F.when(F.col("_until") < time_literal(keep_from), EXPIRED).otherwise(VERSION)
     return only_versions_with_values(followed.withColumn(KIND, kind).drop("_until"), key)
 

@@ -178,12 +178,16 @@ def apply_retention(store: Store, spec: TableSpec, keep_from: datetime) -> Reten
     table, kind = deliveries(store, spec), F.col(versions.KIND)
     with store.exclusively(spec.name):
         before = stored_versions(store, spec)
-        count = before.count()
+        span = key_span(before, spec.key)
         others = table.read(before.schema).where(kind != VERSION)
-        compacted = versions.expire_versions(before, spec.key, keep_from).unionByName(others)
-        table.replace(compacted, key_range(spec.key))
+        several, sole = versions.by_version_count(before, spec.key, span)
+        several = in_lanes(several, spec.key, span)
+        expired = versions.expire_versions(several, spec.key, keep_from, span.is_even).drop(LANE)
+        compacted = expired.unionByName(sole).unionByName(others)
+        gathered = span.is_even and is_compact(before, span.ranges)
+        table.replace(compacted, key_range(spec.key), gathered=gathered)
         kept = stored_versions(store, spec).count()
-    report = RetentionReport(spec.name, count - kept, kept)
+    report = RetentionReport(spec.name, span.rows - kept, kept)
     log.info("%s", report)
     return report
 

@@ -186,3 +186,9 @@ def test_a_backfill_shuffles_only_the_keys_whose_past_it_changes(store, accounts
     late = accounts(1, 2.0, every=50)
     assert shuffled_by(BRONZE, lambda: bronze.ingest(store, ACCOUNTS, late)) < KEYS
     assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS + 40, 2.0: 40}
+
+
+def test_retention_shuffles_only_keys_with_several_versions(store, accounts, shuffled_by):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(1, 2.0, every=50)))
+    assert shuffled_by(BRONZE, lambda: bronze.apply_retention(store, ACCOUNTS, day(2))) < KEYS / 4
+    assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS - 40, 2.0: 40}
