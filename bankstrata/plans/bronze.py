@@ -140,7 +140,8 @@ def history(store: Store, spec: TableSpec) -> DataFrame:
 
 def current(store: Store, spec: TableSpec, keys: Touched | None = None) -> DataFrame:
     """The current versions only, which is cheaper than filtering `history`."""
-    return versions.current_rows(stored_versions(store, spec, keys), spec.key)
+    stored = stored_versions(store, spec, keys)
+    return versions.current_rows(stored, spec.key, key_span(stored, spec.key))
 
 
 def register(store: Store, spec: TableSpec, anew: bool = False) -> None:
