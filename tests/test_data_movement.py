@@ -104,6 +104,13 @@ def test_an_ingest_shuffles_its_rows_once_into_one_file_per_range(store, account
     assert len(data_files(store.folder(BRONZE))) == 20
 
 
+def test_landed_and_stored_files_use_the_denser_codec(spark, store, accounts):
+    Inbox(spark, store.folder("inbox")).deliver(ACCOUNTS, accounts(0, 1.0))
+    store.table(SILVER, "example").replace(accounts(0, 1.0))
+    chunks = (pq.read_metadata(path).row_group(0).column(0) for path in data_files(store.root))
+    assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+
+
 def test_scattered_changes_leave_the_other_rows_unshuffled(store, accounts, shuffled_by):
     bronze.ingest(store, ACCOUNTS, accounts(0, 1.0))
     silver.rebuild(store, ACCOUNTS)
