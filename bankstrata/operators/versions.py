@@ -133,7 +133,11 @@ def version_timeline(history: DataFrame, key: str, even: bool | None = None) ->
 
 def mark_current(history: DataFrame, key: str, even: bool | None = None) -> DataFrame:
     """All versions, flagged as current or retired."""
-    return _flagged(history, version_timeline(history, key, even))
+    history = history.withColumn(IS_CURRENT, ~_is_deletion())
+    if even is None:
+        span = key_span(history, key)
+        history, even = in_lanes(history, key, span), span.is_even
+    return _flagged(history, version_timeline(history, key, even)).drop(LANE)
 
 
 def mark_current_sql(deliveries: str, key: str, columns: Sequence[str]) -> str:
@@ -245,7 +249,8 @@ def as_operations(history: DataFrame, key: str) -> DataFrame:
     was_absent = F.coalesce("_previous_hash", F.lit(DELETED)) == DELETED
     operation = F.when(_is_deletion(), "delete").when(was_absent, "insert").otherwise("update")
     compared = timeline.with_previous(history, "_previous_hash", F.col(ROW_HASH))
-    return _flagged(compared.withColumn("operation", operation).drop("_previous_hash"), timeline)
+    named = compared.withColumns({"operation": operation, IS_CURRENT: ~_is_deletion()})
+    return _flagged(named.drop("_previous_hash"), timeline)
 
 
 def require_key(rows: DataFrame, key: str) -> None:
@@ -259,6 +264,7 @@ def _is_deletion() -> Column:
 
 
 def _flagged(history: DataFrame, timeline: Timeline) -> DataFrame:
+    """Retire all but the last versions. Deletions come unflagged, so no hash has to be shuffled."""
     followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))
-    is_current = F.col("_until").isNull() & ~_is_deletion()
+    is_current = F.col("_until").isNull() & F.col(IS_CURRENT)
     return followed.withColumn(IS_CURRENT, is_current).drop("_until", *HIDDEN_FIELDS)
