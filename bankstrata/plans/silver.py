@@ -147,7 +147,7 @@ def merge(
     A key is deleted by a notice at or after its last delivery, and comes back with a later one.
     The notices are kept, so batches may arrive in any order, or twice, with the same outcome.
     """
-    key, table = snake_case(spec.key), store.table(SILVER, spec.name)
+    table = store.table(SILVER, spec.name)
     with store.exclusively(spec.name):
         noticed = None if deletions is None else _record_deletions(store, spec, deletions)
         if table.exists():
@@ -155,12 +155,7 @@ def merge(
             counts = dict(delta.changes.groupBy(CHANGE).count().collect())
             delta.apply()
         else:
-            rows, notices = from_extracts(extracts, spec), _notices(store, spec)
-            if notices.exists():
-                ended = notices.read().withColumnRenamed(key, "_key")
-                ends_it = (F.col(key) == F.col("_key")) & F.expr("deleted_at >= ingested_at")
-                rows = rows.join(ended, ends_it, "left_anti")
-            counts = {"inserted": table.replace(rows, key_range(key))}
+            counts = {"inserted": _first_load(store, spec, extracts)}
     report = MergeReport(spec.name, **counts)
     log.info("%s", report)
     return report
@@ -200,6 +195,22 @@ def pending_versions(store: Store, spec: TableSpec, keys: DataFrame) -> Delta:
     return Delta(store.table(SILVER, spec.name), key, changes)
 
 
+def _first_load(store: Store, spec: TableSpec, extracts: DataFrame) -> int:
+    """Write a new Silver table. Rows whose key has no deletion notice are shuffled only once."""
+    key, span, notices = snake_case(spec.key), key_span(extracts, spec.key), _notices(store, spec)
+    survivors = []
+    if notices.exists():
+        ended = notices.read().withColumnRenamed(key, "_key")
+        noticed = Sieve(ended.withColumnRenamed("_key", spec.key), spec.key, ended.count())
+        doubtful, extracts = noticed.split(extracts)
+        ends_it = (F.col(key) == F.col("_key")) & F.expr("deleted_at >= ingested_at")
+        alive = from_extracts(doubtful, spec).join(ended, ends_it, "left_anti")
+        survivors.append(gather(alive, key_range(key), span.ranges))
+    unnoticed = from_extracts(in_lanes(extracts, spec.key, span), spec)
+    rows = reduce(DataFrame.unionByName, survivors, unnoticed)
+    return store.table(SILVER, spec.name).replace(rows, key_range(key), gathered=span.is_even)
+
+
 def _notices(store: Store, spec: TableSpec) -> Table:
     return store.table(STATE, f"{spec.name}_deletions")
 

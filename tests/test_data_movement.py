@@ -199,3 +199,14 @@ def test_retention_shuffles_only_keys_with_several_versions(store, accounts, shu
     bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(1, 2.0, every=50)))
     assert shuffled_by(BRONZE, lambda: bronze.apply_retention(store, ACCOUNTS, day(2))) < KEYS / 4
     assert balances(bronze.history(store, ACCOUNTS)) == {1.0: KEYS - 40, 2.0: 40}
+
+
+def test_a_first_merge_shuffles_its_rows_about_once(store, accounts, shuffled_by):
+    rows = accounts(0, 1.0).union(accounts(2, 2.0, every=100))
+    notices = accounts(1, 0.0, every=50).selectExpr(
+        "account_id AS record_key",
+        f"'{ACCOUNTS.name}' AS source_name",
+        "extracted_at AS deleted_at",
+    )
+    assert shuffled_by(SILVER, lambda: silver.merge(store, ACCOUNTS, rows, notices)) < 1.25 * KEYS
+    assert balances(silver.read(store, ACCOUNTS)) == {1.0: KEYS - 40, 2.0: 20}
