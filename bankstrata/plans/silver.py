@@ -166,6 +166,7 @@ def pending_merge(
 ) -> Delta:
     """What merging these extracts, and the kept notices of the `noticed` keys, would change."""
     key, table = snake_case(spec.key), store.table(SILVER, spec.name)
+    extracts = in_lanes(extracts, spec.key, key_span(extracts, spec.key))
     rows, notices = from_extracts(extracts, spec), _notices(store, spec)
     # The batch is its rows and its notices' keys. The stored table is only probed with those.
     batch = rows if noticed is None else rows.join(noticed.select(key), key, "full")
