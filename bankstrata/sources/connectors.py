@@ -14,6 +14,7 @@ from bankstrata.filesystem import matching_paths
 from bankstrata.functions.columns import column, quoted, snake_case
 from bankstrata.functions.dates import just_before
 from bankstrata.operators.cleaning import clean
+from bankstrata.operators.key_blocks import distinct_keys
 from bankstrata.operators.ordered import highest_keys
 from bankstrata.operators.timeline import extracted_by, latest_rows
 from bankstrata.scratch import materialise
@@ -69,14 +70,14 @@ class Source(ABC):
     def key_count(self, spec: TableSpec) -> DataFrame:
         """One row with one number: how many keys a table has."""
         keys = self.read(spec.name).select(column(spec.key))
-        return (keys if self.snapshots else keys.distinct()).agg(F.count("*"))
+        return (keys if self.snapshots else distinct_keys(keys, spec.key)).agg(F.count("*"))
 
     def highest_rows(self, spec: TableSpec, count: int) -> DataFrame:
         """The `latest` rows of the highest keys. Of all other rows, only keys are shuffled."""
         rows = self.read(spec.name)
         if self.snapshots:
             return highest_keys(rows, spec.key, count)
-        wanted = highest_keys(rows.select(column(spec.key)).distinct(), spec.key, count)
+        wanted = highest_keys(distinct_keys(rows, spec.key), spec.key, count)
         delivered = rows.join(F.broadcast(wanted), spec.key, "left_semi")
         return latest_rows(delivered, spec.key).drop(EXTRACTED_AT)
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators import joins, versions
+from bankstrata.operators import joins, key_blocks, versions
 from bankstrata.operators.keys import key_range
 from bankstrata.plans import bronze, gold, incremental, integrity, silver
 from bankstrata.plans.refresh import RefreshStopped, refresh
+from bankstrata.session import small_frame
 from bankstrata.sources.connectors import FolderSource
 from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store, Table
 from bankstrata.streaming.runner import Inbox
@@ -18,6 +19,7 @@ from bankstrata.tables import ACCOUNTS, BANK_TABLES
 from tests.support import assert_rows, data_files, day, extracts, plan_of
 
 KEYS = 2_000
+ODD_KEYS = (None, "", "7", "07", "007", "A", "A0", "A00", "A49", "A50", "A99", "A-1", "A 1", "é٤٢")
 
 
 @pytest.fixture(autouse=True)
@@ -210,3 +212,21 @@ def test_a_first_merge_shuffles_its_rows_about_once(store, accounts, shuffled_by
     )
     assert shuffled_by(SILVER, lambda: silver.merge(store, ACCOUNTS, rows, notices)) < 1.25 * KEYS
     assert balances(silver.read(store, ACCOUNTS)) == {1.0: KEYS - 40, 2.0: 20}
+
+
+def test_a_fingerprint_shuffles_blocks_of_keys(spark, accounts, tmp_path):
+    serial = F.format_string("A%07d", F.expr("int(substr(account_id, 2)) div 1000"))
+    rows = accounts(0, 1.0).union(accounts(1, 2.0, every=50)).withColumn("account_id", serial)
+    rows.write.parquet(f"{tmp_path}/{ACCOUNTS.name}.parquet")
+    source = FolderSource(spark, tmp_path, [ACCOUNTS])
+    count, highest = source.key_count(ACCOUNTS), source.highest_rows(ACCOUNTS, 2)
+    assert shuffled_rows(count) < KEYS / 10
+    assert shuffled_rows(highest) < KEYS / 10
+    assert_rows(count, [(KEYS,)])
+    assert_rows(highest.select("account_id"), [("A0001998",), ("A0001999",)])
+
+
+def test_keys_of_any_shape_come_back_from_their_blocks(spark):
+    keys = [(key,) for key in ODD_KEYS]
+    rows = small_frame(spark, 2 * keys, "id string")
+    assert_rows(key_blocks.distinct_keys(rows, "id"), keys)
