@@ -1,5 +1,7 @@
 """Telling, without a shuffle, which rows of a large table cannot have one of a set of keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ _MAX_BLOCKS = 1 << 19
 
 
 class Sieve:
-    """A Bloom filter of the keys of a batch of `size` rows, kept as a small broadcast table."""
+    """A Bloom filter of the keys of a batch of `size` rows, kept as a small broadcast table.
+
+    The columns `along` count as part of the key.
+    """
 
-    def __init__(self, batch: DataFrame, key: str, size: int) -> None:
+    def __init__(self, batch: DataFrame, key: str, size: int, along: Sequence[str] = ()) -> None:
         # Keys are hashed as text, so that tables agree even if their types differ in width.
-        digest = F.xxhash64(column(key).cast("string"))
+        digest = F.xxhash64(column(key).cast("string"), *map(column, along))
         blocks = min(size // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
         self._block = F.shiftrightunsigned(digest, 24) % blocks
         self._word = _digit(digest, 18, _WORDS_PER_BLOCK)
@@ -30,12 +35,16 @@ class Sieve:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and the others, which certainly have none."""
+        marked, passes = self.mark(rows, "_passes"), F.col("_passes")
+        return marked.where(passes).drop("_passes"), marked.where(~passes).drop("_passes")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: whether the row may have one of the keys."""
         probed = rows.withColumn("_block", self._block).join(
             F.broadcast(self._bits), "_block", "left"
         )
         passes = F.get("_words", self._word).bitwiseAND(self._mask).eqNullSafe(self._mask)
-        own = list(map(column, rows.columns))
-        return probed.where(passes).select(*own), probed.where(~passes).select(*own)
+        return probed.select(*map(column, rows.columns), passes.alias(name))
 
 
 def _digit(digest: Column, at: int, base: int) -> Column:

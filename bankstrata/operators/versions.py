@@ -24,7 +24,7 @@ from bankstrata.operators.keys import LANE, KeySpan, in_lanes, key_span, per_key
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.sieve import Sieve
 from bankstrata.operators.timeline import Timeline
-from bankstrata.scratch import materialise_counted
+from bankstrata.scratch import materialise_counted, materialise_observed
 from bankstrata.tables import BOOLEAN, EXTRACTED_AT, TEXT, TIME, WHOLE, schema_of
 
 ROW_HASH = "_row_hash"
@@ -61,6 +61,7 @@ DELETED = "deleted"
 
 # Up to this many versions, shuffling them all is quicker than finding those that need it.
 _SMALL_HISTORY = 500_000
+_IS_LAST = "_is_last"
 
 
 def stamp_arrivals(
@@ -92,12 +93,12 @@ def last_versions(history: DataFrame, key: str, span: KeySpan | None = None) ->
     Given the `span` of a stored history with even keys, the result stays together by key range.
     """
     if span and span.is_even:
-        several, sole = by_version_count(history, key, span)
+        several, settled = _settle_last(history, key, span)
         # A version's hash follows from its values, so it is left out of the shuffle.
         several = in_lanes(several.withColumn(ROW_HASH, F.when(_is_deletion(), DELETED)), key, span)
         latest = latest_per_key(several, per_key(several, key), VERSION_ORDER).drop(LANE)
         hashed = latest.withColumn(ROW_HASH, F.coalesce(ROW_HASH, row_hash(history.schema)))
-        latest = hashed.unionByName(sole)
+        latest = hashed.unionByName(settled.where(_IS_LAST).drop(_IS_LAST))
     else:
         latest = latest_per_key(history, [key], VERSION_ORDER)
     return latest.drop(*HIDDEN_FIELDS).withColumn(IS_CURRENT, ~_is_deletion())
@@ -115,10 +116,7 @@ def by_version_count(history: DataFrame, key: str, span: KeySpan) -> tuple[DataF
     """
     if span.rows <= _SMALL_HISTORY:
         return history, history.limit(0)
-    keys = in_lanes(history.select(column(key)), key, span)
-    counts = keys.groupBy(*map(column, per_key(keys, key))).agg(F.count("*").alias("_versions"))
-    repeated, count = materialise_counted(counts.where("_versions > 1").select(column(key)))
-    return Sieve(repeated, key, count).split(history)
+    return _repeated(history, key, span).split(history)
 
 
 def current_hashes(history: DataFrame, key: str) -> DataFrame:
@@ -263,6 +261,36 @@ def _is_deletion() -> Column:
     return F.col(ROW_HASH) == DELETED
 
 
+def _repeated(history: DataFrame, key: str, span: KeySpan) -> Sieve:
+    """A sieve of the keys with several versions."""
+    keys = in_lanes(history.select(column(key)), key, span)
+    counts = keys.groupBy(*map(column, per_key(keys, key))).agg(F.count("*").alias("_versions"))
+    repeated, count = materialise_counted(counts.where("_versions > 1").select(column(key)))
+    return Sieve(repeated, key, count)
+
+
+def _settle_last(history: DataFrame, key: str, span: KeySpan) -> tuple[DataFrame, DataFrame]:
+    """All versions of the few keys that are still to be ordered, and the others with `_is_last`.
+
+    Only the keys and moments of repeated keys are shuffled, to fill a sieve with the retired ones.
+    Trying their last moments on it shows for which keys it errs. For all others it is exact, so
+    their versions are told apart where they lie.
+    """
+    if span.rows <= _SMALL_HISTORY or not span.is_even:
+        return history, history.limit(0).withColumn(_IS_LAST, F.lit(True))
+    repeated = _repeated(history, key, span)
+    moments = in_lanes(repeated.split(history.select(column(key), *VERSION_ORDER))[0], key, span)
+    followed = version_timeline(moments, key, even=True).with_next(moments, "_retired", F.lit(True))
+    moments, seen = materialise_observed(followed.drop(LANE), retired=F.count("_retired"))
+    retired = Sieve(moments.where("_retired"), key, seen["retired"], along=VERSION_ORDER)
+    last = moments.where(F.isnull("_retired"))
+    mistaken, count = materialise_counted(retired.split(last)[0].select(column(key)))
+    unsettled, settled = Sieve(mistaken, key, count).split(history)
+    marked = retired.mark(repeated.mark(settled, "_repeated"), "_retired")
+    is_last = ~(F.col("_repeated") & F.col("_retired"))
+    return unsettled, marked.withColumn(_IS_LAST, is_last).drop("_repeated", "_retired")
+
+
 def _flagged(history: DataFrame, timeline: Timeline) -> DataFrame:
     """Retire all but the last versions. Deletions come unflagged, so no hash has to be shuffled."""
     followed = timeline.with_next(history, "_until", F.col(INGESTED_AT))

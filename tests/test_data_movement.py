@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankstrata.operators import joins, key_blocks, versions
+from bankstrata.operators import joins, key_blocks, sieve, versions
 from bankstrata.operators.keys import key_range
 from bankstrata.plans import bronze, gold, incremental, integrity, silver
 from bankstrata.plans.refresh import RefreshStopped, refresh
@@ -230,3 +230,17 @@ def test_keys_of_any_shape_come_back_from_their_blocks(spark):
     keys = [(key,) for key in ODD_KEYS]
     rows = small_frame(spark, 2 * keys, "id string")
     assert_rows(key_blocks.distinct_keys(rows, "id"), keys)
+
+
+def test_a_rebuild_leaves_most_changed_keys_unshuffled(store, accounts, shuffled_by):
+    bronze.ingest(store, ACCOUNTS, accounts(0, 1.0).union(accounts(1, 2.0, every=2)))
+    assert shuffled_by(SILVER, lambda: silver.rebuild(store, ACCOUNTS)) < KEYS / 10
+    assert balances(silver.read(store, ACCOUNTS)) == {1.0: KEYS / 2, 2.0: KEYS / 2}
+
+
+def test_overfull_sieves_lose_no_current_version(store, accounts, monkeypatch):
+    monkeypatch.setattr(sieve, "_MAX_BLOCKS", 4)
+    rows = accounts(0, 1.0).union(accounts(1, 2.0, every=2)).union(accounts(2, 3.0, every=4))
+    bronze.ingest(store, ACCOUNTS, rows)
+    expected = [(f"A{n * 1_000:07d}", (3.0, 1.0, 2.0, 1.0)[n % 4]) for n in range(KEYS)]
+    assert_rows(bronze.current(store, ACCOUNTS).select("account_id", "balance"), expected)
