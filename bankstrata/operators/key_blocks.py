@@ -13,6 +13,8 @@ from bankstrata.tables import TEXT
 _DIGITS = 2
 # The keys of a block that takes one bit for each.
 _FLAGS = 50
+# The keys of a block that takes a counter for each, and the bits of a counter.
+_COUNTERS, _COUNTER_BITS = 10, 6
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -24,6 +26,21 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return slots.where("getbit(flags, slot) = 1").select(_key_text().alias(key))
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every key with several rows, as text, and perhaps some of their neighbours.
+
+    A block with so many rows that one of its counters may have run over is listed whole.
+    """
+    most, place = 2**_COUNTER_BITS - 1, f"slot * {_COUNTER_BITS}"
+    blocks = _in_blocks(rows, key, _COUNTERS).groupBy("stem", "first")
+    counted = blocks.agg(
+        F.count("*").alias("size"), F.expr(f"try_sum(shiftleft(1L, {place})) AS counters")
+    )
+    slots = _slots(counted.where("size > 1"), _COUNTERS)
+    repeated = slots.where(f"size > {most} OR (shiftright(counters, {place}) & {most}) > 1")
+    return repeated.select(_key_text().alias(key))
+
+
 def _in_blocks(rows: DataFrame, key: str, size: int) -> DataFrame:
     """Each key as a `stem` and the number `first + slot`; `first` is null if it ends in none."""
     text = column(key).cast("string")

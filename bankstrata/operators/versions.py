@@ -20,6 +20,7 @@ from bankstrata.functions.dates import time_literal
 from bankstrata.functions.hashing import row_hash
 from bankstrata.operators.cleaning import nans_to_nulls
 from bankstrata.operators.joins import splittable
+from bankstrata.operators.key_blocks import repeated_keys
 from bankstrata.operators.keys import LANE, KeySpan, in_lanes, key_span, per_key
 from bankstrata.operators.ordered import latest_per_key
 from bankstrata.operators.sieve import Sieve
@@ -116,7 +117,7 @@ def by_version_count(history: DataFrame, key: str, span: KeySpan) -> tuple[DataF
     """
     if span.rows <= _SMALL_HISTORY:
         return history, history.limit(0)
-    return _repeated(history, key, span).split(history)
+    return _repeated(history, key).split(history)
 
 
 def current_hashes(history: DataFrame, key: str) -> DataFrame:
@@ -261,11 +262,9 @@ def _is_deletion() -> Column:
     return F.col(ROW_HASH) == DELETED
 
 
-def _repeated(history: DataFrame, key: str, span: KeySpan) -> Sieve:
+def _repeated(history: DataFrame, key: str) -> Sieve:
     """A sieve of the keys with several versions."""
-    keys = in_lanes(history.select(column(key)), key, span)
-    counts = keys.groupBy(*map(column, per_key(keys, key))).agg(F.count("*").alias("_versions"))
-    repeated, count = materialise_counted(counts.where("_versions > 1").select(column(key)))
+    repeated, count = materialise_counted(repeated_keys(history, key))
     return Sieve(repeated, key, count)
 
 
@@ -278,7 +277,7 @@ def _settle_last(history: DataFrame, key: str, span: KeySpan) -> tuple[DataFrame
     """
     if span.rows <= _SMALL_HISTORY or not span.is_even:
         return history, history.limit(0).withColumn(_IS_LAST, F.lit(True))
-    repeated = _repeated(history, key, span)
+    repeated = _repeated(history, key)
     moments = in_lanes(repeated.split(history.select(column(key), *VERSION_ORDER))[0], key, span)
     followed = version_timeline(moments, key, even=True).with_next(moments, "_retired", F.lit(True))
     moments, seen = materialise_observed(followed.drop(LANE), retired=F.count("_retired"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankstrata.operators import joins, key_blocks, sieve, versions
-from bankstrata.operators.keys import key_range
+from bankstrata.operators.keys import key_range, key_span
 from bankstrata.plans import bronze, gold, incremental, integrity, silver
 from bankstrata.plans.refresh import RefreshStopped, refresh
 from bankstrata.session import small_frame
@@ -244,3 +244,27 @@ def test_overfull_sieves_lose_no_current_version(store, accounts, monkeypatch):
     bronze.ingest(store, ACCOUNTS, rows)
     expected = [(f"A{n * 1_000:07d}", (3.0, 1.0, 2.0, 1.0)[n % 4]) for n in range(KEYS)]
     assert_rows(bronze.current(store, ACCOUNTS).select("account_id", "balance"), expected)
+
+
+def test_keys_with_several_versions_are_found_in_blocks(spark, monkeypatch):
+    counts, materialise = [], versions.materialise_counted
+
+    def counting(rows):
+        counts.append(shuffled_rows(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(versions, "materialise_counted", counting)
+    history = spark.range(KEYS).union(spark.range(0, KEYS, 50))
+    several, sole = versions.by_version_count(history, "id", key_span(history, "id"))
+    assert 0 < sum(counts) < KEYS / 4
+    assert several.where("id % 50 = 0").count() == 80
+    assert sole.count() == KEYS + 40 - several.count() > 0.9 * KEYS
+
+
+def test_no_repeated_key_is_missed_whatever_its_shape_or_count(spark):
+    for twice in (ODD_KEYS[::2], ODD_KEYS[1::2]):
+        rows = small_frame(spark, zip(ODD_KEYS + twice), "id string")
+        assert_rows(key_blocks.repeated_keys(rows, "id"), zip(twice))
+    copies = {"B00": 63, "B10": 64, "B20": 65, "B39": 1_024}
+    rows = small_frame(spark, [(key,) for key, n in copies.items() for _ in range(n)], "id string")
+    assert {key for (key,) in key_blocks.repeated_keys(rows, "id").collect()} >= set(copies)
