@@ -130,9 +130,19 @@ def version_timeline(history: DataFrame, key: str, even: bool | None = None) ->
     return Timeline(history, key, VERSION_ORDER, even)
 
 
-def mark_current(history: DataFrame, key: str, even: bool | None = None) -> DataFrame:
-    """All versions, flagged as current or retired."""
+def mark_current(
+    history: DataFrame, key: str, even: bool | None = None, span: KeySpan | None = None
+) -> DataFrame:
+    """All versions, flagged as current or retired.
+
+    Given the `span` of a stored history, which is cheap to read again, most are not shuffled.
+    """
     history = history.withColumn(IS_CURRENT, ~_is_deletion())
+    if span:
+        several, settled = _settle_last(history, key, span)
+        ordered = mark_current(in_lanes(several, key, span), key, span.is_even)
+        settled = settled.withColumn(IS_CURRENT, F.col(_IS_LAST) & F.col(IS_CURRENT))
+        return ordered.unionByName(settled.select(*map(column, ordered.columns)))
     if even is None:
         span = key_span(history, key)
         history, even = in_lanes(history, key, span), span.is_even

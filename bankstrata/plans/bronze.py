@@ -135,7 +135,8 @@ def stored_versions(store: Store, spec: TableSpec, keys: Touched | None = None)
 
 def history(store: Store, spec: TableSpec) -> DataFrame:
     """All versions with their lineage and the `_is_current` flag."""
-    return versions.mark_current(stored_versions(store, spec), spec.key)
+    stored = stored_versions(store, spec)
+    return versions.mark_current(stored, spec.key, span=key_span(stored, spec.key))
 
 
 def current(store: Store, spec: TableSpec, keys: Touched | None = None) -> DataFrame:

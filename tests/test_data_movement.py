@@ -14,6 +14,7 @@ from bankstrata.plans.refresh import RefreshStopped, refresh
 from bankstrata.session import small_frame
 from bankstrata.sources.connectors import FolderSource
 from bankstrata.sources.store import BRONZE, GOLD, SILVER, Store, Table
+from bankstrata.streaming.layers import ingest_landed
 from bankstrata.streaming.runner import Inbox
 from bankstrata.tables import ACCOUNTS, BANK_TABLES
 from tests.support import assert_rows, data_files, day, extracts, plan_of
@@ -268,3 +269,14 @@ def test_no_repeated_key_is_missed_whatever_its_shape_or_count(spark):
     copies = {"B00": 63, "B10": 64, "B20": 65, "B39": 1_024}
     rows = small_frame(spark, [(key,) for key, n in copies.items() for _ in range(n)], "id string")
     assert {key for (key,) in key_blocks.repeated_keys(rows, "id").collect()} >= set(copies)
+
+
+def test_a_streamed_history_is_flagged_without_shuffling_most_of_it(spark, store, accounts):
+    inbox = Inbox(spark, store.folder("inbox"))
+    for delivery in (accounts(0, 1.0), accounts(1, 2.0, every=2)):
+        inbox.deliver(ACCOUNTS, delivery)
+        ingest_landed(inbox, store, ACCOUNTS)
+    history = bronze.history(store, ACCOUNTS)
+    assert shuffled_rows(history) < KEYS / 10
+    assert_rows(history, spark.table(store.identifier(BRONZE, ACCOUNTS.name)).collect())
+    assert balances(history.where("_is_current")) == {1.0: KEYS / 2, 2.0: KEYS / 2}
